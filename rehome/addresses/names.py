@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.paths import addressed_node
 from rehome.operators.graphs import follow
-from rehome.operators.sequences import in_sequence
-from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
+from rehome.operators.naming import unique_names
+from rehome.operators.skew import salted_join
+from rehome.plans.categories import build_categories
 from rehome.plans.posts import migrated_nodes, post_nodes, with_address, with_post_name
 from rehome.runtime import checkpoint
 from rehome.sources.locations import Location, open_target
@@ -18,9 +19,6 @@ REDIRECTS = Table(
     "redirects", columns(old_path="string", id="bigint", post_name="string", claimants="bigint"), key=("old_path",)
 )
 
-# A name that ends in '-' and a number from 2 on, the way that a numbered name would.
-NUMBERED_NAME = r"(?s)^(.+)-([2-9]|[1-9][0-9]{1,17})\z"
-
 
 def build_redirect_map(
     spark: SparkSession,
@@ -45,36 +43,6 @@ def build_redirect_map(
     return open_target(spark, target).save(REDIRECTS, redirects)
 
 
-def unique_names(posts: DataFrame) -> DataFrame:
-    """Add to ``(id, base_name)`` rows a ``post_name`` that no other row gets.
-
-    The first post of a base name keeps it. The others get '-2', '-3' and so on in id order, skipping the
-    numbers that are taken because the result is already some post's base name.
-
-    No numbers are tried one after another. The j-th taken number t of a name has t - j free numbers
-    below it, so it pushes up exactly the posts whose rank exceeds t - j. Sorting posts and taken numbers
-    together by that measure makes a post's position its number.
-    """
-    claims = posts.withColumns(
-        {
-            "stem": F.regexp_extract("base_name", NUMBERED_NAME, 1),
-            "number": F.regexp_extract("base_name", NUMBERED_NAME, 2).try_cast("bigint"),
-        }
-    ).selectExpr("stack(2, true, base_name, id, false, stem, number) AS (is_post, name, value)")
-    claims = claims.dropna().distinct().selectExpr("*", "int(is_post) || name AS kind")
-    claims, hot = checkpoint_with_hot_keys(claims, "kind")
-    slots = (
-        in_sequence(claims, "kind", "value", hot)
-        .groupBy("name", F.expr("if(is_post, 2 * position, 2 * (value - position) + 1) AS slot"))
-        .agg(F.expr("count(1) AS numbers"), F.expr("max(value) FILTER (WHERE is_post) AS id"))
-    )
-    hot_names = sorted({kind[1:] for kind in hot})
-    numbered = in_sequence(checkpoint(slots) if hot else slots, "name", "slot", hot_names, weight="numbers")
-    return numbered.where("id IS NOT NULL").selectExpr(
-        "id", "name AS base_name", "if(position = 1, name, name || '-' || position) AS post_name"
-    )
-
-
 def make_post_names_unique(
     spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -84,9 +52,21 @@ def make_post_names_unique(
     """
     site = Site(spark, source, config)
     posts = with_post_name(site, post_nodes(site).selectExpr("nid"))
-    return unique_names(
-        posts.selectExpr("nid AS id", "if(post_name = '', string(nid), lower(post_name)) AS base_name")
-    )
+    wanted = posts.selectExpr("nid AS id", "if(post_name = '', string(nid), lower(post_name)) AS base_name")
+    return unique_names(wanted).withColumnRenamed("name", "post_name")
+
+
+def make_category_slugs_unique(
+    spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Give every category a slug of its own; of several that share one, only one would have a page.
+
+    Slugs collide where names repeat or differ only inside parentheses. The oldest category keeps the slug
+    and the others are numbered. A category with an empty slug starts from its id.
+    """
+    categories = build_categories(Site(spark, source, config))
+    slugs = unique_names(categories.selectExpr("term_id AS id", "if(slug = '', string(term_id), slug) AS base_name"))
+    return slugs.toDF("term_id", "base_slug", "slug")
 
 
 def resolve_alias_chains(spark: SparkSession, source: Location) -> DataFrame:

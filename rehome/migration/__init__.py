@@ -9,7 +9,7 @@ from rehome.migration.posts import (
     migrate_posts_with_options,
     number_attribute_rows,
 )
-from rehome.migration.site import migrate_site
+from rehome.migration.site import empty_target, migrate_site
 from rehome.migration.taxonomies import (
     migrate_categories,
     migrate_classes,
@@ -19,9 +19,12 @@ from rehome.migration.taxonomies import (
     migrate_vocabulary,
     recount_terms,
 )
+from rehome.migration.verification import compare_targets, verify_target
 
 __all__ = [
+    "compare_targets",
     "conform_posts",
+    "empty_target",
     "load_dump",
     "migrate_categories",
     "migrate_classes",
@@ -36,4 +39,5 @@ __all__ = [
     "migrate_vocabulary",
     "number_attribute_rows",
     "recount_terms",
+    "verify_target",
 ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rehome.sources.dumps import quarantine_of, read_dump
 from rehome.sources.locations import Location, open_target
-from rehome.sources.tables import REVISIONS, SOURCE_TABLES
+from rehome.sources.tables import REVISIONS, source_table
 
 
 def load_dump(
@@ -15,7 +15,7 @@ def load_dump(
     Records that do not fit the table's declared schema do not stop the load. They go to
     ``<table>_quarantine`` with the reason, so the two tables together hold every record.
     """
-    declared = {known.name: known for known in SOURCE_TABLES}[table]
+    declared = source_table(table)
     store = open_target(spark, target)
     loaded, misfits = read_dump(spark, str(source), declared)
     store.replace_tables({declared: loaded, quarantine_of(declared): misfits})

@@ -25,14 +25,15 @@ def nodes_per_term(site: Site) -> DataFrame:
     return site[TERM_NODES].groupBy("tid").agg(F.expr("count(DISTINCT nid) AS nodes"))
 
 
-def _admitted_terms(site: Site) -> DataFrame:
+def admitted_terms(site: Site) -> DataFrame:
+    """The terms that pass the spam filter; all of them if it is off."""
     limit = site.config.spam_name_bytes
     return site[TERM_DATA] if limit is None else site[TERM_DATA].where(passes_spam_filter(limit))
 
 
 def importable_terms(site: Site) -> DataFrame:
     """The terms that become a category once a node uses them: those with a place in the hierarchy."""
-    return _admitted_terms(site).join(site[HIERARCHY], "tid", "left_semi")
+    return admitted_terms(site).join(site[HIERARCHY], "tid", "left_semi")
 
 
 def imported_terms(site: Site) -> DataFrame:
@@ -45,7 +46,7 @@ def build_categories(site: Site, slug: Column | None = None) -> DataFrame:
 
     A category keeps its source id. ``slug`` replaces the usual rule for making one from ``name``.
     """
-    terms = keep_referenced(_admitted_terms(site).join(smallest_parents(site), "tid"), site[TERM_NODES], "tid")
+    terms = keep_referenced(admitted_terms(site).join(smallest_parents(site), "tid"), site[TERM_NODES], "tid")
     return terms.withColumn("slug", slugify_without_parens("name") if slug is None else slug).selectExpr(
         "tid AS term_id",
         "coalesce(name, '') AS name",

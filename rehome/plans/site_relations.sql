@@ -55,18 +55,21 @@ attributes AS (
         ('field_expire_value', field_expire_value, false)) AS fields(meta_key, meta_value, even_if_null)
     WHERE even_if_null OR meta_value IS NOT NULL
 ),
-used_terms AS (
-    SELECT *, lower(coalesce(name, '')) AS lowered
+slugged_terms AS (
+    SELECT *, lower(coalesce(name, '')) AS lowered,
+           (CASE WHEN lowered LIKE '%(%)%' THEN string_split(lowered, '(')[1] || string_split(lowered, ')')[-1]
+                 WHEN lowered LIKE '%)%' THEN lowered
+                 ELSE string_split(lowered, '(')[1]
+            END).replace(',', ' and').replace('&', 'and').replace(' ', '_') AS slug
     FROM d_term_data
+),
+used_terms AS (
+    SELECT * FROM slugged_terms
     WHERE tid IN (SELECT tid FROM d_term_hierarchy) AND tid IN (SELECT tid FROM d_term_node)
 ),
 categories AS (
-    SELECT tid AS term_id, coalesce(name, '') AS name,
-           (CASE WHEN lowered LIKE '%(%)%' THEN string_split(lowered, '(')[1] || string_split(lowered, ')')[-1]
-                 WHEN lowered LIKE '%)%' THEN lowered
-                 ELSE string_split(lowered, '(')[1]
-            END).replace(',', ' and').replace('&', 'and').replace(' ', '_') AS slug,
-           0::BIGINT AS term_group, 'category' AS taxonomy, coalesce(description, '') AS description,
+    SELECT tid AS term_id, coalesce(name, '') AS name, slug, 0::BIGINT AS term_group, 'category' AS taxonomy,
+           coalesce(description, '') AS description,
            (SELECT min(parent) FROM d_term_hierarchy h WHERE h.tid = used_terms.tid) AS parent
     FROM used_terms
 ),
@@ -91,6 +94,14 @@ coded_rows AS (
 ),
 class_rows AS (SELECT * FROM coded_rows LEFT JOIN class_codes ON code = number WHERE field = 'class'),
 major_rows AS (SELECT * FROM coded_rows LEFT JOIN major_codes ON code = number WHERE field = 'major'),
+staged_labels(post_id, meta_key, meta_value) AS (
+    SELECT sid, 'field_degrees_value', word FROM d_search_index WHERE type = 'field_15'
+    UNION ALL
+    SELECT nid, 'field_class_value', label FROM class_rows WHERE is_latest AND raw_value IS NOT NULL
+    UNION ALL
+    SELECT nid, 'field_majors_value', coalesce(label, raw_value)
+    FROM major_rows WHERE is_latest AND raw_value IS NOT NULL
+),
 class_links AS (
     SELECT DISTINCT nid AS object_id, label AS name, replace(lower(label), ' ', '_') AS slug
     FROM class_rows WHERE is_latest AND label IS NOT NULL

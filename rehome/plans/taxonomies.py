@@ -109,14 +109,21 @@ def build_vocabulary(
     return number_terms(build_categories(site) if "category" in taxonomies else None, others, taken)
 
 
-def build_taxonomies(
-    site: Site, taxonomies: Sequence[str] = TAXONOMIES, taken: TakenIds = NO_IDS_TAKEN
-) -> tuple[DataFrame, DataFrame]:
-    """The vocabulary and the links: one row for each ``object_id`` and term, with that term's columns.
+def resolve_labels(mentions: DataFrame, vocabulary: DataFrame, hot: Sequence[str]) -> DataFrame:
+    """Turn distinct ``(nid, term_key)`` rows into links: an ``object_id`` with the columns of its term.
 
     A label is looked up within its own taxonomy only, so a category named like a major stays apart from
-    it. A source link to a term that is not imported finds nothing and drops out.
+    it. A mention of a term that is not in the vocabulary drops out.
     """
+    known_as = F.expr("if(taxonomy = 'category', string(source_tid), name)")
+    terms = vocabulary.withColumn("term_key", term_key(known_as))
+    return salted_join(mentions, terms, "term_key", hot).withColumnRenamed("nid", "object_id")
+
+
+def build_taxonomies(
+    site: Site, taxonomies: Sequence[str] = TAXONOMIES, taken: TakenIds = NO_IDS_TAKEN
+) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary and the links to it, decoding the nodes' labels once for both."""
     mentions, hot, labels = [], [], None
     from_labels = [name for name in taxonomies if name in LABEL_TABLES]
     if from_labels:
@@ -127,10 +134,7 @@ def build_taxonomies(
         hot += [f"category:{tid}" for tid in site.hot_keys(TERM_NODES, "tid")]
 
     vocabulary = build_vocabulary(site, taxonomies, taken, labels)
-    known_as = F.expr("if(taxonomy = 'category', string(source_tid), name)")
-    terms = vocabulary.withColumn("term_key", term_key(known_as))
-    links = salted_join(union_batches(mentions), terms, "term_key", hot)
-    return vocabulary, links.withColumnRenamed("nid", "object_id")
+    return vocabulary, resolve_labels(union_batches(mentions), vocabulary, hot)
 
 
 def with_link_counts(taxonomy_rows: DataFrame, links: DataFrame) -> DataFrame:

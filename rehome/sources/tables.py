@@ -114,6 +114,15 @@ SOURCE_TABLES = (
     FIELDS,
 )
 
+
+def source_table(name: str) -> Table:
+    """The declaration of one of the old site's tables."""
+    for table in SOURCE_TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"{name} is none of {', '.join(table.name for table in SOURCE_TABLES)}")
+
+
 # Two tables travel with the source without being part of the old site: the codebook of majors, and the
 # terms that the new site holds before the move.
 MAJOR_CODES = Table("major_codes", columns(code="bigint", label="string"), key=("code",))
