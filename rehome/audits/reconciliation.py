@@ -11,7 +11,7 @@ from rehome.plans.categories import category_links, importable_terms, nodes_per_
 from rehome.plans.posts import build_posts, node_fates, post_nodes
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
-from rehome.sources.tables import HIERARCHY, TERM_DATA, TERM_NODES
+from rehome.sources.tables import HIERARCHY, NODES, TERM_DATA, TERM_NODES
 
 
 def reconcile_nodes(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -21,17 +21,15 @@ def reconcile_nodes(spark: SparkSession, source: Location, config: MigrationConf
     in the target without a post.
     """
     site = Site(spark, source, config)
-    evidence = union_batches(
-        [node_fates(site), category_links(site), build_attributes(site).selectExpr("post_id AS nid", "meta_key")]
-    )
-    nodes = evidence.groupBy("nid").agg(
-        F.expr("coalesce(max(fate), 'absent') AS fate"),
-        F.expr("count(tid) AS category_links"),
-        F.expr("count(meta_key) AS attribute_rows"),
-    )
-    return nodes.selectExpr(
-        "*", "fate NOT IN ('publish', 'private') AND category_links + attribute_rows > 0 AS stranded"
+    attributes = build_attributes(site).selectExpr("post_id AS nid", "meta_key")
+    counts = (
+        union_batches([site[NODES].selectExpr("nid"), category_links(site), attributes])
+        .groupBy("nid")
+        .agg(F.expr("count(tid) AS category_links"), F.expr("count(meta_key) AS attribute_rows"))
     )
+    nodes = counts.join(node_fates(site), "nid", "left").fillna({"fate": "absent"})
+    stranded = "fate NOT IN ('publish', 'private') AND category_links + attribute_rows > 0"
+    return nodes.selectExpr("nid", "fate", "category_links", "attribute_rows", f"{stranded} AS stranded")
 
 
 def reconcile_category_links(

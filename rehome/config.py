@@ -54,9 +54,14 @@ class MigrationConfig:
         for name in ("post_types", "degrees", "class_standings"):
             if not getattr(self, name):
                 raise ValueError(f"{name} must not be empty")
-        if len({degree.rstrip(" ").lower() for degree in self.degrees}) < len(self.degrees):
+        if len(self.degrees_by_folded_name) < len(self.degrees):
             raise ValueError("degrees must differ in more than case and trailing spaces")
 
+    @property
+    def degrees_by_folded_name(self) -> dict[str, str]:
+        """Each degree under its name in lower case and without trailing spaces."""
+        return {degree.rstrip(" ").lower(): degree for degree in self.degrees}
+
     @classmethod
     def from_json(cls, text: str) -> "MigrationConfig":
         """Read settings from a JSON object; those it leaves out keep their defaults."""

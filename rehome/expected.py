@@ -11,10 +11,12 @@ from pathlib import Path
 SHARED_RELATIONS = Path(__file__).parent / "plans" / "site_relations.sql"
 
 
+def with_shared_relations(query: str) -> str:
+    """Make a query that uses the shared relations self-contained."""
+    return f"{SHARED_RELATIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+
+
 def expected_sql(job: Callable) -> str | None:
-    """One self-contained query for the job's result under its default settings, if there is one."""
+    """The query for the job's result under its default settings, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    shared, own = (file.read_text(encoding="utf-8") for file in (SHARED_RELATIONS, path))
-    return f"{shared}SELECT * FROM (\n{own})"
+    return with_shared_relations(path.read_text(encoding="utf-8")) if path.exists() else None

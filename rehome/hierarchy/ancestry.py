@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.operators.graphs import reachable
 from rehome.operators.lookups import keep_referenced
+from rehome.operators.loops import find_loops
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
 from rehome.plans.posts import published_nodes
@@ -71,8 +72,4 @@ def find_hierarchy_cycles(spark: SparkSession, source: Location) -> DataFrame:
     from_parents = keep_referenced(steps, steps.selectExpr("reached AS node"), "node")
     children = steps.selectExpr("node AS reached").distinct()
     inner = salted_join(from_parents, children, "reached", site.hot_keys(HIERARCHY, "parent"))
-    pairs = reachable(*checkpoint_with_hot_keys(inner, "reached"))
-    mutual = pairs.join(pairs.selectExpr("reached AS node", "node AS reached"), ["node", "reached"], "left_semi")
-    return mutual.groupBy(F.expr("node AS tid")).agg(
-        F.expr("min(reached) AS loop_id"), F.expr("count(1) AS loop_size")
-    )
+    return find_loops(*checkpoint_with_hot_keys(inner, "reached")).withColumnRenamed("node", "tid")

@@ -1,10 +1,10 @@
 """The hierarchy as the new site will have it, where each term keeps only its smallest parent."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.operators.graphs import follow, reachable
+from rehome.operators.graphs import follow
+from rehome.operators.loops import weight_below
 from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
 from rehome.plans.categories import imported_terms, smallest_parents
 from rehome.runtime import checkpoint
@@ -53,11 +53,7 @@ def restore_missing_ancestors(
     site = Site(spark, source, config)
     imported = imported_terms(site).selectExpr("tid", "true AS is_category")
     terms, hot = checkpoint_with_hot_keys(_tree(site).join(imported, "tid", "left"), "up")
-    above = reachable(terms.where("up IS NOT NULL").selectExpr("tid AS node", "up AS reached"), hot)
-    below = (
-        above.join(terms.where("is_category").selectExpr("tid AS node"), "node")
-        .groupBy(F.expr("reached AS tid"))
-        .agg(F.expr("count(1) AS categories_below"))
-    )
+    weighted = terms.selectExpr("tid AS node", "up", "bigint(is_category IS NOT NULL) AS weight")
+    below = weight_below(weighted, hot).toDF("tid", "categories_below")
     missing = terms.where("is_category IS NULL").join(below, "tid")
     return missing.selectExpr("tid", "name", "coalesce(parent, 0) AS parent", "categories_below")

@@ -18,7 +18,19 @@ from rehome import (
     streaming,
 )
 
-PACKAGES = (migration, audits, maintenance, addresses, history, hierarchy, listings, streaming, learning, legacy, previews)
+PACKAGES = (
+    migration,
+    audits,
+    maintenance,
+    addresses,
+    history,
+    hierarchy,
+    listings,
+    streaming,
+    learning,
+    legacy,
+    previews,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in PACKAGES for name in package.__all__

@@ -56,7 +56,8 @@ def with_probability(rows: DataFrame, is_training: str, name: str, penalty: floa
 
 def _post_features(site: Site, labels: DataFrame) -> DataFrame:
     """Each post's ``id``, ``label``, ``split`` and the ``features`` of its title and whole body."""
-    posts = with_current_text(site, migrated_nodes(site).join(labels, "nid", "left"))
+    # A shuffle join spreads the work on the words over the tasks, however few files the bodies come from.
+    posts = with_current_text(site, migrated_nodes(site).join(labels, "nid", "left").hint("merge"))
     split = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN nid % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
     posts = posts.withColumn("tokens", words(F.concat_ws(" ", "title", "body")))
     return with_features(posts.selectExpr("nid AS id", "label", f"{split} AS split", "tokens"))
@@ -99,4 +100,5 @@ def suggest_categories(
     examples = posts.where("split = 'train'").selectExpr("features", "explode(label) AS tid")
     examples = examples.selectExpr("features", f"array_position({choices}, tid) - 1 AS label")
     model = NaiveBayes(modelType="complement").fit(for_sketching(examples))
-    return model.transform(posts.drop("label")).selectExpr("id", "split", f"{choices}[int(prediction)] AS suggested_tid")
+    predicted = model.transform(posts.drop("label"))
+    return predicted.selectExpr("id", "split", f"{choices}[int(prediction)] AS suggested_tid")

@@ -19,11 +19,11 @@ from rehome.plans.categories import category_links
 from rehome.plans.labels import (
     CLASS_VALUE,
     class_labels,
+    coded_labels,
     coded_majors,
     degree_labels,
     label_terms,
     major_labels,
-    node_labels,
 )
 from rehome.plans.posts import published_nodes
 from rehome.runtime import scratch_path
@@ -54,7 +54,7 @@ FACETS = ("degree", "class_code", "need")
 
 def search_documents(site: Site) -> DataFrame:
     """The rows of the search catalog. A list holds the distinct terms of one post, as its document must."""
-    labels, hot = checkpoint_with_hot_keys(node_labels(site, ["major"]), "term_key")
+    labels, hot = checkpoint_with_hot_keys(coded_labels(site, ["major"]), "term_key")
     lists = {
         "category_ids": category_links(site).selectExpr("nid", "tid AS entry"),
         "degrees": degree_labels(site).selectExpr("nid", "label AS entry"),
@@ -64,7 +64,7 @@ def search_documents(site: Site) -> DataFrame:
     terms = (
         union_batches(entries.withColumnRenamed("entry", name) for name, entries in lists.items())
         .groupBy("nid")
-        .agg(*[F.expr(f"sort_array(collect_list({name})) AS {name}") for name in lists])
+        .agg(*[F.expr(f"sort_array(collect_set({name})) AS {name}") for name in lists])
     )
     fields = latest_fields(site, NEED, GPA, AMOUNT, DEADLINE).withColumn("deadline", truncate_date_text(DEADLINE))
     posts = published_nodes(site).join(terms, "nid", "left").join(fields, "nid", "left")

@@ -1,9 +1,10 @@
 """Walks of any length through graphs that may hold loops.
 
-Both operators double the distance covered with each pass, so a depth of a thousand takes ten passes.
+The operators double the distance covered with each pass, so a depth of a thousand takes ten passes.
 Every pass is checkpointed, and measures on the way whether to go on and which nodes have become hot.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,14 @@ from rehome.operators.skew import hot_in_census, key_census, salted_join
 from rehome.runtime import checkpoint_measured
 
 
-def reachable(steps: DataFrame, hot: Sequence = ()) -> DataFrame:
+def reachable(steps: DataFrame, hot: Sequence = (), give_up_at: float = math.inf) -> DataFrame | None:
     """Every ``(node, reached)`` pair that steps connect, with the least number of steps as ``distance``.
 
     ``steps`` holds distinct ``(node, reached)`` pairs, and ``hot`` the nodes that very many of them reach.
     A node on a loop reaches itself. A pass extends only the pairs at the greatest distance so far, which
     makes each path once rather than once for every point at which it could be split.
+
+    The result is None if it turns out that some distance is ``give_up_at`` or more.
     """
     pairs, stride = steps.selectExpr("node", "reached", "1 AS distance"), 1
     while True:
@@ -35,6 +38,8 @@ def reachable(steps: DataFrame, hot: Sequence = ()) -> DataFrame:
         )
         if not measured["extendable"]:
             return pairs
+        if stride >= give_up_at:
+            return None
         hot = hot_in_census(steps.sparkSession, measured["census"])
 
 

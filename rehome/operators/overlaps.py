@@ -38,18 +38,18 @@ def overlapping_sets(rows: DataFrame) -> DataFrame:
     popularity = rows.groupBy("member").agg(F.expr("count(1) AS holders"))
     rated = checkpoint(salted_join(rows, popularity, "member", hot_members))
     owners = rated.groupBy("owner").agg(
-        F.expr("struct(owner, count(1) AS size, max(struct(holders, member)) AS withheld) AS entry")
+        F.expr("struct(max(struct(holders, member)) AS withheld, owner, count(1) AS size) AS entry")
     )
     offered = salted_join(rated.where("holders > 1"), owners, "owner", hot_owners)
     pairs = _pairs_within_members(offered.where("member != entry.withheld.member"))
 
-    # Only the less popular of the two withheld members can be in the other set as well.
+    # Entries sort by their withheld member. Only the less popular of the two can be in the other set as well.
     counted = pairs.groupBy(
         F.expr("least(a.owner, b.owner) AS owner_a"),
         F.expr("greatest(a.owner, b.owner) AS owner_b"),
         F.expr("a.size + b.size AS sizes"),
-        F.expr("least(a.withheld, b.withheld).member AS member"),
-        F.expr("if(a.withheld < b.withheld, b.owner, a.owner) AS owner"),
+        F.expr("least(a, b).withheld.member AS member"),
+        F.expr("greatest(a, b).owner AS owner"),
     ).agg(F.expr("count(1) AS offered"))
     completed = counted.join(rows.selectExpr("*", "1 AS also"), ["owner", "member"], "left")
     shared = completed.selectExpr("*", "offered + coalesce(also, 0) AS shared").where("shared >= 2")
@@ -65,8 +65,9 @@ def _pairs_within_members(offered: DataFrame) -> DataFrame:
     )
     alone = blocks.selectExpr("entries AS lefts", "entries AS rights", "true AS same")
     several = blocks.where("blocks > 1")
-    lefts = several.selectExpr("member", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "entries AS lefts")
-    rights = several.selectExpr("member", "explode(sequence(0L, block)) AS low", "block AS high", "entries AS rights")
+    later, earlier = "explode(sequence(block, blocks - 1))", "explode(sequence(0L, block))"
+    lefts = several.selectExpr("member", "block AS low", f"{later} AS high", "entries AS lefts")
+    rights = several.selectExpr("member", f"{earlier} AS low", "block AS high", "entries AS rights")
     # Tiles are small in bytes but not in work, so they are kept from being coalesced into few tasks.
     tile, tasks = ["member", "low", "high"], shuffle_partitions(offered.sparkSession)
     across = lefts.where("low < high").repartition(tasks, *tile).join(rights.repartition(tasks, *tile), tile)

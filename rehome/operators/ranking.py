@@ -3,56 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
-from rehome.runtime import checkpoint, checkpoint_measured
-
-# About the most targets that one row of an adjacency list holds.
-TARGETS_PER_ROW = 1000
+from rehome.operators.reshape import union_batches
+from rehome.runtime import checkpoint_measured
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: int) -> DataFrame:
     """``(node, in_links, out_links, score)`` from ``node`` rows and distinct ``(origin, node)`` links.
 
+    A node's own links are held in one row, as they are in the page that they come from. The links that
+    lead to a node can be any number: their shares are added up before the shuffle.
+
     A node without links shares its score among all nodes. What is not passed along links is thus the same
-    for every node, and follows from the scores summing to 1. So the iterations only carry the nodes that
-    have links, each with its targets at hand, and need one shuffle each.
+    ``base`` for every node, and follows from the scores summing to 1. So the iterations carry only the
+    nodes that have links, and each takes one shuffle and no join.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    links, hot_origins = checkpoint_with_hot_keys(links, "origin")
-    ends = links.selectExpr("stack(2, node, 1, 0, origin, 0, 1) AS (node, inward, outward)")
-    degrees, measured = checkpoint_measured(
-        ends.unionByName(nodes.selectExpr("node", "0 AS inward", "0 AS outward"))
-        .groupBy("node")
-        .agg(F.expr("sum(inward) AS in_links"), F.expr("sum(outward) AS out_links")),
-        nodes="count(1)",
-        senders="count_if(out_links > 0)",
-    )
-    node_count = max(measured["nodes"], 1)
-    fan_out = degrees.where("out_links > 0").selectExpr("node AS origin", "out_links")
-    lists = checkpoint(
-        salted_join(links, fan_out, "origin", hot_origins)
-        .groupBy("origin", "out_links", F.expr(f"pmod(hash(node), 1 + out_links DIV {TARGETS_PER_ROW})"))
-        .agg(F.expr("collect_list(node) AS targets"))
-        .selectExpr("origin AS node", "out_links", "targets")
-    )
-
-    def passed_on(senders: DataFrame, base: float) -> DataFrame:
-        """The ``gain`` of each node from links, when a sender's score is ``base`` plus its own gain."""
-        shares = senders.selectExpr(
-            "explode(targets) AS node", f"{damping!r}D * ({base!r}D + coalesce(gain, 0)) / out_links AS share"
-        )
-        return shares.groupBy("node").agg(F.expr("sum(share) AS gain"))
-
-    senders, base, senders_gain = lists.selectExpr("*", "0D AS gain"), 1 / node_count, 0.0
+    node_count = max(nodes.count(), 1)
+    lists = links.groupBy("origin").agg(F.expr("collect_list(node) AS targets")).toDF("node", "targets")
+    senders, measured = checkpoint_measured(lists.selectExpr("*", "0D AS gain"), senders="count(1)")
+    sender_count, senders_gain, base = measured["senders"], 0.0, 1 / node_count
+    gain, targets = F.expr("coalesce(sum(share), 0) AS gain"), F.expr("any_value(targets, true) AS targets")
+    own_links = senders.selectExpr("node", "targets")
     for remaining in reversed(range(iterations)):
-        gains = passed_on(senders, base)
-        base = (1 - damping * (base * measured["senders"] + senders_gain)) / node_count
+        share = f"{float(damping)!r}D * ({base!r}D + gain) / size(targets)"
+        shares = senders.selectExpr("explode(targets) AS node", f"{share} AS share")
+        base = (1 - damping * (base * sender_count + senders_gain)) / node_count
         if remaining:
-            senders, total = checkpoint_measured(
-                lists.join(gains, "node", "left"), gain="coalesce(sum(gain * size(targets) / out_links), 0)"
-            )
-            senders_gain = total["gain"]
-    return degrees.join(gains, "node", "left").selectExpr(
-        "node", "in_links", "out_links", f"{base!r}D + coalesce(gain, 0) AS score"
+            received = union_batches([own_links, shares]).groupBy("node").agg(targets, gain)
+            senders, measured = checkpoint_measured(received.where("targets IS NOT NULL"), gain="sum(gain)")
+            senders_gain = measured["gain"] or 0.0
+
+    return (
+        union_batches([nodes, own_links.selectExpr("node", "size(targets) AS out_links"), shares])
+        .groupBy("node")
+        .agg(F.expr("count(share) AS in_links"), F.expr("coalesce(sum(out_links), 0) AS out_links"), gain)
+        .selectExpr("node", "in_links", "out_links", f"{base!r}D + gain AS score")
     )

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehome.functions.text import fold
+from rehome.functions.text import FOLDED, fold
 from rehome.functions.values import parse_code, translate
 from rehome.operators.lookups import decode_or_keep, decode_or_null
 from rehome.operators.reshape import union_batches
@@ -16,9 +16,6 @@ from rehome.sources.tables import CLASS_VALUES, MAJOR_VALUES, SEARCH_INDEX, Tabl
 CLASS_VALUE = "field_class_value"
 MAJOR_VALUE = "field_fields_value"
 
-# The taxonomies that are made from labels, each with the table that its labels come from.
-LABEL_TABLES = {"degree": SEARCH_INDEX, "class": CLASS_VALUES, "major": MAJOR_VALUES}
-
 # The keys under which labels stand in the attribute table of a target that has not yet made them terms.
 STAGED_KEYS = {"degree": "field_degrees_value", "class": "field_class_value", "major": "field_majors_value"}
 
@@ -30,9 +27,9 @@ def degree_words(index: DataFrame, index_type: str) -> DataFrame:
 
 def named_degrees(site: Site, index: DataFrame) -> DataFrame:
     """A ``(nid, label)`` row for each index row that names a degree, spelled as in the settings."""
-    spellings = {degree.rstrip(" ").lower(): degree for degree in site.config.degrees}
     words = degree_words(index, site.config.degree_index_type)
-    return words.withColumn("label", translate(fold("word"), spellings)).where("label IS NOT NULL").drop("word")
+    label = translate(fold("word"), site.config.degrees_by_folded_name)
+    return words.withColumn("label", label).where("label IS NOT NULL").drop("word")
 
 
 def degree_labels(site: Site) -> DataFrame:
@@ -68,28 +65,19 @@ def major_labels(site: Site, default: str | None = None) -> DataFrame:
     return decoded.selectExpr("nid", "label")
 
 
-def _one_label_per_major(site: Site) -> DataFrame:
-    spellings = major_labels(site).groupBy("nid", fold("label"))
-    return spellings.agg(F.expr("min(label) AS label")).selectExpr("nid", "label")
-
-
-def term_key(label: Column | str) -> Column:
-    """What identifies a term before it has an id: the row's ``taxonomy`` and the folded label."""
-    return F.concat_ws(":", "taxonomy", fold(label))
-
+def keyed(labels: DataFrame, taxonomy: str) -> DataFrame:
+    """Add ``taxonomy`` and the ``term_key``, which identifies a label's term before that has an id."""
+    return labels.selectExpr("*", f"'{taxonomy}' AS taxonomy", f"'{taxonomy}:' || {FOLDED.format('label')} AS term_key")
 
-def node_labels(site: Site, taxonomies: Sequence[str], once_per_term: bool = True) -> DataFrame:
-    """The ``(nid, label, taxonomy, term_key)`` rows of the named label taxonomies.
 
-    A node can list one major in several spellings. ``once_per_term`` keeps the smallest, at the price of
-    a shuffle.
-    """
-    majors = _one_label_per_major if once_per_term else major_labels
-    plans = {"degree": degree_labels, "class": class_labels, "major": majors}
-    labels = union_batches(plans[name](site).withColumn("taxonomy", F.lit(name)) for name in taxonomies)
-    return labels.withColumn("term_key", term_key("label"))
+def coded_labels(site: Site, taxonomies: Sequence[str]) -> DataFrame:
+    """The keyed labels of those taxonomies, 'class' and 'major', whose terms arise from use."""
+    plans = {"class": class_labels, "major": major_labels}
+    return union_batches(keyed(plans[name](site), name) for name in taxonomies)
 
 
 def label_terms(labels: DataFrame) -> DataFrame:
     """The ``(taxonomy, term_key, name)`` of each term that labels mention; the smallest spelling names it."""
-    return labels.groupBy("taxonomy", "term_key").agg(F.expr("min(label) AS name"))
+    # A minimum over text needs a sort, so the labels are first reduced to their few spellings by hashing.
+    spellings = labels.selectExpr("taxonomy", "term_key", "label").distinct()
+    return spellings.groupBy("taxonomy", "term_key").agg(F.expr("min_by(label, label) AS name"))

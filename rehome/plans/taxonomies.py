@@ -9,16 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.functions.text import slugify
+from rehome.functions.text import FOLDED, slugify
 from rehome.operators.keys import assign_ids
 from rehome.operators.lookups import count_children
 from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
 from rehome.plans.categories import build_categories
-from rehome.plans.labels import LABEL_TABLES, label_terms, node_labels, term_key
+from rehome.plans.labels import coded_labels, keyed, label_terms, named_degrees
 from rehome.sources.site import Site
-from rehome.sources.tables import RELATIONSHIPS, TAXONOMY, TERM_NODES, TERMS, Table
+from rehome.sources.tables import RELATIONSHIPS, SEARCH_INDEX, TAXONOMY, TERM_NODES, TERMS, Table
 
 # All taxonomies, in the order in which their terms get ids.
 TAXONOMIES = ("category", "degree", "class", "major")
@@ -93,6 +93,10 @@ def number_terms(
     )
 
 
+def _coded(taxonomies: Sequence[str]) -> list[str]:
+    return [name for name in taxonomies if name in ("class", "major")]
+
+
 def build_vocabulary(
     site: Site,
     taxonomies: Sequence[str] = TAXONOMIES,
@@ -101,23 +105,20 @@ def build_vocabulary(
 ) -> DataFrame:
     """One numbered row for each term of the taxonomies. ``labels`` saves decoding the nodes' labels again."""
     others = [degree_terms(site)] if "degree" in taxonomies else []
-    from_use = [name for name in taxonomies if name in ("class", "major")]
-    if from_use:
-        if labels is None:
-            labels = node_labels(site, from_use, once_per_term=False)
-        others.append(new_terms(label_terms(labels.where("taxonomy != 'degree'"))))
+    if coded := _coded(taxonomies):
+        others.append(new_terms(label_terms(coded_labels(site, coded) if labels is None else labels)))
     return number_terms(build_categories(site) if "category" in taxonomies else None, others, taken)
 
 
 def resolve_labels(mentions: DataFrame, vocabulary: DataFrame, hot: Sequence[str]) -> DataFrame:
-    """Turn distinct ``(nid, term_key)`` rows into links: an ``object_id`` with the columns of its term.
+    """Turn ``(nid, term_key)`` rows into distinct links: an ``object_id`` with the columns of its term.
 
     A label is looked up within its own taxonomy only, so a category named like a major stays apart from
     it. A mention of a term that is not in the vocabulary drops out.
     """
-    known_as = F.expr("if(taxonomy = 'category', string(source_tid), name)")
-    terms = vocabulary.withColumn("term_key", term_key(known_as))
-    return salted_join(mentions, terms, "term_key", hot).withColumnRenamed("nid", "object_id")
+    known_as = f"if(taxonomy = 'category', string(source_tid), {FOLDED.format('name')})"
+    terms = vocabulary.selectExpr("*", f"taxonomy || ':' || {known_as} AS term_key")
+    return salted_join(mentions.selectExpr("nid AS object_id", "term_key").distinct(), terms, "term_key", hot)
 
 
 def build_taxonomies(
@@ -125,12 +126,14 @@ def build_taxonomies(
 ) -> tuple[DataFrame, DataFrame]:
     """The vocabulary and the links to it, decoding the nodes' labels once for both."""
     mentions, hot, labels = [], [], None
-    from_labels = [name for name in taxonomies if name in LABEL_TABLES]
-    if from_labels:
-        labels, hot = checkpoint_with_hot_keys(node_labels(site, from_labels), "term_key")
-        mentions.append(labels.selectExpr("nid", "term_key"))
+    if coded := _coded(taxonomies):
+        labels, hot = checkpoint_with_hot_keys(coded_labels(site, coded), "term_key")
+        mentions.append(labels)
+    if "degree" in taxonomies:
+        mentions.append(keyed(named_degrees(site, site[SEARCH_INDEX]), "degree"))
+        hot += [f"degree:{folded}" for folded in site.config.degrees_by_folded_name]
     if "category" in taxonomies:
-        mentions.append(site[TERM_NODES].distinct().selectExpr("nid", "'category:' || tid AS term_key"))
+        mentions.append(site[TERM_NODES].selectExpr("nid", "'category:' || tid AS term_key"))
         hot += [f"category:{tid}" for tid in site.hot_keys(TERM_NODES, "tid")]
 
     vocabulary = build_vocabulary(site, taxonomies, taken, labels)

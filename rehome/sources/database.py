@@ -99,7 +99,10 @@ class DatabaseStore(Store):
 
     def _sql_state(self, error: Py4JJavaError) -> str | None:
         sql_error = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
-        return error.java_exception.getSQLState() if sql_error.isInstance(error.java_exception) else None
+        cause = error.java_exception
+        while cause is not None and not sql_error.isInstance(cause):
+            cause = cause.getCause()
+        return None if cause is None else cause.getSQLState()
 
 
 @contextmanager

@@ -60,4 +60,4 @@ def _unescape(text: Column) -> Column:
     """Cutting at escaped backslashes first keeps an 'n' after one from being read as a line feed."""
     restore = [(escape, character) for character, escape in CONTROL_ESCAPES]
     pieces = F.transform(F.split(text, r"\\\\"), lambda piece: replace_each(piece, restore))
-    return F.array_join(pieces, BACKSLASH)
+    return F.when(text.contains(2 * BACKSLASH), F.array_join(pieces, BACKSLASH)).otherwise(replace_each(text, restore))

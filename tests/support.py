@@ -2,14 +2,18 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from rehome.expected import with_shared_relations
 from rehome.sources.tables import MAJOR_CODES, SOURCE_TABLES, STANDING_TERMS, Table
 
 ALL_TABLES = (*SOURCE_TABLES, MAJOR_CODES, STANDING_TERMS)
@@ -62,6 +66,12 @@ def sql_over(site: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(site: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the shared relations."""
+    with sql_over(site) as connection:
+        return connection.sql(with_shared_relations(query)).fetchall()
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, list):
         return tuple(value)
@@ -89,3 +99,17 @@ def assert_matches_sql(result: DataFrame, site: str, sql: str) -> None:
         types = [SPARK_NAMES_OF_DUCKDB_TYPES.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(result, expected.fetchall())
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for every job that the module's selected tests name, several at a time.
+
+    A job on tiny tables mostly waits for Spark to plan it, so this makes a module several times faster.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {job: pool.submit(check, job) for job in (test.callspec.params["job"] for test in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)
