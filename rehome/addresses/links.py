@@ -19,7 +19,8 @@ def _links_of(site: Site, nodes: DataFrame) -> DataFrame:
     Links are taken out of the bodies before the join, so that no body is shuffled for them.
     """
     linking = site[REVISIONS].where("contains(body, '/node/')").select("vid", linked_ids("body").alias("ids"))
-    links = nodes.join(linking, "vid").selectExpr(*nodes.columns, "posexplode(ids) AS (place, written)")
+    linked = salted_join(nodes, linking, "vid", site.hot_keys(NODES, "vid"))
+    links = linked.selectExpr(*nodes.columns, "posexplode(ids) AS (place, written)")
     return links.selectExpr("*", "bigint(written) AS target_nid")
 
 
@@ -45,7 +46,7 @@ def rewrite_internal_links(
             F.expr("count_if(post_name IS NULL) AS unresolved"),
         )
     )
-    posts = with_current_text(site, nodes).join(replacements, "vid", "left")
+    posts = salted_join(with_current_text(site, nodes), replacements, "vid", site.hot_keys(NODES, "vid"), "left")
     interleaved = "array_join(zip_with(pieces, hrefs, (piece, href) -> concat_ws('', piece, href)), '')"
     return posts.withColumn("pieces", F.when(F.isnotnull("hrefs"), F.split("body", NODE_LINK))).selectExpr(
         "nid AS id",

@@ -36,8 +36,10 @@ def flag_spam_terms(spark: SparkSession, source: Location, threshold: float = 0.
     Nobody has labelled the terms, so the obvious cases serve as labels: ``seed_label`` is 1 for a term with
     at least two signs of advertising, 0 for one with none, and null in between. A logistic regression
     learns from the 'train' terms what else sets the two kinds apart, such as words, word shapes, length
-    and use, and so also judges the doubtful terms. ``over_length_limit`` is the verdict of the plain
-    length filter, which misses short spam and drops long honest names.
+    and use, and so also judges the doubtful terms.
+
+    ``is_spam`` marks the obvious cases and those above the ``threshold``. ``over_length_limit`` is the
+    verdict of the plain length filter, which misses short spam and drops long honest names.
     """
     site = Site(spark, source)
     terms = (
@@ -69,6 +71,6 @@ def flag_spam_terms(spark: SparkSession, source: Location, threshold: float = 0.
         "split",
         "label AS seed_label",
         "spam_probability",
-        f"spam_probability > {float(threshold)}D AS is_spam",
+        f"label <=> 1 OR spam_probability > {float(threshold)}D AS is_spam",
         "over_length_limit",
     )

@@ -119,11 +119,9 @@ def resolve_index_words(spark: SparkSession, source: Location) -> DataFrame:
     )
     folded_word = FOLDED.format("word")
     words = site[SEARCH_INDEX].selectExpr("sid AS object_id", f"{folded_word} AS word")
-    if site.is_small(STANDING_TERMS):
-        # Few words name a term, so filtering first leaves little to shuffle.
-        return words.join(F.broadcast(terms), "word").selectExpr("object_id", "term.*").distinct()
-    links = salted_join(words.distinct(), terms, "word", site.hot_keys(SEARCH_INDEX, folded_word))
-    return links.selectExpr("object_id", "term.*")
+    # Few words name a term, so repeats are cheaper to remove after the join than before it.
+    links = salted_join(words, terms, "word", site.hot_keys(SEARCH_INDEX, folded_word))
+    return links.selectExpr("object_id", "term.*").distinct()
 
 
 def merge_duplicate_terms(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rehome.operators.keys import require_unique
+from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
 from rehome.sources.base import Source, Store
 from rehome.sources.tables import TARGET_TABLES, Table
@@ -28,11 +30,12 @@ def load_site(target: Store, contents: Mapping[Table, DataFrame]) -> None:
 
 def measure_site(target: Source) -> DataFrame:
     """``row_count`` and ``text_chars``, the code points in all text columns, of each ``target_table``."""
-
-    def measure(table: Table) -> DataFrame:
-        lengths = " + ".join(f"coalesce(sum(length({name})), 0)" for name in table.text_columns)
-        return target.read(table).selectExpr(
-            f"'{table.name}' AS target_table", "count(1) AS row_count", f"{lengths or '0L'} AS text_chars"
-        )
-
-    return union_batches(map(measure, TARGET_TABLES))
+    rows = [literal_rows(target.spark, ["target_table"], [(table.name,) for table in TARGET_TABLES])]
+    for table in TARGET_TABLES:
+        chars = " + ".join(["0L", *[f"coalesce(length({name}), 0)" for name in table.text_columns]])
+        rows.append(target.read(table).selectExpr(f"'{table.name}' AS target_table", f"{chars} AS chars"))
+    return (
+        union_batches(rows)
+        .groupBy("target_table")
+        .agg(F.expr("count(chars) AS row_count"), F.expr("coalesce(sum(chars), 0) AS text_chars"))
+    )

@@ -109,7 +109,8 @@ def nearest_sets(rows: DataFrame, places: int) -> DataFrame:
         split=f"count_if(greatest(size, other_size) > {BLOCK_SIZE})",
     )
     if measured["split"]:
-        chosen = top_per_group(_recount_split_sets(chosen, rows), ["owner"], f"{jaccard} DESC, other", places)
+        recounted = _recount_split_sets(chosen, rows, hot_owners)
+        chosen = top_per_group(recounted, ["owner"], f"{jaccard} DESC, other", places)
     return chosen.selectExpr("owner", "other", f"{jaccard} AS jaccard", "place")
 
 
@@ -125,7 +126,7 @@ def _subset_hashes() -> str:
     return f"array_distinct(concat({singles}, {pairs}, {longer}))"
 
 
-def _recount_split_sets(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+def _recount_split_sets(pairs: DataFrame, rows: DataFrame, hot_owners: list) -> DataFrame:
     """Correct ``shared`` for the pairs that were compared by one block of a set that has several."""
     is_split = f"greatest(size, other_size) > {BLOCK_SIZE}"
     split = pairs.where(is_split).selectExpr(
@@ -133,6 +134,7 @@ def _recount_split_sets(pairs: DataFrame, rows: DataFrame) -> DataFrame:
         "if(size < other_size, owner, other) AS owner",
         "if(size < other_size, other, owner) AS larger",
     )
-    common = split.join(rows, "owner").join(rows.withColumnRenamed("owner", "larger"), ["larger", "member"])
+    of_smaller = salted_join(rows, split, "owner", hot_owners)
+    common = of_smaller.join(rows.withColumnRenamed("owner", "larger"), ["larger", "member"])
     recounted = common.groupBy("pair").count().selectExpr("pair.*", "count AS shared")
     return pairs.where(f"NOT ({is_split})").drop("place").unionByName(recounted)

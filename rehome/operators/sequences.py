@@ -89,10 +89,8 @@ def _borders(
 
 def _cut_points(rows: DataFrame, order: str) -> list[int]:
     """Values of ``order`` that divide the rows evenly. They are collected so that every stage cuts alike."""
-    chunks = pieces_per_hot_key(rows.sparkSession)
-    shares = ", ".join(f"{step}D / {chunks}" for step in range(1, chunks))
-    cuts = rows.selectExpr(f"percentile_approx({order}, array({shares}), {10 * chunks})").collect()[0][0]
-    return sorted(set(cuts or ()))
+    ranges = rows.selectExpr(order).repartitionByRange(pieces_per_hot_key(rows.sparkSession), order)
+    return sorted(last for _, last in ranges.groupBy(F.spark_partition_id()).max(order).collect())[:-1]
 
 
 def _cuts_below(order: str, cuts: Sequence[int]) -> Column:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from rehome.runtime import checkpoint_measured, shuffle_partitions
 
-# A key is hot from one two-hundredth of the rows on, so there are never more hot keys than this.
-MAX_HOT_KEYS = 200
+# A hot key holds at least one in this many rows, so there are never more hot keys than this.
+MAX_HOT_KEYS = 100
+
+# A sketch of this many counters takes some 12 kB and miscounts by less than 0.4% of the rows.
+CENSUS_COUNTERS = 750
 
 # Fewer rows than this are not worth spreading, whatever their share.
 MIN_HOT_ROWS = 2000
@@ -30,7 +33,7 @@ def for_sketching(df: DataFrame) -> DataFrame:
 
 def key_census(key: str) -> str:
     """An SQL aggregate of fixed size that sketches how often the values of ``key`` occur."""
-    leaders = f"approx_top_k({key}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+    leaders = f"approx_top_k({key}, {MAX_HOT_KEYS}, {CENSUS_COUNTERS})"
     return f"to_json(named_struct('leaders', {leaders}, 'total', count(1)))"
 
 
@@ -66,10 +69,10 @@ def is_among(key: str, values: Sequence) -> Column:
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
     """Equi-join on ``key`` with the ``hot`` keys of ``rows`` spread over all tasks.
 
-    A row with a hot key takes a salt from its own content, which a retried task computes alike, and the
-    few ``lookup`` rows of those keys are copied once for each salt. Exact copies get the same salt, so
-    aggregate them first. Spark still broadcasts a ``lookup`` that it measures as small, and adaptive
-    execution splits partitions that milder skew makes too large.
+    A row with a hot key takes a salt from its content and its partition, so that exact copies spread too
+    and a retried task salts alike. The few ``lookup`` rows of those keys are copied once for each salt.
+    Spark still broadcasts a ``lookup`` that it measures as small, and adaptive execution splits partitions
+    that milder skew makes too large.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
@@ -77,7 +80,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
         return rows.join(lookup, key, how)
     salts = pieces_per_hot_key(rows.sparkSession)
     is_hot = is_among(key, hot)
-    one_salt = F.when(is_hot, F.expr(f"pmod(hash(*), {salts})")).otherwise(0)
+    one_salt = F.when(is_hot, F.expr(f"pmod(hash(*, spark_partition_id()), {salts})")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     joined = rows.withColumn("_salt", one_salt).join(
         lookup.withColumn("_salt", every_salt), [key, "_salt"], how

@@ -29,9 +29,16 @@ def migrated_nodes(site: Site) -> DataFrame:
     return site[NODES].where(has_migrated_type(site))
 
 
+def _join_revisions(site: Site, nodes: DataFrame, how: str, *columns: str) -> DataFrame:
+    revisions = site[REVISIONS].selectExpr("vid", *columns)
+    # Nodes without a revision id pile up only in a join that keeps them.
+    hot = [vid for vid in site.hot_keys(NODES, "vid") if vid is not None or how == "left"]
+    return salted_join(nodes, revisions, "vid", hot, how)
+
+
 def post_nodes(site: Site) -> DataFrame:
     """The nodes that become posts: those of a selected type whose current revision exists."""
-    return migrated_nodes(site).join(site[REVISIONS], "vid", "left_semi")
+    return _join_revisions(site, migrated_nodes(site), "left_semi")
 
 
 def published_nodes(site: Site) -> DataFrame:
@@ -41,15 +48,15 @@ def published_nodes(site: Site) -> DataFrame:
 
 def node_fates(site: Site) -> DataFrame:
     """The ``fate`` of every ``nid``: 'other_type', 'no_revision', or else the status of its post."""
-    revisions = site[REVISIONS].selectExpr("vid", "true AS has_revision")
+    nodes = _join_revisions(site, site[NODES], "left", "true AS has_revision")
     if_selected = F.when(F.isnull("has_revision"), "no_revision").otherwise(post_status())
     fate = F.when(has_migrated_type(site), if_selected).otherwise("other_type")
-    return site[NODES].join(revisions, "vid", "left").select("nid", fate.alias("fate"))
+    return nodes.select("nid", fate.alias("fate"))
 
 
 def with_current_text(site: Site, nodes: DataFrame) -> DataFrame:
     """Add ``body`` and ``teaser`` from the revision that each node points at; drop nodes that lost it."""
-    return nodes.join(site[REVISIONS].selectExpr("vid", "body", "teaser"), "vid")
+    return _join_revisions(site, nodes, "inner", "body", "teaser")
 
 
 def with_address(nodes: DataFrame) -> DataFrame:

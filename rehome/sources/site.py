@@ -45,7 +45,10 @@ class Site:
 
     def major_codes(self) -> DataFrame:
         """The codebook of majors: broadcast if it is small, otherwise left to a shuffle join."""
-        return F.broadcast(self[MAJOR_CODES]) if self.is_small(MAJOR_CODES) else self[MAJOR_CODES]
+        codebook, size = self[MAJOR_CODES], self.source.stored_bytes(MAJOR_CODES)
+        if size is None:
+            size = codebook.selectExpr("coalesce(sum(8 + octet_length(label)), 0)").collect()[0][0]
+        return F.broadcast(codebook) if size <= SMALL_TABLE_BYTES else codebook
 
     def hot_keys(self, table: Table, key: str) -> list:
         """The values of a column or SQL expression that hold too many of the table's rows for one task."""

@@ -1,11 +1,12 @@
 """Stored tables that a stream keeps current."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rehome.runtime import runs_in_one_process
 from rehome.sources.base import no_rows
 from rehome.sources.locations import Location, open_folder
 from rehome.sources.site import Site
@@ -24,6 +25,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -48,7 +50,12 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset, for as long as it takes a stream to copy them."""
+    settings = dict(STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Every partition opens a state store, and Spark's default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -98,7 +105,7 @@ class LiveTable:
         )
         poll = self._feed.poll_seconds
         writer = writer.trigger(availableNow=True) if poll is None else writer.trigger(processingTime=f"{poll} seconds")
-        with _by_default(self._site.spark, STATE_SETTINGS):
+        with _state_defaults(self._site.spark):
             query = writer.start()
         try:
             query.awaitTermination()

@@ -106,5 +106,6 @@ def test_spam_is_found_beyond_the_obvious_cases(spark, tmp_path):
 
     rows = learning.flag_spam_terms(spark, site).collect()
     assert_rows([(row.tid, row.is_spam) for row in rows], enumerate(term in blatant + doubtful for term in terms))
+    assert all(row.is_spam == (row.spam_probability > 0.5) for row in rows)
     assert any(row.over_length_limit and not row.is_spam for row in rows)
     assert any(row.is_spam and row.split == "unlabelled" and not row.over_length_limit for row in rows)
