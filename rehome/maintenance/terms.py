@@ -7,12 +7,14 @@ from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.text import FOLDED, fold, slugify
 from rehome.operators.keys import assign_ids, largest, remap_keys
 from rehome.operators.mutations import seed_rows, update_where, upsert_replace
+from rehome.operators.reshape import conform_schema
 from rehome.operators.skew import salted_join
 from rehome.plans.categories import build_categories
-from rehome.runtime import checkpoint
+from rehome.runtime import checkpoint, concurrently
+from rehome.sources.base import Store
 from rehome.sources.locations import Location, open_folder, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import SEARCH_INDEX, STANDING_TERMS, TERM_DATA, TERM_NODES, TERMS, Table, columns
+from rehome.sources.tables import SEARCH_INDEX, STANDING_TERMS, TAXONOMY, TERM_DATA, TERM_NODES, TERMS, Table, columns
 
 TERM_SURVIVORS = Table(
     "term_survivors", columns(old_tid="bigint", tid="bigint", name="string"), key=("old_tid",)
@@ -24,6 +26,10 @@ MERGED_LINKS = Table(
 )
 
 
+def _standing(site: Site, store: Store, table: Table) -> DataFrame:
+    return store.read_or_create(table, lambda: conform_schema(site[STANDING_TERMS], table))
+
+
 def upsert_terms(
     spark: SparkSession,
     source: Location,
@@ -36,7 +42,7 @@ def upsert_terms(
     to each row: 'replaced', 'inserted' or 'kept'.
     """
     site, store = Site(spark, source, config), open_folder(spark, target)
-    standing = store.read_or_create(TERMS, lambda: site[STANDING_TERMS])
+    standing = _standing(site, store, TERMS)
     batch = checkpoint(
         build_categories(site)
         .join(standing.selectExpr("term_id", "'replaced' AS action"), "term_id", "left")
@@ -59,7 +65,7 @@ def add_missing_terms(
     follow the largest standing one without gaps, in the order of the names.
     """
     site, store = Site(spark, source, config), open_folder(spark, target)
-    standing = store.read_or_create(TERMS, lambda: site[STANDING_TERMS])
+    standing = _standing(site, store, TERMS)
     names = seed_rows(site[TERM_DATA].selectExpr("name"), ["name"], [(degree,) for degree in config.degrees])
     missing = (
         names.selectExpr("name", "false AS stands")
@@ -83,11 +89,15 @@ def retag_as_category(
     old_taxonomy: str = "post_tag",
     new_taxonomy: str = "category",
 ) -> DataFrame:
-    """Turn all tags of the target into categories, and return the updated table. No term is merged."""
+    """Turn all tags in the target's taxonomy table into categories, and return its rows with their terms.
+
+    No row is added, merged or removed, even where a category of the same name exists.
+    """
     site, store = Site(spark, source), open_folder(spark, target)
-    standing = store.read_or_create(STANDING_TERMS, lambda: site[STANDING_TERMS])
-    retagged = update_where(standing, {"taxonomy": F.lit(new_taxonomy)}, standing["taxonomy"] == old_taxonomy)
-    return store.save(STANDING_TERMS, retagged).selectExpr("term_taxonomy_id", *TERMS.columns, "taxonomy")
+    terms, rows = concurrently(spark, lambda table: _standing(site, store, table), (TERMS, TAXONOMY))
+    retagged = update_where(rows, {"taxonomy": F.lit(new_taxonomy)}, rows["taxonomy"] == old_taxonomy)
+    named = store.save(TAXONOMY, retagged).join(terms, "term_id", "left")
+    return named.selectExpr("term_taxonomy_id", *TERMS.columns, "taxonomy")
 
 
 def remap_link_ids(spark: SparkSession, source: Location) -> DataFrame:

@@ -16,8 +16,8 @@ BLOCK_SIZE = 64
 # Each member of a set is paired with this many that follow it, which is all of them in a small set.
 PAIR_REACH = 7
 
-# In how many random orders the leading members of a set serve as its signatures.
-RANDOM_ORDERS = 6
+# A set is also filed under its first three to eight members, in each of several random orders.
+RANDOM_ORDERS, MOST_LEADING = 6, 8
 
 
 def _memberships(rows: DataFrame) -> tuple[DataFrame, list, list]:
@@ -115,15 +115,20 @@ def nearest_sets(rows: DataFrame, places: int) -> DataFrame:
 
 
 def _subset_hashes() -> str:
-    """SQL for hashes of subsets of ``members``: single ones, pairs, and the leading ones in random orders."""
+    """SQL for hashes of subsets of ``members``: all of them, single ones, pairs, and leading ones.
+
+    Two members say too little about a set of several blocks to be worth filing it under.
+    """
+    whole = "array(xxhash64(members))"
     singles = "transform(members, one -> xxhash64(one))"
-    followers = f"slice(members, at + 2, {PAIR_REACH})"
+    followers = f"slice(members, at + 2, if(size > {BLOCK_SIZE}, 0, {PAIR_REACH}))"
     pairs = f"flatten(transform(members, (one, at) -> transform({followers}, two -> xxhash64(one, two))))"
     shuffled = "sort_array(transform(members, one -> struct(xxhash64(seed, one) AS lot, one AS member))).member"
-    orders = f"transform(sequence(1, if(size(members) = 3, 1, {RANDOM_ORDERS})), seed -> {shuffled})"
-    leading = "transform(sequence(3, size(members)), length -> xxhash64(sort_array(slice(ordered, 1, length))))"
-    longer = f"if(size(members) < 3, array(), flatten(transform({orders}, ordered -> {leading})))"
-    return f"array_distinct(concat({singles}, {pairs}, {longer}))"
+    orders = f"transform(sequence(1, {RANDOM_ORDERS}), seed -> {shuffled})"
+    lengths = f"sequence(3, least(size(members) - 1, {MOST_LEADING}))"
+    heads = f"transform({lengths}, length -> xxhash64(sort_array(slice(ordered, 1, length))))"
+    leading = f"if(size(members) <= 3, array(), flatten(transform({orders}, ordered -> {heads})))"
+    return f"array_distinct(concat({whole}, {singles}, {pairs}, {leading}))"
 
 
 def _recount_split_sets(pairs: DataFrame, rows: DataFrame, hot_owners: list) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -85,13 +86,12 @@ class FolderStore(Store):
 
     def current(self, table: Table) -> list[Version]:
         """The versions that make up the table now, oldest first."""
-        live: list[Version] = []
+        live: dict[int, Version] = {}
         for version in self._finished(table):
+            live.setdefault(version.number, version)
             if version.full:
-                live = [version]
-            elif not live or version.number > live[-1].number:
-                live.append(version)
-        return live
+                break
+        return sorted(live.values())
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of finished versions that are no longer part of the table."""
@@ -101,8 +101,9 @@ class FolderStore(Store):
     def exists(self, table: Table) -> bool:
         return bool(self.current(table))
 
-    def read(self, table: Table) -> DataFrame:
-        paths = [version.path for version in self.current(table)]
+    def read(self, table: Table, versions: Sequence[Version] = ()) -> DataFrame:
+        """The table's rows, as of now or in the given ``versions``."""
+        paths = [version.path for version in versions or self.current(table)]
         if not paths:
             raise FileNotFoundError(f"{self.path(table)} holds no finished version")
         reader = self.spark.read.format(self._format).schema(table.schema)
@@ -110,8 +111,8 @@ class FolderStore(Store):
             return reduce(DataFrame.union, map(reader.load, paths)).select(*table.columns)
         return reader.load(paths)
 
-    def stored_bytes(self, table: Table) -> int:
-        return sum(self._folder.size(version.path) for version in self.current(table))
+    def stored_bytes(self, table: Table, versions: Sequence[Version] = ()) -> int:
+        return sum(self._folder.size(version.path) for version in versions or self.current(table))
 
     def replace(self, table: Table, rows: DataFrame, number: int | None = None) -> None:
         """Write a full version. Given a ``number``, it stands for all versions up to that one."""
@@ -127,11 +128,12 @@ class FolderStore(Store):
             self._folder.remove(path)
             self._written.remove(path)
 
-    def _finished(self, table: Table) -> list[Version]:
+    def _finished(self, table: Table) -> Iterator[Version]:
+        """The finished versions, newest first."""
         home = self.path(table)
         names = map(VERSION_FOLDER.fullmatch, self._folder.children(home))
         versions = [Version(int(name[1]), name[2] == "full", f"{home}/{name[0]}") for name in names if name]
-        return sorted(version for version in versions if self._folder.exists(f"{version.path}/_SUCCESS"))
+        return (found for found in sorted(versions, reverse=True) if self._folder.exists(f"{found.path}/_SUCCESS"))
 
     def _write(self, table: Table, rows: DataFrame, kind: str, number: int | None) -> None:
         if number is None:

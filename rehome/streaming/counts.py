@@ -11,18 +11,52 @@ from rehome.sources.locations import Location
 from rehome.sources.site import Site
 from rehome.sources.tables import REVISIONS, SEARCH_INDEX, TERM_NODES, Table, columns
 from rehome.streaming.feeds import REPLAY, Feed
-from rehome.streaming.live import LiveTable, first_sightings
+from rehome.streaming.following import Follower
+from rehome.streaming.live import LiveTable
 
-LIVE_DEGREES = Table("live_degree_links", columns(object_id="bigint", name="string"), key=("object_id", "name"))
-LIVE_CATEGORY_COUNTS = Table(
-    "live_category_counts", columns(term_id="bigint", name="string", count="bigint"), key=("term_id",)
+# Each count of a day's activity, with the column whose distinct values it counts.
+ACTIVITY_COUNTS = {"revisions": "vid", "nodes": "nid", "editors": "uid"}
+
+
+def _add_link_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term_id").agg(F.expr("min(name) AS name"), F.expr("sum(count) AS count"))
+
+
+def _count_activity(newcomers: DataFrame) -> DataFrame:
+    counts = [F.expr(f"count_if(counted_as = '{name}') AS {name}") for name in ACTIVITY_COUNTS]
+    return newcomers.groupBy("edit_day").agg(*counts)
+
+
+def _add_activity(days: DataFrame) -> DataFrame:
+    return days.groupBy("edit_day").agg(*[F.expr(f"sum({name}) AS {name}") for name in ACTIVITY_COUNTS])
+
+
+LIVE_DEGREES = LiveTable(
+    Table("live_degree_links", columns(object_id="bigint", name="string"), key=("object_id", "name"))
 )
-EDIT_ACTIVITY = Table(
-    "edit_activity", columns(edit_day="date", revisions="bigint", nodes="bigint", editors="bigint"), key=("edit_day",)
+LIVE_CATEGORY_COUNTS = LiveTable(
+    Table("live_category_counts", columns(term_id="bigint", name="string", count="bigint"), key=("term_id",)),
+    merge=_add_link_counts,
+)
+EDIT_ACTIVITY = LiveTable(
+    Table("edit_activity", {"edit_day": "date", **dict.fromkeys(ACTIVITY_COUNTS, "bigint")}, key=("edit_day",)),
+    merge=_add_activity,
 )
 
-# Each count of a day's activity, with the column whose distinct values it counts.
-ACTIVITY_COUNTS = {"revisions": "vid", "nodes": "nid", "editors": "uid"}
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch where it first comes. The stream must run in update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task. This aggregation merges them before the
+    shuffle: a row is new as long as the first and the last batch that held it are the same. Batches are
+    told apart by their start time, which Spark records and uses again when it repeats one.
+    """
+    seen = (
+        stream.selectExpr("*", "current_timestamp() AS _batch_time")
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    )
+    return seen.where("_is_new").drop("_is_new")
 
 
 def stream_degree_links(
@@ -34,13 +68,9 @@ def stream_degree_links(
 ) -> DataFrame:
     """Append each link from a node to a degree exactly once as the search index is filled."""
     site = Site(spark, source, config)
-    live = LiveTable(site, target, feed, LIVE_DEGREES)
-    links = named_degrees(site, live.stream(SEARCH_INDEX)).toDF(*LIVE_DEGREES.columns)
-    return live.follow(first_sightings(links))
-
-
-def _add_link_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term_id").agg(F.expr("min(name) AS name"), F.expr("sum(count) AS count"))
+    follower = Follower(site, feed, target, LIVE_DEGREES)
+    links = named_degrees(site, follower.stream(SEARCH_INDEX)).toDF(*LIVE_DEGREES.table.columns)
+    return follower.run(first_sightings(links))
 
 
 def stream_category_counts(
@@ -55,22 +85,13 @@ def stream_category_counts(
     State is kept for each link rather than for each category, so a popular one spreads over all tasks.
     """
     site = Site(spark, source, config)
-    live = LiveTable(site, target, feed, LIVE_CATEGORY_COUNTS, _add_link_counts)
+    follower = Follower(site, feed, target, LIVE_CATEGORY_COUNTS)
     terms = importable_terms(site).selectExpr("tid", "tid AS term_id", "coalesce(name, '') AS name")
-    return live.follow(
-        first_sightings(live.stream(TERM_NODES)), lambda links: links.groupBy("tid").count().join(terms, "tid")
+    return follower.run(
+        first_sightings(follower.stream(TERM_NODES)), lambda links: links.groupBy("tid").count().join(terms, "tid")
     )
 
 
-def _add_activity(days: DataFrame) -> DataFrame:
-    return days.groupBy("edit_day").agg(*[F.expr(f"sum({name}) AS {name}") for name in ACTIVITY_COUNTS])
-
-
-def _count_activity(newcomers: DataFrame) -> DataFrame:
-    counts = [F.expr(f"count_if(counted_as = '{name}') AS {name}") for name in ACTIVITY_COUNTS]
-    return newcomers.groupBy("edit_day").agg(*counts)
-
-
 def stream_edit_activity(
     spark: SparkSession, source: Location, target: Location | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
@@ -78,9 +99,9 @@ def stream_edit_activity(
 
     A revision counts for the UTC day on which it was saved, however late it arrives.
     """
-    live = LiveTable(Site(spark, source), target, feed, EDIT_ACTIVITY, _add_activity)
-    revisions = live.stream(REVISIONS.narrowed("vid", "nid", "uid", "saved"))
+    follower = Follower(Site(spark, source), feed, target, EDIT_ACTIVITY)
+    revisions = follower.stream(REVISIONS.narrowed("vid", "nid", "uid", "saved"))
     dated = revisions.withColumn("edit_day", epoch_to_datetime("saved").cast("date"))
     kinds = ", ".join(f"'{name}', {column}" for name, column in ACTIVITY_COUNTS.items())
     ids = dated.selectExpr("edit_day", f"stack({len(ACTIVITY_COUNTS)}, {kinds}) AS (counted_as, id)").dropna()
-    return live.follow(first_sightings(ids), _count_activity)
+    return follower.run(first_sightings(ids), _count_activity)

@@ -10,7 +10,8 @@ from rehome.sources.tables import Table
 
 
 def _file_stream(spark: SparkSession, table: Table, folder: str, batch_bytes: int) -> DataFrame:
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark passes over files that are a week older than the newest one.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     return reader.load(folder, "parquet", recursiveFileLookup=True, maxBytesPerTrigger=max(batch_bytes, 1))
 
 

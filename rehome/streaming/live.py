@@ -1,33 +1,22 @@
 """Stored tables that a stream keeps current."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from rehome.runtime import runs_in_one_process
 from rehome.sources.base import no_rows
-from rehome.sources.locations import Location, open_folder
-from rehome.sources.site import Site
+from rehome.sources.folders import FolderStore
 from rehome.sources.tables import Table
-from rehome.streaming.feeds import Feed
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# After this many batches their changes are folded into one version of the table.
-COMPACT_AFTER = 16
+# A running stream considers compacting from the first number of versions on, and does so at the second.
+FEW_VERSIONS, MANY_VERSIONS = 8, 200
 
-# No row is ever too late here, so state only grows and belongs on disk rather than on the heap. These
-# settings apply unless the session has its own.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+# Compacting pays once the changes make up this share of the stored bytes. Waiting for a share rather than
+# for a number of batches keeps the total that is ever rewritten proportional to the total that arrives.
+CHANGED_SHARE = 0.25
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -35,91 +24,49 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch where it first comes. The stream must run in update mode.
-
-    ``dropDuplicates`` would send all copies of a row to one task. This aggregation merges them before the
-    shuffle: a row is new as long as the first and the last batch that held it are the same.
-    """
-    seen = (
-        stream.selectExpr("*", "current_timestamp() AS _batch_time")
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    )
-    return seen.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, for as long as it takes a stream to copy them."""
-    settings = dict(STATE_SETTINGS)
-    if runs_in_one_process(spark):
-        # Every partition opens a state store, and Spark's default of 200 is far too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
+@dataclass(frozen=True)
 class LiveTable:
     """A table in a folder that takes each batch of a stream exactly once.
 
-    A batch writes only its own changes, under its number, so its cost does not grow with the table and a
-    batch that is repeated after a stop counts once. ``merge`` folds rows and changes into the rows that
-    result, whatever their order. It is applied on reading, and stored now and then and when a run ends.
+    A batch writes only its own changes, under its number, so one that is repeated after a stop counts once.
+
+    Attributes:
+        merge: Folds rows and changes into the rows that result, whatever their order. This is where
+            updates and deletes take effect: on reading, and for good when the table is compacted.
+        shown: The condition for a stored row to be part of the table, rather than a note for ``merge``.
     """
 
-    def __init__(self, site: Site, target: Location | None, feed: Feed, table: Table, merge: Transform = unchanged):
-        self._site, self._feed, self._table, self._merge = site, feed, table, merge
-        self._store = open_folder(site.spark, target)
-
-    def stream(self, source_table: Table) -> DataFrame:
-        """The feed's rows of a source table."""
-        return self._feed.open(self._site, source_table, f"{self._store.path(self._table)}/feed")
-
-    def read(self) -> DataFrame:
-        """The table as of the last batch that was applied."""
-        rows = self._store.read(self._table)
-        return self._merge(rows) if len(self._store.current(self._table)) > 1 else rows
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one batch's changes, which must already be merged among themselves."""
-        self._store.append(self._table, changes, number=batch_id + 1)
-        if len(self._store.current(self._table)) > COMPACT_AFTER:
-            self._compact()
-
-    def follow(self, stream: DataFrame, to_changes: Transform = unchanged, mode: str = "update") -> DataFrame:
-        """Apply the stream, from where the last run left off, and return the table once it has caught up.
-
-        The stream's progress is kept in the table's folder, so that the two are moved or dropped together.
-        """
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self._store.path(self._table)}/progress")
-            .foreachBatch(lambda batch, batch_id: self.apply(to_changes(batch), batch_id))
-        )
-        poll = self._feed.poll_seconds
-        writer = writer.trigger(availableNow=True) if poll is None else writer.trigger(processingTime=f"{poll} seconds")
-        with _state_defaults(self._site.spark):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-        versions = self._store.current(self._table)
-        if not versions:
-            self._store.replace(self._table, no_rows(self._site.spark, self._table), number=0)
-        elif len(versions) > 1 and self._merge is not unchanged:
-            self._compact()
-        return self.read()
-
-    def _compact(self) -> None:
-        # Discarding first spares the versions that a reader may have opened since the last compaction.
-        self._store.discard_own_superseded(self._table)
-        self._store.replace(self._table, self.read(), number=self._store.current(self._table)[-1].number)
+    table: Table
+    merge: Transform = unchanged
+    shown: str = "true"
+
+    def read(self, store: FolderStore) -> DataFrame:
+        """The table as of the last batch that was applied. It can be read while the stream runs."""
+        return self._merged(store).where(self.shown)
+
+    def apply(self, store: FolderStore, changes: DataFrame, batch_id: int) -> None:
+        """Upsert one batch's changes, which must already be merged among themselves."""
+        store.append(self.table, changes, number=batch_id + 1)
+        self._compact_if_due(store, FEW_VERSIONS)
+
+    def settle(self, store: FolderStore) -> None:
+        """End a run: see that the table exists, and spare its readers a merge if much has changed."""
+        if not store.exists(self.table):
+            store.replace(self.table, no_rows(store.spark, self.table), number=0)
+        elif self.merge is not unchanged:
+            self._compact_if_due(store, 2)
+
+    def _merged(self, store: FolderStore) -> DataFrame:
+        versions = store.current(self.table)
+        rows = store.read(self.table, versions)
+        return self.merge(rows) if len(versions) > 1 else rows
+
+    def _compact_if_due(self, store: FolderStore, least_versions: int) -> None:
+        versions = store.current(self.table)
+        if len(versions) < least_versions:
+            return
+        first, changed = store.stored_bytes(self.table, versions[:1]), store.stored_bytes(self.table, versions[1:])
+        if len(versions) >= MANY_VERSIONS or changed >= CHANGED_SHARE * (first + changed):
+            # Discarding first spares the versions that a reader may have opened since the last compaction.
+            store.discard_own_superseded(self.table)
+            store.replace(self.table, self._merged(store), number=versions[-1].number)

@@ -15,34 +15,54 @@ from rehome.sources.locations import Location
 from rehome.sources.site import Site
 from rehome.sources.tables import FIELDS, MAJOR_VALUES, POSTMETA, REVISIONS, Table, columns
 from rehome.streaming.feeds import REPLAY, Feed
+from rehome.streaming.following import Follower
 from rehome.streaming.live import LiveTable
 
 POST_TEXTS = ("post_title", "post_content", "post_excerpt", "post_status")
 
-LIVE_POSTS = Table(
-    "live_posts",
-    {"id": "bigint", "vid": "bigint", **dict.fromkeys(POST_TEXTS, "string")},
-    key=("id",),
-    defaults=dict.fromkeys(POST_TEXTS, ""),
+
+def _newest_links(links: DataFrame) -> DataFrame:
+    return latest_of_few(max_per_key(links, ["object_id", "label"], "vid"), "object_id", "vid")
+
+
+LIVE_POSTS = LiveTable(
+    Table(
+        "live_posts",
+        {"id": "bigint", "vid": "bigint", **dict.fromkeys(POST_TEXTS, "string")},
+        key=("id",),
+        defaults=dict.fromkeys(POST_TEXTS, ""),
+    ),
+    merge=lambda posts: latest_record(posts, "id", "vid", POST_TEXTS),
+)
+
+# The flags always give a row, so no version goes unnoticed however many fields it clears.
+LIVE_ATTRIBUTES = LiveTable(
+    Table("live_postmeta", {**POSTMETA.columns, "vid": "bigint"}, key=POSTMETA.key),
+    merge=lambda attributes: latest_of_few(attributes, "post_id", "vid"),
 )
-LIVE_ATTRIBUTES = Table("live_postmeta", {**POSTMETA.columns, "vid": "bigint"}, key=POSTMETA.key)
 
 # A row with a null label is no link. It remembers a version that had none, so that an older version which
 # arrives later is still known to be older.
-LIVE_MAJORS = Table("live_major_links", columns(object_id="bigint", label="string", vid="bigint"))
-
-COMPLETE_REVISIONS = Table(
-    "complete_revisions",
-    columns(
-        vid="bigint",
-        nid="bigint",
-        saved="bigint",
-        teaser="string",
-        gpa="decimal(3,2)",
-        award="string",
-        deadline="string",
-    ),
-    key=("vid",),
+LIVE_MAJORS = LiveTable(
+    Table("live_major_links", columns(object_id="bigint", label="string", vid="bigint")),
+    merge=_newest_links,
+    shown="label IS NOT NULL",
+)
+
+COMPLETE_REVISIONS = LiveTable(
+    Table(
+        "complete_revisions",
+        columns(
+            vid="bigint",
+            nid="bigint",
+            saved="bigint",
+            teaser="string",
+            gpa="decimal(3,2)",
+            award="string",
+            deadline="string",
+        ),
+        key=("vid",),
+    )
 )
 
 
@@ -55,16 +75,16 @@ def stream_posts(
 ) -> DataFrame:
     """Keep each scholarship's cleaned text at its newest revision while editors go on saving."""
     site = Site(spark, source, config)
-    live = LiveTable(site, target, feed, LIVE_POSTS, lambda rows: latest_record(rows, "id", "vid", POST_TEXTS))
     nodes = migrated_nodes(site).withColumn("post_status", post_status())
     nodes = nodes.selectExpr("nid", "nid AS id", "title AS post_title", "post_status")
 
     def newest_posts(revisions: DataFrame) -> DataFrame:
         posts = latest_record(revisions, "nid", "vid", ["body", "teaser AS post_excerpt"]).join(nodes, "nid")
         cleaned = posts.withColumn("post_content", strip_fragments("body", config.strip_fragments))
-        return conform_schema(cleaned, LIVE_POSTS)
+        return conform_schema(cleaned, LIVE_POSTS.table)
 
-    return live.follow(live.stream(REVISIONS.narrowed("vid", "nid", "body", "teaser")), newest_posts)
+    follower = Follower(site, feed, target, LIVE_POSTS)
+    return follower.run(follower.stream(REVISIONS.narrowed("vid", "nid", "body", "teaser")), newest_posts)
 
 
 def stream_post_attributes(
@@ -74,18 +94,12 @@ def stream_post_attributes(
 
     A version replaces all of its node's rows, so a field that it clears loses its row.
     """
-    live = LiveTable(
-        Site(spark, source), target, feed, LIVE_ATTRIBUTES, lambda rows: latest_of_few(rows, "post_id", "vid")
-    )
-    return live.follow(
-        live.stream(FIELDS), lambda versions: as_attributes(latest_record(versions, "nid", "vid", FIELD_NAMES))
+    follower = Follower(Site(spark, source), feed, target, LIVE_ATTRIBUTES)
+    return follower.run(
+        follower.stream(FIELDS), lambda versions: as_attributes(latest_record(versions, "nid", "vid", FIELD_NAMES))
     )
 
 
-def _newest_links(links: DataFrame) -> DataFrame:
-    return latest_of_few(max_per_key(links, ["object_id", "label"], "vid"), "object_id", "vid")
-
-
 def stream_major_links(
     spark: SparkSession, source: Location, target: Location | None = None, feed: Feed = REPLAY
 ) -> DataFrame:
@@ -94,13 +108,14 @@ def stream_major_links(
     Rows of one version add up. A higher version replaces the whole set, even if it names no known major.
     """
     site = Site(spark, source)
-    live, codebook = LiveTable(site, target, feed, LIVE_MAJORS, _newest_links), site.major_codes()
+    codebook = site.major_codes()
 
     def decoded(values: DataFrame) -> DataFrame:
         links = decode_or_null(values, MAJOR_VALUE, codebook).withColumnRenamed("nid", "object_id")
         return _newest_links(links)
 
-    return live.follow(live.stream(MAJOR_VALUES), decoded).where("label IS NOT NULL")
+    follower = Follower(site, feed, target, LIVE_MAJORS)
+    return follower.run(follower.stream(MAJOR_VALUES), decoded)
 
 
 def stream_complete_revisions(
@@ -109,10 +124,10 @@ def stream_complete_revisions(
     """Release each version once both its text and its fields have arrived on their separate feeds.
 
     Either half may come first and any time may pass between them, so the join has no watermark. Bodies
-    stay out of its state.
+    stay out of its state. Each feed must deliver a version only once.
     """
-    live = LiveTable(Site(spark, source), target, feed, COMPLETE_REVISIONS)
-    texts = live.stream(REVISIONS.narrowed("vid", "nid", "saved", "teaser"))
-    fields = live.stream(FIELDS.narrowed("vid", GPA, AMOUNT, DEADLINE))
+    follower = Follower(Site(spark, source), feed, target, COMPLETE_REVISIONS)
+    texts = follower.stream(REVISIONS.narrowed("vid", "nid", "saved", "teaser"))
+    fields = follower.stream(FIELDS.narrowed("vid", GPA, AMOUNT, DEADLINE))
     fields = fields.withColumn(DEADLINE, truncate_date_text(DEADLINE)).toDF("vid", "gpa", "award", "deadline")
-    return live.follow(texts.join(fields, "vid"), mode="append")
+    return follower.run(texts.join(fields, "vid"), mode="append")

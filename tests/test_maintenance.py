@@ -9,7 +9,7 @@ from rehome.listings.search import SEARCH_CATALOG
 from rehome.maintenance.posts import SYNCED_POSTS, append_attributes, purge_attributes
 from rehome.maintenance.terms import TERM_SURVIVORS
 from rehome.sources.folders import FolderStore
-from rehome.sources.tables import FIELDS, POSTMETA, POSTS, STANDING_TERMS, TERM_DATA, TERM_NODES, TERMS
+from rehome.sources.tables import FIELDS, POSTMETA, POSTS, TAXONOMY, TERM_DATA, TERM_NODES, TERMS
 from tests.sites import THREE_NODES
 from tests.support import assert_rows, frame, write_site
 
@@ -42,7 +42,7 @@ def test_missing_terms_are_added_once(spark, source, store):
 def test_retag_twice(spark, source, store):
     for _ in range(2):
         maintenance.retag_as_category(spark, source, store)
-        assert_rows(store.read(STANDING_TERMS), [(*row[:-1], "category") for row in THREE_NODES[STANDING_TERMS]])
+        assert_rows(store.read(TAXONOMY), [(1, 10, "category", "", 0, 0), (2, 40, "category", "", 0, 0)])
 
 
 def test_sync_inserts_updates_deletes_and_then_keeps(spark, source, store):

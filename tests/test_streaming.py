@@ -1,5 +1,6 @@
 """Streams give the batch result in spite of restarts, a repeated batch and rows that come again later."""
 
+import os
 import random
 from pathlib import Path
 
@@ -11,10 +12,9 @@ from rehome.expected import expected_sql
 from rehome.jobs import JOBS
 from rehome.operators.versions import max_per_key
 from rehome.sources.folders import FolderStore
-from rehome.sources.site import Site
 from rehome.sources.tables import FIELDS, MAJOR_VALUES, REVISIONS, SEARCH_INDEX, TERM_NODES, Table, columns
 from rehome.streaming import live
-from rehome.streaming.feeds import REPLAY, FolderFeed
+from rehome.streaming.feeds import FolderFeed
 from tests.sites import awkward_site
 from tests.support import arrow_rows, assert_matches_sql, assert_rows, frame, side_by_side, write_site
 
@@ -59,13 +59,35 @@ def test_stream_resumes_without_losing_or_doubling(outcomes, job):
     outcomes[job].result()
 
 
+SCORES = live.LiveTable(
+    Table("scores", columns(id="bigint", score="bigint")), merge=lambda rows: max_per_key(rows, ["id"], "score")
+)
+
+
 def test_long_stream_is_compacted_and_ignores_a_repeated_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live, "COMPACT_AFTER", 2)
-    table, store = Table("scores", columns(id="bigint", score="bigint")), FolderStore(spark, tmp_path)
-    site = Site(spark, tmp_path)
-    scores = live.LiveTable(site, store, REPLAY, table, lambda rows: max_per_key(rows, ["id"], "score"))
+    monkeypatch.setattr(live, "FEW_VERSIONS", 3)
+    store = FolderStore(spark, tmp_path)
     for batch_id in (0, 1, 2, 2, 3, 4, 5):
-        scores.apply(frame(spark, "id bigint, score bigint", [(batch_id % 2, batch_id)]), batch_id)
-        assert len(store.current(table)) <= 2
-    assert_rows(scores.read(), [(0, 4), (1, 5)])
-    assert len(store.superseded(table)) == 3
+        SCORES.apply(store, frame(spark, "id bigint, score bigint", [(batch_id % 2, batch_id)]), batch_id)
+        assert len(store.current(SCORES.table)) <= 2
+    assert_rows(SCORES.read(store), [(0, 4), (1, 5)])
+    assert len(store.superseded(SCORES.table)) == 3
+
+
+def test_small_change_does_not_rewrite_a_large_table(spark, tmp_path):
+    store = FolderStore(spark, tmp_path)
+    SCORES.apply(store, spark.range(50_000).selectExpr("id", "0 AS score"), 0)
+    SCORES.apply(store, frame(spark, "id bigint, score bigint", [(7, 1)]), 1)
+    SCORES.settle(store)
+    assert store.superseded(SCORES.table) == []
+    assert_rows(SCORES.read(store).where("id = 7"), [(7, 1)])
+
+
+def test_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
+    contents, feed = awkward_site(), tmp_path / "feed"
+    site = write_site(tmp_path / "source", contents)
+    for part, modified in enumerate((1_500_000_000, 1_000_000_000)):
+        deliver(feed, contents, part)
+        os.utime(feed / FIELDS.name / f"{part}.parquet", (modified, modified))
+        result = streaming.stream_post_attributes(spark, site, tmp_path / "target", FolderFeed(feed))
+    assert_matches_sql(result, site, expected_sql(streaming.stream_post_attributes))
