@@ -7,7 +7,7 @@ from rehome.config import DEFAULT_CONFIG, SPAM_NAME_BYTES, MigrationConfig
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import salted_join
 from rehome.plans.attributes import build_attributes
-from rehome.plans.categories import category_links, importable_terms, nodes_per_term, passes_spam_filter
+from rehome.plans.categories import importable_terms, nodes_per_term, passes_spam_filter
 from rehome.plans.posts import build_posts, node_fates, post_nodes
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
@@ -21,11 +21,13 @@ def reconcile_nodes(spark: SparkSession, source: Location, config: MigrationConf
     in the target without a post.
     """
     site = Site(spark, source, config)
+    categories = importable_terms(site).selectExpr("tid", "true AS is_category")
+    links = salted_join(site[TERM_NODES].distinct(), categories, "tid", site.hot_keys(TERM_NODES, "tid"), "left")
     attributes = build_attributes(site).selectExpr("post_id AS nid", "meta_key")
     counts = (
-        union_batches([site[NODES].selectExpr("nid"), category_links(site), attributes])
+        union_batches([site[NODES].selectExpr("nid"), links, attributes])
         .groupBy("nid")
-        .agg(F.expr("count(tid) AS category_links"), F.expr("count(meta_key) AS attribute_rows"))
+        .agg(F.expr("count(is_category) AS category_links"), F.expr("count(meta_key) AS attribute_rows"))
     )
     nodes = counts.join(node_fates(site), "nid", "left").fillna({"fate": "absent"})
     stranded = "fate NOT IN ('publish', 'private') AND category_links + attribute_rows > 0"

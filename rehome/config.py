@@ -38,6 +38,7 @@ class MigrationConfig:
         degrees: The fixed terms of the degree taxonomy.
         degree_index_type: The type of the search-index rows that name degrees.
         class_standings: The codebook of the class taxonomy.
+        unknown_major: If set, the one major, such as 'Others', that all values without a code go to.
     """
 
     post_types: Mapping[str, str] = field(default_factory=lambda: {"scholarship": "post"})
@@ -48,6 +49,7 @@ class MigrationConfig:
     degrees: Sequence[str] = DEGREES
     degree_index_type: str = "field_15"
     class_standings: Mapping[int, str] = field(default_factory=lambda: dict(CLASS_STANDINGS))
+    unknown_major: str | None = None
 
     def __post_init__(self) -> None:
         ZoneInfo(self.time_zone)

@@ -36,7 +36,7 @@ def suggest_majors(spark: SparkSession, source: Location, places: int = 5, hold_
     if len(codes) > MAX_CODES:
         raise ValueError(f"the codebook has more than the {MAX_CODES} codes that the model is made for")
 
-    listed = coded_majors(site).groupBy("nid").agg(F.expr("sort_array(collect_set(code)) AS codes"))
+    listed = coded_majors(site, "code").groupBy("nid").agg(F.expr("sort_array(collect_set(code)) AS codes"))
     is_held_out = f"{bool(hold_out)} AND nid % {HOLD_OUT_EVERY} = 0 AND size(codes) > 1"
     hidden = f"if({is_held_out}, codes[int(pmod(nid DIV {HOLD_OUT_EVERY}, size(codes)))], NULL)"
     nodes = checkpoint(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rehome.config import SPAM_NAME_BYTES
 from rehome.learning.text import HOLD_OUT_EVERY, with_features, with_probability, words
 from rehome.plans.categories import nodes_per_term, passes_spam_filter, smallest_parents
+from rehome.runtime import shuffle_partitions
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
 from rehome.sources.tables import TERM_DATA
@@ -44,6 +45,7 @@ def flag_spam_terms(spark: SparkSession, source: Location, threshold: float = 0.
     site = Site(spark, source)
     terms = (
         site[TERM_DATA]
+        .repartition(shuffle_partitions(spark), "tid")
         .join(nodes_per_term(site), "tid", "left")
         .join(smallest_parents(site), "tid", "left")
         .withColumn("over_length_limit", ~passes_spam_filter(SPAM_NAME_BYTES))

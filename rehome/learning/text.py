@@ -46,7 +46,7 @@ def with_probability(rows: DataFrame, is_training: str, name: str, penalty: floa
     if not (seen["ones"] and seen["zeros"]):
         return rows.withColumn(name, F.lit((seen["ones"] + 1) / (seen["ones"] + seen["zeros"] + 2)))
     # Standardising would let the many rare words outweigh the telling ones.
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-3)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=15, tol=1e-3)
     # A fitted model refers to the session through its summary and cannot be sent to tasks; a loaded one can.
     folder = scratch_path(rows.sparkSession, "model")
     regression.fit(rows.where(is_training)).save(folder)

@@ -1,9 +1,10 @@
 """What the new site's search is served from."""
 
+from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
@@ -23,14 +24,14 @@ from rehome.plans.labels import (
     coded_majors,
     degree_labels,
     label_terms,
-    major_labels,
+    named_degrees,
 )
 from rehome.plans.posts import published_nodes
 from rehome.runtime import scratch_path
 from rehome.sources.folders import FolderStore
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
-from rehome.sources.tables import CLASS_VALUES, MAJOR_CODES, Table, columns
+from rehome.sources.tables import CLASS_VALUES, MAJOR_CODES, SEARCH_INDEX, Table, columns
 
 SEARCH_CATALOG = Table(
     "search_catalog",
@@ -49,8 +50,6 @@ SEARCH_CATALOG = Table(
     key=("id",),
 )
 
-FACETS = ("degree", "class_code", "need")
-
 
 def search_documents(site: Site) -> DataFrame:
     """The rows of the search catalog. A list holds the distinct terms of one post, as its document must."""
@@ -113,12 +112,18 @@ def search_listings(
     offers = (
         still_open.join(published_nodes(site).selectExpr("nid"), "nid")
         .join(degree_labels(site).selectExpr("nid", "lower(label) AS degree"), "nid")
-        .join(coded_majors(site).selectExpr("nid", "label AS major").distinct(), "nid")
+        .join(coded_majors(site).selectExpr("nid", "label AS major"), "nid")
     )
     nearest = top_per_group(offers, ["degree", "major"], "deadline, nid", places)
     return nearest.selectExpr("degree", "major", "place", "nid AS id", "deadline")
 
 
+def _values_held(facet: str, options: Iterable[str]) -> Column:
+    """The options that occur in a group, in lower case. One flag for each is cheaper than collecting a set."""
+    value = F.col(facet)
+    return F.array_compact(F.array(*[F.when(F.bool_or(value == option), option.lower()) for option in options]))
+
+
 def facet_counts(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Count the published posts for every combination of the degree, class and need filters.
 
@@ -131,18 +136,19 @@ def facet_counts(spark: SparkSession, source: Location, config: MigrationConfig
     values = union_batches(
         [
             published_nodes(site).selectExpr("nid", "true AS published"),
-            degree_labels(site).selectExpr("nid", "lower(label) AS degree"),
+            named_degrees(site, site[SEARCH_INDEX]).selectExpr("nid", "label AS degree"),
             classes.selectExpr("nid", "label AS class_code"),
-            latest_fields(site, NEED).where(f"{NEED} IN ('0', '1')").selectExpr("nid", f"{NEED} AS need"),
+            latest_fields(site, NEED).selectExpr("nid", f"{NEED} AS need"),
         ]
     )
-    sets = [F.expr(f"sort_array(collect_set({facet})) AS {facet}") for facet in FACETS]
-    posts = values.groupBy("nid").agg(F.expr("any(published) AS published"), *sets).where("published")
-    combinations = posts.groupBy(*FACETS).count()
-    for facet in FACETS:
+    facets = {"degree": config.degrees, "class_code": as_text.values(), "need": ("0", "1")}
+    held = [_values_held(facet, options).alias(facet) for facet, options in facets.items()]
+    posts = values.groupBy("nid").agg(F.expr("any(published) AS published"), *held).where("published")
+    combinations = posts.groupBy(*facets).count()
+    for facet in facets:
         choices = f"array_append(if(size({facet}) = 0, array('none'), {facet}), 'all')"
         combinations = combinations.withColumn(facet, F.expr(f"explode({choices})"))
-    return combinations.groupBy(*FACETS).agg(F.expr("sum(count) AS post_count"))
+    return combinations.groupBy(*facets).agg(F.expr("sum(count) AS post_count"))
 
 
 def majors_with_others(spark: SparkSession, source: Location, others: str = "Others") -> DataFrame:
@@ -152,4 +158,4 @@ def majors_with_others(spark: SparkSession, source: Location, others: str = "Oth
     """
     site = Site(spark, source)
     majors = seed_rows(site[MAJOR_CODES].selectExpr("label"), ["label"], [(others,)]).distinct()
-    return count_children(majors, major_labels(site, default=others).distinct(), "label", "nid", "node_count")
+    return count_children(majors, coded_majors(site, others=others), "label", "nid", "node_count")

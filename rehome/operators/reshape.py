@@ -21,8 +21,9 @@ def unpivot_attributes(
 
     A null value gives a row only for the fields in ``keep_null``.
     """
-    as_text = df.selectExpr(*ids, *[f"CAST({name} AS string) AS {name}" for name in fields])
-    attributes = as_text.unpivot(list(ids), list(fields), "meta_key", "meta_value")
+    # Unlike ``unpivot``, ``stack`` lets a later step on the ids reuse the rows' partitioning.
+    pairs = ", ".join(f"'{name}', CAST({name} AS string)" for name in fields)
+    attributes = df.selectExpr(*ids, f"stack({len(fields)}, {pairs}) AS (meta_key, meta_value)")
     return attributes.where(F.expr("meta_value IS NOT NULL") | F.col("meta_key").isin(list(keep_null)))
 
 

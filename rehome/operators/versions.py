@@ -52,6 +52,15 @@ def latest_values(df: DataFrame, key: str, version: str, value: str) -> DataFram
     return latest_version(last_seen, key, version, history=df).selectExpr(key, value)
 
 
+def latest_choices(df: DataFrame, key: str, version: str, choice: str) -> DataFrame:
+    """The distinct ``(key, choice, version)`` rows at each key's highest version, null choices included.
+
+    ``choice`` must come from a codebook, which bounds the rows of one version. It takes one scan, and
+    leaves the result partitioned by key.
+    """
+    return latest_of_few(max_per_key(df, [key, choice], version), key, version)
+
+
 def latest_labels(
     df: DataFrame, key: str, version: str, code: Column, codebook: Mapping[int, str]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from rehome.functions.text import FOLDED, fold
 from rehome.functions.values import parse_code, translate
 from rehome.operators.lookups import decode_or_keep, decode_or_null
 from rehome.operators.reshape import union_batches
-from rehome.operators.versions import latest_labels, latest_values, latest_version
+from rehome.operators.versions import latest_choices, latest_labels, latest_values, latest_version
 from rehome.sources.site import Site
 from rehome.sources.tables import CLASS_VALUES, MAJOR_VALUES, SEARCH_INDEX, Table
 
@@ -53,15 +53,20 @@ def latest_copies(site: Site, table: Table, value: str) -> DataFrame:
     return latest_version(counted.where(f"{value} IS NOT NULL"), "nid", "vid", history=site[table])
 
 
-def coded_majors(site: Site) -> DataFrame:
-    """``(nid, code, label)`` for the latest major values that are codes. Two spellings give two rows."""
-    decoded = decode_or_null(latest_major_values(site), MAJOR_VALUE, site.major_codes())
-    return decoded.where("label IS NOT NULL").drop(MAJOR_VALUE)
+def coded_majors(site: Site, column: str = "label", others: str | None = None) -> DataFrame:
+    """Each ``nid`` with the distinct labels, or codes, that its latest version takes from the codebook.
 
+    A value that is no code gives no row, or the label ``others``.
+    """
+    decoded = decode_or_null(site[MAJOR_VALUES], MAJOR_VALUE, site.major_codes())
+    choice = F.when(F.isnotnull("label"), F.col(column)).when(F.isnotnull(MAJOR_VALUE), others)
+    return latest_choices(decoded.withColumn(column, choice), "nid", "vid", column).dropna().drop("vid")
 
-def major_labels(site: Site, default: str | None = None) -> DataFrame:
-    """``(nid, label)`` for all latest major values; one that is no code is its own label, or ``default``."""
-    decoded = decode_or_keep(latest_major_values(site), MAJOR_VALUE, site.major_codes(), default)
+
+def major_labels(site: Site) -> DataFrame:
+    """``(nid, label)`` for all latest major values; one that is no code is its own label, or as configured."""
+    values = latest_major_values(site)
+    decoded = decode_or_keep(values, MAJOR_VALUE, site.major_codes(), site.config.unknown_major)
     return decoded.selectExpr("nid", "label")
 
 

@@ -7,7 +7,7 @@ from rehome.functions.text import strip_fragments
 from rehome.functions.values import truncate_date_text
 from rehome.operators.lookups import decode_or_null
 from rehome.operators.reshape import conform_schema
-from rehome.operators.versions import latest_of_few, latest_record, max_per_key
+from rehome.operators.versions import latest_choices, latest_of_few, latest_record
 from rehome.plans.attributes import AMOUNT, DEADLINE, FIELD_NAMES, GPA, as_attributes
 from rehome.plans.labels import MAJOR_VALUE
 from rehome.plans.posts import migrated_nodes, post_status
@@ -22,7 +22,7 @@ POST_TEXTS = ("post_title", "post_content", "post_excerpt", "post_status")
 
 
 def _newest_links(links: DataFrame) -> DataFrame:
-    return latest_of_few(max_per_key(links, ["object_id", "label"], "vid"), "object_id", "vid")
+    return latest_choices(links, "object_id", "vid", "label")
 
 
 LIVE_POSTS = LiveTable(

@@ -103,7 +103,7 @@ def awkward_site(seed: int = 1) -> dict[Table, list[tuple]]:
         + [(f"step-{step}", f"step-{step + 1}") for step in range(9)],
         TERM_DATA: [(tid, NAMES[tid % len(NAMES)], pick([None, "", "About é"])) for tid in range(1, 71)],
         HIERARCHY: sorted({(chance.randint(1, 75), pick([0, term(), term()])) for _ in range(110)} | {(5, 5)}),
-        TERM_NODES: [(node(), term()) for _ in range(260)],
+        TERM_NODES: [(node(), term()) for _ in range(260)] + [(81, 1), (82, 99)],
         SEARCH_INDEX: [(node(), pick(WORDS), pick(["field_15"] * 4 + ["node", "FIELD_15", None])) for _ in range(400)],
         CLASS_VALUES: [(*pick(versions), pick(CODES)) for _ in range(900)],
         MAJOR_VALUES: [(*pick(versions), pick(CODES)) for _ in range(1200)],

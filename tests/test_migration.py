@@ -151,6 +151,12 @@ def test_settings_reach_the_taxonomies(spark, source):
     )
 
 
+def test_unknown_majors_can_be_gathered(spark, tmp_path):
+    source = extended(tmp_path, {MAJOR_VALUES: [(1, 11, "999"), (1, 11, "any"), (2, 21, "")]})
+    links = migration.migrate_majors(spark, source, config=MigrationConfig(unknown_major="Others"))
+    assert_rows(links, [(1, "Major 1", "major_1"), (1, "Others", "others"), (2, "Others", "others")])
+
+
 def test_verification_finds_what_the_legacy_rules_break(spark, source, migrated_by_legacy_rules):
     assert_rows(
         migration.verify_target(spark, source, migrated_by_legacy_rules).where("failing_rows > 0"),
