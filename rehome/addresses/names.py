@@ -11,9 +11,10 @@ from rehome.operators.skew import salted_join
 from rehome.plans.categories import build_categories
 from rehome.plans.posts import migrated_nodes, post_nodes, with_address, with_post_name
 from rehome.runtime import checkpoint
+from rehome.schema import Table, columns
 from rehome.sources.locations import Location, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import ALIASES, Table, columns
+from rehome.sources.tables import ALIASES
 
 REDIRECTS = Table(
     "redirects", columns(old_path="string", id="bigint", post_name="string", claimants="bigint"), key=("old_path",)

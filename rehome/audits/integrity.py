@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.functions.text import FOLDED, fold
+from rehome.functions.text import fold
 from rehome.operators.keys import key_violations
 from rehome.operators.lookups import decode_or_null, lookup_scalar
 from rehome.operators.reshape import union_batches
@@ -130,9 +130,8 @@ def find_taxonomy_name_clashes(
         .groupBy("taxonomy", "label")
         .agg(F.expr("count(DISTINCT nid) AS node_count"))
     )
-    folded_name = FOLDED.format("name")
-    categories = imported_terms(site).selectExpr("tid", "name", f"{folded_name} AS label")
-    clashes = salted_join(categories, holders, "label", site.hot_keys(TERM_DATA, folded_name))
+    categories = imported_terms(site).select("tid", "name", fold("name").alias("label"))
+    clashes = salted_join(categories, holders, "label", site.hot_keys(TERM_DATA, fold("name")))
     return clashes.selectExpr("tid", "taxonomy", "name", "node_count")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import for_sketching, salted_join
+from rehome.schema import Table
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
-from rehome.sources.tables import MAJOR_VALUES, NODES, REVISIONS, SEARCH_INDEX, SOURCE_TABLES, TERM_NODES, Table
+from rehome.sources.tables import MAJOR_VALUES, NODES, REVISIONS, SEARCH_INDEX, SOURCE_TABLES, TERM_NODES
 
 # A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
 CARDINALITY_PRECISION = 14

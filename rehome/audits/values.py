@@ -10,9 +10,10 @@ from rehome.operators.versions import max_per_key
 from rehome.plans.attributes import AMOUNT, DEADLINE, EXPIRY, GPA, NEED, OWN_AWARD, latest_fields
 from rehome.plans.labels import CLASS_VALUE, MAJOR_VALUE
 from rehome.runtime import checkpoint
+from rehome.schema import Table, columns
 from rehome.sources.locations import Location, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import CLASS_VALUES, MAJOR_VALUES, Table, columns
+from rehome.sources.tables import CLASS_VALUES, MAJOR_VALUES
 
 HIGHEST_GPA = 4
 

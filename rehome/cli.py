@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -53,17 +54,22 @@ def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
     return arguments
 
 
-def _list_jobs() -> None:
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
+def _job_list() -> str:
+    lines = []
     for package in PACKAGES:
-        print(f"\n{package.__name__}: {inspect.getdoc(package).splitlines()[0]}")
-        for name in package.__all__:
-            print(f"  {name:32}{inspect.getdoc(JOBS[name]).splitlines()[0]}")
+        lines.append(f"\n{package.__name__}: {_summary(package)}")
+        lines.extend(f"  {name:32}{_summary(JOBS[name])}" for name in package.__all__)
+    return "\n".join(lines)
 
 
-def _describe(name: str) -> None:
-    print(f"{inspect.getdoc(JOBS[name])}\n\nParameters:")
-    for parameter in list(inspect.signature(JOBS[name]).parameters.values())[1:]:
-        print(f"  {parameter.replace(annotation=parameter.empty)}")
+def _description(name: str) -> str:
+    _, *parameters = inspect.signature(JOBS[name]).parameters.values()
+    listed = [f"  {parameter.replace(annotation=parameter.empty)}" for parameter in parameters]
+    return "\n".join([inspect.getdoc(JOBS[name]), "", "Parameters:", *listed])
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,10 +77,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        _list_jobs()
+        print(_job_list())
         return
     if options.command == "describe":
-        _describe(options.job)
+        print(_description(options.job))
         return
 
     job, arguments = JOBS[options.job], _job_arguments(options)
@@ -82,6 +88,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind(None, options.source, **arguments)
     except TypeError as mismatch:
         parser.error(f"{options.job}: {mismatch}")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rehome").setLevel(logging.INFO)
     result = job(build_session(), options.source, **arguments)
     if options.output:
         result.write.parquet(options.output)

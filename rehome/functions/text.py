@@ -11,9 +11,6 @@ SLUG_REPLACEMENTS = ((",", " and"), ("&", "and"), (" ", "_"))
 # From the first '(' through the last ')', or to the end of a text that has no ')' at all.
 PARENTHESISED = r"(?s)\(.*\)|^([^()]*)\([^)]*\z"
 
-# ``fold`` as an SQL template.
-FOLDED = "lower(rtrim({}))"
-
 
 def replace_each(text: Column | str, replacements: Iterable[tuple[str, str]]) -> Column:
     """Apply literal, case-sensitive replacements in order, one pass each."""

@@ -8,9 +8,10 @@ from rehome.functions.values import epoch_to_datetime
 from rehome.operators.sequences import in_sequence
 from rehome.operators.versions import max_per_key
 from rehome.plans.posts import migrated_nodes
+from rehome.schema import Table, columns
 from rehome.sources.locations import Location, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import NODES, REVISIONS, Table, columns
+from rehome.sources.tables import NODES, REVISIONS
 
 POST_HISTORY = Table(
     "post_history",

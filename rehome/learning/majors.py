@@ -1,6 +1,6 @@
 """Suggesting further majors from those that other scholarships list together."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +47,11 @@ def suggest_majors(spark: SparkSession, source: Location, places: int = 5, hold_
     return _suggestions(nodes, codes, _affinities(nodes, codes), places)
 
 
-def _indicator_maker(codes: np.ndarray):
-    """A function from a batch of nodes to a matrix with a 1 for each node and code visible on it."""
+def _indicator_maker(codes: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function from a batch of nodes to a matrix with a 1 for each node and code visible on it.
+
+    The tasks are sent closures rather than functions of this module, so that executors need not import it.
+    """
 
     def indicators(batch: pa.RecordBatch) -> np.ndarray:
         visible = batch["visible"]

@@ -28,10 +28,11 @@ from rehome.plans.labels import (
 )
 from rehome.plans.posts import published_nodes
 from rehome.runtime import scratch_path
+from rehome.schema import Table, columns
 from rehome.sources.folders import FolderStore
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
-from rehome.sources.tables import CLASS_VALUES, MAJOR_CODES, SEARCH_INDEX, Table, columns
+from rehome.sources.tables import CLASS_VALUES, MAJOR_CODES, SEARCH_INDEX
 
 SEARCH_CATALOG = Table(
     "search_catalog",

@@ -14,10 +14,11 @@ from rehome.plans.attributes import EXPIRY, latest_fields
 from rehome.plans.labels import STAGED_KEYS
 from rehome.plans.posts import post_nodes, post_status, with_current_text
 from rehome.runtime import checkpoint
+from rehome.schema import Table, columns
 from rehome.sources.folders import FolderStore
 from rehome.sources.locations import Location, open_folder
 from rehome.sources.site import Site
-from rehome.sources.tables import POSTMETA, POSTS, Table, columns
+from rehome.sources.tables import POSTMETA, POSTS
 
 # Post bodies with the revision that each was loaded from.
 SYNCED_POSTS = Table("synced_posts", columns(id="bigint", vid="bigint", post_content="string"), key=("id",))

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.functions.text import FOLDED, fold, slugify
+from rehome.functions.text import fold, slugify
 from rehome.operators.keys import assign_ids, largest, remap_keys
 from rehome.operators.mutations import seed_rows, update_where, upsert_replace
 from rehome.operators.reshape import conform_schema
 from rehome.operators.skew import salted_join
 from rehome.plans.categories import build_categories
 from rehome.runtime import checkpoint, concurrently
+from rehome.schema import Table, columns
 from rehome.sources.base import Store
 from rehome.sources.locations import Location, open_folder, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import SEARCH_INDEX, STANDING_TERMS, TAXONOMY, TERM_DATA, TERM_NODES, TERMS, Table, columns
+from rehome.sources.tables import SEARCH_INDEX, STANDING_TERMS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
 
 TERM_SURVIVORS = Table(
     "term_survivors", columns(old_tid="bigint", tid="bigint", name="string"), key=("old_tid",)
@@ -127,10 +128,9 @@ def resolve_index_words(spark: SparkSession, source: Location) -> DataFrame:
         .groupBy(fold("name").alias("word"), "taxonomy")
         .agg(F.expr("min_by(struct(term_taxonomy_id, taxonomy, name), term_id) AS term"))
     )
-    folded_word = FOLDED.format("word")
-    words = site[SEARCH_INDEX].selectExpr("sid AS object_id", f"{folded_word} AS word")
+    words = site[SEARCH_INDEX].selectExpr("sid AS object_id", "word").withColumn("word", fold("word"))
     # Few words name a term, so repeats are cheaper to remove after the join than before it.
-    links = salted_join(words, terms, "word", site.hot_keys(SEARCH_INDEX, folded_word))
+    links = salted_join(words, terms, "word", site.hot_keys(SEARCH_INDEX, fold("word")))
     return links.selectExpr("object_id", "term.*").distinct()
 
 
@@ -142,8 +142,8 @@ def merge_duplicate_terms(spark: SparkSession, source: Location, target: Locatio
     number of terms that it was ``merged_from``.
     """
     site, store = Site(spark, source), open_target(spark, target)
-    likeness = f"nullif({FOLDED.format('name')}, '')"
-    terms = site[TERM_DATA].selectExpr("tid", "name", f"{likeness} AS likeness")
+    likeness = F.nullif(fold("name"), F.lit(""))
+    terms = site[TERM_DATA].select("tid", "name", likeness.alias("likeness"))
     oldest = terms.groupBy("likeness").agg(F.expr("min(struct(tid, name)) AS oldest"))
     survivors = salted_join(terms, oldest, "likeness", site.hot_keys(TERM_DATA, likeness), "left").selectExpr(
         "tid AS old_tid", "coalesce(oldest.tid, tid) AS tid", "coalesce(oldest.name, name) AS name"

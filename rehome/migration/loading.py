@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rehome.operators.keys import require_unique
 from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
+from rehome.schema import Table
 from rehome.sources.base import Source, Store
-from rehome.sources.tables import TARGET_TABLES, Table
+from rehome.sources.tables import TARGET_TABLES
 
 
 def check_keys(contents: Mapping[Table, DataFrame]) -> None:

@@ -8,9 +8,10 @@ from rehome.operators.keys import assign_ids
 from rehome.operators.reshape import conform_schema, count_repairs
 from rehome.plans.attributes import build_attributes
 from rehome.plans.posts import build_posts, with_current_text
+from rehome.schema import Table, columns
 from rehome.sources.locations import Location, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import NODES, POSTMETA, POSTS, Table, columns
+from rehome.sources.tables import NODES, POSTMETA, POSTS
 
 # A posts table that allows no nulls and limits the length of its texts.
 STRICT_POSTS = Table(

@@ -19,10 +19,11 @@ from rehome.plans.taxonomies import (
     with_link_counts,
 )
 from rehome.runtime import checkpoint
+from rehome.schema import Table
 from rehome.sources.base import Store
 from rehome.sources.locations import Location, open_folder, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import RELATIONSHIPS, TAXONOMY, TERMS, Table
+from rehome.sources.tables import RELATIONSHIPS, TAXONOMY, TERMS
 
 CATEGORY_COLUMNS = ("term_id", "name", "slug", "term_group", "taxonomy", "description", "parent")
 

@@ -10,10 +10,11 @@ from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
 from rehome.plans.labels import STAGED_KEYS
 from rehome.plans.taxonomies import with_link_counts
+from rehome.schema import Table
 from rehome.sources.base import Source
 from rehome.sources.locations import Location, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY, TERMS, Table
+from rehome.sources.tables import POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY, TERMS
 
 FILLED_TABLES = (POSTS, POSTMETA, TERMS, TAXONOMY, RELATIONSHIPS)
 

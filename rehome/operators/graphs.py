@@ -33,6 +33,7 @@ def reachable(steps: DataFrame, hot: Sequence = (), give_up_at: float = math.inf
         stride *= 2
         pairs, measured = checkpoint_measured(
             pairs.unionByName(longer).groupBy("node", "reached").agg(F.expr("min(distance) AS distance")),
+            replaces=pairs,
             extendable=f"count_if(distance = {stride})",
             census=key_census("reached"),
         )

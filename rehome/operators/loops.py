@@ -99,6 +99,7 @@ def _climb(nodes: DataFrame, hot: Sequence) -> DataFrame:
                 "ahead.lowest < lowest AS lowered",
                 "ahead.lowest AS lowest_ahead",
             ),
+            replaces=state,
             landings="count_if(landed_on)",
             lowered="count_if(lowered)",
             census=key_census("jump"),

@@ -21,17 +21,17 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: in
         raise ValueError("iterations must be at least 1")
     node_count = max(nodes.count(), 1)
     lists = links.groupBy("origin").agg(F.expr("collect_list(node) AS targets")).toDF("node", "targets")
-    senders, measured = checkpoint_measured(lists.selectExpr("*", "0D AS gain"), senders="count(1)")
-    sender_count, senders_gain, base = measured["senders"], 0.0, 1 / node_count
+    own_links, measured = checkpoint_measured(lists, senders="count(1)")
+    senders, sender_count = own_links.selectExpr("*", "0D AS gain"), measured["senders"]
+    senders_gain, base = 0.0, 1 / node_count
     gain, targets = F.expr("coalesce(sum(share), 0) AS gain"), F.expr("any_value(targets, true) AS targets")
-    own_links = senders.selectExpr("node", "targets")
     for remaining in reversed(range(iterations)):
         share = f"{float(damping)!r}D * ({base!r}D + gain) / size(targets)"
         shares = senders.selectExpr("explode(targets) AS node", f"{share} AS share")
         base = (1 - damping * (base * sender_count + senders_gain)) / node_count
         if remaining:
             received = union_batches([own_links, shares]).groupBy("node").agg(targets, gain)
-            senders, measured = checkpoint_measured(received.where("targets IS NOT NULL"), gain="sum(gain)")
+            senders, measured = checkpoint_measured(received.dropna(), replaces=senders, gain="sum(gain)")
             senders_gain = measured["gain"] or 0.0
 
     return (

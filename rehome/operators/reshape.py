@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehome.sources.tables import Table
+from rehome.schema import Table
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:

@@ -31,10 +31,10 @@ def for_sketching(df: DataFrame) -> DataFrame:
     return df.coalesce(pieces_per_hot_key(df.sparkSession))
 
 
-def key_census(key: str) -> str:
-    """An SQL aggregate of fixed size that sketches how often the values of ``key`` occur."""
-    leaders = f"approx_top_k({key}, {MAX_HOT_KEYS}, {CENSUS_COUNTERS})"
-    return f"to_json(named_struct('leaders', {leaders}, 'total', count(1)))"
+def key_census(key: Column | str) -> Column:
+    """An aggregate of fixed size that sketches how often the values of ``key`` occur."""
+    leaders = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(CENSUS_COUNTERS))
+    return F.to_json(F.struct(leaders.alias("leaders"), F.expr("count(1) AS total")))
 
 
 def hot_in_census(spark: SparkSession, census: str) -> list:
@@ -44,16 +44,16 @@ def hot_in_census(spark: SparkSession, census: str) -> list:
     return [leader.get("item") for leader in sketch["leaders"] if leader["count"] >= threshold]
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
+def hot_keys(df: DataFrame, key: Column | str) -> list:
     """The values of an integer or text expression, null included, that hold a large share of the rows.
 
     It takes one pass and no shuffle of rows. The answer only steers where rows go, so an inexact one
     never changes a result.
     """
-    return hot_in_census(df.sparkSession, for_sketching(df).selectExpr(key_census(key)).collect()[0][0])
+    return hot_in_census(df.sparkSession, for_sketching(df).select(key_census(key)).collect()[0][0])
 
 
-def checkpoint_with_hot_keys(df: DataFrame, key: str) -> tuple[DataFrame, list]:
+def checkpoint_with_hot_keys(df: DataFrame, key: Column | str) -> tuple[DataFrame, list]:
     """Checkpoint ``df`` and find its hot keys in the same pass."""
     saved, measured = checkpoint_measured(df, census=key_census(key))
     return saved, hot_in_census(df.sparkSession, measured["census"])

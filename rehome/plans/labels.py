@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.functions.text import FOLDED, fold
+from rehome.functions.text import fold
 from rehome.functions.values import parse_code, translate
 from rehome.operators.lookups import decode_or_keep, decode_or_null
 from rehome.operators.reshape import union_batches
 from rehome.operators.versions import latest_choices, latest_labels, latest_values, latest_version
+from rehome.schema import Table
 from rehome.sources.site import Site
-from rehome.sources.tables import CLASS_VALUES, MAJOR_VALUES, SEARCH_INDEX, Table
+from rehome.sources.tables import CLASS_VALUES, MAJOR_VALUES, SEARCH_INDEX
 
 CLASS_VALUE = "field_class_value"
 MAJOR_VALUE = "field_fields_value"
@@ -70,9 +71,14 @@ def major_labels(site: Site) -> DataFrame:
     return decoded.selectExpr("nid", "label")
 
 
+def term_key(label: Column | str) -> Column:
+    """What identifies a term before it has an id: the row's ``taxonomy`` and the folded label."""
+    return F.concat_ws(":", "taxonomy", fold(label))
+
+
 def keyed(labels: DataFrame, taxonomy: str) -> DataFrame:
-    """Add ``taxonomy`` and the ``term_key``, which identifies a label's term before that has an id."""
-    return labels.selectExpr("*", f"'{taxonomy}' AS taxonomy", f"'{taxonomy}:' || {FOLDED.format('label')} AS term_key")
+    """Add ``taxonomy`` and ``term_key`` to ``(nid, label)`` rows."""
+    return labels.withColumn("taxonomy", F.lit(taxonomy)).withColumn("term_key", term_key("label"))
 
 
 def coded_labels(site: Site, taxonomies: Sequence[str]) -> DataFrame:
@@ -84,5 +90,6 @@ def coded_labels(site: Site, taxonomies: Sequence[str]) -> DataFrame:
 def label_terms(labels: DataFrame) -> DataFrame:
     """The ``(taxonomy, term_key, name)`` of each term that labels mention; the smallest spelling names it."""
     # A minimum over text needs a sort, so the labels are first reduced to their few spellings by hashing.
+    # Under a plain ``min``, Spark would drop that step as redundant.
     spellings = labels.selectExpr("taxonomy", "term_key", "label").distinct()
     return spellings.groupBy("taxonomy", "term_key").agg(F.expr("min_by(label, label) AS name"))

@@ -9,16 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.functions.text import FOLDED, slugify
+from rehome.functions.text import slugify
 from rehome.operators.keys import assign_ids
 from rehome.operators.lookups import count_children
 from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
 from rehome.plans.categories import build_categories
-from rehome.plans.labels import coded_labels, keyed, label_terms, named_degrees
+from rehome.plans.labels import coded_labels, keyed, label_terms, named_degrees, term_key
+from rehome.schema import Table
 from rehome.sources.site import Site
-from rehome.sources.tables import RELATIONSHIPS, SEARCH_INDEX, TAXONOMY, TERM_NODES, TERMS, Table
+from rehome.sources.tables import RELATIONSHIPS, SEARCH_INDEX, TAXONOMY, TERMS, TERM_NODES
 
 # All taxonomies, in the order in which their terms get ids.
 TAXONOMIES = ("category", "degree", "class", "major")
@@ -116,8 +117,7 @@ def resolve_labels(mentions: DataFrame, vocabulary: DataFrame, hot: Sequence[str
     A label is looked up within its own taxonomy only, so a category named like a major stays apart from
     it. A mention of a term that is not in the vocabulary drops out.
     """
-    known_as = f"if(taxonomy = 'category', string(source_tid), {FOLDED.format('name')})"
-    terms = vocabulary.selectExpr("*", f"taxonomy || ':' || {known_as} AS term_key")
+    terms = vocabulary.withColumn("term_key", term_key(F.expr("if(taxonomy = 'category', string(source_tid), name)")))
     return salted_join(mentions.selectExpr("nid AS object_id", "term_key").distinct(), terms, "term_key", hot)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.functions.text import FOLDED
+from rehome.functions.text import fold
 from rehome.operators.keys import assign_ids, key_violations, remap_keys
 from rehome.operators.lookups import count_children, join_normalized
 from rehome.plans.labels import degree_words
@@ -48,7 +48,7 @@ def matched_degree_words(spark: SparkSession, source: Location, config: Migratio
     """Show each node's distinct degree words beside the degree term that each is taken for."""
     site = Site(spark, source, config)
     words = degree_words(site[SEARCH_INDEX], config.degree_index_type)
-    hot_words = site.hot_keys_in(words, FOLDED.format("word"), SEARCH_INDEX)
+    hot_words = site.hot_keys_in(words, fold("word"), SEARCH_INDEX)
     return join_normalized(words.distinct(), degree_terms(site).selectExpr("name"), ("word", "name"), hot_words)
 
 

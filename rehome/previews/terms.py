@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, SPAM_NAME_BYTES, MigrationConfig
-from rehome.functions.text import FOLDED, slugify, slugify_without_parens
+from rehome.functions.text import fold, slugify, slugify_without_parens
 from rehome.operators.lookups import keep_referenced, lookup_scalar, match_vocabulary
 from rehome.operators.mutations import seed_rows, upsert_replace
 from rehome.operators.reshape import conform_schema
 from rehome.plans.categories import build_categories, passes_spam_filter
 from rehome.plans.labels import major_labels
 from rehome.plans.taxonomies import TAXONOMIES, build_vocabulary
+from rehome.schema import Table
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
-from rehome.sources.tables import HIERARCHY, STANDING_TERMS, TERM_DATA, TERM_NODES, TERMS, Table
+from rehome.sources.tables import HIERARCHY, STANDING_TERMS, TERMS, TERM_DATA, TERM_NODES
 
 
 def used_terms(spark: SparkSession, source: Location) -> DataFrame:
@@ -49,7 +50,7 @@ def categories_with_degree_slugs(
 def terms_named_like_majors(spark: SparkSession, source: Location) -> DataFrame:
     """Show the source terms whose name is some node's major, case and trailing spaces aside."""
     site = Site(spark, source)
-    hot_names = site.hot_keys(TERM_DATA, FOLDED.format("name"))
+    hot_names = site.hot_keys(TERM_DATA, fold("name"))
     return match_vocabulary(site[TERM_DATA], major_labels(site), ("name", "label"), hot_names)
 
 

@@ -5,11 +5,14 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rehome.files import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -20,11 +23,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that this run has written checkpoints to, by the DataFrame that reads each.
+_checkpoint_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Jobs give the same results in any other session."""
@@ -50,14 +54,12 @@ def shared_folder(spark: SparkSession) -> str:
     gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="rehome-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rehome-"))
+        folder = context.getCheckpointDir()
     return folder
 
 
@@ -66,17 +68,34 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/rehome-{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that reusing it is cheap and survives lost executors."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def checkpoint(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+    """Compute ``df`` once into the shared folder, so that reusing it is cheap and survives lost executors.
 
+    It is written as Parquet, which tells later joins its true size. ``DataFrame.checkpoint`` keeps the
+    estimate of the plan instead, which over repeated joins grows until planning itself stalls.
 
-def checkpoint_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and evaluate the named SQL aggregates over it in the same pass."""
+    The files are deleted when the application ends, or once a later checkpoint names this one as the one
+    that it ``replaces``.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "checkpoint")
+    df.write.parquet(path)
+    files = FileSystem(spark, path)
+    files.remove_at_exit(path)
+    if replaces is not None and replaces in _checkpoint_paths:
+        files.remove(_checkpoint_paths.pop(replaces))
+    saved = spark.read.schema(df.schema).parquet(path)
+    _checkpoint_paths[saved] = path
+    return saved
+
+
+def checkpoint_measured(
+    df: DataFrame, replaces: DataFrame | None = None, **measures: Column | str
+) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and evaluate the named aggregates, columns or SQL, over it in the same pass."""
     observation = Observation()
-    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
-    return checkpoint(df.observe(observation, *aggregates)), observation.get
+    named = [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in measures.items()]
+    return checkpoint(df.observe(observation, *named), replaces), observation.get
 
 
 def concurrently(

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rehome.runtime import concurrently
-from rehome.sources.tables import Table
+from rehome.schema import Table
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

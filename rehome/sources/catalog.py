@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rehome.schema import Table
 from rehome.sources.base import Store
-from rehome.sources.tables import Table
 
 
 class CatalogStore(Store):

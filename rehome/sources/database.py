@@ -1,5 +1,6 @@
 """Tables in a relational database, reached over JDBC."""
 
+import logging
 import os
 import tempfile
 from collections.abc import Iterator, Mapping
@@ -9,8 +10,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from rehome.runtime import checkpoint_measured, runs_in_one_process
+from rehome.schema import Table
 from rehome.sources.base import Store, no_rows
-from rehome.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 LOAD_ATTEMPTS = 3
 
@@ -39,6 +42,7 @@ class DatabaseStore(Store):
     ):
         super().__init__(spark)
         self.url = url
+        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
         self._connections = connections
         self._options = {**JDBC_DEFAULTS, **(options or {}), "url": url, "numPartitions": str(connections)}
 
@@ -65,7 +69,9 @@ class DatabaseStore(Store):
         for _ in range(LOAD_ATTEMPTS):
             self._write(table, staged, "overwrite")
             if self._row_count(table) == expected["row_count"]:
+                log.info("loaded %d rows into %s", expected["row_count"], table.name)
                 return
+            log.warning("%s holds another number of rows than were loaded into it", table.name)
         raise RuntimeError(f"{table.name} does not hold the {expected['row_count']} rows loaded into it")
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -79,6 +85,8 @@ class DatabaseStore(Store):
         return self.spark.read.format("jdbc").options(**self._options, **options)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        if mode == "overwrite" and not self._dialect.isCascadingTruncateTable().contains(False):
+            raise ValueError(f"Spark cannot truncate tables in this kind of database, and would drop {table.name}")
         rows.write.save(format="jdbc", mode=mode, dbtable=table.name, truncate="true", **self._options)
 
     def _row_count(self, table: Table) -> int:
@@ -89,8 +97,7 @@ class DatabaseStore(Store):
         if table.split_by is None or self._connections == 1:
             return {}
         stored_names = {name.lower(): name for name in self._reader(dbtable=table.name).load().columns}
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        column = dialect.quoteIdentifier(stored_names[table.split_by])
+        column = self._dialect.quoteIdentifier(stored_names[table.split_by])
         bounds = self._reader(query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table.name}")
         low, high = bounds.load().collect()[0]
         if low is None:

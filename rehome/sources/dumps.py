@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.functions.text import replace_each
-from rehome.sources.tables import Table, columns
+from rehome.schema import Table, columns
 
 DELIMITER = "\t"
 NULL_FIELD = r"\N"

@@ -1,5 +1,6 @@
 """Tables in folders, on any file system that Spark can reach."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -8,50 +9,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rehome.files import FileSystem
+from rehome.schema import Table
 from rehome.sources.base import Source, Store
-from rehome.sources.tables import Table
 
-VERSION_FOLDER = re.compile(r"(\d+)-(full|added)-\w+")
-
-
-class Folder:
-    """The few file-system calls that Spark's readers and writers do not cover."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = str(root).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self, path: str) -> bool:
-        return self._files.exists(self._path(path))
-
-    def size(self, path: str) -> int:
-        return self._files.getContentSummary(self._path(path)).getLength()
-
-    def children(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(path))]
-
-    def remove(self, path: str) -> None:
-        self._files.delete(self._path(path), True)
+log = logging.getLogger(__name__)
 
-
-class ParquetSource(Source):
-    """A read-only folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark)
-        self._folder = Folder(spark, root)
-
-    def path(self, table: Table) -> str:
-        return f"{self._folder.root}/{table.name}.parquet"
-
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
-
-    def stored_bytes(self, table: Table) -> int:
-        return self._folder.size(self.path(table))
+VERSION_FOLDER = re.compile(r"(\d+)-(full|added)-\w+")
 
 
 class Version(NamedTuple):
@@ -75,14 +39,15 @@ class FolderStore(Store):
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", **write_options: str):
         super().__init__(spark)
-        self._folder = Folder(spark, root)
+        self.root = str(root).rstrip("/")
+        self._files = FileSystem(spark, self.root)
         self._format = file_format
         self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **write_options}
         self._written: set[str] = set()
 
     def path(self, table: Table) -> str:
         """The folder that holds the table's versions."""
-        return f"{self._folder.root}/{table.name}"
+        return f"{self.root}/{table.name}"
 
     def current(self, table: Table) -> list[Version]:
         """The versions that make up the table now, oldest first."""
@@ -105,14 +70,14 @@ class FolderStore(Store):
         """The table's rows, as of now or in the given ``versions``."""
         paths = [version.path for version in versions or self.current(table)]
         if not paths:
-            raise FileNotFoundError(f"{self.path(table)} holds no finished version")
+            raise FileNotFoundError(f"{self.root} holds no table {table.name}")
         reader = self.spark.read.format(self._format).schema(table.schema)
         if table.partition_by:
             return reduce(DataFrame.union, map(reader.load, paths)).select(*table.columns)
         return reader.load(paths)
 
     def stored_bytes(self, table: Table, versions: Sequence[Version] = ()) -> int:
-        return sum(self._folder.size(version.path) for version in versions or self.current(table))
+        return sum(self._files.size(version.path) for version in versions or self.current(table))
 
     def replace(self, table: Table, rows: DataFrame, number: int | None = None) -> None:
         """Write a full version. Given a ``number``, it stands for all versions up to that one."""
@@ -125,15 +90,15 @@ class FolderStore(Store):
     def discard_own_superseded(self, table: Table) -> None:
         """Delete the superseded versions that this very object wrote."""
         for path in self._written.intersection(self.superseded(table)):
-            self._folder.remove(path)
+            self._files.remove(path)
             self._written.remove(path)
 
     def _finished(self, table: Table) -> Iterator[Version]:
         """The finished versions, newest first."""
         home = self.path(table)
-        names = map(VERSION_FOLDER.fullmatch, self._folder.children(home))
+        names = map(VERSION_FOLDER.fullmatch, self._files.children(home))
         versions = [Version(int(name[1]), name[2] == "full", f"{home}/{name[0]}") for name in names if name]
-        return (found for found in sorted(versions, reverse=True) if self._folder.exists(f"{found.path}/_SUCCESS"))
+        return (found for found in sorted(versions, reverse=True) if self._files.exists(f"{found.path}/_SUCCESS"))
 
     def _write(self, table: Table, rows: DataFrame, kind: str, number: int | None) -> None:
         if number is None:
@@ -143,3 +108,31 @@ class FolderStore(Store):
             path, self._format, partitionBy=list(table.partition_by) or None, **self._write_options
         )
         self._written.add(path)
+        log.info("wrote %s", path)
+
+
+class ParquetSource(Source):
+    """A folder that is only read.
+
+    It holds each table as ``<name>.parquet``, a file or a folder of files, or else as a ``FolderStore`` wrote
+    it. So the target of one job, such as a loaded dump, can be the source of the next.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark)
+        self.root = str(root).rstrip("/")
+        self._files = FileSystem(spark, self.root)
+
+    def read(self, table: Table) -> DataFrame:
+        if path := self._plain_path(table):
+            return self.spark.read.schema(table.schema).parquet(path)
+        return FolderStore(self.spark, self.root).read(table)
+
+    def stored_bytes(self, table: Table) -> int:
+        if path := self._plain_path(table):
+            return self._files.size(path)
+        return FolderStore(self.spark, self.root).stored_bytes(table)
+
+    def _plain_path(self, table: Table) -> str | None:
+        path = f"{self.root}/{table.name}.parquet"
+        return path if self._files.exists(path) else None

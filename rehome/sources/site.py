@@ -1,13 +1,14 @@
 """The old site as one run of a job sees it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.operators.mutations import literal_rows
 from rehome.operators.skew import hot_keys
+from rehome.schema import Table
 from rehome.sources.locations import Location, open_source
-from rehome.sources.tables import MAJOR_CODES, Table
+from rehome.sources.tables import MAJOR_CODES
 
 # A table this small is safe to broadcast, and is about the least that Spark gives a task of its own.
 SMALL_TABLE_BYTES = 1 << 20
@@ -50,12 +51,13 @@ class Site:
             size = codebook.selectExpr("coalesce(sum(8 + octet_length(label)), 0)").collect()[0][0]
         return F.broadcast(codebook) if size <= SMALL_TABLE_BYTES else codebook
 
-    def hot_keys(self, table: Table, key: str) -> list:
-        """The values of a column or SQL expression that hold too many of the table's rows for one task."""
-        if (table, key) not in self._hot:
-            self._hot[table, key] = self.hot_keys_in(self[table], key, table)
-        return self._hot[table, key]
+    def hot_keys(self, table: Table, key: Column | str) -> list:
+        """The values of a column or expression that hold too many of the table's rows for one task."""
+        question = (table, str(key))
+        if question not in self._hot:
+            self._hot[question] = self.hot_keys_in(self[table], key, table)
+        return self._hot[question]
 
-    def hot_keys_in(self, rows: DataFrame, key: str, *origins: Table) -> list:
+    def hot_keys_in(self, rows: DataFrame, key: Column | str, *origins: Table) -> list:
         """The hot keys of rows derived from the ``origins``; none are sought if those are all tiny."""
         return [] if self.is_small(*origins) else hot_keys(rows, key)

@@ -1,54 +1,6 @@
 """The declared schemas of the old site's tables and of the new site's. No schema is ever inferred."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
-
-@dataclass(frozen=True, eq=False)
-class Table:
-    """A table's name and shape.
-
-    Attributes:
-        columns: SQL type by column name, in order.
-        key: The columns that identify a row; empty where rows may repeat.
-        defaults: The value that a required column takes where a row has none.
-        max_lengths: The most code points that a text column holds.
-        split_by: An integer column along which a database read is divided among tasks.
-        partition_by: Columns whose values each get a subfolder in a file store.
-    """
-
-    name: str
-    columns: Mapping[str, str]
-    key: tuple[str, ...] = ()
-    defaults: Mapping[str, object] = field(default_factory=dict)
-    max_lengths: Mapping[str, int] = field(default_factory=dict)
-    split_by: str | None = None
-    partition_by: tuple[str, ...] = ()
-
-    @property
-    def schema(self) -> str:
-        """The columns as a DDL string."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
-
-    @property
-    def casts(self) -> list[str]:
-        """SQL expressions that pick the columns by name, in order and with their declared types."""
-        return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-
-    @property
-    def text_columns(self) -> list[str]:
-        """The names of the string columns."""
-        return [name for name, kind in self.columns.items() if kind == "string"]
-
-    def narrowed(self, *names: str) -> "Table":
-        """The same table for a reader that needs only some columns."""
-        return Table(self.name, {name: self.columns[name] for name in names})
-
-
-def columns(**types: str) -> dict[str, str]:
-    """SQL types by column name, written as keywords."""
-    return types
-
+from rehome.schema import Table, columns
 
 NODES = Table(
     "d_node",

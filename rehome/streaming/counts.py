@@ -7,9 +7,10 @@ from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.values import epoch_to_datetime
 from rehome.plans.categories import importable_terms
 from rehome.plans.labels import named_degrees
+from rehome.schema import Table, columns
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
-from rehome.sources.tables import REVISIONS, SEARCH_INDEX, TERM_NODES, Table, columns
+from rehome.sources.tables import REVISIONS, SEARCH_INDEX, TERM_NODES
 from rehome.streaming.feeds import REPLAY, Feed
 from rehome.streaming.following import Follower
 from rehome.streaming.live import LiveTable

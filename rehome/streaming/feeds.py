@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rehome.schema import Table
 from rehome.sources.folders import FolderStore
 from rehome.sources.site import Site
-from rehome.sources.tables import Table
 
 
 def _file_stream(spark: SparkSession, table: Table, folder: str, batch_bytes: int) -> DataFrame:

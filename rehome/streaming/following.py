@@ -7,9 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from rehome.runtime import runs_in_one_process
+from rehome.schema import Table
 from rehome.sources.locations import Location, open_folder
 from rehome.sources.site import Site
-from rehome.sources.tables import Table
 from rehome.streaming.feeds import Feed
 from rehome.streaming.live import LiveTable, Transform, unchanged
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rehome.schema import Table
 from rehome.sources.base import no_rows
 from rehome.sources.folders import FolderStore
-from rehome.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 

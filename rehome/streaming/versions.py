@@ -11,9 +11,10 @@ from rehome.operators.versions import latest_choices, latest_of_few, latest_reco
 from rehome.plans.attributes import AMOUNT, DEADLINE, FIELD_NAMES, GPA, as_attributes
 from rehome.plans.labels import MAJOR_VALUE
 from rehome.plans.posts import migrated_nodes, post_status
+from rehome.schema import Table, columns
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
-from rehome.sources.tables import FIELDS, MAJOR_VALUES, POSTMETA, REVISIONS, Table, columns
+from rehome.sources.tables import FIELDS, MAJOR_VALUES, POSTMETA, REVISIONS
 from rehome.streaming.feeds import REPLAY, Feed
 from rehome.streaming.following import Follower
 from rehome.streaming.live import LiveTable

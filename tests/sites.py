@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 
+from rehome.schema import Table
 from rehome.sources.tables import (
     ALIASES,
     CLASS_VALUES,
@@ -16,7 +17,6 @@ from rehome.sources.tables import (
     STANDING_TERMS,
     TERM_DATA,
     TERM_NODES,
-    Table,
 )
 
 # Three nodes, few enough to work out every target row by hand.

@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rehome.expected import with_shared_relations
-from rehome.sources.tables import MAJOR_CODES, SOURCE_TABLES, STANDING_TERMS, Table
+from rehome.schema import Table
+from rehome.sources.tables import MAJOR_CODES, SOURCE_TABLES, STANDING_TERMS
 
 ALL_TABLES = (*SOURCE_TABLES, MAJOR_CODES, STANDING_TERMS)
 

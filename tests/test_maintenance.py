@@ -9,7 +9,7 @@ from rehome.listings.search import SEARCH_CATALOG
 from rehome.maintenance.posts import SYNCED_POSTS, append_attributes, purge_attributes
 from rehome.maintenance.terms import TERM_SURVIVORS
 from rehome.sources.folders import FolderStore
-from rehome.sources.tables import FIELDS, POSTMETA, POSTS, TAXONOMY, TERM_DATA, TERM_NODES, TERMS
+from rehome.sources.tables import FIELDS, POSTMETA, POSTS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
 from tests.sites import THREE_NODES
 from tests.support import assert_rows, frame, write_site
 

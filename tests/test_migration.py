@@ -6,7 +6,8 @@ import pytest
 
 from rehome import MigrationConfig, legacy, migration
 from rehome.operators.keys import DuplicateKeyError
-from rehome.sources.folders import FolderStore
+from rehome.sources.database import embedded_database
+from rehome.sources.folders import FolderStore, ParquetSource
 from rehome.sources.tables import (
     ALIASES,
     BOOKMARKS,
@@ -19,13 +20,14 @@ from rehome.sources.tables import (
     POSTS,
     RELATIONSHIPS,
     SEARCH_INDEX,
+    SOURCE_TABLES,
     TAXONOMY,
+    TERMS,
     TERM_DATA,
     TERM_NODES,
-    TERMS,
 )
 from tests.sites import THREE_NODES
-from tests.support import assert_rows, frame, write_site
+from tests.support import ALL_TABLES, assert_rows, frame, write_site
 
 DAY_1, DAY_2 = datetime(1970, 1, 1), datetime(1970, 1, 2)
 
@@ -120,6 +122,23 @@ def test_target_table_by_legacy_rules(migrated_by_legacy_rules, table):
     assert_rows(migrated_by_legacy_rules.read(table), MIGRATED_BY_LEGACY_RULES[table])
 
 
+def test_migration_between_catalog_databases(spark, source, migrated, tmp_path):
+    for name in ("old_site", "new_site"):
+        spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path / name}'")
+    for table in ALL_TABLES:
+        spark.catalog.createTable(f"old_site.{table.name}", f"{source}/{table.name}.parquet")
+    migration.migrate_site(spark, "catalog:old_site", "catalog:new_site")
+    assert migration.compare_targets(spark, migrated, "catalog:new_site").collect() == []
+
+
+def test_migration_between_named_databases_twice(spark, source, migrated):
+    with embedded_database(spark) as old, embedded_database(spark) as new:
+        old.replace_tables({table: ParquetSource(spark, source).read(table) for table in SOURCE_TABLES})
+        for _ in range(2):
+            migration.migrate_site_between_databases(spark, source, old.url, new)
+        assert migration.compare_targets(spark, migrated, new).collect() == []
+
+
 def test_separate_jobs_add_up_to_the_whole_migration(spark, source, migrated, tmp_path):
     jobs = ("migrate_posts", "migrate_post_attributes", "migrate_vocabulary", "migrate_term_links", "recount_terms")
     for job in jobs:

@@ -10,7 +10,7 @@ from rehome.operators import keys, lookups, mutations, reshape, versions
 from rehome.operators.naming import unique_names
 from rehome.operators.sequences import in_sequence
 from rehome.operators.skew import hot_keys, salted_join
-from rehome.sources.tables import Table, columns
+from rehome.schema import Table, columns
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

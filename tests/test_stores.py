@@ -2,18 +2,20 @@ import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rehome.migration import load_dump
-from rehome.runtime import scratch_path, shared_folder
+from rehome.runtime import checkpoint, scratch_path, shared_folder
+from rehome.schema import Table, columns
 from rehome.sources.catalog import CatalogStore
 from rehome.sources.database import DatabaseStore, embedded_database
 from rehome.sources.dumps import quarantine_of, read_dump, write_dump
 from rehome.sources.folders import FolderStore
-from rehome.sources.locations import open_folder, open_target
-from rehome.sources.tables import TERM_DATA, Table, columns
+from rehome.sources.locations import open_folder, open_source, open_target
+from rehome.sources.tables import TERM_DATA
 from tests.support import assert_rows, frame
 
 NOTES = Table("notes", columns(id="bigint", text="string"), key=("id",), split_by="id")
@@ -76,6 +78,11 @@ def test_database_load_is_repeated_after_a_task_ran_twice(spark, monkeypatch):
         assert_rows(database.save(NOTES, notes(spark, [(1, "once")])), [(1, "once")])
 
 
+def test_database_whose_tables_would_be_dropped_is_refused(spark):
+    with pytest.raises(ValueError, match="would drop"):
+        DatabaseStore(spark, "jdbc:unheard-of:site").truncate(NOTES)
+
+
 def test_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     stored = store.save(NOTES, notes(spark, [(1, "a"), (2, "b")]))
@@ -127,6 +134,7 @@ def test_records_that_do_not_fit_are_quarantined(spark, tmp_path):
     Path(tmp_path / "dump").write_bytes(b"1\ta\\nb\t\\N\nseven\tb\t\n\tc\t\n3\tshort\n4\t\xff\t\n")
     loaded = load_dump(spark, str(tmp_path / "dump"), str(tmp_path / "target"), table=TERM_DATA.name)
     assert_rows(loaded, [(1, "a\nb", None)])
+    assert_rows(open_source(spark, tmp_path / "target").read(TERM_DATA), loaded)
     assert_rows(
         FolderStore(spark, str(tmp_path / "target")).read(quarantine_of(TERM_DATA)),
         [
@@ -136,3 +144,11 @@ def test_records_that_do_not_fit_are_quarantined(spark, tmp_path):
             ("4\t\ufffd\t", "not UTF-8"),
         ],
     )
+
+
+def test_a_checkpoint_deletes_only_the_checkpoint_that_it_replaces(spark, tmp_path):
+    stored = FolderStore(spark, tmp_path).save(NOTES, notes(spark, [(1, "a")]))
+    first = checkpoint(stored, replaces=stored)
+    (first_file,) = first.inputFiles()
+    assert_rows(checkpoint(first, replaces=first), stored)
+    assert not Path(urlparse(first_file).path).exists()

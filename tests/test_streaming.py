@@ -11,8 +11,9 @@ from rehome import streaming
 from rehome.expected import expected_sql
 from rehome.jobs import JOBS
 from rehome.operators.versions import max_per_key
+from rehome.schema import Table, columns
 from rehome.sources.folders import FolderStore
-from rehome.sources.tables import FIELDS, MAJOR_VALUES, REVISIONS, SEARCH_INDEX, TERM_NODES, Table, columns
+from rehome.sources.tables import FIELDS, MAJOR_VALUES, REVISIONS, SEARCH_INDEX, TERM_NODES
 from rehome.streaming import live
 from rehome.streaming.feeds import FolderFeed
 from tests.sites import awkward_site
