@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.operators.graphs import follow
-from rehome.operators.loops import weight_below
+from rehome.operators.loops import find_loops, weight_below
 from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
 from rehome.plans.categories import imported_terms, smallest_parents
 from rehome.runtime import checkpoint
@@ -22,6 +22,12 @@ def _tree(site: Site) -> DataFrame:
     return salted_join(terms, existing, "parent", [None, *site.hot_keys(HIERARCHY, "parent")], "left")
 
 
+def _tree_with_categories(site: Site) -> tuple[DataFrame, list]:
+    """The tree as a checkpoint that adds ``is_category``, and its commonest values of ``up``."""
+    imported = imported_terms(site).selectExpr("tid", "true AS is_category")
+    return checkpoint_with_hot_keys(_tree(site).join(imported, "tid", "left").fillna({"is_category": False}), "up")
+
+
 def category_paths(spark: SparkSession, source: Location) -> DataFrame:
     """Give every term its breadcrumb path, and flag those that are cut off from the top.
 
@@ -50,10 +56,37 @@ def restore_missing_ancestors(
     Only terms with links of their own become categories, so a purely structural parent goes missing.
     ``categories_below`` counts the categories that would dangle from it.
     """
-    site = Site(spark, source, config)
-    imported = imported_terms(site).selectExpr("tid", "true AS is_category")
-    terms, hot = checkpoint_with_hot_keys(_tree(site).join(imported, "tid", "left"), "up")
-    weighted = terms.selectExpr("tid AS node", "up", "bigint(is_category IS NOT NULL) AS weight")
+    terms, hot = _tree_with_categories(Site(spark, source, config))
+    weighted = terms.selectExpr("tid AS node", "up", "bigint(is_category) AS weight")
     below = weight_below(weighted, hot).toDF("tid", "categories_below")
-    missing = terms.where("is_category IS NULL").join(below, "tid")
+    missing = terms.where("NOT is_category").join(below, "tid")
     return missing.selectExpr("tid", "name", "coalesce(parent, 0) AS parent", "categories_below")
+
+
+def reattach_categories(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Give every category a parent under which the categories form a sound tree by themselves.
+
+    This is the alternative to restoring the missing ancestors. The ``change`` is 'none'; 'lifted' to the
+    nearest ancestor that is a category; 'orphaned', to the top, where there is no such ancestor; or
+    'loop_cut' for the oldest category of each loop, which goes to the top too.
+    """
+    terms, hot = _tree_with_categories(Site(spark, source, config))
+    steps = terms.selectExpr(
+        "tid AS node",
+        "if(is_category OR up IS NULL, tid, up) AS reached",
+        "0 AS hops",
+        "'' AS trail",
+        "CASE WHEN is_category THEN 'category' WHEN up IS NULL THEN 'none' END AS outcome",
+    )
+    nearest = follow(steps, dead_end="none").where("outcome = 'category'").selectExpr("node AS up", "reached")
+    categories = terms.where("is_category").selectExpr("tid AS node", "parent", "up")
+    lifted, hot = checkpoint_with_hot_keys(salted_join(categories, nearest, "up", hot, "left"), "reached")
+    cuts = find_loops(lifted.selectExpr("node", "reached").dropna(), hot).where("node = loop_id")
+    change = """CASE WHEN loop_id IS NOT NULL THEN 'loop_cut' WHEN parent = coalesce(reached, 0) THEN 'none'
+                     WHEN reached IS NULL THEN 'orphaned' ELSE 'lifted' END"""
+    return lifted.join(cuts, "node", "left").selectExpr(
+        "node AS term_id",
+        "parent AS old_parent",
+        "if(loop_id IS NULL, coalesce(reached, 0), 0) AS new_parent",
+        f"{change} AS change",
+    )

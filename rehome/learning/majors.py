@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.learning.text import HOLD_OUT_EVERY
+from rehome.operators.lookups import count_children
 from rehome.plans.labels import coded_majors
 from rehome.runtime import checkpoint
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
 from rehome.sources.tables import MAJOR_CODES
 
-# The model is a dense matrix of codes by codes, which at this size takes 32 MB.
+# The model is a dense matrix of codes by codes, which at this size takes 32 MB. Codes that are used less than
+# this many others are too unlikely to be worth suggesting.
 MAX_CODES = 2048
 
 # The weight that a node divides among the partners of each of its codes. Whole numbers add up to the same
@@ -32,10 +34,6 @@ def suggest_majors(spark: SparkSession, source: Location, places: int = 5, hold_
     suggesting. How often that ``hidden_code`` is suggested measures the model.
     """
     site = Site(spark, source)
-    codes = np.sort([row.code for row in site[MAJOR_CODES].select("code").take(MAX_CODES + 1)]).astype(np.int64)
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"the codebook has more than the {MAX_CODES} codes that the model is made for")
-
     listed = coded_majors(site, "code").groupBy("nid").agg(F.expr("sort_array(collect_set(code)) AS codes"))
     is_held_out = f"{bool(hold_out)} AND nid % {HOLD_OUT_EVERY} = 0 AND size(codes) > 1"
     hidden = f"if({is_held_out}, codes[int(pmod(nid DIV {HOLD_OUT_EVERY}, size(codes)))], NULL)"
@@ -44,9 +42,20 @@ def suggest_majors(spark: SparkSession, source: Location, places: int = 5, hold_
             "nid", "hidden_code", "array_except(codes, array(hidden_code)) AS visible"
         )
     )
+    codes = _modelled_codes(site, nodes)
     return _suggestions(nodes, codes, _affinities(nodes, codes), places)
 
 
+def _modelled_codes(site: Site, nodes: DataFrame) -> np.ndarray:
+    """All codes in ascending order, or the most used ones of a codebook that is too large for the model."""
+    codebook = site[MAJOR_CODES].selectExpr("code")
+    codes = codebook.take(MAX_CODES + 1)
+    if len(codes) > MAX_CODES:
+        usage = count_children(codebook, nodes.selectExpr("nid", "explode(visible) AS code"), "code", "nid", "nodes")
+        codes = usage.orderBy(F.desc("nodes"), "code").take(MAX_CODES)
+    return np.array(sorted(row.code for row in codes), dtype=np.int64)
+
+
 def _indicator_maker(codes: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
     """A function from a batch of nodes to a matrix with a 1 for each node and code visible on it.
 
@@ -57,7 +66,9 @@ def _indicator_maker(codes: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray
         visible = batch["visible"]
         matrix = np.zeros((len(visible), len(codes)))
         rows = np.repeat(np.arange(len(visible)), visible.value_lengths().to_numpy())
-        matrix[rows, np.searchsorted(codes, visible.flatten().to_numpy())] = 1
+        listed = visible.flatten().to_numpy()
+        modelled = np.isin(listed, codes)
+        matrix[rows[modelled], np.searchsorted(codes, listed[modelled])] = 1
         return matrix
 
     return indicators

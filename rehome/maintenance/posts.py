@@ -10,15 +10,18 @@ from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.values import parse_date
 from rehome.operators.mutations import delete_where, literal_rows, update_where
 from rehome.operators.reshape import union_batches
+from rehome.operators.skew import hot_keys, salted_join
 from rehome.plans.attributes import EXPIRY, latest_fields
 from rehome.plans.labels import STAGED_KEYS
 from rehome.plans.posts import post_nodes, post_status, with_current_text
+from rehome.plans.site import site_tables
+from rehome.plans.taxonomies import with_link_counts
 from rehome.runtime import checkpoint
 from rehome.schema import Table, columns
 from rehome.sources.folders import FolderStore
 from rehome.sources.locations import Location, open_folder
 from rehome.sources.site import Site
-from rehome.sources.tables import POSTMETA, POSTS
+from rehome.sources.tables import POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY
 
 # Post bodies with the revision that each was loaded from.
 SYNCED_POSTS = Table("synced_posts", columns(id="bigint", vid="bigint", post_content="string"), key=("id",))
@@ -82,6 +85,35 @@ def expire_posts(
     return updated.selectExpr("id", "expires", "post_status", "unpublished")
 
 
+def drop_stranded_rows(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    config: MigrationConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Delete the target's links and attributes that belong to no post, and count them for each lost node.
+
+    The migration moves those of every node, so a term's count can promise more posts than its page lists.
+    The counts are stored anew. Without a ``target``, the source is first migrated into a scratch folder.
+    """
+    store = open_folder(spark, target)
+    if target is None:
+        store.replace_tables(site_tables(Site(spark, source, config)))
+    posts = store.read(POSTS).selectExpr("id AS nid", "true AS has_post")
+    links = store.read(RELATIONSHIPS).selectExpr("*", "object_id AS nid")
+    links = salted_join(links, posts, "nid", hot_keys(links, "nid"), "left")
+    attributes = store.read(POSTMETA).selectExpr("*", "post_id AS nid").join(posts, "nid", "left")
+
+    store.replace_tables({RELATIONSHIPS: links.where("has_post"), POSTMETA: attributes.where("has_post")})
+    store.replace(TAXONOMY, with_link_counts(store.read(TAXONOMY), store.read(RELATIONSHIPS)))
+    return (
+        union_batches([links, attributes])
+        .where("has_post IS NULL")
+        .groupBy("nid")
+        .agg(F.expr("count(object_id) AS dropped_links"), F.expr("count(post_id) AS dropped_attributes"))
+    )
+
+
 def append_attributes(store: FolderStore, batches: Sequence[DataFrame]) -> None:
     """Append batches to the attribute table by column name, repeats included: all of them or none."""
     store.append(POSTMETA, union_batches(batches))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.migration.site import site_tables
 from rehome.operators.keys import key_violations
 from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
 from rehome.plans.labels import STAGED_KEYS
+from rehome.plans.site import site_tables
 from rehome.plans.taxonomies import with_link_counts
 from rehome.schema import Table
 from rehome.sources.base import Source

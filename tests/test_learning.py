@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 
 from rehome import learning
-from rehome.sources.tables import FIELDS, NODES, REVISIONS, TERM_DATA
+from rehome.sources.tables import FIELDS, MAJOR_CODES, MAJOR_VALUES, NODES, REVISIONS, TERM_DATA
 from tests.sites import THREE_NODES, awkward_site
 from tests.support import assert_rows, fetch, sample_site, write_site
 
@@ -92,6 +92,17 @@ def test_suggested_majors_with_a_codebook_that_runs_out(spark, tmp_path):
     check_suggested_majors(spark, write_site(tmp_path, awkward_site()))
 
 
+def test_codebook_too_large_for_the_model_gives_its_most_used_codes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(learning.majors, "MAX_CODES", 2)
+    listed = {1: "34", 2: "34", 3: "39", 4: "1"}
+    contents = {
+        MAJOR_CODES: [(code, f"Major {code}") for code in range(1, 10)],
+        MAJOR_VALUES: [(nid, nid, code) for nid, codes in listed.items() for code in codes],
+    }
+    suggested = learning.suggest_majors(spark, write_site(tmp_path, contents))
+    assert_rows(suggested.drop("hidden_code"), [(3, 1, 4), (4, 1, 3), (4, 2, 4)])
+
+
 def test_spam_is_found_beyond_the_obvious_cases(spark, tmp_path):
     # The spam names and their addresses are made up for this test.
     chance = random.Random(0)

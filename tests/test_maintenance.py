@@ -9,7 +9,7 @@ from rehome.listings.search import SEARCH_CATALOG
 from rehome.maintenance.posts import SYNCED_POSTS, append_attributes, purge_attributes
 from rehome.maintenance.terms import TERM_SURVIVORS
 from rehome.sources.folders import FolderStore
-from rehome.sources.tables import FIELDS, POSTMETA, POSTS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
+from rehome.sources.tables import FIELDS, NODES, POSTMETA, POSTS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
 from tests.sites import THREE_NODES
 from tests.support import assert_rows, frame, write_site
 
@@ -64,6 +64,14 @@ def test_expiry_updates_only_the_status_of_migrated_posts(spark, tmp_path, store
     assert_rows(store.read(POSTS), [(*post[:-1], "private") for post in posts])
 
 
+def test_dropping_stranded_rows_corrects_the_counts(spark, tmp_path, store):
+    source = write_site(tmp_path / "source", THREE_NODES | {NODES: THREE_NODES[NODES][:1]})
+    migration.migrate_site(spark, source, store)
+    assert_rows(maintenance.drop_stranded_rows(spark, source, store), [(2, 3, 3)])
+    assert_rows(maintenance.drop_stranded_rows(spark, source, store), [])
+    assert_rows(migration.verify_target(spark, source, store).where("failing_rows > 0"), [])
+
+
 def test_purge_keeps_other_rows_with_their_nulls_and_repeats(spark, store):
     others = [(1, "field_need_value", None)] * 2
     staged = frame(spark, "meta_value string, meta_key string, post_id bigint", [("1", "field_class_value", 1)])

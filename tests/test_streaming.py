@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +17,7 @@ from rehome.schema import Table, columns
 from rehome.sources.folders import FolderStore
 from rehome.sources.tables import FIELDS, MAJOR_VALUES, REVISIONS, SEARCH_INDEX, TERM_NODES
 from rehome.streaming import live
+from rehome.streaming.counts import LIVE_DEGREES
 from rehome.streaming.feeds import FolderFeed
 from tests.sites import awkward_site
 from tests.support import arrow_rows, assert_matches_sql, assert_rows, frame, side_by_side, write_site
@@ -92,3 +95,23 @@ def test_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
         os.utime(feed / FIELDS.name / f"{part}.parquet", (modified, modified))
         result = streaming.stream_post_attributes(spark, site, tmp_path / "target", FolderFeed(feed))
     assert_matches_sql(result, site, expected_sql(streaming.stream_post_attributes))
+
+
+def test_polling_job_takes_in_files_as_they_arrive(spark, tmp_path):
+    arrivals, store = tmp_path / "feed" / SEARCH_INDEX.name, FolderStore(spark, tmp_path / "target")
+    arrivals.mkdir(parents=True)
+    feed = FolderFeed(arrivals.parent, poll_seconds=1)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streaming.stream_degree_links, spark, tmp_path, store, feed)
+        try:
+            for sid in (1, 2):
+                rows = [(1, "graduate", "field_15"), (sid, "GRADUATE", "field_15")]
+                pq.write_table(arrow_rows(SEARCH_INDEX.columns, rows), tmp_path / "next")
+                (tmp_path / "next").rename(arrivals / f"{sid}.parquet")
+                deadline = time.monotonic() + 120
+                while len(store.current(LIVE_DEGREES.table)) < sid and not job.done() and time.monotonic() < deadline:
+                    time.sleep(0.2)
+                assert_rows(LIVE_DEGREES.read(store), [(seen, "Graduate") for seen in range(1, sid + 1)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
