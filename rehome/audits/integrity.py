@@ -9,8 +9,9 @@ from rehome.operators.keys import key_violations
 from rehome.operators.lookups import decode_or_null, lookup_scalar
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import salted_join
+from rehome.operators.versions import latest_of_few
 from rehome.plans.categories import imported_terms
-from rehome.plans.labels import MAJOR_VALUE, coded_majors, degree_words, latest_copies
+from rehome.plans.labels import MAJOR_VALUE, coded_majors, degree_words
 from rehome.plans.posts import migrated_nodes, post_nodes, with_address
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
@@ -56,12 +57,9 @@ def find_key_violations(spark: SparkSession, source: Location, config: Migration
     site = Site(spark, source, config)
     aliases = key_violations(site[ALIASES].dropna().distinct(), ["src"]).join(with_address(post_nodes(site)), "src")
     parents = key_violations(site[HIERARCHY].distinct(), ["tid"]).join(imported_terms(site), "tid", "left_semi")
-    majors = (
-        decode_or_null(latest_copies(site, MAJOR_VALUES, MAJOR_VALUE), MAJOR_VALUE, site.major_codes())
-        .groupBy("nid", "label")
-        .agg(F.expr("sum(copies) AS copies"))
-        .where("label IS NOT NULL AND copies > 1")
-    )
+    listed = decode_or_null(site[MAJOR_VALUES], MAJOR_VALUE, site.major_codes()).groupBy("nid", "vid", "label")
+    latest = latest_of_few(listed.agg(F.expr("count(label) AS copies")), "nid", "vid")
+    majors = latest.where("copies > 1")
     return union_batches(
         [
             aliases.selectExpr(f"'{POSTS.name}' AS target_table", "nid AS id", "'' AS label", "copies"),
@@ -85,9 +83,8 @@ def find_orphan_references(spark: SparkSession, source: Location) -> DataFrame:
             for table, column in holders
         )
         counted = held.dropna().groupBy("source_column", "missing_id").agg(F.expr("count(1) AS row_count"))
-        # Spark would move an anti join ahead of the counting, where one id can hold most of the rows.
-        existing = site[owner].selectExpr(f"{owner.key[0]} AS missing_id", "true AS found")
-        orphans.append(counted.join(existing, "missing_id", "left").where("found IS NULL"))
+        existing = site[owner].selectExpr(f"{owner.key[0]} AS missing_id")
+        orphans.append(counted.join(existing, "missing_id", "left_anti"))
     return union_batches(orphans).selectExpr("source_column", "missing_id", "row_count")
 
 

@@ -56,8 +56,12 @@ def validate_attributes(spark: SparkSession, source: Location, target: Location
 
 
 def _unknown_values(rows: DataFrame, codebook: DataFrame, field: str) -> DataFrame:
-    per_node = rows.groupBy("nid", "raw_value").agg(F.expr("count(1) AS copies"), F.expr("max(vid) AS vid"))
-    unknown = decode_or_null(per_node, "raw_value", codebook).where("raw_value IS NOT NULL AND label IS NULL")
+    unknown = (
+        decode_or_null(rows, "raw_value", codebook)
+        .where("raw_value IS NOT NULL AND label IS NULL")
+        .groupBy("nid", "raw_value")
+        .agg(F.expr("count(1) AS copies"), F.expr("max(vid) AS vid"))
+    )
     newest = max_per_key(rows, ["nid"], "vid").selectExpr("*", "true AS is_latest")
     counted = (
         unknown.join(newest, ["nid", "vid"], "left")

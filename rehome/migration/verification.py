@@ -21,7 +21,7 @@ FILLED_TABLES = (POSTS, POSTMETA, TERMS, TAXONOMY, RELATIONSHIPS)
 
 def _unmatched(rows: DataFrame, column: str, owners: DataFrame, key: str) -> DataFrame:
     counted = rows.groupBy(F.expr(f"{column} AS held")).agg(F.expr("count(1) AS copies"))
-    return counted.join(owners.selectExpr(f"{key} AS held", "true AS found"), "held", "left").where("found IS NULL")
+    return counted.join(owners.selectExpr(f"{key} AS held"), "held", "left_anti")
 
 
 def _each_once(rows: DataFrame) -> DataFrame:

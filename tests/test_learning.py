@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 
 from rehome import learning
-from rehome.sources.tables import FIELDS, MAJOR_CODES, MAJOR_VALUES, NODES, REVISIONS, TERM_DATA
+from rehome.sources.tables import FIELDS, HIERARCHY, MAJOR_CODES, MAJOR_VALUES, NODES, REVISIONS, TERM_DATA, TERM_NODES
 from tests.sites import THREE_NODES, awkward_site
 from tests.support import assert_rows, fetch, sample_site, write_site
 
@@ -38,6 +38,22 @@ def test_suggested_categories_beat_the_commonest(spark, site):
     assert accuracy >= mean(commonest in labels[row.id] for row in held_out) + 0.4
 
 
+def test_categories_are_learnt_from_the_end_of_long_bodies(spark, tmp_path):
+    subjects = {nid: 30 + nid % 3 for nid in range(1, 61)}
+    bodies = {nid: f"<p>{'filler ' * 20_000}</p>Sujet{tid}é" for nid, tid in subjects.items()} | {61: None}
+    labelled = [link for link in subjects.items() if link[0] <= 50]
+    contents = {
+        NODES: [(nid, nid, None, "scholarship", None, None, None, None) for nid in bodies],
+        REVISIONS: [(nid, body, None, nid, None, None) for nid, body in bodies.items()],
+        TERM_DATA: [(tid, None, None) for tid in (30, 31, 32, 33)],
+        HIERARCHY: [(tid, 0) for tid in (30, 31, 32, 33)],
+        TERM_NODES: [*labelled, *labelled, (5, 33), (1, 99)],
+    }
+    suggested = dict(learning.suggest_categories(spark, write_site(tmp_path, contents)).drop("split").collect())
+    assert suggested.pop(61) in (30, 31, 32)
+    assert suggested == subjects
+
+
 def test_need_probability_ranks_held_out_posts(spark, site):
     rows = learning.predict_need_flag(spark, site).collect()
     flags = fetch(site, "SELECT nid, field_need_value FROM posts LEFT JOIN latest_fields USING (nid)")

@@ -9,6 +9,7 @@ from rehome.plans.attributes import build_attributes
 from rehome.plans.labels import class_labels, degree_labels, major_labels
 from rehome.plans.posts import build_posts
 from rehome.sources.site import Site
+from rehome.sources.tables import ALIASES, NODES, REVISIONS
 from tests.support import sample_site
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -40,6 +41,14 @@ def test_posts_push_the_type_down_and_shuffle_bodies_once(site, plan_of):
     assert len(re.findall(r"Exchange\nInput .*body#", plan)) == 1
 
 
+def test_bodies_bucketed_by_version_are_not_shuffled(spark, site, plan_of, tmp_path):
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    site[REVISIONS].write.bucketBy(8, "vid").saveAsTable(f"bucketed.{REVISIONS.name}")
+    for table in (NODES, ALIASES):
+        site[table].write.saveAsTable(f"bucketed.{table.name}")
+    assert not re.search(r"Exchange\nInput .*body#", plan_of(build_posts(Site(spark, "catalog:bucketed"))))
+
+
 def test_attributes_take_one_scan_and_one_shuffle(site, plan_of):
     plan = plan_of(build_attributes(site))
     assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1) and "partial_max_by" in plan
