@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, SPAM_NAME_BYTES, MigrationConfig
+from rehome.functions.values import epoch_to_datetime
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import salted_join
 from rehome.plans.attributes import build_attributes
 from rehome.plans.categories import importable_terms, nodes_per_term, passes_spam_filter
-from rehome.plans.posts import build_posts, node_fates, post_nodes
+from rehome.plans.posts import PUBLISHED, node_fates, post_nodes
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
 from rehome.sources.tables import HIERARCHY, NODES, TERM_DATA, TERM_NODES
@@ -84,10 +85,10 @@ def list_authors_to_create(
 
     Author 0 stands for anonymous posts and for those without an author.
     """
-    posts = build_posts(Site(spark, source, config))
-    return posts.groupBy("post_author").agg(
+    posts = post_nodes(Site(spark, source, config))
+    return posts.groupBy(F.expr("coalesce(uid, 0) AS post_author")).agg(
         F.expr("count(1) AS post_count"),
-        F.expr("count_if(post_status = 'publish') AS published_count"),
-        F.expr("min(post_date) AS first_post"),
-        F.expr("max(post_modified) AS last_modified"),
+        F.expr(f"count_if(status = {PUBLISHED}) AS published_count"),
+        F.min(epoch_to_datetime("created", config.time_zone)).alias("first_post"),
+        F.max(epoch_to_datetime("changed", config.time_zone)).alias("last_modified"),
     )

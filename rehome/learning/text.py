@@ -1,5 +1,7 @@
 """Filling in categories and flags that editors left empty, from the words of a post."""
 
+from itertools import compress
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -87,12 +89,12 @@ def suggest_categories(
     usage = nodes_per_term(site).join(importable_terms(site).selectExpr("tid"), "tid")
     main = [row.tid for row in usage.orderBy(F.desc("nodes"), "tid").take(main_categories)]
     links = site[TERM_NODES].where(F.col("tid").isin(main))
+    in_training = ", ".join(f"any(split = 'train' AND array_contains(label, {tid}L))" for tid in main)
     posts, seen = checkpoint_measured(
         _post_features(site, links.groupBy("nid").agg(F.expr("collect_set(tid) AS label"))),
-        posts="count(1)",
-        **{f"at_{at}": f"count_if(split = 'train' AND array_contains(label, {tid}L))" for at, tid in enumerate(main)},
+        in_training=f"array({in_training})",
     )
-    learnable = [tid for at, tid in enumerate(main) if seen[f"at_{at}"]]
+    learnable = list(compress(main, seen["in_training"]))
     choices = f"CAST(array({', '.join(f'{tid}L' for tid in learnable or main)}) AS array<bigint>)"
     if len(learnable) < 2:
         return posts.selectExpr("id", "split", f"get({choices}, 0) AS suggested_tid")

@@ -35,9 +35,7 @@ def legacy_major_labels(spark: SparkSession, source: Location) -> DataFrame:
     return labels.selectExpr("*", "legacy_label != intended_label AS damaged")
 
 
-def legacy_category_slugs(
-    spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG
-) -> DataFrame:
+def legacy_category_slugs(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Give each category the slug that the legacy rules published for it, so its address can be kept."""
     terms = imported_terms(Site(spark, source, config)).withColumn("slug", legacy_slug("name"))
     return terms.selectExpr("tid AS term_id", "coalesce(slug, '') AS legacy_slug")

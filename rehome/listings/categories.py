@@ -53,9 +53,7 @@ def top_awards_per_category(
     return largest.selectExpr("tid", "place", "nid AS id", "title", "amount")
 
 
-def category_cooccurrence(
-    spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG
-) -> DataFrame:
+def category_cooccurrence(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measure the overlap of every two categories that share at least two nodes.
 
     A high ``jaccard`` marks a category as redundant, and a moderate one as a filter worth offering next.

@@ -23,6 +23,9 @@ from rehome.sources.locations import Location, open_folder
 from rehome.sources.site import Site
 from rehome.sources.tables import POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY
 
+# The day on which the new site takes over, and the first on which posts are expired.
+CUT_OVER_DAY = date(2017, 11, 1)
+
 # Post bodies with the revision that each was loaded from.
 SYNCED_POSTS = Table("synced_posts", columns(id="bigint", vid="bigint", post_content="string"), key=("id",))
 POST_STATUSES = Table("post_statuses", columns(id="bigint", post_status="string"), key=("id",))
@@ -36,32 +39,37 @@ def sync_posts(
 ) -> DataFrame:
     """Bring an earlier load of post bodies up to date with the source, and return what was done to each.
 
-    Posts are compared by revision id alone, and only those to 'insert' or 'update' take a body from the
-    source. The merged table replaces the earlier one in one step, so a stopped merge loses nothing. With
-    no earlier load every post is inserted.
+    Posts are compared by revision id alone, and bodies are joined only to the changes, which are usually
+    few enough to spare them a shuffle. The ``action`` is 'insert', 'update', 'delete' or 'keep'. The merged
+    table replaces the earlier one in one step, so a stopped merge loses nothing. With no earlier load every
+    post is inserted.
     """
     site, store = Site(spark, source, config), open_folder(spark, target)
     if not store.exists(SYNCED_POSTS):
         store.truncate(SYNCED_POSTS)
     earlier = store.read(SYNCED_POSTS)
-    wanted = post_nodes(site).selectExpr("nid AS id", "vid AS new_vid")
-    action = """CASE WHEN old_vid IS NULL THEN 'insert' WHEN new_vid IS NULL THEN 'delete'
-                     WHEN old_vid != new_vid THEN 'update' ELSE 'keep' END"""
+    wanted = post_nodes(site).selectExpr("nid AS id", "vid")
+    action = "CASE WHEN old_vid IS NULL THEN 'insert' WHEN vid IS NULL THEN 'delete' ELSE 'update' END"
     compared = earlier.selectExpr("id", "vid AS old_vid").join(wanted, "id", "full")
-    changes = checkpoint(compared.selectExpr("id", f"{action} AS action", "old_vid", "new_vid"))
-
-    kept = earlier.join(changes.where("action IN ('update', 'delete')"), "id", "left_anti")
-    fetched = changes.where("action IN ('insert', 'update')").selectExpr("id", "new_vid AS vid")
-    fresh = with_current_text(site, fetched).selectExpr("id", "vid", "coalesce(body, '') AS post_content")
-    merged = store.save(SYNCED_POSTS, kept.unionByName(fresh))
-    return changes.join(merged.drop("vid"), "id", "left")
+    changes = checkpoint(compared.where("old_vid IS DISTINCT FROM vid").selectExpr("*", f"{action} AS action"))
+
+    fresh = with_current_text(site, changes).selectExpr("id", "vid", "coalesce(body, '') AS post_content")
+    merged = store.save(SYNCED_POSTS, earlier.join(changes, "id", "left_anti").unionByName(fresh))
+    report = union_batches([merged.join(changes.drop("vid"), "id", "left"), changes.where("action = 'delete'")])
+    return report.selectExpr(
+        "id",
+        "coalesce(action, 'keep') AS action",
+        "if(action IS NULL, vid, old_vid) AS old_vid",
+        "vid AS new_vid",
+        "post_content",
+    )
 
 
 def expire_posts(
     spark: SparkSession,
     source: Location,
     target: Location | None = None,
-    run_date: date | str = date(2017, 11, 1),
+    run_date: date | str = CUT_OVER_DAY,
     config: MigrationConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Make private the published posts whose listing ended before ``run_date``, and report on every post.

@@ -17,9 +17,7 @@ from rehome.sources.locations import Location, open_folder, open_target
 from rehome.sources.site import Site
 from rehome.sources.tables import SEARCH_INDEX, STANDING_TERMS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
 
-TERM_SURVIVORS = Table(
-    "term_survivors", columns(old_tid="bigint", tid="bigint", name="string"), key=("old_tid",)
-)
+TERM_SURVIVORS = Table("term_survivors", columns(old_tid="bigint", tid="bigint", name="string"), key=("old_tid",))
 MERGED_LINKS = Table(
     "merged_term_links",
     columns(nid="bigint", tid="bigint", name="string", merged_from="bigint"),

@@ -37,9 +37,7 @@ def join_normalized(
     return salted_join(left, right, "_folded", hot, how).drop("_folded")
 
 
-def match_vocabulary(
-    terms: DataFrame, values: DataFrame, on: tuple[str, str], hot: Sequence[str] = ()
-) -> DataFrame:
+def match_vocabulary(terms: DataFrame, values: DataFrame, on: tuple[str, str], hot: Sequence[str] = ()) -> DataFrame:
     """The terms whose name occurs among the values, ignoring case and trailing spaces."""
     return join_normalized(terms, values.selectExpr(on[1]).distinct(), on, hot, "left_semi")
 
@@ -50,9 +48,7 @@ def lookup_scalar(df: DataFrame, lookup: DataFrame, key: str, value: str, strict
     An ambiguous lookup is never settled by choosing: it gives null, or fails the job if ``strict``.
     """
     ambiguous = f"raise_error(concat('several values of {value} for {key} ', {key}))" if strict else "NULL"
-    answers = lookup.groupBy(key).agg(
-        F.expr(f"count(DISTINCT {value}) AS matches"), F.expr(f"min({value}) AS {value}")
-    )
+    answers = lookup.groupBy(key).agg(F.expr(f"count(DISTINCT {value}) AS matches"), F.expr(f"min({value}) AS {value}"))
     return df.join(answers, key, "left").withColumns(
         {"matches": F.expr("coalesce(matches, 0)"), value: F.expr(f"if(matches > 1, {ambiguous}, {value})")}
     )

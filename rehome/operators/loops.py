@@ -55,9 +55,7 @@ def _members_of_deep_loops(steps: DataFrame, hot: Sequence) -> DataFrame:
     A fork is a node with several steps. The chains between forks shrink to single steps, the loops among
     the forks are found, and the chains that those loops run through are added back.
     """
-    chains = checkpoint(
-        steps.groupBy("node").agg(F.expr("if(min(reached) = max(reached), min(reached), NULL) AS up"))
-    )
+    chains = checkpoint(steps.groupBy("node").agg(F.expr("if(min(reached) = max(reached), min(reached), NULL) AS up")))
     ends = _climb(chains.selectExpr("*", "0L AS weight"), hot)
     without_fork = ends.where("loop IS NOT NULL").selectExpr("node", "loop AS label")
 

@@ -17,9 +17,7 @@ def seed_rows(df: DataFrame, columns: Sequence[str], rows: Sequence[Sequence]) -
     return df.unionByName(literal_rows(df.sparkSession, columns, rows), allowMissingColumns=True)
 
 
-def upsert_replace(
-    df: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
-) -> DataFrame:
+def upsert_replace(df: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Add the batch; a row whose key exists replaces the whole standing row.
 
     For a batch that can repeat a key, ``order_by`` names the columns by which the last row wins.

@@ -52,6 +52,4 @@ def count_repairs(df: DataFrame, table: Table) -> DataFrame:
     too_long = [
         f"if(length(`{name}`) > {limit}, 1, 0)" for name, limit in table.max_lengths.items() if name in present
     ]
-    return df.selectExpr(
-        "*", f"{' + '.join(missing) or 0} AS defaulted", f"{' + '.join(too_long) or 0} AS truncated"
-    )
+    return df.selectExpr("*", f"{' + '.join(missing) or 0} AS defaulted", f"{' + '.join(too_long) or 0} AS truncated")

@@ -82,7 +82,5 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     is_hot = is_among(key, hot)
     one_salt = F.when(is_hot, F.expr(f"pmod(hash(*, spark_partition_id()), {salts})")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", one_salt).join(
-        lookup.withColumn("_salt", every_salt), [key, "_salt"], how
-    )
+    joined = rows.withColumn("_salt", one_salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
     return joined.drop("_salt")

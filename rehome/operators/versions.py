@@ -61,9 +61,7 @@ def latest_choices(df: DataFrame, key: str, version: str, choice: str) -> DataFr
     return latest_of_few(max_per_key(df, [key, choice], version), key, version)
 
 
-def latest_labels(
-    df: DataFrame, key: str, version: str, code: Column, codebook: Mapping[int, str]
-) -> DataFrame:
+def latest_labels(df: DataFrame, key: str, version: str, code: Column, codebook: Mapping[int, str]) -> DataFrame:
     """The distinct ``(key, label)`` pairs at each key's highest version, for a handful of known codes.
 
     One aggregation notes the last version in which each code occurs, so there is no join. Other codes

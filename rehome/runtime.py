@@ -99,9 +99,7 @@ def checkpoint_measured(
     return checkpoint(df.observe(observation, *named), replaces), observation.get
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Each action is wrapped on its own because threads must not share one set of job properties.

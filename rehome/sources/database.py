@@ -5,11 +5,12 @@ import os
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from rehome.runtime import checkpoint_measured, runs_in_one_process
+from rehome.runtime import checkpoint_measured, runs_in_one_process, shared_folder
 from rehome.schema import Table
 from rehome.sources.base import Store, no_rows
 
@@ -37,9 +38,7 @@ class DatabaseStore(Store):
     passed to Spark's JDBC source.
     """
 
-    def __init__(
-        self, spark: SparkSession, url: str, connections: int = 16, options: Mapping[str, str] | None = None
-    ):
+    def __init__(self, spark: SparkSession, url: str, connections: int = 16, options: Mapping[str, str] | None = None):
         super().__init__(spark)
         self.url = url
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
@@ -123,7 +122,9 @@ def embedded_database(spark: SparkSession) -> Iterator[DatabaseStore]:
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.file", os.devnull)
     java.lang.System.setProperty("derby.system.durability", "test")
-    with tempfile.TemporaryDirectory(prefix="rehome-database-") as folder:
+    # Derby needs plain files, so it can live in the shared folder only if that is on this machine's disks.
+    shared = urlparse(shared_folder(spark)).path
+    with tempfile.TemporaryDirectory(prefix="rehome-derby-", dir=shared if os.path.isdir(shared) else None) as folder:
         url = f"jdbc:derby:{folder}/site"
         java.sql.DriverManager.getConnection(f"{url};create=true").close()
         try:

@@ -27,9 +27,7 @@ ALIASES = Table("d_url_alias", columns(src="string", dst="string"))
 TERM_DATA = Table(
     "d_term_data", columns(tid="bigint", name="string", description="string"), key=("tid",), split_by="tid"
 )
-HIERARCHY = Table(
-    "d_term_hierarchy", columns(tid="bigint", parent="bigint"), key=("tid", "parent"), split_by="tid"
-)
+HIERARCHY = Table("d_term_hierarchy", columns(tid="bigint", parent="bigint"), key=("tid", "parent"), split_by="tid")
 TERM_NODES = Table("d_term_node", columns(nid="bigint", tid="bigint"), split_by="nid")
 SEARCH_INDEX = Table("d_search_index", columns(sid="bigint", word="string", type="string"), split_by="sid")
 CLASS_VALUES = Table(
@@ -150,7 +148,5 @@ COMMENTS = Table(
     columns(comment_id="bigint", comment_post_id="bigint", comment_content="string"),
     key=("comment_id",),
 )
-BOOKMARKS = Table(
-    "wp_links", columns(link_id="bigint", link_url="string", link_name="string"), key=("link_id",)
-)
+BOOKMARKS = Table("wp_links", columns(link_id="bigint", link_url="string", link_name="string"), key=("link_id",))
 TARGET_TABLES = (POSTS, POSTMETA, TERMS, TAXONOMY, RELATIONSHIPS, COMMENTS, BOOKMARKS)
