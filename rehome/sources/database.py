@@ -9,7 +9,9 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from rehome.functions.values import epoch_to_datetime
 from rehome.runtime import checkpoint_measured, runs_in_one_process, shared_folder
 from rehome.schema import Table
 from rehome.sources.base import Store, no_rows
@@ -21,7 +23,7 @@ LOAD_ATTEMPTS = 3
 JDBC_DEFAULTS = {
     "fetchsize": "5000",
     "batchsize": "5000",
-    "preferTimestampNTZ": "true",
+    "preferTimestampNTZ": "false",
     # A database compares text by its own collation, which often ignores case; Spark compares exactly.
     "pushDownPredicate": "false",
 }
@@ -30,23 +32,33 @@ JDBC_DEFAULTS = {
 UNKNOWN_TABLE_STATES = ("42S02", "42P01", "42X05")
 
 
+def _time_columns(table: Table) -> list[str]:
+    return [name for name, kind in table.columns.items() if kind == "timestamp_ntz"]
+
+
 class DatabaseStore(Store):
     """A database named by its JDBC URL.
 
     Tables are emptied with ``TRUNCATE`` and never dropped, so their indexes, grants and further columns
     stay. ``connections`` limits the tasks that read or write one table at a time, and ``options`` are
     passed to Spark's JDBC source.
+
+    JDBC carries a wall-clock time as an instant in the JVM's time zone, which the executors must share. In a
+    zone with daylight saving the skipped hour cannot be carried, so UTC is the safest.
     """
 
     def __init__(self, spark: SparkSession, url: str, connections: int = 16, options: Mapping[str, str] | None = None):
         super().__init__(spark)
         self.url = url
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+        self._zone = spark._jvm.java.util.TimeZone.getDefault().getID()
         self._connections = connections
         self._options = {**JDBC_DEFAULTS, **(options or {}), "url": url, "numPartitions": str(connections)}
 
     def read(self, table: Table) -> DataFrame:
-        return self._reader(dbtable=table.name, **self._ranges(table)).load().selectExpr(*table.casts)
+        rows = self._reader(dbtable=table.name, **self._ranges(table)).load()
+        times = {name: epoch_to_datetime(F.unix_seconds(name), self._zone) for name in _time_columns(table)}
+        return rows.withColumns(times).selectExpr(*table.casts)
 
     def exists(self, table: Table) -> bool:
         try:
@@ -66,7 +78,8 @@ class DatabaseStore(Store):
         """
         staged, expected = checkpoint_measured(rows.selectExpr(*table.casts), row_count="count(1)")
         for _ in range(LOAD_ATTEMPTS):
-            self._write(table, staged, "overwrite")
+            self.truncate(table)
+            self.append(table, staged)
             if self._row_count(table) == expected["row_count"]:
                 log.info("loaded %d rows into %s", expected["row_count"], table.name)
                 return
@@ -75,7 +88,8 @@ class DatabaseStore(Store):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows at least once; a unique key on the table turns a repeated insert into an error."""
-        self._write(table, rows.selectExpr(*table.casts), "append")
+        instants = {name: F.concat(name, F.lit(f" {self._zone}")).cast("timestamp") for name in _time_columns(table)}
+        self._write(table, rows.selectExpr(*table.casts).withColumns(instants), "append")
 
     def truncate(self, table: Table) -> None:
         self._write(table, no_rows(self.spark, table), "overwrite")

@@ -59,6 +59,24 @@ def test_wall_clock_times_survive(spark, store):
     assert_rows(saved, [(datetime(2017, 9, 24, 3),)])
 
 
+@pytest.fixture
+def machine_east_of_greenwich(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    yield
+    zones.setDefault(usual)
+
+
+def test_database_holds_the_wall_clock_time_whatever_the_zone_of_the_machine(spark, machine_east_of_greenwich):
+    table, texts = Table("times", columns(moment="timestamp_ntz")), [("2017-01-01 00:00:00",), ("9999-12-31 23:59:59",)]
+    times = frame(spark, "moment string", [*texts, (None,)]).selectExpr(*table.casts)
+    with embedded_database(spark) as database:
+        assert_rows(database.save(table, times), times)
+        as_text = 'SELECT SUBSTR(CAST("moment" AS CHAR(30)), 1, 19) AS shown FROM times WHERE "moment" IS NOT NULL'
+        assert_rows(spark.read.load(format="jdbc", url=database.url, query=as_text), texts)
+
+
 @pytest.mark.parametrize("store", ["catalog", "database"], indirect=True)
 def test_further_columns_of_an_existing_table_stay(spark, store):
     wider = Table(NOTES.name, columns(rating="int", text="string", id="bigint"))
@@ -69,12 +87,12 @@ def test_further_columns_of_an_existing_table_stay(spark, store):
 
 def test_database_load_is_repeated_after_a_task_ran_twice(spark, monkeypatch):
     with embedded_database(spark) as database:
-        write, doubled = database._write, iter([True, False])
+        append, doubled = database.append, iter([True, False])
 
-        def write_twice_at_first(table, rows, mode):
-            write(table, rows.union(rows) if next(doubled) else rows, mode)
+        def append_twice_at_first(table, rows):
+            append(table, rows.union(rows) if next(doubled) else rows)
 
-        monkeypatch.setattr(database, "_write", write_twice_at_first)
+        monkeypatch.setattr(database, "append", append_twice_at_first)
         assert_rows(database.save(NOTES, notes(spark, [(1, "once")])), [(1, "once")])
 
 
