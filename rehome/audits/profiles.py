@@ -18,6 +18,9 @@ CARDINALITY_PRECISION = 14
 # A frequent-items sketch of this many counters miscounts by less than 0.04% of the rows.
 FREQUENCY_COUNTERS = 10_000
 
+# A quantile sketch of this accuracy misplaces a rank by at most one row in this many.
+QUANTILE_ACCURACY = 2000
+
 # The big tables' columns that the migration joins or groups on.
 JOIN_COLUMNS = ((SEARCH_INDEX, "word"), (TERM_NODES, "tid"), (REVISIONS, "nid"), (MAJOR_VALUES, "nid"))
 
@@ -99,15 +102,16 @@ def approx_body_size_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of the revision bodies' bytes for each node type, to plan widths and batches.
 
-    Each is a size that occurs, with a rank that is off by at most a hundredth of a percentage point.
+    Each is a size that occurs, with a rank that is off by at most a twentieth of a percentage point.
     """
     site = Site(spark, source)
     sizes = site[REVISIONS].where("body IS NOT NULL").selectExpr("nid", "vid", "bigint(octet_length(body)) AS size")
     typed = salted_join(sizes, site[NODES].selectExpr("nid", "type"), "nid", site.hot_keys(REVISIONS, "nid"), "left")
     points = ", ".join(str(int(point)) for point in percentiles)
     shares = ", ".join(f"{int(point)}D / 100" for point in percentiles)
-    per_type = typed.groupBy(F.expr("coalesce(type, 'unknown') AS node_type")).agg(
-        F.expr("count(1) AS revisions"), F.expr(f"percentile_approx(size, array({shares}), 10000) AS sizes")
+    per_type = for_sketching(typed).groupBy(F.expr("coalesce(type, 'unknown') AS node_type")).agg(
+        F.expr("count(1) AS revisions"),
+        F.expr(f"percentile_approx(size, array({shares}), {QUANTILE_ACCURACY}) AS sizes"),
     )
     return per_type.selectExpr(
         "node_type", "revisions", f"inline(arrays_zip(array({points}), sizes)) AS (pct, size_bytes)"

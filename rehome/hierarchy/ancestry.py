@@ -8,7 +8,7 @@ from rehome.operators.graphs import reachable
 from rehome.operators.lookups import keep_referenced
 from rehome.operators.loops import find_loops
 from rehome.operators.reshape import union_batches
-from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
+from rehome.operators.skew import salted_join
 from rehome.plans.posts import published_nodes
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
@@ -69,7 +69,7 @@ def find_hierarchy_cycles(spark: SparkSession, source: Location) -> DataFrame:
     site = Site(spark, source)
     steps = _steps_up(site)
     # A step on a loop starts at a parent and ends at a child, which rules out most steps of a tree.
-    from_parents = keep_referenced(steps, steps.selectExpr("reached AS node"), "node")
-    children = steps.selectExpr("node AS reached").distinct()
-    inner = salted_join(from_parents, children, "reached", site.hot_keys(HIERARCHY, "parent"))
-    return find_loops(*checkpoint_with_hot_keys(inner, "reached")).withColumnRenamed("node", "tid")
+    swapped = steps.toDF("reached", "node")
+    from_parents = keep_referenced(steps, swapped, "node", site.hot_keys(HIERARCHY, "tid"))
+    inner = keep_referenced(from_parents, swapped, "reached", site.hot_keys(HIERARCHY, "parent"))
+    return find_loops(inner).withColumnRenamed("node", "tid")

@@ -80,8 +80,8 @@ def reattach_categories(spark: SparkSession, source: Location, config: Migration
     )
     nearest = follow(steps, dead_end="none").where("outcome = 'category'").selectExpr("node AS up", "reached")
     categories = terms.where("is_category").selectExpr("tid AS node", "parent", "up")
-    lifted, hot = checkpoint_with_hot_keys(salted_join(categories, nearest, "up", hot, "left"), "reached")
-    cuts = find_loops(lifted.selectExpr("node", "reached").dropna(), hot).where("node = loop_id")
+    lifted = checkpoint(salted_join(categories, nearest, "up", hot, "left"))
+    cuts = find_loops(lifted.selectExpr("node", "reached").dropna()).where("node = loop_id")
     change = """CASE WHEN loop_id IS NOT NULL THEN 'loop_cut' WHEN parent = coalesce(reached, 0) THEN 'none'
                      WHEN reached IS NULL THEN 'orphaned' ELSE 'lifted' END"""
     return lifted.join(cuts, "node", "left").selectExpr(

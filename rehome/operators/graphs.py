@@ -1,6 +1,6 @@
 """Walks of any length through graphs that may hold loops.
 
-The operators double the distance covered with each pass, so a depth of a thousand takes ten passes.
+Walks from all nodes at once double the distance covered with each pass, so a depth of a thousand takes ten.
 Every pass is checkpointed, and measures on the way whether to go on and which nodes have become hot.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rehome.operators.lookups import keep_referenced
 from rehome.operators.reshape import union_batches
-from rehome.operators.skew import hot_in_census, key_census, salted_join
+from rehome.operators.skew import hot_in_census, is_among, key_census, salted_join
 from rehome.runtime import checkpoint_measured
 
 
@@ -44,6 +44,25 @@ def reachable(steps: DataFrame, hot: Sequence = (), give_up_at: float = math.inf
         hot = hot_in_census(steps.sparkSession, measured["census"])
 
 
+def reachable_from(starts: Sequence, steps: DataFrame, hot: Sequence = ()) -> DataFrame:
+    """Every ``(start, node)`` pair that steps connect, for just a few starts and one step to a pass.
+
+    ``hot`` holds the nodes that very many steps leave from.
+    """
+    found = steps.where(is_among("node", starts)).selectExpr("node AS start", "reached AS node", "true AS is_new")
+    while True:
+        onward = salted_join(steps, found.where("is_new"), "node", hot).selectExpr("start", "reached AS node", "is_new")
+        found, measured = checkpoint_measured(
+            onward.unionByName(found.withColumn("is_new", F.lit(False)))
+            .groupBy("start", "node")
+            .agg(F.expr("every(is_new) AS is_new")),
+            replaces=found,
+            new="count_if(is_new)",
+        )
+        if not measured["new"]:
+            return found.drop("is_new")
+
+
 def follow(steps: DataFrame, dead_end: str) -> DataFrame:
     """Walk from every node to its end in a graph where a node has one way on.
 

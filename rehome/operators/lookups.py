@@ -21,9 +21,9 @@ def decode_or_keep(df: DataFrame, column: str, codebook: DataFrame, default: str
     return decode_or_null(df, column, codebook).withColumn("label", F.coalesce("label", fallback))
 
 
-def keep_referenced(df: DataFrame, usage: DataFrame, key: str) -> DataFrame:
+def keep_referenced(df: DataFrame, usage: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:
     """The rows whose key occurs in ``usage``, which is reduced to its distinct keys before the join."""
-    return df.join(usage.selectExpr(key).distinct(), key, "left_semi")
+    return salted_join(df, usage.selectExpr(key).distinct(), key, hot, "left_semi")
 
 
 def join_normalized(

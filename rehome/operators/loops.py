@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehome.operators.graphs import reachable
-from rehome.operators.skew import checkpoint_with_hot_keys, hot_in_census, key_census, salted_join
+from rehome.operators.graphs import reachable, reachable_from
+from rehome.operators.skew import checkpoint_with_hot_keys, hot_in_census, is_among, key_census, salted_join
 from rehome.runtime import checkpoint, checkpoint_measured
 
 # From this depth on, a hierarchy counts as deep.
@@ -31,19 +31,34 @@ def weight_below(nodes: DataFrame, hot: Sequence = ()) -> DataFrame:
     return passed.unionByName(weighted).groupBy("node").agg(F.expr("sum(weight) AS below"))
 
 
-def find_loops(steps: DataFrame, hot: Sequence = ()) -> DataFrame:
+def find_loops(steps: DataFrame) -> DataFrame:
     """``(node, loop_id, loop_size)`` for each node that ``(node, reached)`` steps lead back to.
 
     Nodes that all reach one another are one group, named by the smallest of them.
     """
+    steps, hubs, hot = checkpoint_with_hot_keys(steps, "node", "reached")
+    if hubs:
+        # A node with very many steps would pair everything below it with everything above it.
+        members = checkpoint(_members_around(hubs, steps, hot))
+        others = steps.where(~is_among("node", hubs)).join(members, "node", "left_anti")
+        return _grouped(members).unionByName(find_loops(others))
     pairs = reachable(steps, hot, give_up_at=DEEP)
-    if pairs is not None:
-        return _mutually_reachable(pairs)
-    members, hot_groups = checkpoint_with_hot_keys(_members_of_deep_loops(steps, hot), "label")
+    return _grouped(_members_of_deep_loops(steps, hot)) if pairs is None else _mutually_reachable(pairs)
+
+
+def _grouped(members: DataFrame) -> DataFrame:
+    members, hot_groups = checkpoint_with_hot_keys(members, "label")
     groups = members.groupBy("label").agg(F.expr("min(node) AS loop_id"), F.expr("count(1) AS loop_size"))
     return salted_join(members, groups, "label", hot_groups).drop("label")
 
 
+def _members_around(hubs: Sequence, steps: DataFrame, hot: Sequence) -> DataFrame:
+    """``(node, label)`` for the nodes that a hub both reaches and is reached from."""
+    above = reachable_from(hubs, steps, hubs)
+    below = reachable_from(hubs, steps.selectExpr("reached AS node", "node AS reached"), hot)
+    return above.join(below, ["start", "node"]).groupBy("node").agg(F.expr("min(start) AS label"))
+
+
 def _mutually_reachable(pairs: DataFrame) -> DataFrame:
     mutual = pairs.join(pairs.selectExpr("reached AS node", "node AS reached"), ["node", "reached"], "left_semi")
     return mutual.groupBy("node").agg(F.expr("min(reached) AS loop_id"), F.expr("count(1) AS loop_size"))

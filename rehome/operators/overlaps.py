@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehome.operators.sequences import top_per_group
-from rehome.operators.skew import checkpoint_with_hot_keys, hot_in_census, key_census, salted_join
+from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
 from rehome.runtime import checkpoint, checkpoint_measured, shuffle_partitions
 
 # Groups of any size are split by hash into blocks of about this many rows before they are collected.
@@ -20,12 +20,6 @@ PAIR_REACH = 7
 RANDOM_ORDERS, MOST_LEADING = 6, 8
 
 
-def _memberships(rows: DataFrame) -> tuple[DataFrame, list, list]:
-    """The rows as a checkpoint, with their hot owners and hot members."""
-    rows, census = checkpoint_measured(rows, owner=key_census("owner"), member=key_census("member"))
-    return rows, *[hot_in_census(rows.sparkSession, census[key]) for key in ("owner", "member")]
-
-
 def overlapping_sets(rows: DataFrame) -> DataFrame:
     """Every two sets with at least two members in common: ``(owner_a, owner_b, shared, jaccard)``, exactly.
 
@@ -34,7 +28,7 @@ def overlapping_sets(rows: DataFrame) -> DataFrame:
     formed, and one lookup for each pair then tells whether a withheld member is shared too. A member that
     is in nearly every set thus forms no pair at all.
     """
-    rows, hot_owners, hot_members = _memberships(rows)
+    rows, hot_owners, hot_members = checkpoint_with_hot_keys(rows, "owner", "member")
     popularity = rows.groupBy("member").agg(F.expr("count(1) AS holders"))
     rated = checkpoint(salted_join(rows, popularity, "member", hot_members))
     owners = rated.groupBy("owner").agg(
@@ -84,7 +78,7 @@ def nearest_sets(rows: DataFrame, places: int) -> DataFrame:
     each. The work grows with the number of rows, however popular a member is. For a set of up to three
     members every subset is tried, which makes its choice exact.
     """
-    rows, hot_owners, _ = _memberships(rows)
+    rows, hot_owners = checkpoint_with_hot_keys(rows, "owner")
     sizes = rows.groupBy("owner").agg(F.expr("count(1) AS size"))
     blocks = f"bigint(pow(2, greatest(0, ceil(log2(size / {BLOCK_SIZE})))))"
     filed, hot_subsets = checkpoint_with_hot_keys(

@@ -53,10 +53,11 @@ def hot_keys(df: DataFrame, key: Column | str) -> list:
     return hot_in_census(df.sparkSession, for_sketching(df).select(key_census(key)).collect()[0][0])
 
 
-def checkpoint_with_hot_keys(df: DataFrame, key: Column | str) -> tuple[DataFrame, list]:
-    """Checkpoint ``df`` and find its hot keys in the same pass."""
-    saved, measured = checkpoint_measured(df, census=key_census(key))
-    return saved, hot_in_census(df.sparkSession, measured["census"])
+def checkpoint_with_hot_keys(df: DataFrame, *keys: Column | str) -> tuple[DataFrame, *tuple[list, ...]]:
+    """Checkpoint ``df`` and, in the same pass, find the hot values of each of the ``keys``."""
+    censuses = {f"census_{place}": key_census(key) for place, key in enumerate(keys)}
+    saved, measured = checkpoint_measured(df, **censuses)
+    return saved, *[hot_in_census(df.sparkSession, measured[name]) for name in censuses]
 
 
 def is_among(key: str, values: Sequence) -> Column:

@@ -33,7 +33,7 @@ def admitted_terms(site: Site) -> DataFrame:
 
 def importable_terms(site: Site) -> DataFrame:
     """The terms that become a category once a node uses them: those with a place in the hierarchy."""
-    return admitted_terms(site).join(site[HIERARCHY], "tid", "left_semi")
+    return keep_referenced(admitted_terms(site), site[HIERARCHY], "tid")
 
 
 def imported_terms(site: Site) -> DataFrame:

@@ -55,10 +55,21 @@ def test_reachable_finds_shortest_distances(spark):
     assert_rows(result, [(*pair, distance) for pair, distance in distances(SEVERAL_PARENTS).items()])
 
 
-def test_loops_of_a_deep_hierarchy(spark):
-    reaches = distances(SEVERAL_PARENTS)
+# Two nodes with many parents on one loop, a third on none, and a loop apart from them.
+MANY_PARENTS = [
+    *[(hub, parent) for hub in (50, 51, 52) for parent in range(100, 140)],
+    *chain(100, 7, 8, 50),
+    *chain(101, 51),
+    *chain(102, 300, 301, 300),
+    *chain(400, 401, 52),
+]
+
+
+@pytest.mark.parametrize("steps", [SEVERAL_PARENTS, MANY_PARENTS], ids=["deep", "hubs"])
+def test_loops(spark, steps):
+    reaches = distances(steps)
     groups = {node: [b for a, b in reaches if a == node and (b, a) in reaches] for node, end in reaches if node == end}
-    result = find_loops(frame(spark, "node bigint, reached bigint", SEVERAL_PARENTS))
+    result = find_loops(frame(spark, "node bigint, reached bigint", steps))
     assert_rows(result, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
