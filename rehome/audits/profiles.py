@@ -76,7 +76,8 @@ def approx_source_cardinalities(spark: SparkSession, source: Location) -> DataFr
 def approx_heavy_keys(spark: SparkSession, source: Location, share: float = 0.01) -> DataFrame:
     """Find the words, terms and nodes that hold at least ``share`` of a big table's rows.
 
-    Every such value is reported, and none under nine tenths of that share less the sketch's error.
+    They are what would skew the migration. Every such value is reported, and none that holds less than
+    four fifths of that share.
     """
     if not 40 / FREQUENCY_COUNTERS <= share <= 1:
         raise ValueError(f"share must lie between {40 / FREQUENCY_COUNTERS} and 1")

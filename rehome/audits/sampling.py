@@ -21,7 +21,7 @@ def sample_posts_for_review(
     seed: int = 0,
     config: MigrationConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Draw exactly one post in ``one_in``, or the next whole number, from each of four strata.
+    """Draw posts for editors to check by hand: one in ``one_in``, rounded up, from each of four strata.
 
     The strata are published and private posts, with and without an alias, so the rare kinds get checked
     too. Each post's lot is a hash of its id and the seed, and the lowest lots win: every post is equally

@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("source", help="a folder of Parquet tables, catalog:<database> or a JDBC URL")
+    run.add_argument("source", help="what the job reads: a folder, catalog:<database> or a JDBC URL")
     run.add_argument("--target", help="where the job's tables go; without it the run is a rehearsal")
     run.add_argument("--config", type=Path, help="a JSON file of migration settings")
     run.add_argument("--feed", help="for a streaming job, the folder in which new rows arrive")

@@ -4,7 +4,7 @@ A table that the target does not have yet is first written from the source. Ever
 step, so a stopped job loses nothing, and running a job twice leaves the same table as running it once.
 """
 
-from rehome.maintenance.posts import drop_stranded_rows, expire_posts, sync_posts
+from rehome.maintenance.posts import drop_stranded_rows, expire_posts, purge_attributes, sync_posts
 from rehome.maintenance.terms import (
     add_missing_terms,
     merge_duplicate_terms,
@@ -19,6 +19,7 @@ __all__ = [
     "drop_stranded_rows",
     "expire_posts",
     "merge_duplicate_terms",
+    "purge_attributes",
     "remap_link_ids",
     "resolve_index_words",
     "retag_as_category",

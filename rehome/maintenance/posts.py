@@ -128,13 +128,17 @@ def append_attributes(store: FolderStore, batches: Sequence[DataFrame]) -> None:
 
 
 def purge_attributes(
-    store: FolderStore, keys: Sequence[str] = tuple(STAGED_KEYS.values()), also_report: Sequence[str] = ()
+    spark: SparkSession,
+    target: Location,
+    keys: Sequence[str] = tuple(STAGED_KEYS.values()),
+    also_report: Sequence[str] = (),
 ) -> DataFrame:
-    """Delete attribute rows by key, and count each key's ``rows_before`` and ``rows_after``.
+    """Delete a target's attribute rows by key, and count each key's ``rows_before`` and ``rows_after``.
 
     By default these are the degree, class and major rows, which are redundant once they have become
     taxonomies. The deleted keys and those in ``also_report`` are listed even if they have no row.
     """
+    store = open_folder(spark, target)
     before = store.read(POSTMETA)
     after = store.save(POSTMETA, delete_where(before, before["meta_key"].isin(list(keys))))
     rows = union_batches(

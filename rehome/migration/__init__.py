@@ -1,4 +1,4 @@
-"""The move itself: the whole site at once, or one kind of content at a time."""
+"""The move itself, of the whole site at once or of one kind of content at a time."""
 
 from rehome.migration.databases import migrate_site_between_databases
 from rehome.migration.dumps import load_dump

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rehome.runtime import checkpoint_measured, shuffle_partitions
 
-# A hot key holds at least one in this many rows, so there are never more hot keys than this.
-MAX_HOT_KEYS = 100
+# A census tells the keys that hold at least one row in so many. The fine one is for large clusters, where a
+# hundredth of a table is many tasks' worth. The coarse one is small enough for every task to report its own.
+COARSE_CENSUS, FINE_CENSUS = 100, 1000
 
-# A sketch of this many counters takes some 12 kB and miscounts by less than 0.4% of the rows.
-CENSUS_COUNTERS = 750
+# With this many counters for each key to tell, a sketch miscounts by less than half the threshold.
+COUNTERS_PER_KEY = 7
 
 # Fewer rows than this are not worth spreading, whatever their share.
 MIN_HOT_ROWS = 2000
@@ -31,16 +32,16 @@ def for_sketching(df: DataFrame) -> DataFrame:
     return df.coalesce(pieces_per_hot_key(df.sparkSession))
 
 
-def key_census(key: Column | str) -> Column:
-    """An aggregate of fixed size that sketches how often the values of ``key`` occur."""
-    leaders = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(CENSUS_COUNTERS))
-    return F.to_json(F.struct(leaders.alias("leaders"), F.expr("count(1) AS total")))
+def key_census(key: Column | str, one_in: int = COARSE_CENSUS) -> Column:
+    """An aggregate of fixed size that sketches how often the commonest values of ``key`` occur."""
+    leaders = F.call_function("approx_top_k", key, F.lit(one_in), F.lit(COUNTERS_PER_KEY * one_in))
+    return F.to_json(F.struct(leaders.alias("leaders"), F.expr("count(1) AS total"), F.expr(f"{one_in} AS one_in")))
 
 
 def hot_in_census(spark: SparkSession, census: str) -> list:
     """The keys in the result of a ``key_census`` that hold at least half of one task's even share."""
     sketch = json.loads(census)
-    threshold = max(MIN_HOT_ROWS, sketch["total"] / min(MAX_HOT_KEYS, 2 * shuffle_partitions(spark)))
+    threshold = max(MIN_HOT_ROWS, sketch["total"] / min(sketch["one_in"], 2 * shuffle_partitions(spark)))
     return [leader.get("item") for leader in sketch["leaders"] if leader["count"] >= threshold]
 
 
@@ -50,7 +51,8 @@ def hot_keys(df: DataFrame, key: Column | str) -> list:
     It takes one pass and no shuffle of rows. The answer only steers where rows go, so an inexact one
     never changes a result.
     """
-    return hot_in_census(df.sparkSession, for_sketching(df).select(key_census(key)).collect()[0][0])
+    one_in = FINE_CENSUS if 2 * shuffle_partitions(df.sparkSession) > COARSE_CENSUS else COARSE_CENSUS
+    return hot_in_census(df.sparkSession, for_sketching(df).select(key_census(key, one_in)).collect()[0][0])
 
 
 def checkpoint_with_hot_keys(df: DataFrame, *keys: Column | str) -> tuple[DataFrame, *tuple[list, ...]]:

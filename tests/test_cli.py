@@ -1,3 +1,6 @@
+import inspect
+import re
+
 import pytest
 
 from rehome import MigrationConfig
@@ -12,7 +15,8 @@ def test_every_job_is_listed_and_described(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
     for job in JOBS:
         main(["describe", job])
-        assert "source" in capsys.readouterr().out
+        listed = re.findall(r"^  (\w+)", capsys.readouterr().out.partition("Parameters:")[2], re.MULTILINE)
+        assert ["spark", *listed] == list(inspect.signature(JOBS[job]).parameters)
 
 
 def test_run_with_settings_target_and_output(spark, tmp_path):

@@ -77,7 +77,7 @@ def test_purge_keeps_other_rows_with_their_nulls_and_repeats(spark, store):
     staged = frame(spark, "meta_value string, meta_key string, post_id bigint", [("1", "field_class_value", 1)])
     append_attributes(store, [staged, frame(spark, "post_id bigint, meta_key string, meta_value string", others)])
     assert_rows(
-        purge_attributes(store),
+        purge_attributes(spark, store),
         [("field_class_value", 1, 0), ("field_degrees_value", 0, 0), ("field_majors_value", 0, 0)]
         + [("field_need_value", 2, 2)],
     )

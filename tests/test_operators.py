@@ -34,6 +34,15 @@ def test_hot_keys_include_null(spark):
     assert set(hot_keys(rows, "key")) == {"a", None}
 
 
+def test_smaller_keys_count_as_hot_with_more_tasks(spark):
+    def hot_with(tasks):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        return hot_keys(session.range(300_000).selectExpr("if(id % 300 = 0, 7, id) AS key"), "key")
+
+    assert (hot_with(8), hot_with(1000)) == ([], [7])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, how):
     rows = frame(spark, "key bigint, id bigint", [(key, n % 40) for n in range(50) for key in (1, 2, 3, 4, None)])
