@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from rehome.operators import loops
 from rehome.operators.graphs import follow, reachable
 from rehome.operators.loops import DEEP, find_loops, weight_below
 from rehome.operators.overlaps import BLOCK_SIZE, nearest_sets, overlapping_sets
@@ -65,23 +66,48 @@ MANY_PARENTS = [
 ]
 
 
-@pytest.mark.parametrize("steps", [SEVERAL_PARENTS, MANY_PARENTS], ids=["deep", "hubs"])
-def test_loops(spark, steps):
-    reaches = distances(steps)
-    groups = {node: [b for a, b in reaches if a == node and (b, a) in reaches] for node, end in reaches if node == end}
+def check_loops(spark, steps):
+    reaches, groups = distances(steps), defaultdict(list)
+    for node, reached in reaches:
+        if (reached, node) in reaches:
+            groups[node].append(reached)
     result = find_loops(frame(spark, "node bigint, reached bigint", steps))
     assert_rows(result, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
-def test_weight_below_in_a_deep_hierarchy(spark):
-    ups = {DEEP + 29: None, **dict(SINGLE_PARENTS)}
+def check_weight_below(spark, steps):
+    ups = {reached: None for _, reached in steps} | dict(steps)
     expected = Counter()
-    for node, reached in {*distances(SINGLE_PARENTS), *zip(ups, ups, strict=True)}:
+    for node, reached in {*distances(steps), *zip(ups, ups, strict=True)}:
         expected[reached] += node % 3
     nodes = frame(spark, "node bigint, up bigint, weight bigint", [(node, up, node % 3) for node, up in ups.items()])
     assert_rows(weight_below(nodes), (+expected).items())
 
 
+def random_graphs(parent_counts):
+    """Hundreds of small graphs side by side, in which each node has one of the given numbers of parents."""
+    chance, steps = random.Random(0), set()
+    for first in range(0, 30_000, 100):
+        nodes = range(first, first + chance.randint(1, 30))
+        steps |= {(node, chance.choice(nodes)) for node in nodes for _ in range(chance.choice(parent_counts))}
+    return sorted(steps)
+
+
+@pytest.mark.parametrize("steps", [SEVERAL_PARENTS, MANY_PARENTS], ids=["deep", "hubs"])
+def test_loops(spark, steps):
+    check_loops(spark, steps)
+
+
+def test_weight_below_in_a_deep_hierarchy(spark):
+    check_weight_below(spark, SINGLE_PARENTS)
+
+
+def test_the_way_for_deep_hierarchies_is_right_on_any_graph(spark, monkeypatch):
+    monkeypatch.setattr(loops, "DEEP", 2)
+    check_loops(spark, random_graphs([0, 1, 1, 1, 1, 1, 1, 1, 2, 3]))
+    check_weight_below(spark, random_graphs([0, *[1] * 15]))
+
+
 def test_follow_ends_every_walk_that_has_an_end(spark):
     rows = [(node, reached, 1, f"<{node}", None) for node, reached in SINGLE_PARENTS] + [(900, 901, 1, "<900", None)]
     top = DEEP + 29
