@@ -21,22 +21,35 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: in
         raise ValueError("iterations must be at least 1")
     node_count = max(nodes.count(), 1)
     lists = links.groupBy("origin").agg(F.expr("collect_list(node) AS targets")).toDF("node", "targets")
-    own_links, measured = checkpoint_measured(lists, senders="count(1)")
-    senders, sender_count = own_links.selectExpr("*", "0D AS gain"), measured["senders"]
-    senders_gain, base = 0.0, 1 / node_count
-    gain, targets = F.expr("coalesce(sum(share), 0) AS gain"), F.expr("any_value(targets, true) AS targets")
-    for remaining in reversed(range(iterations)):
+    senders, counted = checkpoint_measured(lists.selectExpr("*", "0D AS gain"), senders="count(1)")
+    gain = F.expr("coalesce(sum(share), 0) AS gain")
+
+    def shares(senders: DataFrame, base: float) -> DataFrame:
         share = f"{float(damping)!r}D * ({base!r}D + gain) / size(targets)"
-        shares = senders.selectExpr("explode(targets) AS node", f"{share} AS share")
-        base = (1 - damping * (base * sender_count + senders_gain)) / node_count
-        if remaining:
-            received = union_batches([own_links, shares]).groupBy("node").agg(targets, gain)
-            senders, measured = checkpoint_measured(received.dropna(), replaces=senders, gain="sum(gain)")
-            senders_gain = measured["gain"] or 0.0
+        return senders.selectExpr("explode(targets) AS node", f"{share} AS share")
+
+    def iterate(senders: DataFrame, base: float) -> DataFrame:
+        received = union_batches([senders, shares(senders, base)]).groupBy("node")
+        carried = F.expr("any_value(targets, true) AS targets"), F.expr("sum(gain) AS earlier_gain")
+        return received.agg(*carried, gain).dropna()
+
+    def next_base(base: float, senders_gain: float | None) -> float:
+        return (1 - damping * (base * counted["senders"] + (senders_gain or 0))) / node_count
+
+    # A checkpoint's total gain fixes the base one iteration ahead, so only every second one needs writing.
+    base, totals = 1 / node_count, {"gain": 0}
+    for _ in range((iterations - 1) // 2):
+        halfway = next_base(base, totals["gain"])
+        advanced = iterate(iterate(senders, base), halfway)
+        senders, totals = checkpoint_measured(advanced, replaces=senders, halfway="sum(earlier_gain)", gain="sum(gain)")
+        base = next_base(halfway, totals["halfway"])
+    if iterations % 2 == 0:
+        advanced, base = iterate(senders, base), next_base(base, totals["gain"])
+        senders, totals = checkpoint_measured(advanced, replaces=senders, gain="sum(gain)")
 
     return (
-        union_batches([nodes, own_links.selectExpr("node", "size(targets) AS out_links"), shares])
+        union_batches([nodes, senders.selectExpr("node", "size(targets) AS out_links"), shares(senders, base)])
         .groupBy("node")
         .agg(F.expr("count(share) AS in_links"), F.expr("coalesce(sum(out_links), 0) AS out_links"), gain)
-        .selectExpr("node", "in_links", "out_links", f"{base!r}D + gain AS score")
+        .selectExpr("node", "in_links", "out_links", f"{next_base(base, totals['gain'])!r}D + gain AS score")
     )

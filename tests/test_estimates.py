@@ -59,21 +59,22 @@ def test_body_size_quantiles(spark, site):
         assert bisect_left(sizes[kind], size) <= (pct + 0.5) / 100 * revisions
 
 
-def test_page_rank(spark, site):
+@pytest.mark.parametrize("iterations", [3, 20])
+def test_page_rank(spark, site, iterations):
     bodies = dict(fetch(site, "SELECT n.nid, coalesce(body, '') FROM d_node n LEFT JOIN d_node_revisions USING (vid)"))
     targets = {
         nid: {int(target) for target in re.findall(r'href="/node/([0-9]{1,18})"', body)} & (bodies.keys() - {nid})
         for nid, body in bodies.items()
     }
     scores = dict.fromkeys(bodies, 1 / len(bodies))
-    for _ in range(20):
+    for _ in range(iterations):
         received = dict.fromkeys(bodies, sum(scores[nid] for nid in bodies if not targets[nid]) / len(bodies))
         for nid, linked in targets.items():
             for target in linked:
                 received[target] += scores[nid] / len(linked)
         scores = {nid: 0.15 / len(bodies) + 0.85 * received[nid] for nid in bodies}
 
-    ranked = addresses.rank_nodes_by_links(spark, site).collect()
+    ranked = addresses.rank_nodes_by_links(spark, site, iterations=iterations).collect()
     in_links = Counter(target for linked in targets.values() for target in linked)
     assert_rows([row[:3] for row in ranked], [(nid, in_links[nid], len(targets[nid])) for nid in bodies])
     assert {row.nid: row.score for row in ranked} == pytest.approx(scores, rel=1e-9)
