@@ -35,13 +35,13 @@ def in_sequence(
         weight: An SQL expression for the number of positions that a row takes up.
         owners: One row for each key, to inner-join within the same shuffle.
     """
-    cuts = _cut_points(df.where(is_among(key, hot)), order) if hot else []
+    cuts = range_ends(df.where(is_among(key, hot)), order)[:-1] if hot else []
     if not cuts:
         rows = df if owners is None else df.join(owners, key)
         return rows.withColumns(_within(key, order, weight, previous, following))
 
     is_hot = is_among(key, hot)
-    rows = df.withColumn("_chunk", F.when(is_hot, _cuts_below(order, cuts)).otherwise(0))
+    rows = df.withColumn("_chunk", F.when(is_hot, cuts_below(order, cuts)).otherwise(0))
     borders = _borders(rows.where(F.col(key).isin(list(hot))), key, order, weight, previous, following)
     if owners is not None:
         every_chunk = F.explode(F.sequence(F.lit(0), F.when(is_hot, len(cuts)).otherwise(0)))
@@ -87,13 +87,13 @@ def _borders(
     return rows.groupBy(key, "_chunk").agg(F.expr(f"{_struct(fields)} AS _border"))
 
 
-def _cut_points(rows: DataFrame, order: str) -> list[int]:
-    """Values of ``order`` that divide the rows evenly. They are collected so that every stage cuts alike."""
+def range_ends(rows: DataFrame, order: str) -> list[int]:
+    """The last value of ``order`` in each of a few even ranges for each task, so that every stage cuts alike."""
     ranges = rows.selectExpr(order).repartitionByRange(pieces_per_hot_key(rows.sparkSession), order)
-    return sorted(last for _, last in ranges.groupBy(F.spark_partition_id()).max(order).collect())[:-1]
+    return sorted(last for _, last in ranges.groupBy(F.spark_partition_id()).max(order).collect())
 
 
-def _cuts_below(order: str, cuts: Sequence[int]) -> Column:
+def cuts_below(order: str, cuts: Sequence[int]) -> Column:
     """The number of cuts that lie below the row's ``order``, found by binary search."""
     points = ", ".join(f"{cut}L" for cut in cuts)
     strides = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
