@@ -19,26 +19,26 @@ HEX_DIGITS = 4
 TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
-def _uniform(stream: int, shift: int, bits: int) -> str:
-    """SQL for a number between 0 and 1 that a term and a seed fix."""
-    field = f"shiftright(xxhash64(_term ^ (_seed | {stream << 30})), {shift}) & {(1 << bits) - 1}L"
-    return f"((double({field}) + 0.5D) * {2.0**-bits!r}D)"
+def _uniform(number: int) -> str:
+    """SQL for one of four independent numbers between 0 and 1 that a term and a seed fix."""
+    bits = f"shiftright(xxhash64(_term ^ (_seed | {number // 2 << 30})), {number % 2 * 32}) & {(1 << 32) - 1}L"
+    return f"((double({bits}) + 0.5D) * {2.0**-32!r}D)"
 
 
-# Minus the logarithm of a product of two uniform numbers follows Gamma(2, 1). Each term and seed has two such, r and c.
-EXP_MINUS_R = f"({_uniform(0, 0, 22)} * {_uniform(0, 22, 22)})"
-EXP_MINUS_C = f"({_uniform(1, 0, 32)} * {_uniform(1, 32, 32)})"
-BETA = _uniform(0, 44, 20)
+# From these, r = -ln(U1 * U2) and c = -ln(U3 * U4) follow Gamma(2, 1), and beta = -ln(U2) / r is uniform; all three
+# are independent.
+U1, U2, U3, U4 = map(_uniform, range(4))
 
-# The weight falls on the step t = floor(ln(weight) / r + beta), and the term competes with c / exp(r * (t - beta + 1)).
+# A weight falls on the step t = floor(ln(weight) / r + beta), and its term competes with c / exp(r * (t - beta + 1)).
 # That rank depends on nothing but the term and its step, so the least rank itself identifies the sample.
-STEP = f"rint({BETA} - _log_weight / ln({EXP_MINUS_R}) - 0.5D)"
-LOG_RANK = f"ln(-ln({EXP_MINUS_C})) + ln({EXP_MINUS_R}) * ({STEP} - {BETA} + 1D)"
+STEP = f"rint(ln({U2} / _weight) / ln({U1} * {U2}) - 0.5D)"
+LOG_RANK = f"ln(-ln({U3} * {U4}) * {U1}) + ln({U1} * {U2}) * {STEP}"
 
-# The least rank is exponential with the total weight as its rate, so it exceeds this many times its mean once in
-# a million samples. A rank is at least (1 - exp(-c)) * exp(-r) / weight, which takes no logarithm to compare with that.
-HOPELESS = 14.0
-MAY_WIN = f"(1D - {EXP_MINUS_C}) * {EXP_MINUS_R} <= _ceiling"
+# The least rank is exponential with the total weight as its rate, so it exceeds this many times its mean once in ten
+# million samples. Most terms can be shown to lie beyond that without a logarithm: c is at least 1 - U3 * U4, and the
+# rest of the rank is at least U1 up to step 0, and at least U1 * U2 / weight on any step.
+HOPELESS = 16.0
+MAY_WIN = f"(1D - {U3} * {U4}) * {U1} * if(_weight * {U1} < 1D, _weight, {U2}) <= _ceiling"
 
 
 def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES) -> DataFrame:
@@ -60,12 +60,10 @@ def fingerprint_weights(
     coordinate is a minimum, which tasks take before the shuffle, so a set may have any size. If a column holds
     the ``total`` weight of each row's set, most logarithms are saved.
     """
-    prepared = terms.select(
-        *keys,
-        F.xxhash64("term").alias("_term"),
-        F.log("weight").alias("_log_weight"),
-        F.coalesce(F.try_divide("weight", total or "weight") * HOPELESS, F.lit(1.0)).alias("_ceiling"),
-    ).withColumn("_seed", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
+    ceiling = F.coalesce(F.try_divide(weight * HOPELESS, total or weight), F.lit(1.0))
+    prepared = terms.select(*keys, F.xxhash64("term").alias("_term"), weight.alias("_weight"), ceiling.alias("_ceiling"))
+    prepared = prepared.withColumn("_seed", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     minima = prepared.where(MAY_WIN).groupBy(*keys, "_seed").agg(F.expr(f"min({LOG_RANK}) AS _least"))
     coordinate = F.lpad(F.hex(F.pmod(F.xxhash64("_least"), 16**HEX_DIGITS)), HEX_DIGITS, "0").alias("digits")
     in_order = F.sort_array(F.collect_list(F.struct("_seed", coordinate)))["digits"]
