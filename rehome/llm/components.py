@@ -7,43 +7,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehome.operators.skew import hot_keys, salted_join
-from rehome.runtime import checkpoint, checkpoint_measured
+from rehome.llm.lookups import Lookup
+from rehome.runtime import checkpoint
 
 # So many links take a task about a second and some tens of megabytes.
 LINKS_PER_TASK = 500_000
 
 
-def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def smallest_reachable(links: Lookup, links_per_task: int = LINKS_PER_TASK) -> Lookup:
     """For links from a ``high`` to a ``low`` id, each ``node`` that reaches a smaller id, with the smallest as ``root``.
 
     Every node is hooked to its smallest neighbour and the resulting trees are contracted, level by level, until
     the links that are left have been counted to fit a task. The result does not depend on that bound.
     """
-    links, size = checkpoint_measured(links.select("high", "low").where("high != low").distinct(), links="count(1)")
-    if size["links"] <= links_per_task:
-        return checkpoint(links.coalesce(1).mapInArrow(_contract_in_memory, "node bigint, root bigint"))
-    trees = _flatten(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
-    ends = to_roots(checkpoint(to_roots(links, "high", trees)), "low", trees)
-    above = smallest_reachable(ends.selectExpr("greatest(high, low) AS high", "least(high, low) AS low"), links_per_task)
-    return checkpoint(to_roots(trees, "root", above).unionByName(above))
-
-
-def to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the ids in a column by their roots, where they have one. A frequent id is spread over the tasks."""
-    lookup = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    joined = salted_join(rows, lookup, column, hot_keys(rows, column), "left")
+    pairs = links.rows.select("high", "low").where("high != low")
+    if links.count <= links_per_task:
+        return Lookup(pairs.coalesce(1).mapInArrow(_contract_in_memory, "node bigint, root bigint"))
+    trees = _flatten(pairs.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+    ends = to_roots(checkpoint(to_roots(pairs, "high", trees)), "low", trees).where("high != low")
+    contracted = Lookup(ends.selectExpr("greatest(high, low) AS high", "least(high, low) AS low").distinct())
+    return composed(trees, smallest_reachable(contracted, links_per_task))
+
+
+def composed(earlier: Lookup, later: Lookup) -> Lookup:
+    """The roots that result when the ``earlier`` roots have themselves been given ``later`` ones."""
+    return Lookup(to_roots(earlier.rows, "root", later).union(later.rows)) if later.count else earlier
+
+
+def to_roots(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
+    """Replace the ids in a column by their roots, where they have one."""
+    joined = roots.join(rows, column, "left", names=(column, "_root"))
     return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
-def _flatten(parents: DataFrame) -> DataFrame:
+def _flatten(parents: DataFrame) -> Lookup:
     """Point every node of a forest at its root, halving all paths in each pass."""
-    parents, moved = checkpoint(parents), True
-    while moved:
-        jumped = to_roots(parents.withColumn("before", F.col("root")), "root", parents)
-        parents, changes = checkpoint_measured(jumped, parents, moved="count_if(root != before)")
-        moved = changes["moved"]
-    return parents.drop("before")
+    forest = Lookup(parents)
+    while not forest.join(forest.rows, "root", names=("root", "above")).isEmpty():
+        forest = Lookup(to_roots(forest.rows, "root", forest))
+    return forest
 
 
 def _contract_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

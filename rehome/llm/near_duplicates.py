@@ -13,23 +13,25 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rehome.llm.batches import slices
-from rehome.llm.components import smallest_reachable, to_roots
+from rehome.llm.components import composed, smallest_reachable, to_roots
+from rehome.llm.lookups import Lookup
 from rehome.llm.minhash import SKETCH, CirculantSketcher, Member, Similarity, closest_partners
 from rehome.operators.membership import prefilter
 from rehome.operators.sequences import top_per_group
-from rehome.operators.skew import hot_keys, salted_join
+from rehome.operators.skew import salted_join
 from rehome.runtime import checkpoint, checkpoint_measured
 
 # A bucket is cut into blocks of about so many documents, and a task holds two blocks at a time.
-BLOCK_SIZE = 256
+BLOCK_SIZE = 1024
 
 # The factor by which the partners that a document tries grow from sweep to sweep.
 WIDENING = 32
 
-# The largest buckets, up to so many, are salted in joins. Adaptive execution evens out the others.
-SALTED_BUCKETS = 1000
+# The first documents of the largest buckets, up to so many, are salted as partners. Adaptive execution evens out others.
+SALTED_LEADERS = 1000
 
 PROPOSAL = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "component", "partner", "partner_component")]
@@ -47,12 +49,10 @@ def group_near_duplicates(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna(subset="doc_id")
     sketches = checkpoint(texts.select("doc_id", _sketch(similarity).alias("sketch")).select("doc_id", "sketch.*"))
-    classes = checkpoint(_classes_of_equal_sets(sketches))
-    is_original = classes.where("doc_id = original AND n_shingles > 0").select("doc_id").distinct()
-    originals = sketches.select("doc_id", "buckets").join(is_original, "doc_id").distinct()
-    roots = _link(originals, sketches, texts, similarity, block_size)
+    classes = _with_originals(sketches)
+    roots = _link(classes.where("doc_id = original AND n_shingles > 0"), texts, similarity, block_size)
     return (
-        to_roots(classes, "original", roots)
+        to_roots(classes.select("doc_id", "n_shingles", "original"), "original", roots)
         .groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min("original").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -79,83 +79,80 @@ def _sketch(similarity: Similarity) -> Column:
     return F.arrow_udf(sketch, SKETCH)("text")
 
 
-def _classes_of_equal_sets(sketches: DataFrame) -> DataFrame:
-    """Each document with its ``original``, the first one that has the same set. An empty set is equal to none."""
+def _with_originals(sketches: DataFrame) -> DataFrame:
+    """Add each document's ``original``, the first one that has the same set. An empty set is equal to none."""
     own_class = F.when(F.col("n_shingles") == 0, F.col("doc_id").cast("string")).otherwise(F.base64("digest"))
-    sets = sketches.select("doc_id", "n_shingles", own_class.alias("class"))
-    firsts = sets.groupBy("class").agg(F.min("doc_id").alias("original"))
-    return salted_join(sets, firsts, "class", hot_keys(sets, "class")).drop("class")
+    sets = sketches.withColumn("class", own_class)
+    ends = sets.groupBy("class").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+    copied = Lookup(ends.where("original < last").drop("last"))
+    return copied.join(sets, "class", "left").withColumn("original", F.coalesce("original", "doc_id"))
 
 
-def _link(
-    originals: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """The ``root`` of each ``node`` that shares a bucket with another."""
+def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> Lookup:
+    """The ``root`` of each ``node`` that is linked to a smaller id."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
-    largest = shared.where(F.col("count") > 8 * block_size).orderBy(F.desc("count")).limit(SALTED_BUCKETS)
-    hot = [row.bucket for row in largest.collect()]
-    in_company = salted_join(entries, shared.select("bucket"), "bucket", hot)
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
+    shared = Lookup(sizes.where("size > 1"))
+    largest = shared.rows.where(F.col("size") > 8 * block_size).orderBy(F.desc("size")).limit(SALTED_LEADERS)
+    leaders = sorted({row.leader for row in largest.collect()})
+    in_company = shared.join(entries, "bucket").groupBy("doc_id").agg(F.collect_set(F.struct(*sizes.columns)).alias("buckets"))
     contenders, size = checkpoint_measured(
-        in_company.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")), rows="count(1)"
+        in_company.join(originals.select("doc_id", "n_shingles", "bitmap"), "doc_id").distinct(), rows="count(1)"
     )
-    bitmaps = prefilter(sketches.select("doc_id", "n_shingles", "bitmap"), "doc_id", contenders, size["rows"])
-    texts = checkpoint(prefilter(texts, "doc_id", contenders, size["rows"]).distinct())
-    contenders = checkpoint(contenders.join(bitmaps.distinct(), "doc_id"))
+    contenders = contenders.withColumn("component", F.col("doc_id"))
+    texts = checkpoint(prefilter(texts, "doc_id", contenders, size["rows"]))
+
+    def members(documents: DataFrame) -> DataFrame:
+        return documents.select("*", F.inline("buckets")).drop("buckets")
+
+    def sweep(tiles: DataFrame, tries: int) -> Lookup:
+        return Lookup(_confirm(_propose(tiles, similarity, tries), texts, similarity, leaders))
 
-    roots, tries, exhaustive = contenders.selectExpr("doc_id AS node", "doc_id AS root").distinct(), 1, False
+    tries, roots = 1, smallest_reachable(sweep(_first_tiles(members(contenders), block_size), 1))
     while True:
-        placed = contenders.join(roots.toDF("doc_id", "component"), "doc_id")
-        members = placed.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        tiles = (_all_tiles if exhaustive else _first_tiles)(members, hot, block_size)
-        proposals, left = checkpoint_measured(
-            _propose(tiles, similarity, tries + 1), untried=F.count_if(F.col("place") > tries)
-        )
-        links = _confirm(proposals.where(F.col("place") <= tries), texts, similarity)
-        roots = checkpoint(to_roots(roots, "root", smallest_reachable(links)), roots)
-        if exhaustive and not left["untried"]:
+        tries *= WIDENING
+        links = sweep(_all_tiles(members(to_roots(contenders, "component", roots)), block_size), tries)
+        roots = composed(roots, smallest_reachable(links))
+        if links.rows.where("is_last_try").isEmpty():
             return roots
-        tries, exhaustive = tries * WIDENING, True
 
 
-def _first_tiles(members: DataFrame, hot: list, block_size: int) -> DataFrame:
+def _first_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Each block of a bucket by itself, with the bucket's first document. That joins most of a group in linear work."""
-    buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.ceil(F.count("*") / block_size).alias("blocks")
-    )
-    homes = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id, bucket), blocks)))"
-    placed = salted_join(members, buckets, "bucket", hot).withColumn("block", F.explode(F.expr(homes)))
-    return placed.withColumn("facing", F.col("block"))
+    blocks = f"ceil(size / {block_size})"
+    homes = f"if(doc_id = leader, sequence(0, {blocks} - 1), array(pmod(xxhash64(doc_id, bucket), {blocks})))"
+    return members.withColumn("block", F.explode(F.expr(homes))).withColumn("facing", F.col("block"))
 
 
-def _all_tiles(members: DataFrame, hot: list, block_size: int) -> DataFrame:
+def _all_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Every two blocks of a bucket, except those that both lie in its largest component, which have nothing to add."""
     sizes = members.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.max_by("component", "count").alias("main"),
         F.ceil(F.max("count") / block_size).alias("main_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / block_size).alias("other_blocks"),
     )
     lot = "xxhash64(doc_id, bucket)"
-    block = f"if(component = main, other_blocks + pmod({lot}, main_blocks), pmod({lot}, other_blocks))"
-    facing = "sequence(0, other_blocks + if(component = main, 0, main_blocks) - 1)"
-    unsettled = salted_join(members, buckets.where("other_blocks > 0"), "bucket", hot)
+    # A bucket that fits one tile is not cut at all.
+    is_cut = f"size > {2 * block_size}"
+    own = f"if(component = main, other_blocks + pmod({lot}, main_blocks), pmod({lot}, other_blocks))"
+    block = f"if({is_cut}, {own}, 0)"
+    facing = f"sequence(0, if({is_cut}, other_blocks + if(component = main, 0, main_blocks) - 1, 0))"
+    unsettled = Lookup(buckets.where("other_blocks > 0")).join(members, "bucket")
     return unsettled.selectExpr("*", f"{block} AS block", f"explode({facing}) AS facing")
 
 
-def _propose(tiles: DataFrame, similarity: Similarity, count: int) -> DataFrame:
-    """Each document's ``count`` most promising partners over all its tiles, numbered in ``place``."""
+def _propose(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:
+    """Each document's most promising partners over all its tiles. There may be more after one that ``is_last_try``."""
     tile = ["bucket", "least(block, facing) AS low", "greatest(block, facing) AS high"]
     found = (
         tiles.selectExpr(*tile, "block", "doc_id", "component", "n_shingles", "bitmap")
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
-        .mapInArrow(
-            partial(_search_tiles, percent=similarity.percent, count=count),
-            "doc_id bigint, component bigint, partner bigint, partner_component bigint, distance double",
-        )
+        .mapInArrow(partial(_search_tiles, percent=similarity.percent, count=tries), from_arrow_schema(PROPOSAL))
     )
-    return top_per_group(found.distinct(), ["doc_id"], "distance, partner", count)
+    placed = found.withColumn("place", F.expr("dense_rank() OVER (PARTITION BY doc_id ORDER BY distance, partner)"))
+    return placed.where(F.col("place") <= tries).withColumn("is_last_try", F.col("place") == tries).distinct()
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], percent: int, count: int) -> Iterator[pa.RecordBatch]:
@@ -174,17 +171,18 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], percent: int, count: int) -
         yield pa.record_batch(list(zip(*some, strict=True)), PROPOSAL)
 
 
-def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of components, ``high`` and ``low``, that a proposal links by the exact Jaccard similarity."""
+def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity, hot: list) -> DataFrame:
+    """The pairs of components, ``high`` and ``low``, that a proposal links by the exact Jaccard similarity.
+
+    A last try that fails stays as a link of a component to itself, to show that another sweep is needed.
+    """
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(4)(similarity.shingles)
-        for batch in batches:
-            pairs = zip(batch["text"], batch["partner_text"], strict=True)
-            linked = [similarity.links(shingles(own.as_py()), shingles(other.as_py())) for own, other in pairs]
-            yield batch.select(["high", "low"]).filter(pa.array(linked, pa.bool_()))
+    def confirm(own: pa.Array, others: pa.Array) -> pa.Array:
+        shingles, pairs = lru_cache(4)(similarity.shingles), zip(own, others, strict=True)
+        return pa.array([similarity.links(shingles(a.as_py()), shingles(b.as_py())) for a, b in pairs], pa.bool_())
 
-    with_own = proposals.join(texts, "doc_id")
-    with_both = salted_join(with_own, texts.toDF("partner", "partner_text"), "partner", hot_keys(proposals, "partner"))
-    ends = ["greatest(component, partner_component) AS high", "least(component, partner_component) AS low"]
-    return with_both.selectExpr(*ends, "text", "partner_text").mapInArrow(confirm, "high bigint, low bigint")
+    with_texts = salted_join(proposals.join(texts, "doc_id"), texts.toDF("partner", "partner_text"), "partner", hot)
+    judged = with_texts.withColumn("linked", F.arrow_udf(confirm, "boolean").asNondeterministic()("text", "partner_text"))
+    reached = "if(linked, partner_component, component)"
+    ends = [f"greatest(component, {reached}) AS high", f"least(component, {reached}) AS low"]
+    return judged.where("linked OR is_last_try").selectExpr(*ends, "is_last_try")
