@@ -17,6 +17,12 @@ FEATURE_BITS = 21
 # Besides a word itself, its beginnings of so many bytes are features, which lets inflected forms share a weight.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
+# In training, this share of the words is known only by its first two stems or a few more, like a word never seen.
+UNSEEN_SHARE = 0.15
+
+# The feature that stands for one that is withheld. Its weight stays 0.
+WITHHELD = 0
+
 # Log-odds are kept within this, so that products of odds stay finite.
 MAX_LOG_ODDS = 30
 
@@ -31,12 +37,17 @@ class Chain:
     @classmethod
     def of(cls, words: Words) -> "Chain":
         lengths = words.ends - words.starts
-        kinds = [words.hashes()]
-        kinds += [scramble(words.hashes(size) + np.uint64(2 * size) + (lengths > size)) for size in STEM_BYTES]
+        kinds = [scramble(words.hashes(size) + np.uint64(2 * size) + (lengths > size)) for size in STEM_BYTES]
+        kinds.append(words.hashes())
         continues = np.ones(len(lengths) + 1, bool)
         continues[words.bounds] = False
         return cls(np.array([kind >> np.uint64(64 - FEATURE_BITS) for kind in kinds], np.int32), continues[:-1])
 
+    def partly_unseen(self, random: np.random.Generator) -> "Chain":
+        kinds, words = self.features.shape
+        known = np.where(random.random(words) < UNSEEN_SHARE, random.integers(2, kinds, words), kinds)
+        return Chain(np.where(np.arange(kinds)[:, None] < known, self.features, WITHHELD), self.continues)
+
 
 @dataclass(frozen=True)
 class SpanTagger:
@@ -66,7 +77,9 @@ def fit_tagger(
         tagger.transitions[0] = -MAX_LOG_ODDS
         return tagger
     squares, transition_squares = np.ones_like(tagger.weights), np.ones(2)
+    squares[WITHHELD], random = np.inf, np.random.default_rng(0)
     for chain, tags in islice(cycle(batches), max(min_steps, epochs * len(batches))):
+        chain = chain.partly_unseen(random)
         inside, both = tagger.marginals(chain)
         surprise = tags - inside
         used, places = np.unique(chain.features.ravel(), return_inverse=True)

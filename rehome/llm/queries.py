@@ -7,7 +7,6 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_ch
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.llm.crf import SpanTagger
 from rehome.llm.decontamination import find_leaks, split_items
 from rehome.llm.languages import fit_languages, identify_languages
 from rehome.llm.licenses import scan_licenses
@@ -17,7 +16,7 @@ from rehome.llm.pii import find_personal_data, fit_span_classifier
 from rehome.llm.pii_labelers import BASE_KINDS
 from rehome.llm.token_counts import count_tokens
 from rehome.llm.tokenizing import tokenizer_file
-from rehome.llm.toxicity import fit_on_documents, score_toxicity
+from rehome.llm.toxicity import ToxicityModel, fit_on_documents, score_toxicity
 
 SEQUENCE_LENGTH, END_OF_DOCUMENT = 2048, 1
 
@@ -37,13 +36,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity and offending spans of each document. A fifth is ``held_out`` of training."""
-    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_tagger(spark, folder))
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted.alias("predicted"), "spans")
 
 
-def toxicity_tagger(spark: SparkSession, folder: str) -> SpanTagger:
-    """A tagger trained on the folder's labels, but for the fifth that is held out."""
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model trained on the folder's labels, but for the fifth that is held out."""
     labels = read_table(spark, folder, "labels").where(~_in_fold(0, of=5))
     return fit_on_documents(read_table(spark, folder, "documents"), labels)
 

@@ -1,6 +1,7 @@
 """Toxicity: a conditional random field tags offending words, and their marginals add up to a document's score."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,21 @@ CUE_LIFT, CUE_SURPRISE = 25, 11
 # One text counts for a cue only so many times, so that its own topic does not pass for abuse.
 VOTES_PER_TEXT = 3
 
+# How many offending words a text may be expected to hold before it counts as toxic. Training picks among these.
+TOLERANCES = (0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)
+
 RESULT = "score double, spans array<struct<start: bigint, end: bigint>>"
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    tagger: SpanTagger
+    tolerance: float = TOLERANCES[0]
+
+
 def fit_on_spans(
     examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_SAMPLE_BYTES
-) -> SpanTagger:
+) -> ToxicityModel:
     """Train on texts whose offending words are marked: ``text``, and ``spans`` of ``start`` and ``end`` in code points.
 
     The sample holds at most ``max_examples`` texts and about ``max_bytes``. Rows with a null are passed over, and
@@ -41,12 +51,12 @@ def fit_on_spans(
             for span in next(spans):
                 tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
         batches.append((Chain.of(words), tags))
-    return fit_tagger(batches)
+    return ToxicityModel(fit_tagger(batches))
 
 
 def fit_on_documents(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_SAMPLE_BYTES
-) -> SpanTagger:
+) -> ToxicityModel:
     """Train where only whole texts are labelled: ``labels`` gives ``toxic``, 0 or 1, for some ``doc_id`` of ``docs``.
 
     The words are labelled first. Those of clean texts are all outside, and a word of a toxic text is inside if it
@@ -60,41 +70,47 @@ def fit_on_documents(
     toxic_texts = np.array([row.label for row in rows], bool)
     batches = [(Chain.of(words), np.diff(words.bounds)) for _, words in _training_batches(rows)]
     if not batches:
-        return fit_tagger([])
+        return ToxicityModel(fit_tagger([]))
     chains, sizes = zip(*batches, strict=True)
     text_of = np.repeat(np.arange(len(rows)), np.concatenate(sizes))
     tags = _tag_by_cues(np.hstack([chain.features for chain in chains]), text_of, toxic_texts[text_of])
     cuts = np.cumsum([len(chain.continues) for chain in chains])[:-1]
-    return fit_tagger(list(zip(chains, np.split(tags, cuts), strict=True)))
+    tagger = fit_tagger(list(zip(chains, np.split(tags, cuts), strict=True)))
+    evidence = _evidence(np.concatenate([tagger.marginals(chain)[0] for chain in chains]), text_of, len(rows))
+    return ToxicityModel(tagger, min(TOLERANCES, key=lambda tolerance: ((evidence >= tolerance) != toxic_texts).sum()))
 
 
-def toxicity(spark: SparkSession, tagger: SpanTagger, text: Column | str = "text") -> Column:
+def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
     """For each whole text, a struct of its ``score`` from 0 to 1 and the ``spans`` that offend, in code points.
 
-    A span is a run of words whose marginals reach a half. The score is the chance that any word offends, with
-    each marginal squared, so that the faint doubts about a long text's many words do not add up to a verdict.
+    A span is a run of words whose marginals reach a half. The score is a half where the marginals add up to the
+    model's tolerance. They are squared first, so that faint doubts about a long text's many words make no verdict.
     A text that is null or has no words scores 0.
     """
-    shared = share(spark, tagger)
+    shared = share(spark, model)
     return per_text(lambda texts: _judge(shared.value, texts), RESULT, text)
 
 
-def score_toxicity(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` and ``spans`` of ``toxicity`` to every row, replacing columns of those names."""
-    found = toxicity(docs.sparkSession, tagger)
+    found = toxicity(docs.sparkSession, model)
     return docs.withColumns({"score": found["score"], "spans": found["spans"]})
 
 
-def drop_toxic(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text scores under the threshold. Null and empty texts stay."""
-    return docs.where(toxicity(docs.sparkSession, tagger)["score"] < threshold)
+    return docs.where(toxicity(docs.sparkSession, model)["score"] < threshold)
+
+
+def _evidence(marginals: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
+    return np.bincount(text_of, marginals**2, texts)
 
 
-def _judge(tagger: SpanTagger, texts: Texts) -> pa.Array:
+def _judge(model: ToxicityModel, texts: Texts) -> pa.Array:
     words = Words(texts, ALPHANUMERIC)
     chain, text_of = Chain.of(words), owners(words.bounds)
-    marginals, _ = tagger.marginals(chain)
-    harmless = np.bincount(text_of, np.log1p(-np.minimum(marginals**2, 1 - 1e-12)), len(texts))
+    marginals, _ = model.tagger.marginals(chain)
+    scores = 1 - 0.5 ** (_evidence(marginals, text_of, len(texts)) / model.tolerance)
 
     inside = marginals >= 0.5
     extends = np.append(inside & np.roll(inside, 1) & chain.continues, False)
@@ -102,7 +118,7 @@ def _judge(tagger: SpanTagger, texts: Texts) -> pa.Array:
     rows = text_of[firsts]
     spans = struct_of(start=texts.code_points(rows, words.starts[firsts]), end=texts.code_points(rows, words.ends[lasts]))
     lists = pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds).astype(np.int32), spans)
-    return struct_of(score=(1 - np.exp(harmless)).round(6), spans=lists)
+    return struct_of(score=scores.round(6), spans=lists)
 
 
 def _collect_sample(examples: DataFrame, max_examples: int, max_bytes: int) -> list[Row]:
@@ -114,7 +130,7 @@ def _collect_sample(examples: DataFrame, max_examples: int, max_bytes: int) -> l
     return drawn.orderBy(draw("text"), "label").limit(max_examples).collect()
 
 
-def _training_batches(rows: Sequence[Row]):
+def _training_batches(rows: Sequence[Row]) -> Iterator[tuple[Texts, Words]]:
     for texts in slices(pa.array([row.text for row in rows], pa.large_binary()), BATCH_BYTES):
         yield texts, Words(texts, ALPHANUMERIC)
 
@@ -122,7 +138,7 @@ def _training_batches(rows: Sequence[Row]):
 def _tag_by_cues(features: np.ndarray, text_of: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
     """Which words stand in a toxic text and have a feature that marks toxic texts."""
     # A word between the same two neighbours is evidence only once, however often its passage was copied.
-    contexts = gram_hashes(np.pad(features[0], 1).astype(np.uint64), 3) + in_toxic
+    contexts = gram_hashes(np.pad(features[-1], 1).astype(np.uint64), 3) + in_toxic
     evidence = np.unique(contexts, return_index=True)[1]
     toxic, clean = evidence[in_toxic[evidence]], evidence[~in_toxic[evidence]]
     cued = np.zeros(len(in_toxic), bool)

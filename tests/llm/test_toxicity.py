@@ -17,7 +17,7 @@ LABELS = "doc_id bigint, toxic int"
 
 
 @pytest.fixture(scope="module")
-def tagger(spark):
+def model(spark):
     chance = random.Random(0)
     toxic = [" ".join(f"{prose(chance, 20)} {chance.choice(INSULTS)}" for _ in range(3)) for _ in range(60)]
     rows = [*enumerate(toxic + [prose(chance, 60) for _ in range(300)]), *odd_rows()]
@@ -38,10 +38,10 @@ def test_marginals_match_enumeration(length):
     assert both == pytest.approx(odds @ pairs / odds.sum(), rel=1e-5)
 
 
-def test_spans_are_found_anywhere_in_code_points(spark, tagger):
+def test_spans_are_found_anywhere_in_code_points(spark, model):
     chance = random.Random(1)
     texts = ["😀 été Blorp quizzle, then grumbov.", f"{prose(chance, 50_000)} blorp", prose(chance, 50_000)]
-    found = score_toxicity(documents(spark, enumerate(texts)), tagger).sort("doc_id").collect()
+    found = score_toxicity(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
     marked = [[row.text[span.start : span.end] for span in row.spans] for row in found]
     assert marked == [["Blorp quizzle", "grumbov"], ["blorp"], []]
     assert [row.score >= 0.5 for row in found] == [True, True, False]
@@ -52,14 +52,14 @@ def test_training_on_marked_spans(spark):
     leads = [f"é {prose(chance, 10)} " for _ in range(40)]
     rows = [(f"{lead}blorp {prose(chance, 5)}", [(len(lead), len(lead) + 5)]) for lead in leads]
     rows += [(prose(chance, 20), []), (None, []), ("blorp", None)]
-    tagger = fit_on_spans(spark.createDataFrame(rows, "text string, spans array<struct<start: bigint, end: bigint>>"))
-    assert score_toxicity(documents(spark, [(1, "thanre blorp")]), tagger).first().spans == [(7, 12)]
+    model = fit_on_spans(spark.createDataFrame(rows, "text string, spans array<struct<start: bigint, end: bigint>>"))
+    assert score_toxicity(documents(spark, [(1, "thanre blorp")]), model).first().spans == [(7, 12)]
 
 
-def test_odd_rows_stay_and_toxic_ones_go(spark, tagger):
+def test_odd_rows_stay_and_toxic_ones_go(spark, model):
     docs = documents(spark, [*odd_rows(), (1, "you blorp, you quizzle")])
-    assert_rows(drop_toxic(docs, tagger), with_clashing(odd_rows()))
-    assert_rows(score_toxicity(docs, tagger).where("doc_id IN (900, 901)").select("score", "spans"), [(0.0, [])] * 2)
+    assert_rows(drop_toxic(docs, model), with_clashing(odd_rows()))
+    assert_rows(score_toxicity(docs, model).where("doc_id IN (900, 901)").select("score", "spans"), [(0.0, [])] * 2)
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
@@ -68,8 +68,8 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
     assert drop_toxic(docs, fit_on_documents(docs, frame(spark, LABELS, labels))).count() == 1
 
 
-def test_no_rows(spark, tagger):
-    assert score_toxicity(documents(spark, []), tagger).collect() == []
+def test_no_rows(spark, model):
+    assert score_toxicity(documents(spark, []), model).collect() == []
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
