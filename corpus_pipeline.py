@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from rehome.llm.decontamination import drop_contaminated, split_items
 from rehome.llm.near_duplicates import drop_near_duplicates
 from rehome.llm.pii import fit_span_classifier, redact
-from rehome.llm.queries import packing_manifest, read_table, toxicity_tagger
+from rehome.llm.queries import packing_manifest, read_table, toxicity_model
 from rehome.llm.toxicity import drop_toxic
 from rehome.runtime import checkpoint
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a tagger trained on the folder's labels rejects. Repeated rows are judged alike."""
-    return drop_toxic(docs, toxicity_tagger(spark, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
