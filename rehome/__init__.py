@@ -3,6 +3,6 @@
 Every job is a function of ``(spark, source, ...)`` that returns a DataFrame. The README lists them.
 """
 
-from rehome.config import MigrationConfig
+from rehome.config import Field, MigrationConfig
 
-__all__ = ["MigrationConfig"]
+__all__ = ["Field", "MigrationConfig"]

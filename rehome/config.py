@@ -25,6 +25,40 @@ EMPTY_PARAGRAPHS = ("<p>&nbsp;</p>", '<p class="italic">&nbsp;</p>')
 SPAM_NAME_BYTES = 50
 
 
+@dataclass(frozen=True)
+class Field:
+    """A column of the source's fields table that becomes an attribute.
+
+    Attributes:
+        key: The attribute's ``meta_key``, if it is not the column's name.
+        keep_null: Whether a null value gives a row too.
+        cut: If set, only so many code points of the value are kept.
+    """
+
+    column: str
+    key: str | None = None
+    keep_null: bool = False
+    cut: int | None = None
+
+    @property
+    def meta_key(self) -> str:
+        return self.key or self.column
+
+
+# The two flags give a row even where they are null, and the deadline loses its time of day.
+SCHOLARSHIP_FIELDS = (
+    Field("field_need_value", keep_null=True),
+    Field("field_uf_value", keep_null=True),
+    Field("field_gpa_value"),
+    Field("field_deadline_value", cut=10),
+    Field("field_value_value"),
+    Field("field_expire_value"),
+)
+
+# All taxonomies, in the order in which their terms get ids.
+TAXONOMIES = ("category", "degree", "class", "major")
+
+
 @dataclass(frozen=True)
 class MigrationConfig:
     """Settings of a migration.
@@ -39,6 +73,9 @@ class MigrationConfig:
         degree_index_type: The type of the search-index rows that name degrees.
         class_standings: The codebook of the class taxonomy.
         unknown_major: If set, the one major, such as 'Others', that all values without a code go to.
+        fields: The fields that become attributes, with their keys, null rules and cuts.
+        taxonomy_names: The names under which the migration stores its taxonomies, where they differ.
+        tag_renames: The standing taxonomies that retagging renames, each with its new name.
     """
 
     post_types: Mapping[str, str] = field(default_factory=lambda: {"scholarship": "post"})
@@ -50,14 +87,25 @@ class MigrationConfig:
     degree_index_type: str = "field_15"
     class_standings: Mapping[int, str] = field(default_factory=lambda: dict(CLASS_STANDINGS))
     unknown_major: str | None = None
+    fields: Sequence[Field] = SCHOLARSHIP_FIELDS
+    taxonomy_names: Mapping[str, str] = field(default_factory=dict)
+    tag_renames: Mapping[str, str] = field(default_factory=lambda: {"post_tag": "category"})
 
     def __post_init__(self) -> None:
         ZoneInfo(self.time_zone)
-        for name in ("post_types", "degrees", "class_standings"):
+        for name in ("post_types", "degrees", "class_standings", "fields"):
             if not getattr(self, name):
                 raise ValueError(f"{name} must not be empty")
         if len(self.degrees_by_folded_name) < len(self.degrees):
             raise ValueError("degrees must differ in more than case and trailing spaces")
+        if len({listed.meta_key for listed in self.fields}) < len(self.fields):
+            raise ValueError("fields must have different keys")
+        if set(self.taxonomy_names) - set(TAXONOMIES) or len({*map(self.target_taxonomy, TAXONOMIES)}) < len(TAXONOMIES):
+            raise ValueError(f"taxonomy_names must keep {', '.join(TAXONOMIES)} apart and name no others")
+
+    def target_taxonomy(self, taxonomy: str) -> str:
+        """The name that one of the migration's taxonomies has in the target."""
+        return self.taxonomy_names.get(taxonomy, taxonomy)
 
     @property
     def degrees_by_folded_name(self) -> dict[str, str]:
@@ -70,6 +118,8 @@ class MigrationConfig:
         settings = json.loads(text)
         if "class_standings" in settings:
             settings["class_standings"] = {int(k): v for k, v in settings["class_standings"].items()}
+        if "fields" in settings:
+            settings["fields"] = tuple(Field(**listed) for listed in settings["fields"])
         return cls(**settings)
 
 

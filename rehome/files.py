@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not cover."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,7 @@ class FileSystem:
     """The Hadoop file system that holds ``path``, set up as the session has it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -23,6 +25,34 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(path))]
 
+    def read_text(self, path: str) -> str:
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str = "") -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self._files.create(self._path(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def also_holds(self, path: str) -> bool:
+        """Whether another path lies on this file system."""
+        return self._path(path).getFileSystem(self._files.getConf()).getUri().equals(self._files.getUri())
+
+    def move(self, path: str, to: str) -> None:
+        """Give a folder that the running job has written a name that is still free."""
+        self._files.mkdirs(self._path(to).getParent())
+        if not self._files.rename(self._path(path), self._path(to)):
+            raise OSError(f"cannot move {path} to {to}")
+
+    def put_in_place(self, path: str, of: str) -> None:
+        """Make a file that the running job has written the new content of another, in one step where that can be done."""
+        jvm = self._spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(*[self._files.makeQualified(self._path(name)) for name in (path, of)], options)
+
     def remove(self, path: str) -> None:
         """Delete a folder. This is only for folders that the running job has itself named and written."""
         self._files.delete(self._path(path), True)

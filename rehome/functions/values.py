@@ -22,6 +22,11 @@ def translate(value: Column | str, mapping: Mapping) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(mapping.items()))), value)
 
 
+def rename(value: Column | str, names: Mapping) -> Column:
+    """Like ``translate``, but a value that is not in the mapping stays as it is."""
+    return F.coalesce(translate(value, names), value) if names else _column(value)
+
+
 def map_flag(value: Column | str, match: object, yes: str, no: str) -> Column:
     """``yes`` where the value equals ``match``, otherwise ``no``, for null too."""
     return F.when(_column(value) == match, yes).otherwise(no)

@@ -29,7 +29,7 @@ from rehome.plans.labels import (
 from rehome.plans.posts import published_nodes
 from rehome.runtime import scratch_path
 from rehome.schema import Table, columns
-from rehome.sources.folders import FolderStore
+from rehome.sources.exports import export_json
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
 from rehome.sources.tables import CLASS_VALUES, MAJOR_CODES, SEARCH_INDEX
@@ -84,11 +84,11 @@ def export_search_catalog(
 ) -> DataFrame:
     """Export a JSON document for each published post, with its terms and fields, and read them back.
 
-    The documents are JSON lines under ``<target>/search_catalog``. A new export takes the place of the
-    last one only once it is complete.
+    The documents are JSON lines directly in ``<target>/search_catalog``, where the front end reads them. A new
+    export takes the place of the last one only once it is complete.
     """
-    store = FolderStore(spark, target or scratch_path(spark, "export"), "json", ignoreNullFields="false")
-    return store.save(SEARCH_CATALOG, search_documents(Site(spark, source, config)))
+    folder = f"{str(target or scratch_path(spark, 'export')).rstrip('/')}/{SEARCH_CATALOG.name}"
+    return export_json(SEARCH_CATALOG, search_documents(Site(spark, source, config)), folder)
 
 
 def search_listings(

@@ -1,14 +1,17 @@
 """Jobs that change stored tables instead of rebuilding them.
 
-A table that the target does not have yet is first written from the source. Every change takes effect in one
-step, so a stopped job loses nothing, and running a job twice leaves the same table as running it once.
+The target may be a folder, a catalog or a database, and columns that only it has are kept. Every change is written
+in full before it is made, so a stopped job loses nothing, and running a job twice leaves the same tables as once.
 """
 
+from rehome.maintenance.catch_up import catch_up_site
+from rehome.maintenance.in_place import maintain_target_in_place
 from rehome.maintenance.posts import drop_stranded_rows, expire_posts, purge_attributes, sync_posts
 from rehome.maintenance.terms import (
     add_missing_terms,
     merge_duplicate_terms,
     remap_link_ids,
+    remap_stored_links,
     resolve_index_words,
     retag_as_category,
     upsert_terms,
@@ -16,11 +19,14 @@ from rehome.maintenance.terms import (
 
 __all__ = [
     "add_missing_terms",
+    "catch_up_site",
     "drop_stranded_rows",
     "expire_posts",
+    "maintain_target_in_place",
     "merge_duplicate_terms",
     "purge_attributes",
     "remap_link_ids",
+    "remap_stored_links",
     "resolve_index_words",
     "retag_as_category",
     "sync_posts",

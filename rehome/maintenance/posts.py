@@ -18,8 +18,8 @@ from rehome.plans.site import site_tables
 from rehome.plans.taxonomies import with_link_counts
 from rehome.runtime import checkpoint
 from rehome.schema import Table, columns
-from rehome.sources.folders import FolderStore
-from rehome.sources.locations import Location, open_folder
+from rehome.sources.base import Store
+from rehome.sources.locations import Location, open_editor
 from rehome.sources.site import Site
 from rehome.sources.tables import POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY
 
@@ -42,9 +42,9 @@ def sync_posts(
     Posts are compared by revision id alone, and bodies are joined only to the changes, which are usually
     few enough to spare them a shuffle. The ``action`` is 'insert', 'update', 'delete' or 'keep'. The merged
     table replaces the earlier one in one step, so a stopped merge loses nothing. With no earlier load every
-    post is inserted.
+    post is inserted. The bodies are kept in ``synced_posts``; ``catch_up_site`` updates the migrated site itself.
     """
-    site, store = Site(spark, source, config), open_folder(spark, target)
+    site, store = Site(spark, source, config), open_editor(spark, target)
     if not store.exists(SYNCED_POSTS):
         store.truncate(SYNCED_POSTS)
     earlier = store.read(SYNCED_POSTS)
@@ -78,7 +78,7 @@ def expire_posts(
     expires. The job updates the posts table where the target has one. Otherwise it keeps only ids and
     statuses, in ``post_statuses``.
     """
-    site, store = Site(spark, source, config), open_folder(spark, target)
+    site, store = Site(spark, source, config), open_editor(spark, target)
     table = POSTS if store.exists(POSTS) else POST_STATUSES
     posts = store.read_or_create(
         table, lambda: post_nodes(site).withColumns({"id": F.col("nid"), "post_status": post_status()})
@@ -104,7 +104,7 @@ def drop_stranded_rows(
     The migration moves those of every node, so a term's count can promise more posts than its page lists.
     The counts are stored anew. Without a ``target``, the source is first migrated into a scratch folder.
     """
-    store = open_folder(spark, target)
+    store = open_editor(spark, target)
     if target is None:
         store.replace_tables(site_tables(Site(spark, source, config)))
     posts = store.read(POSTS).selectExpr("id AS nid", "true AS has_post")
@@ -112,8 +112,9 @@ def drop_stranded_rows(
     links = salted_join(links, posts, "nid", hot_keys(links, "nid"), "left")
     attributes = store.read(POSTMETA).selectExpr("*", "post_id AS nid").join(posts, "nid", "left")
 
-    store.replace_tables({RELATIONSHIPS: links.where("has_post"), POSTMETA: attributes.where("has_post")})
-    store.replace(TAXONOMY, with_link_counts(store.read(TAXONOMY), store.read(RELATIONSHIPS)))
+    store.replace(POSTMETA, attributes.where("has_post"))
+    staying = store.save(RELATIONSHIPS, links.where("has_post"))
+    store.replace(TAXONOMY, with_link_counts(store.read(TAXONOMY), staying))
     return (
         union_batches([links, attributes])
         .where("has_post IS NULL")
@@ -122,7 +123,7 @@ def drop_stranded_rows(
     )
 
 
-def append_attributes(store: FolderStore, batches: Sequence[DataFrame]) -> None:
+def append_attributes(store: Store, batches: Sequence[DataFrame]) -> None:
     """Append batches to the attribute table by column name, repeats included: all of them or none."""
     store.append(POSTMETA, union_batches(batches))
 
@@ -138,7 +139,7 @@ def purge_attributes(
     By default these are the degree, class and major rows, which are redundant once they have become
     taxonomies. The deleted keys and those in ``also_report`` are listed even if they have no row.
     """
-    store = open_folder(spark, target)
+    store = open_editor(spark, target)
     before = store.read(POSTMETA)
     after = store.save(POSTMETA, delete_where(before, before["meta_key"].isin(list(keys))))
     rows = union_batches(

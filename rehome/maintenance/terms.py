@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.text import fold, slugify
+from rehome.functions.values import rename
 from rehome.operators.keys import assign_ids, largest, remap_keys
+from rehome.operators.lookups import lookup_scalar
 from rehome.operators.mutations import seed_rows, update_where, upsert_replace
 from rehome.operators.reshape import conform_schema
-from rehome.operators.skew import salted_join
+from rehome.operators.skew import hot_keys, salted_join
 from rehome.plans.categories import build_categories
 from rehome.runtime import checkpoint, concurrently
 from rehome.schema import Table, columns
 from rehome.sources.base import Store
-from rehome.sources.locations import Location, open_folder, open_target
+from rehome.sources.locations import Location, open_editor, open_target
 from rehome.sources.site import Site
-from rehome.sources.tables import SEARCH_INDEX, STANDING_TERMS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
+from rehome.sources.tables import RELATIONSHIPS, SEARCH_INDEX, STANDING_TERMS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
 
 TERM_SURVIVORS = Table("term_survivors", columns(old_tid="bigint", tid="bigint", name="string"), key=("old_tid",))
 MERGED_LINKS = Table(
@@ -40,12 +42,12 @@ def upsert_terms(
     A category replaces the whole row that has its id. The resulting table is returned with what happened
     to each row: 'replaced', 'inserted' or 'kept'.
     """
-    site, store = Site(spark, source, config), open_folder(spark, target)
+    site, store = Site(spark, source, config), open_editor(spark, target)
     standing = _standing(site, store, TERMS)
     batch = checkpoint(
-        build_categories(site)
-        .join(standing.selectExpr("term_id", "'replaced' AS action"), "term_id", "left")
-        .selectExpr(*TERMS.columns, "coalesce(action, 'inserted') AS action")
+        store.fit(TERMS, build_categories(site))
+        .join(standing.selectExpr("term_id", "'replaced' AS action").distinct(), "term_id", "left")
+        .fillna({"action": "inserted"})
     )
     merged = upsert_replace(standing.selectExpr("*", "'kept' AS action"), batch, TERMS.key)
     store.replace(TERMS, merged)
@@ -63,7 +65,7 @@ def add_missing_terms(
     Names that differ only in case or trailing spaces count as one, and blank names not at all. New ids
     follow the largest standing one without gaps, in the order of the names.
     """
-    site, store = Site(spark, source, config), open_folder(spark, target)
+    site, store = Site(spark, source, config), open_editor(spark, target)
     standing = _standing(site, store, TERMS)
     names = seed_rows(site[TERM_DATA].selectExpr("name"), ["name"], [(degree,) for degree in config.degrees])
     missing = (
@@ -85,16 +87,16 @@ def retag_as_category(
     spark: SparkSession,
     source: Location,
     target: Location | None = None,
-    old_taxonomy: str = "post_tag",
-    new_taxonomy: str = "category",
+    config: MigrationConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Turn all tags in the target's taxonomy table into categories, and return its rows with their terms.
 
-    No row is added, merged or removed, even where a category of the same name exists.
+    The settings' ``tag_renames`` say which taxonomies become which. No row is added, merged or removed, even where a
+    category of the same name exists.
     """
-    site, store = Site(spark, source), open_folder(spark, target)
+    site, store = Site(spark, source), open_editor(spark, target)
     terms, rows = concurrently(spark, lambda table: _standing(site, store, table), (TERMS, TAXONOMY))
-    retagged = update_where(rows, {"taxonomy": F.lit(new_taxonomy)}, rows["taxonomy"] == old_taxonomy)
+    retagged = update_where(rows, {"taxonomy": rename("taxonomy", config.tag_renames)})
     named = store.save(TAXONOMY, retagged).join(terms, "term_id", "left")
     return named.selectExpr("term_taxonomy_id", *TERMS.columns, "taxonomy")
 
@@ -114,6 +116,23 @@ def remap_link_ids(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+def remap_stored_links(spark: SparkSession, target: Location, once_as: str = "remap") -> DataFrame:
+    """Rewrite a target's links from term ids to taxonomy ids, as ``remap_link_ids`` reports, and return the table.
+
+    A term with several taxonomy rows gives no answer, like an unknown one. Remapping twice would scramble the links,
+    so the target's journal notes it under ``once_as``, and a later run under that name changes nothing.
+    """
+    editor, key = open_editor(spark, target), "term_taxonomy_id"
+    if not editor.journal.holds(once_as):
+        links, rows = editor.read(RELATIONSHIPS).withColumnRenamed(key, "old_id"), editor.read(TAXONOMY)
+        answers = lookup_scalar(rows.select("term_id").distinct(), rows, "term_id", key)
+        mapping = answers.selectExpr("term_id AS old_id", f"{key} AS wanted_id")
+        moves = remap_keys(links.select("object_id", "old_id").distinct(), "object_id", mapping, hot_keys(links, "old_id"))
+        remapped = links.join(moves, ["object_id", "old_id"], "left").withColumn(key, F.coalesce("new_id", "old_id"))
+        editor.replace_tables({RELATIONSHIPS: remapped}, once_as)
+    return editor.read(RELATIONSHIPS)
+
+
 def resolve_index_words(spark: SparkSession, source: Location) -> DataFrame:
     """Link nodes to the target's standing terms whose names are among their indexed words.
 

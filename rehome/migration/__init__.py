@@ -1,7 +1,9 @@
 """The move itself, of the whole site at once or of one kind of content at a time."""
 
+from rehome.migration.backups import back_up_target, restore_target, roll_back_migration
 from rehome.migration.databases import migrate_site_between_databases
 from rehome.migration.dumps import load_dump
+from rehome.migration.merging import merge_site_into_target
 from rehome.migration.posts import (
     conform_posts,
     migrate_post_attributes,
@@ -9,7 +11,7 @@ from rehome.migration.posts import (
     migrate_posts_with_options,
     number_attribute_rows,
 )
-from rehome.migration.site import empty_target, migrate_site
+from rehome.migration.site import empty_target, migrate_into_existing_schema, migrate_site, migrate_site_with_settings
 from rehome.migration.taxonomies import (
     migrate_categories,
     migrate_classes,
@@ -22,22 +24,28 @@ from rehome.migration.taxonomies import (
 from rehome.migration.verification import compare_targets, verify_target
 
 __all__ = [
+    "back_up_target",
     "compare_targets",
     "conform_posts",
     "empty_target",
     "load_dump",
+    "merge_site_into_target",
     "migrate_categories",
     "migrate_classes",
     "migrate_degrees",
+    "migrate_into_existing_schema",
     "migrate_majors",
     "migrate_post_attributes",
     "migrate_posts",
     "migrate_posts_with_options",
     "migrate_site",
     "migrate_site_between_databases",
+    "migrate_site_with_settings",
     "migrate_term_links",
     "migrate_vocabulary",
     "number_attribute_rows",
     "recount_terms",
+    "restore_target",
+    "roll_back_migration",
     "verify_target",
 ]

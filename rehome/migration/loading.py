@@ -1,6 +1,6 @@
 """Putting finished tables into a target, and reporting on what it then holds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rehome.operators.keys import require_unique
 from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
+from rehome.runtime import checkpoint, concurrently
 from rehome.schema import Table
 from rehome.sources.base import Source, Store
 from rehome.sources.tables import TARGET_TABLES
@@ -18,15 +19,38 @@ def check_keys(contents: Mapping[Table, DataFrame]) -> None:
     require_unique({table.name: rows.selectExpr(*table.key) for table, rows in contents.items()})
 
 
-def load_site(target: Store, contents: Mapping[Table, DataFrame]) -> None:
-    """Check the keys, empty all seven target tables, and fill those that have contents.
+class Load:
+    """Rows on their way into a target, which is not touched until all of them are computed, fitted and checked."""
 
-    Nothing is touched unless the keys are sound. Emptying everything first means that a stopped load
-    never leaves new links beside old terms; running it again completes it.
-    """
-    check_keys(contents)
-    target.reset_tables(TARGET_TABLES)
-    target.replace_tables(contents)
+    def __init__(self, target: Store):
+        self.target = target
+        self.staged: dict[Table, DataFrame] = {}
+
+    def stage(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Fit the rows to the table as the target has it, write them to the shared folder, and return them from there."""
+        stored, fitted = self.target.prepare(table, rows.selectExpr(*table.casts))
+        self.staged[stored] = checkpoint(fitted)
+        return self.staged[stored]
+
+    def stage_tables(self, contents: Mapping[Table, DataFrame]) -> None:
+        concurrently(self.target.spark, lambda table: self.stage(table, contents[table]), contents)
+
+    def publish(self, emptied: Sequence[Table] = ()) -> None:
+        """Check the staged keys, empty the given tables, and put the staged rows in place.
+
+        Emptying first means that a stopped load never leaves new links beside old terms; running it again completes
+        it. A folder takes the staged files as they are, so they can no longer be read from the shared folder.
+        """
+        check_keys(self.staged)
+        self.target.reset_tables(emptied)
+        concurrently(self.target.spark, lambda table: self.target.load(table, self.staged[table]), self.staged)
+
+
+def load_tables(target: Store, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> None:
+    """Stage the contents and publish them."""
+    load = Load(target)
+    load.stage_tables(contents)
+    load.publish(emptied)
 
 
 def measure_site(target: Source) -> DataFrame:

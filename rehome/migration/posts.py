@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.migration.loading import check_keys
+from rehome.migration.loading import load_tables
 from rehome.operators.keys import assign_ids
 from rehome.operators.reshape import conform_schema, count_repairs
 from rehome.plans.attributes import build_attributes
@@ -42,9 +42,9 @@ def migrate_posts(
     has lost this revision gives no post. Empty paragraphs are removed, the name is the last segment of
     the node's smallest alias, and missing text becomes ''.
     """
-    posts = build_posts(Site(spark, source, config))
-    check_keys({POSTS: posts})
-    return open_target(spark, target).save(POSTS, posts)
+    store = open_target(spark, target)
+    load_tables(store, {POSTS: build_posts(Site(spark, source, config))})
+    return store.read(POSTS)
 
 
 def migrate_posts_with_options(
@@ -69,13 +69,20 @@ def migrate_posts_with_options(
     return migrate_posts(spark, source, target, config)
 
 
-def migrate_post_attributes(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
-    """Turn the six fields of each node's latest version into key/value rows, and return them as written.
+def migrate_post_attributes(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    config: MigrationConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Turn the fields of each node's latest version into key/value rows, and return them as written.
 
-    The two flags always give a row. The other fields give none where they are null, and an older version
-    never fills in. The deadline is cut to its date.
+    By default the two flags always give a row. The other fields give none where they are null, and an older
+    version never fills in. The deadline is cut to its date.
     """
-    return open_target(spark, target).save(POSTMETA, build_attributes(Site(spark, source)))
+    store = open_target(spark, target)
+    store.replace(*store.prepare(POSTMETA, build_attributes(Site(spark, source, config))))
+    return store.read(POSTMETA)
 
 
 def number_attribute_rows(spark: SparkSession, source: Location) -> DataFrame:

@@ -6,73 +6,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.migration.loading import check_keys
-from rehome.operators.keys import largest
-from rehome.operators.reshape import conform_schema
+from rehome.migration.loading import check_keys, load_tables
+from rehome.operators.keys import assign_ids, largest_of
+from rehome.operators.reshape import union_batches
 from rehome.operators.skew import hot_keys, salted_join
 from rehome.plans.taxonomies import (
-    NO_IDS_TAKEN,
     TakenIds,
     build_taxonomies,
     build_vocabulary,
     taxonomy_tables,
+    under_target_names,
     with_link_counts,
 )
 from rehome.runtime import checkpoint
 from rehome.schema import Table
 from rehome.sources.base import Store
-from rehome.sources.locations import Location, open_folder, open_target
+from rehome.sources.editing import Editor
+from rehome.sources.locations import Location, open_editor, open_target
 from rehome.sources.site import Site
 from rehome.sources.tables import RELATIONSHIPS, TAXONOMY, TERMS
 
 CATEGORY_COLUMNS = ("term_id", "name", "slug", "term_group", "taxonomy", "description", "parent")
 
-
-def _uncounted(vocabulary: DataFrame) -> dict[Table, DataFrame]:
-    return {TERMS: vocabulary, TAXONOMY: conform_schema(vocabulary, TAXONOMY)}
-
-
-def _other_taxonomies(store: Store, taxonomy: str) -> dict[Table, DataFrame]:
-    """What the target holds outside one taxonomy, for each table that it has."""
-    if not store.exists(TAXONOMY):
-        return {}
-    rows = store.read(TAXONOMY).where(F.col("taxonomy") != taxonomy)
-    kept = {TAXONOMY: rows}
-    if store.exists(TERMS):
-        kept[TERMS] = store.read(TERMS).join(rows, "term_id", "left_semi")
-    if store.exists(RELATIONSHIPS):
-        links, key = store.read(RELATIONSHIPS), "term_taxonomy_id"
-        kept[RELATIONSHIPS] = salted_join(links, rows.selectExpr(key), key, hot_keys(links, key))
+Tables = dict[Table, DataFrame]
+
+
+def _outside(editor: Editor, taxonomy: str) -> Tables:
+    """What the target holds apart from one taxonomy. A term is part of that only if it is in no other."""
+    kept = {table: editor.read(table) for table in (TERMS, TAXONOMY, RELATIONSHIPS) if editor.exists(table)}
+    if TAXONOMY not in kept:
+        return kept
+    is_inside = F.col("taxonomy").eqNullSafe(taxonomy)
+    only_inside = kept[TAXONOMY].groupBy("term_id").agg(F.every(is_inside).alias("goes")).where("goes")
+    kept[TAXONOMY] = kept[TAXONOMY].where(~is_inside)
+    if TERMS in kept:
+        kept[TERMS] = kept[TERMS].join(only_inside, "term_id", "left_anti")
+    if RELATIONSHIPS in kept:
+        links, key = kept[RELATIONSHIPS], "term_taxonomy_id"
+        kept[RELATIONSHIPS] = salted_join(links, kept[TAXONOMY].select(key), key, hot_keys(links, key), "left_semi")
     return kept
 
 
-def _taken_ids(kept: dict[Table, DataFrame]) -> TakenIds:
-    return TakenIds(*[largest(kept[TAXONOMY], column) for column in TakenIds._fields]) if kept else NO_IDS_TAKEN
+def _taken_ids(kept: Tables) -> TakenIds:
+    holders = ([rows.select(column) for table, rows in kept.items() if column in table.columns] for column in TakenIds._fields)
+    return TakenIds(*[largest_of(ids) if ids else 0 for ids in holders])
+
+
+def _make_room(kept: Tables, categories: DataFrame) -> Tables:
+    """Free the categories' term ids. A standing term there is either that very category, or is given a new id."""
+    kept, wanted = dict(kept), categories.select("term_id")
+    holders = [kept[table].select("term_id") for table in (TERMS, TAXONOMY) if table in kept]
+    if not holders:
+        return kept
+    in_the_way = wanted.join(union_batches(holders), "term_id", "left_semi")
+    if TERMS in kept:
+        same = categories.join(kept[TERMS], ["term_id", "name", "slug"], "left_semi").select("term_id")
+        in_the_way, kept[TERMS] = (rows.join(same, "term_id", "left_anti") for rows in (in_the_way, kept[TERMS]))
+    moves = assign_ids(in_the_way, "new_id", ["term_id"], largest_of([wanted, *holders]))
+    for table, column in ((TERMS, "term_id"), (TAXONOMY, "term_id"), (TAXONOMY, "parent")):
+        if table in kept:
+            moved = salted_join(kept[table], moves.toDF(column, "new_id"), column, [0], "left")
+            kept[table] = moved.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
+    return kept
 
 
-def _write_beside(store: Store, contents: dict[Table, DataFrame], kept: dict[Table, DataFrame]) -> None:
+def _replace_taxonomy(
+    site: Site, store: Store, taxonomy: str, shown: Sequence[str] = (), with_links: bool = True
+) -> tuple[DataFrame, DataFrame | None]:
+    """Replace one taxonomy's terms and links, keep all else, and return its vocabulary and links."""
+    editor, links = Editor(store), None
+    kept = _outside(editor, site.config.target_taxonomy(taxonomy))
+    if with_links:
+        vocabulary, links = build_taxonomies(site, [taxonomy], _taken_ids(kept))
+        links = checkpoint(links.selectExpr(*RELATIONSHIPS.columns, *shown))
+    else:
+        vocabulary = build_vocabulary(site, [taxonomy], _taken_ids(kept))
+    contents = taxonomy_tables(site, vocabulary, links) | ({RELATIONSHIPS: links} if with_links else {})
     if kept:
-        contents = contents | {
-            table: rows.unionByName(contents[table].selectExpr(*table.casts)) for table, rows in kept.items()
-        }
         check_keys(contents)
-    store.replace_tables(contents)
-
-
-def _replace_taxonomy(
-    site: Site, store: Store, taxonomy: str, shown: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Replace one taxonomy's terms and links, leave the others alone, and return its vocabulary and links."""
-    kept = _other_taxonomies(store, taxonomy)
-    vocabulary, links = build_taxonomies(site, [taxonomy], _taken_ids(kept))
-    links = checkpoint(links.selectExpr(*RELATIONSHIPS.columns, *shown))
-    _write_beside(store, taxonomy_tables(vocabulary, links), kept)
-    return vocabulary, links.drop("term_taxonomy_id")
+        kept = _make_room(kept, vocabulary) if taxonomy == "category" else kept
+        merged = {table: rows.unionByName(editor.fit(table, contents[table])) for table, rows in kept.items()}
+        editor.replace_tables(contents | merged)
+    else:
+        store.replace_tables(contents)
+    return under_target_names(vocabulary, site.config), links
 
 
 def _migrate_labels(site: Site, target: Location | None, taxonomy: str) -> DataFrame:
-    _, links = _replace_taxonomy(site, open_folder(site.spark, target), taxonomy, shown=["name", "slug"])
-    return links
+    _, links = _replace_taxonomy(site, open_target(site.spark, target), taxonomy, shown=["name", "slug"])
+    return links.drop("term_taxonomy_id")
 
 
 def migrate_categories(
@@ -83,17 +105,12 @@ def migrate_categories(
 ) -> DataFrame:
     """Import the source terms that are in use as categories, and return one row for each.
 
-    A category keeps its source id and its smallest parent. Because those ids are fixed, categories should
-    be loaded before the other taxonomies. If the target already holds links, those of the categories are
-    renewed along with them.
+    A category keeps its source id and its smallest parent. Another term that has that id in the target is
+    renumbered; its links hold the id of its taxonomy row, and so need not move. If the target already holds links,
+    those of the categories are renewed along with them.
     """
-    site, store = Site(spark, source, config), open_folder(spark, target)
-    if store.exists(RELATIONSHIPS):
-        vocabulary, _ = _replace_taxonomy(site, store, "category")
-    else:
-        kept = _other_taxonomies(store, "category")
-        vocabulary = build_vocabulary(site, ["category"], _taken_ids(kept))
-        _write_beside(store, _uncounted(vocabulary), kept)
+    site, store = Site(spark, source, config), open_target(spark, target)
+    vocabulary, _ = _replace_taxonomy(site, store, "category", with_links=store.exists(RELATIONSHIPS))
     return vocabulary.selectExpr(*CATEGORY_COLUMNS)
 
 
@@ -149,11 +166,10 @@ def migrate_vocabulary(
     Ids are given out to categories, degrees, classes and majors in turn. ``migrate_term_links`` arrives
     at the same ids, and ``recount_terms`` then fills in the counts.
     """
-    vocabulary = build_vocabulary(Site(spark, source, config))
-    contents = _uncounted(vocabulary)
-    check_keys(contents)
-    open_target(spark, target).replace_tables(contents)
-    return vocabulary
+    site = Site(spark, source, config)
+    vocabulary = build_vocabulary(site)
+    load_tables(open_target(spark, target), taxonomy_tables(site, vocabulary))
+    return under_target_names(vocabulary, config)
 
 
 def migrate_term_links(
@@ -163,11 +179,12 @@ def migrate_term_links(
     config: MigrationConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Write every node's links to its categories, degrees, classes and majors, and return them by name."""
-    _, links = build_taxonomies(Site(spark, source, config))
-    links = checkpoint(links.selectExpr("object_id", "taxonomy", "source_tid", "name", "term_taxonomy_id"))
-    check_keys({RELATIONSHIPS: links})
-    open_target(spark, target).replace(RELATIONSHIPS, links)
-    return links
+    store, key = open_target(spark, target), "term_taxonomy_id"
+    vocabulary, links = build_taxonomies(Site(spark, source, config))
+    load_tables(store, {RELATIONSHIPS: links})
+    links = store.read(RELATIONSHIPS)
+    named = salted_join(links, under_target_names(vocabulary, config), key, hot_keys(links, key))
+    return named.selectExpr("object_id", "taxonomy", "source_tid", "name", key)
 
 
 def recount_terms(
@@ -178,14 +195,17 @@ def recount_terms(
 ) -> DataFrame:
     """Store with every taxonomy row the number of nodes linked to it, and return the counts by name.
 
-    The links counted are those in the target, private posts included. A target that lacks its terms or
-    links is given both from the source first.
+    The links counted are those in the target, private posts included, and nothing but the counts changes. A target
+    that has neither terms nor taxonomy rows is first given those of the source, with their links.
     """
-    store = open_folder(spark, target)
-    if not all(map(store.exists, (TERMS, TAXONOMY, RELATIONSHIPS))):
-        vocabulary, links = build_taxonomies(Site(spark, source, config))
-        store.replace_tables({**_uncounted(vocabulary), RELATIONSHIPS: links})
-    counted = store.save(TAXONOMY, with_link_counts(store.read(TAXONOMY), store.read(RELATIONSHIPS)))
-    return counted.join(store.read(TERMS), "term_id").selectExpr(
-        "taxonomy", "if(taxonomy = 'category', term_id, 0) AS source_tid", "name", "count"
-    )
+    site, editor = Site(spark, source, config), open_editor(spark, target)
+    if not editor.exists(TAXONOMY):
+        if editor.exists(TERMS):
+            raise ValueError(f"the target has terms but no {TAXONOMY.name} to store counts in")
+        vocabulary, links = build_taxonomies(site)
+        editor.replace_tables({**taxonomy_tables(site, vocabulary), RELATIONSHIPS: links})
+    terms, links = (editor.read_or_empty(table) for table in (TERMS, RELATIONSHIPS))
+    counted = editor.save(TAXONOMY, with_link_counts(editor.read(TAXONOMY), links))
+    source_tid = F.when(F.col("taxonomy") == config.target_taxonomy("category"), F.col("term_id")).otherwise(0)
+    named = counted.join(terms.select("term_id", "name"), "term_id")
+    return named.select("taxonomy", source_tid.alias("source_tid"), "name", "count")

@@ -66,7 +66,7 @@ def verify_target(
 
     The target is only read. Without one, the source is first migrated into a scratch folder.
     """
-    store = open_target(spark, target)
+    store = open_target(spark, target, to_write=False)
     if target is None:
         store.replace_tables(site_tables(Site(spark, source, config)))
     offenders = _offenders(store)
@@ -78,7 +78,7 @@ def verify_target(
 
 
 def _differences(table: Table, left: DataFrame, right: DataFrame) -> DataFrame:
-    digest = f"unhex(sha2(to_json(struct({', '.join(table.columns)})), 256))"
+    digest = table.digest
     rows = union_batches(
         [left.selectExpr(*table.key, f"{digest} AS in_left"), right.selectExpr(*table.key, f"{digest} AS in_right")]
     )
@@ -96,6 +96,6 @@ def compare_targets(spark: SparkSession, source: Location, target: Location) ->
     ``source`` is the left one. The ``outcome`` is 'only_left', 'only_right' or 'different'. Rows are compared
     by a SHA-256 digest, so that bodies are not shuffled.
     """
-    left, right = open_target(spark, source), open_target(spark, target)
+    left, right = (open_target(spark, location, to_write=False) for location in (source, target))
     compared = union_batches(_differences(table, left.read(table), right.read(table)) for table in FILLED_TABLES)
     return compared.where("outcome != 'same'")

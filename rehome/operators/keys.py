@@ -1,6 +1,6 @@
 """Surrogate ids, key checks and key rewrites."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def largest(df: DataFrame, column: str) -> int:
     return df.selectExpr(f"coalesce(max({column}), 0)").collect()[0][0]
 
 
+def largest_of(ids: Iterable[DataFrame]) -> int:
+    """The largest id in several DataFrames of one column each, 0 if there is none."""
+    return largest(union_batches(some.toDF("id") for some in ids), "id")
+
+
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row holds, each with its number of ``copies``."""
     return df.groupBy(*keys).agg(F.expr("count(1) AS copies")).where("copies > 1")

@@ -10,20 +10,21 @@ MAX_FILTER_WORDS = 1 << 22
 KEYS_PER_WORD, SATURATED = 4, 32
 
 
-def prefilter(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame, count: int, passing: bool = True) -> DataFrame:
     """All rows whose ``key`` is among the about ``count`` keys of ``wanted``, and a few others.
 
     The keys are folded into a Bloom filter of bounded size, which is broadcast, so ``rows`` is not shuffled.
-    An exact join must follow. When there are too many keys for the filter to help, all rows are returned.
+    An exact join must follow. When there are too many keys for the filter to help, all rows pass. With
+    ``passing`` off, the result is the rest of the rows instead.
     """
     if count > SATURATED * MAX_FILTER_WORDS:
-        return rows
+        return rows.where(F.lit(passing))
     words = min(MAX_FILTER_WORDS, count // KEYS_PER_WORD + 1)
     word, mask = _slot(key, words)
     keys = wanted.select(F.col(key).cast(rows.schema[key].dataType))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, "left_semi" if passing else "left_anti")
 
 
 def _slot(key: str, words: int) -> tuple[Column, Column]:

@@ -45,6 +45,21 @@ def conform_schema(df: DataFrame, table: Table, keep: Sequence[str] = ()) -> Dat
     return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
 
+def fit_to_stored(df: DataFrame, stored: Table) -> DataFrame:
+    """Fit rows to a table as a store describes it, changing no more than the table demands.
+
+    Over-long text is cut. An omitted column takes its default, and so does a null where none is allowed.
+    """
+    present, fitted = set(df.columns), []
+    for name, kind in stored.columns.items():
+        default = F.lit(stored.defaults.get(name)).try_cast(kind) if name in stored.defaults else F.lit(None).cast(kind)
+        value = F.col(name).cast(kind) if name in present else default
+        if name in stored.max_lengths:
+            value = F.substring(value, 1, stored.max_lengths[name])
+        fitted.append((F.coalesce(value, default) if name in stored.required else value).alias(name))
+    return df.select(*fitted)
+
+
 def count_repairs(df: DataFrame, table: Table) -> DataFrame:
     """Add how many of a row's values conforming it will fill in (``defaulted``) and cut (``truncated``)."""
     present = set(df.columns)

@@ -1,6 +1,7 @@
 """Finding the keys that would overload a task, and joining in spite of them."""
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,3 +88,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     joined = rows.withColumn("_salt", one_salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
     return joined.drop("_salt")
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Inner equi-join for ``hot`` keys that may have very many rows on both sides.
+
+    The pairs of such a key are laid out on a square grid. A left row goes to one line of it and a right row to one
+    column, so every pair meets in exactly one cell and no task holds a whole side.
+    """
+    if not hot:
+        return left.join(right, key)
+    side = math.isqrt(pieces_per_hot_key(left.sparkSession)) + 1
+    is_hot = is_among(key, hot)
+    one = F.when(is_hot, F.expr(f"pmod(hash(*, spark_partition_id()), {side})")).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, side - 1).otherwise(0)))
+    lines = left.withColumn("_line", one).withColumn("_column", every)
+    columns = right.withColumn("_column", one).withColumn("_line", every)
+    return lines.join(columns, [key, "_line", "_column"]).drop("_line", "_column")

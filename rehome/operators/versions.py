@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehome.functions.values import translate
+from rehome.operators.skew import salted_join
 
 
 def max_per_key(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -17,14 +18,16 @@ def max_per_key(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.expr(f"max({column}) AS {column}"))
 
 
-def latest_version(df: DataFrame, key: str, version: str, history: DataFrame | None = None) -> DataFrame:
+def latest_version(
+    df: DataFrame, key: str, version: str, history: DataFrame | None = None, hot: Sequence = ()
+) -> DataFrame:
     """Every row at its key's highest version, ties and repeats included.
 
     Where ``df`` has been filtered or aggregated, ``history`` is the full table that says which version
-    is the highest.
+    is the highest. The rows of ``hot`` keys are spread over the tasks.
     """
-    newest = max_per_key(df if history is None else history, [key], version)
-    return df.join(newest, [key, version], "left_semi")
+    newest = max_per_key(df if history is None else history, [key], version).toDF(key, "_newest")
+    return salted_join(df, newest, key, hot).where(f"{version} = _newest").select(*df.columns)
 
 
 def latest_of_few(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -48,8 +51,11 @@ def latest_values(df: DataFrame, key: str, version: str, value: str) -> DataFram
 
     Nulls are dropped only once that version is known, so an older one never fills in for a cleared field.
     """
-    last_seen = max_per_key(df.where(f"{value} IS NOT NULL"), [key, value], version)
-    return latest_version(last_seen, key, version, history=df).selectExpr(key, value)
+    last_seen = max_per_key(df, [key, value], version)
+    newest = max_per_key(last_seen, [key], version).toDF(key, "_newest")
+    # As one condition over both sides, this is not pushed down, and the two sides share a scan and an aggregation.
+    is_current = f"isnotnull(if({version} = _newest, {value}, NULL))"
+    return last_seen.join(newest, key).where(is_current).select(key, value)
 
 
 def latest_choices(df: DataFrame, key: str, version: str, choice: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The single-valued scholarship fields, and the key/value attributes that they become."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rehome.functions.values import truncate_date_text
-from rehome.operators.reshape import unpivot_attributes
+from rehome.config import SCHOLARSHIP_FIELDS, Field
 from rehome.operators.versions import latest_record
 from rehome.sources.site import Site
 from rehome.sources.tables import FIELDS
@@ -28,12 +30,23 @@ def latest_fields(site: Site, *fields: str) -> DataFrame:
     return latest_record(site[FIELDS], "nid", "vid", fields or FIELD_NAMES)
 
 
-def as_attributes(records: DataFrame) -> DataFrame:
-    """``(post_id, vid, meta_key, meta_value)`` rows from rows of the fields table. Deadlines lose the time."""
-    dated = records.withColumnRenamed("nid", "post_id").withColumn(DEADLINE, truncate_date_text(DEADLINE))
-    return unpivot_attributes(dated, ["post_id", "vid"], FIELD_NAMES, keep_null=FLAG_FIELDS)
+def as_attributes(records: DataFrame, fields: Sequence[Field] = SCHOLARSHIP_FIELDS) -> DataFrame:
+    """``(post_id, vid, meta_key, meta_value)`` rows from rows of the fields table."""
+    pairs = []
+    for field in fields:
+        value = F.col(field.column).cast("string")
+        pairs += [F.lit(field.meta_key), value if field.cut is None else F.substring(value, 1, field.cut)]
+    stacked = F.stack(F.lit(len(fields)), *pairs).alias("meta_key", "meta_value")
+    even_if_null = F.col("meta_key").isin([field.meta_key for field in fields if field.keep_null])
+    return records.select(F.expr("nid AS post_id"), "vid", stacked).where(F.isnotnull("meta_value") | even_if_null)
 
 
 def build_attributes(site: Site) -> DataFrame:
-    """The rows of the attribute table, from one scan of the fields table."""
-    return as_attributes(latest_fields(site)).drop("vid")
+    """The rows of the attribute table, from one scan of the fields table. A listed field must be in the source."""
+    fields, table = site.config.fields, FIELDS
+    listed = list(dict.fromkeys(field.column for field in fields))
+    if tuple(fields) != SCHOLARSHIP_FIELDS:
+        table = site.source.describe(FIELDS)
+        if lacking := [name for name in listed if name not in table.columns]:
+            raise ValueError(f"{FIELDS.name} has no field {', '.join(lacking)}")
+    return as_attributes(latest_record(site[table], "nid", "vid", listed), fields).drop("vid")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rehome.functions.paths import node_address, path_basename, strip_date_prefix
 from rehome.functions.text import strip_fragments
 from rehome.functions.values import epoch_to_datetime, map_flag, translate
+from rehome.operators.membership import prefilter
 from rehome.operators.reshape import conform_schema
 from rehome.operators.skew import salted_join
 from rehome.sources.site import Site
@@ -29,8 +30,7 @@ def migrated_nodes(site: Site) -> DataFrame:
     return site[NODES].where(has_migrated_type(site))
 
 
-def _join_revisions(site: Site, nodes: DataFrame, how: str, *columns: str) -> DataFrame:
-    revisions = site[REVISIONS].selectExpr("vid", *columns)
+def _join_revisions(site: Site, nodes: DataFrame, revisions: DataFrame, how: str) -> DataFrame:
     # Nodes without a revision id pile up only in a join that keeps them.
     hot = [vid for vid in site.hot_keys(NODES, "vid") if vid is not None or how == "left"]
     return salted_join(nodes, revisions, "vid", hot, how)
@@ -38,7 +38,7 @@ def _join_revisions(site: Site, nodes: DataFrame, how: str, *columns: str) -> Da
 
 def post_nodes(site: Site) -> DataFrame:
     """The nodes that become posts: those of a selected type whose current revision exists."""
-    return _join_revisions(site, migrated_nodes(site), "left_semi")
+    return _join_revisions(site, migrated_nodes(site), site[REVISIONS].selectExpr("vid"), "left_semi")
 
 
 def published_nodes(site: Site) -> DataFrame:
@@ -48,15 +48,22 @@ def published_nodes(site: Site) -> DataFrame:
 
 def node_fates(site: Site) -> DataFrame:
     """The ``fate`` of every ``nid``: 'other_type', 'no_revision', or else the status of its post."""
-    nodes = _join_revisions(site, site[NODES], "left", "true AS has_revision")
+    nodes = _join_revisions(site, site[NODES], site[REVISIONS].selectExpr("vid", "true AS has_revision"), "left")
     if_selected = F.when(F.isnull("has_revision"), "no_revision").otherwise(post_status())
     fate = F.when(has_migrated_type(site), if_selected).otherwise("other_type")
     return nodes.select("nid", fate.alias("fate"))
 
 
-def with_current_text(site: Site, nodes: DataFrame) -> DataFrame:
-    """Add ``body`` and ``teaser`` from the revision that each node points at; drop nodes that lost it."""
-    return _join_revisions(site, nodes, "inner", "body", "teaser")
+def with_current_text(site: Site, nodes: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add ``body`` and ``teaser`` from the revision that each node points at; drop nodes that lost it.
+
+    ``among`` is a plain scan that holds every ``vid`` of the nodes. Most other bodies are then dropped before the
+    shuffle. Nodes that are small enough to be broadcast need no such help.
+    """
+    texts = site[REVISIONS].selectExpr("vid", "body", "teaser")
+    if among is not None and not site.is_small(NODES):
+        texts = prefilter(texts, "vid", among, among.count())
+    return _join_revisions(site, nodes, texts, "inner")
 
 
 def with_address(nodes: DataFrame) -> DataFrame:
@@ -86,7 +93,7 @@ def with_post_name(site: Site, nodes: DataFrame, name: Column | None = None) ->
 def build_posts(site: Site, name: Column | None = None) -> DataFrame:
     """The rows of the posts table. Bodies are joined last, so that they cross the network only once."""
     config = site.config
-    nodes = with_current_text(site, with_post_name(site, migrated_nodes(site), name))
+    nodes = with_current_text(site, with_post_name(site, migrated_nodes(site), name), among=migrated_nodes(site))
     posts = nodes.withColumnsRenamed(
         {"nid": "id", "uid": "post_author", "title": "post_title", "teaser": "post_excerpt"}
     ).withColumns(

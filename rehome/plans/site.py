@@ -15,4 +15,5 @@ def site_tables(site: Site) -> dict[Table, DataFrame]:
     """The rows of the five tables that the migration fills."""
     vocabulary, links = build_taxonomies(site)
     links = checkpoint(links.selectExpr(*RELATIONSHIPS.columns))
-    return {POSTS: build_posts(site), POSTMETA: build_attributes(site), **taxonomy_tables(vocabulary, links)}
+    terms = taxonomy_tables(site, vocabulary, links)
+    return {POSTS: build_posts(site), POSTMETA: build_attributes(site), RELATIONSHIPS: links, **terms}

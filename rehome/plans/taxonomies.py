@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rehome.config import TAXONOMIES, MigrationConfig
 from rehome.functions.text import slugify
+from rehome.functions.values import rename
 from rehome.operators.keys import assign_ids
 from rehome.operators.lookups import count_children
 from rehome.operators.mutations import literal_rows
@@ -19,10 +21,7 @@ from rehome.plans.categories import build_categories
 from rehome.plans.labels import coded_labels, keyed, label_terms, named_degrees, term_key
 from rehome.schema import Table
 from rehome.sources.site import Site
-from rehome.sources.tables import RELATIONSHIPS, SEARCH_INDEX, TAXONOMY, TERMS, TERM_NODES
-
-# All taxonomies, in the order in which their terms get ids.
-TAXONOMIES = ("category", "degree", "class", "major")
+from rehome.sources.tables import SEARCH_INDEX, TAXONOMY, TERMS, TERM_NODES
 
 
 class TakenIds(NamedTuple):
@@ -117,10 +116,16 @@ def resolve_labels(mentions: DataFrame, vocabulary: DataFrame, hot: Sequence[str
     A label is looked up within its own taxonomy only, so a category named like a major stays apart from
     it. A mention of a term that is not in the vocabulary drops out.
     """
-    terms = vocabulary.withColumn("term_key", term_key(F.expr("if(taxonomy = 'category', string(source_tid), name)")))
+    terms = vocabulary.where("taxonomy != 'category'").withColumn("term_key", term_key("name"))
     return salted_join(mentions.selectExpr("nid AS object_id", "term_key").distinct(), terms, "term_key", hot)
 
 
+def resolve_categories(site: Site, vocabulary: DataFrame) -> DataFrame:
+    """Turn the source's links into distinct links like those of ``resolve_labels``, joining by the term's id."""
+    links = site[TERM_NODES].selectExpr("nid AS object_id", "tid AS source_tid").distinct()
+    return salted_join(links, vocabulary.where("taxonomy = 'category'"), "source_tid", site.hot_keys(TERM_NODES, "tid"))
+
+
 def build_taxonomies(
     site: Site, taxonomies: Sequence[str] = TAXONOMIES, taken: TakenIds = NO_IDS_TAKEN
 ) -> tuple[DataFrame, DataFrame]:
@@ -132,12 +137,17 @@ def build_taxonomies(
     if "degree" in taxonomies:
         mentions.append(keyed(named_degrees(site, site[SEARCH_INDEX]), "degree"))
         hot += [f"degree:{folded}" for folded in site.config.degrees_by_folded_name]
-    if "category" in taxonomies:
-        mentions.append(site[TERM_NODES].selectExpr("nid", "'category:' || tid AS term_key"))
-        hot += [f"category:{tid}" for tid in site.hot_keys(TERM_NODES, "tid")]
 
     vocabulary = build_vocabulary(site, taxonomies, taken, labels)
-    return vocabulary, resolve_labels(union_batches(mentions), vocabulary, hot)
+    links = [resolve_labels(union_batches(mentions), vocabulary, hot).drop("term_key")] if mentions else []
+    if "category" in taxonomies:
+        links.append(resolve_categories(site, vocabulary))
+    return vocabulary, union_batches(links)
+
+
+def under_target_names(terms: DataFrame, config: MigrationConfig) -> DataFrame:
+    """The rows with each ``taxonomy`` under the name that the settings give it in the target."""
+    return terms.withColumn("taxonomy", rename("taxonomy", config.taxonomy_names))
 
 
 def with_link_counts(taxonomy_rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -145,6 +155,8 @@ def with_link_counts(taxonomy_rows: DataFrame, links: DataFrame) -> DataFrame:
     return count_children(taxonomy_rows, links, "term_taxonomy_id", "object_id", "count")
 
 
-def taxonomy_tables(vocabulary: DataFrame, links: DataFrame) -> dict[Table, DataFrame]:
-    """The rows of the term, taxonomy and link tables."""
-    return {TERMS: vocabulary, TAXONOMY: with_link_counts(vocabulary, links), RELATIONSHIPS: links}
+def taxonomy_tables(site: Site, vocabulary: DataFrame, links: DataFrame | None = None) -> dict[Table, DataFrame]:
+    """The rows of the term and taxonomy tables. Without ``links``, all counts are 0."""
+    rows = under_target_names(vocabulary, site.config)
+    counted = rows.withColumn("count", F.lit(0)) if links is None else with_link_counts(rows, links)
+    return {TERMS: vocabulary, TAXONOMY: counted}

@@ -60,7 +60,8 @@ def decoded_majors(spark: SparkSession, source: Location) -> DataFrame:
 
 def latest_major_rows(spark: SparkSession, source: Location) -> DataFrame:
     """Show all rows of each node's highest version in the table of majors, nulls and repeats included."""
-    return latest_version(Site(spark, source)[MAJOR_VALUES], "nid", "vid")
+    site = Site(spark, source)
+    return latest_version(site[MAJOR_VALUES], "nid", "vid", hot=site.hot_keys(MAJOR_VALUES, "nid"))
 
 
 def degree_attributes(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -71,7 +72,7 @@ def degree_attributes(spark: SparkSession, source: Location, config: MigrationCo
 def class_attributes(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Show the latest class standings as decoded key/value rows, before they become links."""
     site = Site(spark, source, config)
-    latest = latest_version(site[CLASS_VALUES], "nid", "vid").dropna()
+    latest = latest_version(site[CLASS_VALUES], "nid", "vid", hot=site.hot_keys(CLASS_VALUES, "nid")).dropna()
     return _staged(decode_or_null(latest, CLASS_VALUE, site.class_codes()), "class", "label")
 
 
@@ -80,16 +81,17 @@ def stated_majors(spark: SparkSession, source: Location) -> DataFrame:
     return latest_major_rows(spark, source).where(f"{MAJOR_VALUE} IS NOT NULL")
 
 
-def major_attributes(spark: SparkSession, source: Location) -> DataFrame:
+def major_attributes(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Show the latest majors as decoded key/value rows, before they become links."""
     codebook = Site(spark, source).major_codes()
-    return _staged(decode_or_keep(stated_majors(spark, source), MAJOR_VALUE, codebook), "major", "label")
+    decoded = decode_or_keep(stated_majors(spark, source), MAJOR_VALUE, codebook, config.unknown_major)
+    return _staged(decoded, "major", "label")
 
 
 def label_attributes(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Show the degree, class and major rows together: everything that label links are made from."""
     degrees, classes = degree_attributes(spark, source, config), class_attributes(spark, source, config)
-    return union_batches([degrees, classes, major_attributes(spark, source)])
+    return union_batches([degrees, classes, major_attributes(spark, source, config)])
 
 
 def attributes_with_labels(

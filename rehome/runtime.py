@@ -81,15 +81,26 @@ def checkpoint(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "checkpoint")
     df.write.parquet(path)
-    files = FileSystem(spark, path)
-    files.remove_at_exit(path)
-    if replaces is not None and replaces in _checkpoint_paths:
-        files.remove(_checkpoint_paths.pop(replaces))
+    FileSystem(spark, path).remove_at_exit(path)
+    if replaces is not None:
+        discard(replaces)
     saved = spark.read.schema(df.schema).parquet(path)
     _checkpoint_paths[saved] = path
     return saved
 
 
+def hand_over(saved: DataFrame) -> str | None:
+    """The folder of a checkpoint of this run, for a caller that takes its files; None for any other DataFrame."""
+    return _checkpoint_paths.pop(saved, None)
+
+
+def discard(*checkpoints: DataFrame) -> None:
+    """Delete checkpoints of this run that nothing will read again. Any other DataFrame is left alone."""
+    for saved in checkpoints:
+        if path := hand_over(saved):
+            FileSystem(saved.sparkSession, path).remove(path)
+
+
 def checkpoint_measured(
     df: DataFrame, replaces: DataFrame | None = None, **measures: Column | str
 ) -> tuple[DataFrame, dict]:

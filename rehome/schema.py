@@ -1,7 +1,9 @@
 """How a table is declared."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True, eq=False)
@@ -13,8 +15,10 @@ class Table:
         key: The columns that identify a row; empty where rows may repeat.
         defaults: The value that a required column takes where a row has none.
         max_lengths: The most code points that a text column holds.
-        split_by: An integer column along which a database read is divided among tasks.
+        split_by: An integer or text column along which a database read is divided among tasks.
         partition_by: Columns whose values each get a subfolder in a file store.
+        required: The columns in which a stored table allows no null.
+        generated: The columns that a database numbers by itself.
     """
 
     name: str
@@ -24,6 +28,8 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     split_by: str | None = None
     partition_by: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+    generated: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -40,6 +46,17 @@ class Table:
         """The names of the string columns."""
         return [name for name, kind in self.columns.items() if kind == "string"]
 
+    @property
+    def digest(self) -> str:
+        """An SQL expression for a SHA-256 digest of a row."""
+        return f"unhex(sha2(to_json(struct({', '.join(self.casts)})), 256))"
+
+    def as_stored(self, schema: StructType, **rules: object) -> "Table":
+        """The table with the columns that it has in a store, and with only that store's own ``rules``."""
+        stored = {column.name.lower(): column.dataType.simpleString() for column in schema}
+        types = {name: self.columns.get(name, kind) for name, kind in stored.items()}
+        return replace(self, **{"columns": types, "defaults": {}, "max_lengths": {}, **rules})
+
     def narrowed(self, *names: str) -> "Table":
         """The same table for a reader that needs only some columns."""
         return Table(self.name, {name: self.columns[name] for name in names})

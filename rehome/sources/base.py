@@ -2,9 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rehome.operators.reshape import fit_to_stored
 from rehome.runtime import concurrently
 from rehome.schema import Table
 
@@ -15,6 +17,11 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
+def blank_of(kind: str) -> str:
+    """What a required column without a default is filled with, as text to cast to its type."""
+    return "" if kind in ("string", "binary") else "1970-01-01" if kind.startswith(("date", "timestamp")) else "0"
+
+
 class Source(ABC):
     """A namespace of tables that can be read."""
 
@@ -25,6 +32,10 @@ class Source(ABC):
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns and types."""
 
+    def describe(self, table: Table) -> Table:
+        """The table as it is stored, with its own columns, widths and defaults; as declared if it does not exist."""
+        return table
+
     def stored_bytes(self, table: Table) -> int | None:
         """The table's size in storage, if that can be told without reading it."""
         return None
@@ -33,6 +44,9 @@ class Source(ABC):
 class Store(Source):
     """A namespace of tables that can also be written. Rows are always matched to columns by name."""
 
+    # Whether a table is replaced in one step, while its earlier rows can still be read.
+    keeps_versions = False
+
     @abstractmethod
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -45,9 +59,25 @@ class Store(Source):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table, creating it if need be."""
 
+    @abstractmethod
+    def journal_folder(self) -> str:
+        """Where changes to this store's tables are written before they are made. Every run finds the same place."""
+
+    def prepare(self, table: Table, rows: DataFrame) -> tuple[Table, DataFrame]:
+        """The stored table and the rows fitted to it. Columns that it generates are left out unless the rows have them."""
+        stored = self.describe(table)
+        if omitted := set(stored.generated) - set(rows.columns):
+            stored = replace(stored, columns={name: kind for name, kind in stored.columns.items() if name not in omitted})
+        return stored, fit_to_stored(rows, stored)
+
+    def load(self, table: Table, staged: DataFrame) -> None:
+        """Like ``replace``, for rows that are already in files. If these are a checkpoint, the store may take them."""
+        self.replace(table, staged)
+
     def truncate(self, table: Table) -> None:
         """Leave the table existing and empty."""
-        self.replace(table, no_rows(self.spark, table))
+        stored = self.describe(table)
+        self.replace(stored, no_rows(self.spark, stored))
 
     def reset_tables(self, tables: Iterable[Table]) -> None:
         """Empty several tables, keeping their schemas."""
@@ -62,6 +92,10 @@ class Store(Source):
         self.replace(table, rows)
         return self.read(table)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """The stored table, or no rows if it does not exist."""
+        return self.read(table) if self.exists(table) else no_rows(self.spark, table)
+
     def read_or_create(self, table: Table, first_rows: Callable[[], DataFrame]) -> DataFrame:
         """The stored table; one that does not exist yet is first filled from ``first_rows``."""
         return self.read(table) if self.exists(table) else self.save(table, first_rows())

@@ -1,9 +1,16 @@
 """Tables in a database of the Spark catalog."""
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rehome.runtime import checkpoint, scratch_path
 from rehome.schema import Table
-from rehome.sources.base import Store
+from rehome.sources.base import Store, blank_of
+
+# Where Spark notes a column's declared text type and its default.
+TEXT_TYPE, DEFAULT = "__CHAR_VARCHAR_TYPE_STRING", "CURRENT_DEFAULT"
 
 
 class CatalogStore(Store):
@@ -19,10 +26,34 @@ class CatalogStore(Store):
     def exists(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self._name(table))
 
+    def describe(self, table: Table) -> Table:
+        """File tables do not keep NOT NULL, so every further column counts as one that new rows must fill."""
+        if not self.exists(table):
+            return table
+        schema = self.spark.table(self._name(table)).schema
+        defaults, widths = {}, {}
+        for column in schema:
+            name = column.name.lower()
+            if width := re.fullmatch(r"(?:var)?char\((\d+)\)", column.metadata.get(TEXT_TYPE, "")):
+                widths[name] = int(width[1])
+            if DEFAULT in column.metadata:
+                defaults[name] = self.spark.sql(f"VALUES (string({column.metadata[DEFAULT]}))").collect()[0][0]
+            elif name not in table.columns or not column.nullable:
+                defaults[name] = blank_of(column.dataType.simpleString())
+        required = tuple(column.name.lower() for column in schema if not column.nullable)
+        return table.as_stored(schema, defaults=defaults, max_lengths=widths, required=required)
+
+    def journal_folder(self) -> str:
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri}/rehome-journal"
+
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Compute the rows, and only then empty the table and load them."""
+        self.load(table, checkpoint(rows.selectExpr(*table.casts)))
+
+    def load(self, table: Table, staged: DataFrame) -> None:
         # Truncating also clears partitions that a dynamic overwrite would leave standing.
         self.truncate(table)
-        self.append(table, rows)
+        self.append(table, staged)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._create(table)
@@ -39,3 +70,10 @@ class CatalogStore(Store):
 
     def _name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
+
+
+def scratch_catalog(spark: SparkSession) -> CatalogStore:
+    """A new, empty catalog database in the shared folder, for rehearsals."""
+    name, location = f"rehome_{uuid.uuid4().hex}", scratch_path(spark, "catalog").replace("'", r"\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    return CatalogStore(spark, name)

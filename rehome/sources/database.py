@@ -1,10 +1,13 @@
 """Tables in a relational database, reached over JDBC."""
 
+import hashlib
 import logging
 import os
+import re
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -12,9 +15,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.functions.values import epoch_to_datetime
-from rehome.runtime import checkpoint_measured, runs_in_one_process, shared_folder
+from rehome.runtime import checkpoint, runs_in_one_process, shared_folder
 from rehome.schema import Table
-from rehome.sources.base import Store, no_rows
+from rehome.sources.base import Store, blank_of, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +34,25 @@ JDBC_DEFAULTS = {
 # The SQL states with which MySQL, PostgreSQL and Derby report an unknown table.
 UNKNOWN_TABLE_STATES = ("42S02", "42P01", "42X05")
 
+# The JDBC type codes of CHAR, VARCHAR, NCHAR and NVARCHAR: text that has a width and that can be sorted.
+SHORT_TEXT_TYPES = ("1", "12", "-15", "-9")
+
+COLUMN_FACTS = ("COLUMN_NAME", "DATA_TYPE", "COLUMN_SIZE", "COLUMN_DEF", "IS_NULLABLE", "IS_AUTOINCREMENT")
+
 
 def _time_columns(table: Table) -> list[str]:
     return [name for name, kind in table.columns.items() if kind == "timestamp_ntz"]
 
 
+def _constant(default: str | None, kind: str) -> str | None:
+    """The value of a column's default, as text. None if there is none, or if it is a call or a zero date."""
+    if default is None or default.upper().startswith("NULL"):
+        return None
+    quoted = re.fullmatch(r"'(.*)'(?:::[\w ]+)?", default, re.DOTALL)
+    value = quoted[1].replace("''", "'") if quoted else default
+    return value if kind == "string" or re.match(r"(?i)(?!0000-)-?\d|true|false", value) else None
+
+
 class DatabaseStore(Store):
     """A database named by its JDBC URL.
 
@@ -56,7 +73,11 @@ class DatabaseStore(Store):
         self._options = {**JDBC_DEFAULTS, **(options or {}), "url": url, "numPartitions": str(connections)}
 
     def read(self, table: Table) -> DataFrame:
-        rows = self._reader(dbtable=table.name, **self._ranges(table)).load()
+        if conditions := self._text_ranges(table):
+            options = {name: value for name, value in self._options.items() if name != "url"}
+            rows = self.spark.read.jdbc(self.url, table.name, predicates=conditions, properties=options)
+        else:
+            rows = self._reader(dbtable=table.name, **self._ranges(table)).load()
         times = {name: epoch_to_datetime(F.unix_seconds(name), self._zone) for name in _time_columns(table)}
         return rows.withColumns(times).selectExpr(*table.casts)
 
@@ -69,22 +90,46 @@ class DatabaseStore(Store):
             raise
         return True
 
+    def describe(self, table: Table) -> Table:
+        if not self.exists(table):
+            return table
+        facts = self._column_facts(table)
+        schema = self._reader(dbtable=table.name).option("preferTimestampNTZ", "true").load().schema
+        generated = tuple(name for name in facts if facts[name]["IS_AUTOINCREMENT"] == "YES")
+        required = tuple(name for name in facts if facts[name]["IS_NULLABLE"] == "NO" and name not in generated)
+        defaults, widths = {}, {}
+        for name, kind in table.as_stored(schema).columns.items():
+            if facts[name]["DATA_TYPE"] in SHORT_TEXT_TYPES and 0 < int(facts[name]["COLUMN_SIZE"]) < 1 << 30:
+                widths[name] = int(facts[name]["COLUMN_SIZE"])
+            stated = _constant(facts[name]["COLUMN_DEF"], kind)
+            if stated is not None or name in required:
+                defaults[name] = blank_of(kind) if stated is None else stated
+        return table.as_stored(schema, defaults=defaults, max_lengths=widths, required=required, generated=generated)
+
+    def journal_folder(self) -> str:
+        """A folder in the shared one, which must therefore be the same in a run that resumes a stopped one."""
+        name = hashlib.sha256(self.url.encode()).hexdigest()[:16]
+        return f"{shared_folder(self.spark).rstrip('/')}/rehome-journal-{name}"
+
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Compute the rows, and only then truncate the table and load them."""
+        self.load(table, checkpoint(rows.selectExpr(*table.casts)))
+
+    def load(self, table: Table, staged: DataFrame) -> None:
         """Truncate the table and load it.
 
-        The rows are computed before the table is touched. Each task loads its share in a transaction of
-        its own, so one that commits and is then lost inserts its rows a second time. That shows in the
-        row count, and the load is then repeated.
+        Each task loads its share in a transaction of its own, so one that commits and is then lost inserts its
+        rows a second time. That shows in the row count, and the load is then repeated.
         """
-        staged, expected = checkpoint_measured(rows.selectExpr(*table.casts), row_count="count(1)")
+        expected = staged.count()
         for _ in range(LOAD_ATTEMPTS):
             self.truncate(table)
             self.append(table, staged)
-            if self._row_count(table) == expected["row_count"]:
-                log.info("loaded %d rows into %s", expected["row_count"], table.name)
+            if self._row_count(table) == expected:
+                log.info("loaded %d rows into %s", expected, table.name)
                 return
             log.warning("%s holds another number of rows than were loaded into it", table.name)
-        raise RuntimeError(f"{table.name} does not hold the {expected['row_count']} rows loaded into it")
+        raise RuntimeError(f"{table.name} does not hold the {expected} rows loaded into it")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows at least once; a unique key on the table turns a repeated insert into an error."""
@@ -107,7 +152,7 @@ class DatabaseStore(Store):
 
     def _ranges(self, table: Table) -> dict[str, str]:
         """The options that divide a read into id ranges, one for each connection."""
-        if table.split_by is None or self._connections == 1:
+        if table.columns.get(table.split_by, "string") == "string" or self._connections == 1:
             return {}
         stored_names = {name.lower(): name for name in self._reader(dbtable=table.name).load().columns}
         column = self._dialect.quoteIdentifier(stored_names[table.split_by])
@@ -117,6 +162,45 @@ class DatabaseStore(Store):
             return {}
         return {"partitionColumn": table.split_by, "lowerBound": str(low), "upperBound": str(high)}
 
+    def _text_ranges(self, table: Table) -> list[str]:
+        """Conditions that divide a read by a text column: even ranges, one for each connection, and the nulls.
+
+        The database both picks the cuts and compares with them, so the ranges are disjoint under any collation.
+        """
+        if table.columns.get(table.split_by) != "string" or self._connections == 1:
+            return []
+        facts = self._column_facts(table).get(table.split_by)
+        if facts is None or facts["DATA_TYPE"] not in SHORT_TEXT_TYPES:
+            return []
+        column = self._dialect.quoteIdentifier(facts["COLUMN_NAME"])
+        ordered = f"SELECT {column} AS cut FROM {table.name} WHERE {column} IS NOT NULL ORDER BY {column}"
+        # Derby numbers rows in the order of a subquery, and takes no order of its own for that.
+        order = "" if self.url.startswith("jdbc:derby:") else "ORDER BY cut"
+        numbered = f"SELECT cut, ROW_NUMBER() OVER ({order}) AS place FROM ({ordered}) sorted"
+        step = int(self._row_count(table)) // self._connections + 1
+        chosen = self._reader(query=f"SELECT place, cut FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0").load()
+        # Databases disagree on what a backslash in a literal means, and any cut can be done without.
+        cuts = ["'{}'".format(cut.replace("'", "''")) for _, cut in sorted(chosen.collect()) if "\\" not in cut]
+        if not cuts:
+            return []
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        return [f"{column} IS NULL", f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _column_facts(self, table: Table) -> dict[str, dict[str, str | None]]:
+        """What the database's own catalog says of each column, by its name in lower case."""
+        java = self.spark._jvm.java
+        properties, found = java.util.Properties(), {}
+        properties.putAll(self._options)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            catalog = connection.getMetaData()
+            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
+            with closing(catalog.getColumns(connection.getCatalog(), connection.getSchema(), name, None)) as listed:
+                while listed.next():
+                    if listed.getString("TABLE_NAME") == name:
+                        facts = {fact: listed.getString(fact) for fact in COLUMN_FACTS}
+                        found[facts["COLUMN_NAME"].lower()] = facts
+        return found
+
     def _sql_state(self, error: Py4JJavaError) -> str | None:
         sql_error = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
         cause = error.java_exception

@@ -8,8 +8,10 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rehome.files import FileSystem
+from rehome.runtime import hand_over
 from rehome.schema import Table
 from rehome.sources.base import Source, Store
 
@@ -37,6 +39,8 @@ class FolderStore(Store):
     ``superseded`` lists those that are no longer read.
     """
 
+    keeps_versions = True
+
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", **write_options: str):
         super().__init__(spark)
         self.root = str(root).rstrip("/")
@@ -44,6 +48,7 @@ class FolderStore(Store):
         self._format = file_format
         self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **write_options}
         self._written: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, table: Table) -> str:
         """The folder that holds the table's versions."""
@@ -76,6 +81,16 @@ class FolderStore(Store):
             return reduce(DataFrame.union, map(reader.load, paths)).select(*table.columns)
         return reader.load(paths)
 
+    def describe(self, table: Table) -> Table:
+        if not (versions := self.current(table)):
+            return table
+        if versions[0].path not in self._schemas:
+            self._schemas[versions[0].path] = self.spark.read.format(self._format).load(versions[0].path).schema
+        return table.as_stored(self._schemas[versions[0].path])
+
+    def journal_folder(self) -> str:
+        return f"{self.root}/rehome-journal"
+
     def stored_bytes(self, table: Table, versions: Sequence[Version] = ()) -> int:
         return sum(self._files.size(version.path) for version in versions or self.current(table))
 
@@ -83,6 +98,20 @@ class FolderStore(Store):
         """Write a full version. Given a ``number``, it stands for all versions up to that one."""
         self._write(table, rows, "full", number)
 
+    def load(self, table: Table, staged: DataFrame) -> None:
+        """Move a checkpoint of the right shape into place, and write anything else."""
+        fits = self._format == "parquet" and not table.partition_by and staged.dtypes == list(table.columns.items())
+        folder = hand_over(staged) if fits else None
+        if folder is None or not self._files.also_holds(folder):
+            self.replace(table, staged)
+            return
+        # Some stores move a folder file by file, so the mark of a finished version comes last.
+        path = self._next_path(table, "full", None)
+        self._files.remove(f"{folder}/_SUCCESS")
+        self._files.move(folder, path)
+        self._files.write_text(f"{path}/_SUCCESS")
+        self._note_written(path, staged)
+
     def append(self, table: Table, rows: DataFrame, number: int | None = None) -> None:
         """Write more rows. Additions that share a ``number`` count once, which makes a retry harmless."""
         self._write(table, rows, "added", number)
@@ -100,14 +129,19 @@ class FolderStore(Store):
         versions = [Version(int(name[1]), name[2] == "full", f"{home}/{name[0]}") for name in names if name]
         return (found for found in sorted(versions, reverse=True) if self._files.exists(f"{found.path}/_SUCCESS"))
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, number: int | None) -> None:
+    def _next_path(self, table: Table, kind: str, number: int | None) -> str:
         if number is None:
             number = max((version.number for version in self.current(table)), default=0) + 1
-        path = f"{self.path(table)}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.selectExpr(*table.casts).write.save(
-            path, self._format, partitionBy=list(table.partition_by) or None, **self._write_options
-        )
+        return f"{self.path(table)}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, number: int | None) -> None:
+        path, rows = self._next_path(table, kind, number), rows.selectExpr(*table.casts)
+        rows.write.save(path, self._format, partitionBy=list(table.partition_by) or None, **self._write_options)
+        self._note_written(path, rows)
+
+    def _note_written(self, path: str, rows: DataFrame) -> None:
         self._written.add(path)
+        self._schemas[path] = rows.schema
         log.info("wrote %s", path)
 
 
@@ -128,6 +162,11 @@ class ParquetSource(Source):
             return self.spark.read.schema(table.schema).parquet(path)
         return FolderStore(self.spark, self.root).read(table)
 
+    def describe(self, table: Table) -> Table:
+        if path := self._plain_path(table):
+            return table.as_stored(self.spark.read.parquet(path).schema)
+        return FolderStore(self.spark, self.root).describe(table)
+
     def stored_bytes(self, table: Table) -> int:
         if path := self._plain_path(table):
             return self._files.size(path)

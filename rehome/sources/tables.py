@@ -23,7 +23,7 @@ REVISIONS = Table(
     key=("vid",),
     split_by="vid",
 )
-ALIASES = Table("d_url_alias", columns(src="string", dst="string"))
+ALIASES = Table("d_url_alias", columns(src="string", dst="string"), split_by="src")
 TERM_DATA = Table(
     "d_term_data", columns(tid="bigint", name="string", description="string"), key=("tid",), split_by="tid"
 )

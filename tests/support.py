@@ -19,6 +19,21 @@ from rehome.sources.tables import MAJOR_CODES, SOURCE_TABLES, STANDING_TERMS
 
 ALL_TABLES = (*SOURCE_TABLES, MAJOR_CODES, STANDING_TERMS)
 
+# The jobs that read a dump or a standing target, and so cannot be run on a source folder alone.
+NEED_MORE_THAN_A_SITE = (
+    "back_up_target",
+    "catch_up_site",
+    "compare_targets",
+    "load_dump",
+    "maintain_target_in_place",
+    "merge_site_into_target",
+    "migrate_into_existing_schema",
+    "purge_attributes",
+    "remap_stored_links",
+    "restore_target",
+    "roll_back_migration",
+)
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -38,6 +53,8 @@ SPARK_NAMES_OF_DUCKDB_TYPES = {
 
 def sample_site(scale: str) -> str:
     """The folder of the sample site at one scale, such as 'sf0.001'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -64,6 +81,8 @@ def sql_over(site: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in ALL_TABLES:
         connection.read_parquet(f"{site}/{table.name}.parquet").create_view(table.name)
+    for path in Path(site).glob("loaded_*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

@@ -2,7 +2,6 @@
 
 import pytest
 
-from rehome import previews
 from rehome.expected import expected_sql
 from rehome.jobs import JOBS
 from tests.sites import awkward_site
@@ -20,6 +19,6 @@ def outcomes(request, spark, as_if_large, tmp_path_factory):
         yield started
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if expected_sql(JOBS[name]) and name not in previews.__all__])
+@pytest.mark.parametrize("job", [name for name in JOBS if expected_sql(JOBS[name])])
 def test_job_matches_its_sql(outcomes, job):
     outcomes[job].result()

@@ -1,6 +1,8 @@
 """What the jobs that change or write tables leave in the target, after one run and after two."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from rehome import audits, history, listings, maintenance, migration
 from rehome.audits.values import BAD_VALUES
@@ -8,6 +10,7 @@ from rehome.history.revisions import PRUNED_REVISIONS
 from rehome.listings.search import SEARCH_CATALOG
 from rehome.maintenance.posts import SYNCED_POSTS, append_attributes, purge_attributes
 from rehome.maintenance.terms import TERM_SURVIVORS
+from rehome.sources.exports import export_json
 from rehome.sources.folders import FolderStore
 from rehome.sources.tables import FIELDS, NODES, POSTMETA, POSTS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
 from tests.sites import THREE_NODES
@@ -105,12 +108,17 @@ def test_unreadable_values_are_quarantined(spark, tmp_path, store):
     assert_rows(store.read(BAD_VALUES), [(1, "field_need_value", "yes"), (1, "field_deadline_value", "TBA")])
 
 
-def test_export_replaces_the_earlier_documents(spark, source, tmp_path, store):
-    for _ in range(2):
-        listings.export_search_catalog(spark, source, tmp_path / "target")
-    (export,) = store.current(SEARCH_CATALOG)
+def test_export_replaces_the_earlier_documents_only_once_it_is_complete(spark, source, tmp_path):
+    published = [(*node[:5], 1, *node[6:]) for node in THREE_NODES[NODES]]
+    earlier = listings.export_search_catalog(spark, write_site(tmp_path / "a", THREE_NODES | {NODES: published}), tmp_path)
+    folder = str(tmp_path / SEARCH_CATALOG.name)
+    with pytest.raises(SparkRuntimeException, match="stop"):
+        export_json(SEARCH_CATALOG, earlier.withColumn("title", F.raise_error("stop").cast("string")), folder)
+    assert_rows(spark.read.json(folder).select("id", "title"), [(1, "Alpha"), (2, "Beta")])
+
+    listings.export_search_catalog(spark, source, tmp_path)
     document = (
         '{"id":1,"title":"Alpha","category_ids":[10],"degrees":["Graduate"],"classes":["Graduate Student"],'
         '"majors":["Major 1"],"need":"1","gpa":3.50,"award":"500","deadline":"2018-03-01"}'
     )
-    assert_rows(spark.read.text(export.path), [(document,)])
+    assert_rows(spark.read.text(folder, recursiveFileLookup=True), [(document,)])

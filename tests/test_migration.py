@@ -73,10 +73,10 @@ MIGRATED_BY_LEGACY_RULES = MIGRATED | {
 
 
 class StopsAtLinks(FolderStore):
-    def replace(self, table, rows, number=None):
-        if table is RELATIONSHIPS and not rows.isEmpty():
+    def load(self, table, staged):
+        if table.name == RELATIONSHIPS.name:
             raise InterruptedError
-        super().replace(table, rows, number)
+        super().load(table, staged)
 
 
 @pytest.fixture(scope="module")
@@ -245,7 +245,7 @@ def test_strict_legacy_run_refuses_repeated_keys(spark, tmp_path):
     assert not (tmp_path / "target").exists()
 
 
-def test_legacy_run_refuses_to_link_every_node_to_every_term(spark, tmp_path):
+def test_legacy_rules_link_every_node_to_every_namesake(spark, tmp_path):
     namesakes = range(100, 400)
     source = extended(
         tmp_path,
@@ -256,5 +256,10 @@ def test_legacy_run_refuses_to_link_every_node_to_every_term(spark, tmp_path):
             SEARCH_INDEX: [(sid, "graduate", "field_15") for sid in range(3000)],
         },
     )
-    with pytest.raises(ValueError, match="share a name"):
-        legacy.migrate_site_as_written(spark, source)
+    # Each namesake is a category and a degree, so with the degree itself a word finds 601 taxonomy rows. The source's
+    # own links hold ids among those, which leaves only node 1's class and major to add.
+    report = legacy.migrate_site_as_written(spark, source).select("target_table", "row_count")
+    assert dict(report.collect())[RELATIONSHIPS.name] == 3000 * 601 + 2
+    # The rewrite sends one link of each node to id 0, where no term lists it.
+    listed = legacy.compare_legacy_links(spark, source).selectExpr("sum(right_links + false_links)")
+    assert listed.first()[0] == 3000 * 600 + 2

@@ -121,7 +121,7 @@ def test_only_versions_written_by_the_same_store_are_deleted(spark, tmp_path):
     assert_rows(later.read(NOTES), [(1, "c")])
 
 
-def test_in_place_jobs_refuse_targets_that_a_stop_could_empty(spark):
+def test_streams_refuse_targets_that_keep_no_versions(spark):
     with pytest.raises(ValueError, match="needs a folder"):
         open_folder(spark, CatalogStore(spark, "default"))
 
