@@ -1,34 +1,31 @@
 """Suggesting further majors from those that other scholarships list together."""
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.learning.text import HOLD_OUT_EVERY
+from rehome.operators.keys import assign_ids
 from rehome.operators.lookups import count_children
+from rehome.operators.reshape import union_batches
+from rehome.operators.sequences import top_per_group
+from rehome.operators.skew import checkpoint_with_hot_keys, hot_keys, salted_join
 from rehome.plans.labels import coded_majors
-from rehome.runtime import checkpoint
+from rehome.runtime import checkpoint, shuffle_partitions
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
 from rehome.sources.tables import MAJOR_CODES
 
-# The model is a dense matrix of codes by codes, which at this size takes 32 MB. Codes that are used less than
-# this many others are too unlikely to be worth suggesting.
-MAX_CODES = 2048
-
-# The weight that a node divides among the partners of each of its codes. Whole numbers add up to the same
-# total in any order, which keeps the suggestions repeatable.
-NODE_WEIGHT = 1 << 12
+# What a node divides among the partners of each of its codes, and what a code divides among its partners. Whole
+# numbers add up to the same total in any order, which keeps the suggestions repeatable.
+NODE_WEIGHT, CODE_WEIGHT = 1 << 20, 1 << 30
 
 
 def suggest_majors(spark: SparkSession, source: Location, places: int = 5, hold_out: bool = True) -> DataFrame:
     """Suggest for each node with majors the likeliest ones that it does not list.
 
-    A code scores by how often it accompanies each of the node's codes on other nodes. A node that lists
-    nearly every major says little about any pair, so its pairs weigh less.
+    A code scores by how often it accompanies each of the node's codes on other nodes, and popularity breaks ties and
+    fills the places that are left. A node that lists nearly every major says little about any pair, so its pairs
+    weigh less. The model is a table of the pairs that occur, so the codebook may have any size.
 
     With ``hold_out``, every fifth node with several codes has one hidden from both learning and
     suggesting. How often that ``hidden_code`` is suggested measures the model.
@@ -37,80 +34,50 @@ def suggest_majors(spark: SparkSession, source: Location, places: int = 5, hold_
     listed = coded_majors(site, "code").groupBy("nid").agg(F.expr("sort_array(collect_set(code)) AS codes"))
     is_held_out = f"{bool(hold_out)} AND nid % {HOLD_OUT_EVERY} = 0 AND size(codes) > 1"
     hidden = f"if({is_held_out}, codes[int(pmod(nid DIV {HOLD_OUT_EVERY}, size(codes)))], NULL)"
-    nodes = checkpoint(
-        listed.selectExpr("*", f"{hidden} AS hidden_code").selectExpr(
-            "nid", "hidden_code", "array_except(codes, array(hidden_code)) AS visible"
-        )
+    nodes, common_lists = checkpoint_with_hot_keys(
+        listed.selectExpr("*", f"{hidden} AS hidden_code")
+        .selectExpr("nid", "hidden_code", "array_except(codes, array(hidden_code)) AS visible")
+        .withColumn("list", F.expr("md5(array_join(visible, ','))")),
+        "list",
     )
-    codes = _modelled_codes(site, nodes)
-    return _suggestions(nodes, codes, _affinities(nodes, codes), places)
-
-
-def _modelled_codes(site: Site, nodes: DataFrame) -> np.ndarray:
-    """All codes in ascending order, or the most used ones of a codebook that is too large for the model."""
-    codebook = site[MAJOR_CODES].selectExpr("code")
-    codes = codebook.take(MAX_CODES + 1)
-    if len(codes) > MAX_CODES:
-        usage = count_children(codebook, nodes.selectExpr("nid", "explode(visible) AS code"), "code", "nid", "nodes")
-        codes = usage.orderBy(F.desc("nodes"), "code").take(MAX_CODES)
-    return np.array(sorted(row.code for row in codes), dtype=np.int64)
-
-
-def _indicator_maker(codes: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function from a batch of nodes to a matrix with a 1 for each node and code visible on it.
-
-    The tasks are sent closures rather than functions of this module, so that executors need not import it.
-    """
-
-    def indicators(batch: pa.RecordBatch) -> np.ndarray:
-        visible = batch["visible"]
-        matrix = np.zeros((len(visible), len(codes)))
-        rows = np.repeat(np.arange(len(visible)), visible.value_lengths().to_numpy())
-        listed = visible.flatten().to_numpy()
-        modelled = np.isin(listed, codes)
-        matrix[rows[modelled], np.searchsorted(codes, listed[modelled])] = 1
-        return matrix
-
-    return indicators
-
-
-def _affinities(nodes: DataFrame, codes: np.ndarray) -> np.ndarray:
-    """For each code, the shares of the codes that accompany it, smoothed towards their popularity."""
-    indicators, node_weight = _indicator_maker(codes), NODE_WEIGHT
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((len(codes), len(codes)), dtype=np.int64)
-        for held in map(indicators, batches):
-            weights = node_weight // np.maximum(held.sum(axis=1, keepdims=True) - 1, 1)
-            together += ((held * weights).T @ held).astype(np.int64)
-        cells = np.flatnonzero(together)
-        yield pa.record_batch({"cell": cells, "weight": together.flat[cells]})
-
-    totals = nodes.mapInArrow(count_pairs, "cell bigint, weight bigint").groupBy("cell").sum("weight").toArrow()
-    together = np.zeros((len(codes), len(codes)))
-    together.flat[totals[0].to_numpy()] = totals[1].to_numpy() / NODE_WEIGHT
-    popularity = (together.diagonal() + 1) / (together.trace() + len(codes))
-    np.fill_diagonal(together, 0)
-    return (together + popularity) / (together.sum(axis=1, keepdims=True) + 1)
-
-
-def _suggestions(nodes: DataFrame, codes: np.ndarray, affinities: np.ndarray, places: int) -> DataFrame:
-    indicators = _indicator_maker(codes)
-    model = nodes.sparkSession.sparkContext.broadcast(np.rint(affinities * 2**40))
-
-    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = indicators(batch)
-            scores = np.where(held > 0, -1, held @ model.value)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            rows, ranks = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            yield pa.record_batch(
-                {
-                    "nid": batch["nid"].take(rows),
-                    "place": (ranks + 1).astype(np.int32),
-                    "suggested_code": codes[best[rows, ranks]],
-                    "hidden_code": batch["hidden_code"].take(rows),
-                }
-            )
-
-    return nodes.mapInArrow(suggest, "nid bigint, place int, suggested_code bigint, hidden_code bigint")
+    # Nodes that list the same codes get the same suggestions, so the first of them stands for all.
+    lists = checkpoint(
+        nodes.groupBy("list", "visible")
+        .agg(F.expr("min(nid) AS first"), F.expr("count(1) AS nodes"))
+        .repartition(shuffle_partitions(spark), "first")
+    )
+    ranking = _by_popularity(site, nodes)
+    best = top_per_group(_scores(lists, ranking, places), ["first"], "score DESC, rank", places)
+    suggested = best.join(lists.select("first", "list"), "first").selectExpr("list", "place", "code AS suggested_code")
+    return salted_join(nodes, suggested, "list", common_lists).select("nid", "place", "suggested_code", "hidden_code")
+
+
+def _by_popularity(site: Site, nodes: DataFrame) -> DataFrame:
+    """Every ``code`` of the codebook with its ``rank``, from 1 for the one that most nodes list."""
+    uses = nodes.selectExpr("nid", "explode(visible) AS code")
+    counted = count_children(site[MAJOR_CODES].select("code"), uses, "code", "nid", "nodes")
+    return assign_ids(counted.selectExpr("code", "-nodes AS rarity"), "rank", ["rarity", "code"]).drop("rarity")
+
+
+def _affinities(lists: DataFrame, ranking: DataFrame) -> DataFrame:
+    """For each ``listed`` code, every ``code`` that accompanies it, with its ``rank`` and its share as ``score``."""
+    weight = f"nodes * greatest({NODE_WEIGHT} DIV (size(visible) - 1), 1)"
+    entries = lists.where("size(visible) > 1").selectExpr("visible", f"{weight} AS weight", "explode(visible) AS listed")
+    pairs = entries.selectExpr("listed", "explode(visible) AS code", "weight").where("listed != code")
+    together, hot = checkpoint_with_hot_keys(pairs.groupBy("listed", "code").agg(F.expr("sum(weight) AS weight")), "code")
+    totals = together.groupBy("listed").agg(F.expr(f"sum(weight) + {NODE_WEIGHT} AS total"))
+    shares = salted_join(salted_join(together, totals, "listed", hot), ranking, "code", hot)
+    return checkpoint(shares.selectExpr("listed", "code", "rank", f"ceil(weight / total * {CODE_WEIGHT}) AS score"))
+
+
+def _scores(lists: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
+    """For each list, the codes that it lacks among their partners and among enough of the most popular ones."""
+    entries = lists.selectExpr("first", "explode(visible) AS listed")
+    ranks = lists.selectExpr("first", f"explode(sequence(1L, size(visible) + {int(places)})) AS rank")
+    votes = [
+        salted_join(entries, _affinities(lists, ranking), "listed", hot_keys(entries, "listed")).drop("listed"),
+        salted_join(ranks, ranking, "rank", hot_keys(ranks, "rank")).withColumn("score", F.lit(0)),
+        entries.selectExpr("first", "listed AS code", "true AS is_listed"),
+    ]
+    totals = [F.expr("sum(score) AS score"), F.expr("min(rank) AS rank"), F.expr("count(is_listed) AS listings")]
+    return union_batches(votes).groupBy("first", "code").agg(*totals).where("listings = 0")

@@ -108,15 +108,17 @@ def test_suggested_majors_with_a_codebook_that_runs_out(spark, tmp_path):
     check_suggested_majors(spark, write_site(tmp_path, awkward_site()))
 
 
-def test_codebook_too_large_for_the_model_gives_its_most_used_codes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(learning.majors, "MAX_CODES", 2)
-    listed = {1: "34", 2: "34", 3: "39", 4: "1"}
+def test_every_code_of_a_large_codebook_is_learnt_and_suggested(spark, tmp_path):
+    couples = [(code, code + 1) for code in range(1, 3000, 2)]
+    listed = couples + [(first,) for first, _ in couples]
     contents = {
-        MAJOR_CODES: [(code, f"Major {code}") for code in range(1, 10)],
-        MAJOR_VALUES: [(nid, nid, code) for nid, codes in listed.items() for code in codes],
+        MAJOR_CODES: [(code, f"Major {code}") for code in range(1, 3001)],
+        MAJOR_VALUES: [(nid, nid, str(code)) for nid, codes in enumerate(listed) for code in codes],
     }
-    suggested = learning.suggest_majors(spark, write_site(tmp_path, contents))
-    assert_rows(suggested.drop("hidden_code"), [(3, 1, 4), (4, 1, 3), (4, 2, 4)])
+    suggested = learning.suggest_majors(spark, write_site(tmp_path, contents), hold_out=False).collect()
+    assert Counter(row.nid for row in suggested) == dict.fromkeys(range(len(listed)), 5)
+    likeliest = [(*listed[row.nid], row.suggested_code) for row in suggested if row.place == 1 and row.nid >= 1500]
+    assert_rows(likeliest, couples)
 
 
 def test_spam_is_found_beyond_the_obvious_cases(spark, tmp_path):
