@@ -1,14 +1,13 @@
 """The hierarchy as the source has it, where a term can have several parents."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.operators.graphs import reachable
 from rehome.operators.lookups import keep_referenced
 from rehome.operators.loops import find_loops
-from rehome.operators.reshape import union_batches
 from rehome.operators.skew import salted_join
+from rehome.operators.subtrees import subtree_counts
 from rehome.plans.posts import published_nodes
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
@@ -19,17 +18,14 @@ def _steps_up(site: Site) -> DataFrame:
     return site[HIERARCHY].where("parent != 0").selectExpr("tid AS node", "parent AS reached")
 
 
-def _ancestors(site: Site) -> DataFrame:
-    pairs = reachable(_steps_up(site), site.hot_keys(HIERARCHY, "parent"))
-    return pairs.where("node != reached").selectExpr("node AS tid", "reached AS ancestor_tid", "distance")
-
-
 def category_ancestors(spark: SparkSession, source: Location) -> DataFrame:
     """List all ancestors of every term with their distance, so that a filter can include the terms below.
 
     Depth has no limit. On a loop a term has the others as ancestors, but never itself.
     """
-    return _ancestors(Site(spark, source))
+    site = Site(spark, source)
+    pairs = reachable(_steps_up(site), site.hot_keys(HIERARCHY, "parent"))
+    return pairs.where("node != reached").selectExpr("node AS tid", "reached AS ancestor_tid", "distance")
 
 
 def category_subtree_counts(
@@ -40,25 +36,10 @@ def category_subtree_counts(
     A post counts once for a term, however many ways lead from its categories up to that term.
     """
     site = Site(spark, source, config)
-    ancestors, terms = _ancestors(site), site[TERM_DATA].selectExpr("tid", "tid AS ancestor_tid", "0 AS distance")
     posts = published_nodes(site).selectExpr("nid")
     links = salted_join(site[TERM_NODES].distinct(), posts, "nid", site.hot_keys(TERM_NODES, "nid"))
-    nearest = (
-        salted_join(links, ancestors.unionByName(terms), "tid", site.hot_keys(TERM_NODES, "tid"))
-        .groupBy("ancestor_tid", "nid")
-        .agg(F.expr("min(distance) AS post_distance"))
-    )
-    counts = (
-        union_batches([terms, ancestors, nearest])
-        .groupBy("ancestor_tid")
-        .agg(
-            F.expr("any(distance = 0) AS is_term"),
-            F.expr("count_if(distance > 0) AS descendants"),
-            F.expr("count_if(post_distance = 0) AS direct_posts"),
-            F.expr("count(post_distance) AS total_posts"),
-        )
-    )
-    return counts.where("is_term").selectExpr("ancestor_tid AS tid", "descendants", "direct_posts", "total_posts")
+    terms, items = site[TERM_DATA].selectExpr("tid AS node"), links.selectExpr("nid AS item", "tid AS node")
+    return subtree_counts(terms, _steps_up(site), items).toDF("tid", "descendants", "direct_posts", "total_posts")
 
 
 def find_hierarchy_cycles(spark: SparkSession, source: Location) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.values import parse_amount, parse_date
-from rehome.operators.overlaps import nearest_sets, overlapping_sets
+from rehome.operators.neighbours import nearest_sets
+from rehome.operators.overlaps import overlapping_sets
 from rehome.operators.sequences import top_per_group
 from rehome.plans.attributes import AMOUNT, DEADLINE, NEED, latest_fields
 from rehome.plans.categories import category_links
@@ -69,8 +70,8 @@ def related_posts(
 ) -> DataFrame:
     """Suggest for each published post the published posts whose categories are most like its own.
 
-    ``similarity`` is the exact Jaccard index of the two sets of categories. The choice of posts is
-    approximate, which spares comparing all posts of a large category with one another.
+    ``similarity`` is the exact Jaccard index of the two sets of categories. At each place it is at least
+    95% of the best possible, and that slack mostly spares comparing the posts of a large category with one another.
     """
     site = Site(spark, source, config)
     links = category_links(site, published_nodes(site).selectExpr("nid"))

@@ -37,13 +37,19 @@ def find_loops(steps: DataFrame) -> DataFrame:
     Nodes that all reach one another are one group, named by the smallest of them.
     """
     steps, hubs, hot = checkpoint_with_hot_keys(steps, "node", "reached")
-    if hubs:
-        # A node with very many steps would pair everything below it with everything above it.
-        members = checkpoint(_members_around(hubs, steps, hot))
-        others = steps.where(~is_among("node", hubs)).join(members, "node", "left_anti")
-        return _grouped(members).unionByName(find_loops(others))
-    pairs = reachable(steps, hot, give_up_at=DEEP)
-    return _grouped(_members_of_deep_loops(steps, hot)) if pairs is None else _mutually_reachable(pairs)
+    # A node with very many steps would pair everything below it with everything above it.
+    pairs = None if hubs else reachable(steps, hot, give_up_at=DEEP)
+    return _grouped(_members_of_deep_loops(steps, hubs, hot)) if pairs is None else _mutually_reachable(pairs)
+
+
+def _members_among_forks(steps: DataFrame) -> DataFrame:
+    """``(node, label)`` for the nodes on loops, once chains are contracted. Hubs' loops are taken out first."""
+    steps, hubs, hot = checkpoint_with_hot_keys(steps, "node", "reached")
+    if not hubs:
+        return _mutually_reachable(reachable(steps, hot)).selectExpr("node", "loop_id AS label")
+    members = checkpoint(_members_around(hubs, steps, hot))
+    others = steps.where(~is_among("node", hubs)).join(members, "node", "left_anti")
+    return members.unionByName(_members_among_forks(others))
 
 
 def _grouped(members: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def _mutually_reachable(pairs: DataFrame) -> DataFrame:
     return mutual.groupBy("node").agg(F.expr("min(reached) AS loop_id"), F.expr("count(1) AS loop_size"))
 
 
-def _members_of_deep_loops(steps: DataFrame, hot: Sequence) -> DataFrame:
+def _members_of_deep_loops(steps: DataFrame, hubs: Sequence, hot: Sequence) -> DataFrame:
     """``(node, label)`` for the nodes on loops, with one label for each group.
 
     A fork is a node with several steps. The chains between forks shrink to single steps, the loops among
@@ -74,13 +80,14 @@ def _members_of_deep_loops(steps: DataFrame, hot: Sequence) -> DataFrame:
     ends = _climb(chains.selectExpr("*", "0L AS weight"), hot)
     without_fork = ends.where("loop IS NOT NULL").selectExpr("node", "loop AS label")
 
-    from_forks = steps.join(chains.where("up IS NULL"), "node", "left_semi")
+    from_forks = salted_join(steps, chains.where("up IS NULL"), "node", hubs, "left_semi")
     exits, hot_tops = checkpoint_with_hot_keys(
         salted_join(from_forks, ends.selectExpr("node AS reached", "top").dropna(), "reached", hot), "top"
     )
-    forks = _mutually_reachable(reachable(exits.selectExpr("node", "top AS reached").distinct(), hot_tops))
-    tops = checkpoint(forks.selectExpr("node AS top", "loop_id AS label"))
-    returning = exits.join(tops.withColumnRenamed("top", "node"), "node").join(tops, ["top", "label"], "left_semi")
+    forks = _members_among_forks(exits.selectExpr("node", "top AS reached").distinct())
+    tops = checkpoint(forks.selectExpr("node AS top", "label"))
+    on_loops = salted_join(exits, tops.toDF("node", "left_loop"), "node", hubs)
+    returning = salted_join(on_loops, tops, "top", hot_tops).where("label = left_loop")
     entered = returning.selectExpr("reached AS node", "1L AS weight").distinct()
     passed = _climb(chains.join(entered, "node", "left").fillna({"weight": 0}), hot).where("below > 0")
     with_fork = salted_join(passed.selectExpr("node", "top"), tops, "top", hot_tops).drop("top")

@@ -4,12 +4,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from rehome.operators import loops
+from rehome import runtime
+from rehome.operators import loops, neighbours, subtrees
 from rehome.operators.graphs import follow, reachable
 from rehome.operators.loops import DEEP, find_loops, weight_below
-from rehome.operators.overlaps import BLOCK_SIZE, nearest_sets, overlapping_sets
+from rehome.operators.neighbours import GUARANTEE, nearest_sets
+from rehome.operators.overlaps import BLOCK_SIZE, overlapping_sets
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -108,6 +111,45 @@ def test_the_way_for_deep_hierarchies_is_right_on_any_graph(spark, monkeypatch):
     check_weight_below(spark, random_graphs([0, *[1] * 15]))
 
 
+def test_a_hub_on_a_long_loop_takes_few_passes(spark, monkeypatch):
+    written, scratch_path = [], runtime.scratch_path
+    monkeypatch.setattr(runtime, "scratch_path", lambda *args: written.append(args) or scratch_path(*args))
+    steps = [*chain(*range(1000), 0), *[(0, parent) for parent in range(2000, 2400)]]
+    found = find_loops(frame(spark, "node bigint, reached bigint", steps))
+    assert_rows(found, [(node, 0, 1000) for node in range(1000)])
+    assert len(written) <= 40
+
+
+def count_subtrees(spark, nodes, steps, items):
+    return subtrees.subtree_counts(
+        frame(spark, "node bigint", [(node,) for node in nodes]),
+        frame(spark, "node bigint, reached bigint", steps),
+        frame(spark, "item bigint, node bigint", items),
+    )
+
+
+def test_subtree_counts_are_right_on_any_graph(spark):
+    chance, steps = random.Random(1), random_graphs([0, *[1] * 12, 2, 3])
+    nodes = [first + offset for first in range(0, 30_000, 100) for offset in range(1, 30)]
+    items = {(first + chance.randrange(9), first + chance.randrange(30)) for first in range(0, 30_000, 100) for _ in range(16)}
+    below, own = {node: {node} for node in nodes}, defaultdict(set)
+    for node, reached in distances(steps):
+        below.get(reached, set()).add(node)
+    for item, node in items:
+        own[node].add(item)
+    expected = [(n, len(below[n]) - 1, len(own[n]), len(set().union(*(own[b] for b in below[n])))) for n in nodes]
+    assert_rows(count_subtrees(spark, nodes, steps, items), expected)
+
+
+def test_subtree_counts_pair_no_ancestors_along_a_chain(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(subtrees, "reachable", lambda *args: paired.append(reachable(*args)) or paired[-1])
+    items = [(node // 2, node) for node in range(300)]
+    counts = count_subtrees(spark, range(300), chain(*range(300)), items)
+    assert_rows(counts, [(node, node, 1, node // 2 + 1) for node in range(300)])
+    assert [pairs.count() for pairs in paired] == [0]
+
+
 def test_follow_ends_every_walk_that_has_an_end(spark):
     rows = [(node, reached, 1, f"<{node}", None) for node, reached in SINGLE_PARENTS] + [(900, 901, 1, "<900", None)]
     top = DEEP + 29
@@ -159,3 +201,31 @@ def test_nearest_sets_come_close_to_the_best(spark, make_sets):
 
     best = sum(sum(sorted(jaccard(sets[a], sets[b]) for b in sets if b != a)[-5:]) for a in sets)
     assert -sum(similarity for rows in chosen.values() for similarity, _ in rows) >= 0.93 * best
+
+
+def check_every_place(spark, sets):
+    """Each owner, numbered from 0, gets at each place at least the guaranteed share of the best similarity there."""
+    held = np.zeros((len(sets), 1 + max(map(max, sets))), np.float32)
+    for owner, members in enumerate(sets):
+        held[owner, list(members)] = 1
+    sizes, found = held.sum(1), np.zeros((len(sets), 5))
+    for owner, other, similarity, place in nearest_sets(memberships(spark, dict(enumerate(sets))), 5).collect():
+        assert owner != other and similarity == jaccard(sets[owner], sets[other])
+        found[owner, place - 1] = similarity
+    for owners in np.array_split(np.arange(len(sets)), len(sets) // 500 + 1):
+        shared = held[owners] @ held.T
+        shared[np.arange(len(owners)), owners] = 0
+        best = np.sort(np.partition(shared / (sizes[owners, None] + sizes - shared), -5)[:, -5:])[:, ::-1]
+        assert (found[owners] >= GUARANTEE * best - 1e-6).all()
+
+
+@pytest.mark.parametrize("owners, sizes, members", [(1500, [64, 65, 80, 200], 400), (20_000, [10], 100)])
+def test_nearest_sets_keep_their_guarantee_among_many_wide_sets(spark, owners, sizes, members):
+    chance = random.Random(0)
+    check_every_place(spark, [set(chance.sample(range(members), chance.choice(sizes))) for _ in range(owners)])
+
+
+def test_nearest_sets_keep_their_guarantee_with_sets_too_large_for_arrays(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ARRAY_MEMBERS", 6)
+    monkeypatch.setattr(neighbours, "TILE_SETS", 40)
+    check_every_place(spark, [*dense_sets(random.Random(1)).values(), *[{1, 2, 3}] * 50, {20}])
