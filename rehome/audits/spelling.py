@@ -14,24 +14,36 @@ def find_similar_term_names(spark: SparkSession, source: Location) -> DataFrame:
     """Find every two term names that one inserted, deleted or replaced character turns into each other.
 
     Names are folded first, and each stands for its oldest term. They are not compared pair by pair: a name
-    is hashed once without each of its characters. Two names differ by a replacement if they agree without
+    gets one hash for each character that could be left out. Two names differ by a replacement if they agree without
     the same position, and by an insertion if the longer without a character is the shorter. So whatever
     meets in a join is a result, barring hash collisions, which a last comparison removes.
     """
     terms = Site(spark, source)[TERM_DATA].where("rtrim(name) != ''")
-    names = terms.groupBy(fold("name").alias("name")).agg(F.expr("min(tid) AS tid"))
-    names = checkpoint(names.repartition(shuffle_partitions(spark), "tid"))
-    shortened = names.selectExpr("*", "explode(sequence(1, length(name))) AS gap").selectExpr(
-        "tid", "gap", "xxhash64(overlay(name, '', gap, 1)) AS rest"
-    )
+    names = checkpoint(terms.groupBy(fold("name").alias("name")).agg(F.expr("min(tid) AS tid")))
+    hashes = checkpoint(_hashes_without_one_character(names.repartition(shuffle_partitions(spark), "tid")))
+    shortened, whole = hashes.drop("whole"), hashes.where("gap = 1").selectExpr("tid AS other", "whole AS rest")
     replaced = shortened.hint("merge").join(shortened.withColumnRenamed("tid", "other"), ["rest", "gap"])
-    inserted = shortened.join(names.selectExpr("tid AS other", "xxhash64(name) AS rest"), "rest")
     pairs = (
         replaced.where("tid < other")
-        .unionByName(inserted)
-        .selectExpr("least(tid, other) AS tid_a", "greatest(tid, other) AS tid_b")
-        .distinct()
+        .unionByName(shortened.groupBy("tid", "rest").agg(F.expr("min(gap) AS gap")).join(whole, "rest"))
+        .groupBy(F.expr("least(tid, other) AS tid_a"), F.expr("greatest(tid, other) AS tid_b"))
+        .agg(F.expr("min(gap) AS gap"))
         .join(names.selectExpr("tid AS tid_a", "name AS name_a"), "tid_a")
         .join(names.selectExpr("tid AS tid_b", "name AS name_b"), "tid_b")
     )
-    return pairs.where("levenshtein(name_a, name_b, 1) = 1").selectExpr("tid_a", "tid_b", "name_a", "name_b")
+    rest_a, rest_b = (f"overlay({name}, '', gap, 1)" for name in ("name_a", "name_b"))
+    return pairs.where(f"{rest_a} IN (name_b, {rest_b}) OR name_a = {rest_b}").select("tid_a", "tid_b", "name_a", "name_b")
+
+
+def _hashes_without_one_character(names: DataFrame) -> DataFrame:
+    """For each ``tid`` and position ``gap``, the hash of the ``rest`` of its name and that of the ``whole``.
+
+    A name's hash combines those of its characters with their positions. Leaving a character out moves the later ones
+    up by one, so two running totals give all the hashes in time proportional to the name's length.
+    """
+    characters = names.selectExpr("tid", "posexplode(split(name, '')) AS (at, character)").selectExpr(
+        "tid", "at + 1 AS gap", "xxhash64(character, at) AS in_place", "xxhash64(character, at - 1) AS moved_up"
+    )
+    so_far, in_all = "OVER (PARTITION BY tid ORDER BY gap ROWS UNBOUNDED PRECEDING)", "OVER (PARTITION BY tid)"
+    before, after = f"bit_xor(in_place) {so_far} ^ in_place", f"bit_xor(moved_up) {in_all} ^ bit_xor(moved_up) {so_far}"
+    return characters.selectExpr("tid", "gap", f"{before} ^ {after} AS rest", f"bit_xor(in_place) {in_all} AS whole")

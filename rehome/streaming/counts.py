@@ -14,6 +14,7 @@ from rehome.sources.tables import REVISIONS, SEARCH_INDEX, TERM_NODES
 from rehome.streaming.feeds import REPLAY, Feed
 from rehome.streaming.following import Follower
 from rehome.streaming.live import LiveTable
+from rehome.streaming.lookups import StaticLookup
 
 # Each count of a day's activity, with the column whose distinct values it counts.
 ACTIVITY_COUNTS = {"revisions": "vid", "nodes": "nid", "editors": "uid"}
@@ -84,12 +85,14 @@ def stream_category_counts(
     """Keep the exact number of nodes in each category; a category appears with its first link.
 
     State is kept for each link rather than for each category, so a popular one spreads over all tasks.
+    The terms are read once, when the run starts.
     """
     site = Site(spark, source, config)
     follower = Follower(site, feed, target, LIVE_CATEGORY_COUNTS)
     terms = importable_terms(site).selectExpr("tid", "tid AS term_id", "coalesce(name, '') AS name")
+    terms = StaticLookup(terms, "tid")
     return follower.run(
-        first_sightings(follower.stream(TERM_NODES)), lambda links: links.groupBy("tid").count().join(terms, "tid")
+        first_sightings(follower.stream(TERM_NODES)), lambda links: terms.join(links.groupBy("tid").count())
     )
 
 

@@ -18,6 +18,7 @@ from rehome.sources.tables import FIELDS, MAJOR_VALUES, POSTMETA, REVISIONS
 from rehome.streaming.feeds import REPLAY, Feed
 from rehome.streaming.following import Follower
 from rehome.streaming.live import LiveTable
+from rehome.streaming.lookups import StaticLookup
 
 POST_TEXTS = ("post_title", "post_content", "post_excerpt", "post_status")
 
@@ -74,13 +75,16 @@ def stream_posts(
     feed: Feed = REPLAY,
     config: MigrationConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Keep each scholarship's cleaned text at its newest revision while editors go on saving."""
+    """Keep each scholarship's cleaned text at its newest revision while editors go on saving.
+
+    The nodes are read once, when the run starts.
+    """
     site = Site(spark, source, config)
     nodes = migrated_nodes(site).withColumn("post_status", post_status())
-    nodes = nodes.selectExpr("nid", "nid AS id", "title AS post_title", "post_status")
+    nodes = StaticLookup(nodes.selectExpr("nid", "nid AS id", "title AS post_title", "post_status"), "nid")
 
     def newest_posts(revisions: DataFrame) -> DataFrame:
-        posts = latest_record(revisions, "nid", "vid", ["body", "teaser AS post_excerpt"]).join(nodes, "nid")
+        posts = nodes.join(latest_record(revisions, "nid", "vid", ["body", "teaser AS post_excerpt"]))
         cleaned = posts.withColumn("post_content", strip_fragments("body", config.strip_fragments))
         return conform_schema(cleaned, LIVE_POSTS.table)
 
