@@ -22,7 +22,7 @@ from rehome.llm.minhash import SKETCH, CirculantSketcher, Member, Similarity, cl
 from rehome.operators.membership import prefilter
 from rehome.operators.sequences import top_per_group
 from rehome.operators.skew import salted_join
-from rehome.runtime import checkpoint, checkpoint_measured
+from rehome.runtime import checkpoint, checkpoint_measured, discard
 
 # A bucket is cut into blocks of about so many documents, and a task holds two blocks at a time.
 BLOCK_SIZE = 1024
@@ -51,12 +51,14 @@ def group_near_duplicates(
     sketches = checkpoint(texts.select("doc_id", _sketch(similarity).alias("sketch")).select("doc_id", "sketch.*"))
     classes = _with_originals(sketches)
     roots = _link(classes.where("doc_id = original AND n_shingles > 0"), texts, similarity, block_size)
-    return (
+    groups = checkpoint(
         to_roots(classes.select("doc_id", "n_shingles", "original"), "original", roots)
         .groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min("original").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
+    discard(sketches)
+    return groups
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -99,7 +101,7 @@ def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_
     contenders, size = checkpoint_measured(
         in_company.join(originals.select("doc_id", "n_shingles", "bitmap"), "doc_id").distinct(), rows="count(1)"
     )
-    contenders = contenders.withColumn("component", F.col("doc_id"))
+    alone = contenders.withColumn("component", F.col("doc_id"))
     texts = checkpoint(prefilter(texts, "doc_id", contenders, size["rows"]))
 
     def members(documents: DataFrame) -> DataFrame:
@@ -108,12 +110,13 @@ def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_
     def sweep(tiles: DataFrame, tries: int) -> Lookup:
         return Lookup(_confirm(_propose(tiles, similarity, tries), texts, similarity, leaders))
 
-    tries, roots = 1, smallest_reachable(sweep(_first_tiles(members(contenders), block_size), 1))
+    tries, roots = 1, smallest_reachable(sweep(_first_tiles(members(alone), block_size), 1))
     while True:
         tries *= WIDENING
-        links = sweep(_all_tiles(members(to_roots(contenders, "component", roots)), block_size), tries)
+        links = sweep(_all_tiles(members(to_roots(alone, "component", roots)), block_size), tries)
         roots = composed(roots, smallest_reachable(links))
         if links.rows.where("is_last_try").isEmpty():
+            discard(contenders, texts)
             return roots
 
 
