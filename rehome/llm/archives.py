@@ -56,7 +56,7 @@ def write_archives(
     date: str = "1970-01-01T00:00:00Z",
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write one record for each row of ``page_id``, ``url`` and ``html``; return each archive's ``path`` and ``records``.
+    """Write a record for each ``page_id``, ``url`` and ``html``; return each archive's ``path`` and ``records``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, those with the smallest id are responses and
     the others revisit it. A null html is an empty payload, and a null address is 'about:blank'. Repeated rows are
@@ -133,7 +133,8 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if original is None:
         return format_record(headers, http + payload)
-    return format_record(headers | {"WARC-Profile": IDENTICAL_PAYLOAD, "WARC-Refers-To": f"<{PAGE_URN}{original}>"}, http)
+    headers |= {"WARC-Profile": IDENTICAL_PAYLOAD, "WARC-Refers-To": f"<{PAGE_URN}{original}>"}
+    return format_record(headers, http)
 
 
 def _read_partition(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ LINKS_PER_TASK = 500_000
 
 
 def smallest_reachable(links: Lookup, links_per_task: int = LINKS_PER_TASK) -> Lookup:
-    """For links from a ``high`` to a ``low`` id, each ``node`` that reaches a smaller id, with the smallest as ``root``.
+    """Each ``node`` that links from ``high`` to ``low`` ids join to a smaller one, with the smallest as ``root``.
 
     Every node is hooked to its smallest neighbour and the resulting trees are contracted, level by level, until
     the links that are left have been counted to fit a task. The result does not depend on that bound.

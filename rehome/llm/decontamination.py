@@ -148,7 +148,8 @@ class ItemIndex:
         run = min(rule.run_words, len(words))
         runs_found = np.isin(gram_hashes(words, run), gram_hashes(surroundings, run))
         is_found = np.convolve(runs_found, np.ones(run)) > 0
-        shares = [float(part.mean()) if len(part) else None for part in np.split(is_found, [self._question_words[item]])]
+        parts = np.split(is_found, [self._question_words[item]])
+        shares = [float(part.mean()) if len(part) else None for part in parts]
         known = [part for part in shares if part is not None]
         enough = is_found.sum() >= min(rule.min_words, len(words))
         if enough and (min(known) >= (rule.both_parts if len(known) > 1 else 1) or max(known) >= rule.one_part):

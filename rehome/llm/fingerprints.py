@@ -62,7 +62,7 @@ def fingerprint_weights(
     """
     weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
     ceiling = F.coalesce(F.try_divide(weight * HOPELESS, total or weight), F.lit(1.0))
-    prepared = terms.select(*keys, F.xxhash64("term").alias("_term"), weight.alias("_weight"), ceiling.alias("_ceiling"))
+    prepared = terms.select(*keys, F.xxhash64("term"), weight, ceiling).toDF(*keys, "_term", "_weight", "_ceiling")
     prepared = prepared.withColumn("_seed", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     minima = prepared.where(MAY_WIN).groupBy(*keys, "_seed").agg(F.expr(f"min({LOG_RANK}) AS _least"))
     coordinate = F.lpad(F.hex(F.pmod(F.xxhash64("_least"), 16**HEX_DIGITS)), HEX_DIGITS, "0").alias("digits")

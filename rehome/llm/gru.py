@@ -32,7 +32,8 @@ class ByteNetwork:
         embedding[:, KEEP] += np.linspace(-1, 2, hidden, dtype=np.float32)
         embedding[:, KEEP, PADDING] = SHUT
         scale = hidden**-0.5
-        return cls(embedding, normal(scale, 2, 3, hidden, hidden), normal(scale, 2, classes, hidden), normal(0, classes))
+        recurrent, readout = normal(scale, 2, 3, hidden, hidden), normal(scale, 2, classes, hidden)
+        return cls(embedding, recurrent, readout, np.zeros(classes, np.float32))
 
     def weights(self) -> list[np.ndarray]:
         return [self.embedding, self.recurrent, self.readout, self.bias]

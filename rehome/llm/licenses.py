@@ -74,7 +74,8 @@ def _contained(blocks: DataFrame, sets: Sequence[tuple[str, list[str]]], percent
     rows = ", ".join(f"({_sql_text(label)}, {_sql_words(in_global_order(words))})" for label, words in sets)
     template_prefixes = blocks.sparkSession.sql(
         f"""SELECT label, template, needed, posexplode(slice(template, 1, size(template) - needed + 1)) AS (spot, token)
-        FROM (SELECT *, int(({percent} * size(template) + 99) div 100) AS needed FROM VALUES {rows} t(label, template))"""
+        FROM (SELECT *, int(({percent} * size(template) + 99) div 100) AS needed
+              FROM VALUES {rows} AS templates(label, template))"""
     )
     # An intersection keeps the order of its first array.
     ordered = F.array_intersect(F.expr(_sql_words(in_global_order(list(counts)))), "tokens")

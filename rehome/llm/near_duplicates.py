@@ -30,7 +30,7 @@ BLOCK_SIZE = 1024
 # The factor by which the partners that a document tries grow from sweep to sweep.
 WIDENING = 32
 
-# The first documents of the largest buckets, up to so many, are salted as partners. Adaptive execution evens out others.
+# The first documents of so many of the largest buckets are salted as partners. Adaptive execution evens out others.
 SALTED_LEADERS = 1000
 
 PROPOSAL = pa.schema(
@@ -42,7 +42,7 @@ PROPOSAL = pa.schema(
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For each ``doc_id``: ``n_shingles``, the smallest id linked to it as ``component_id``, and whether it is ``kept``.
+    """Each ``doc_id`` with ``n_shingles``, the smallest id that it reaches as ``component_id``, and ``kept``.
 
     A text that is null or has no words is linked with nothing. Rows without an id are left out. A repeated id is
     reported once, with its largest set and smallest component. Other columns are ignored; no rows give no rows.
@@ -97,7 +97,8 @@ def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_
     shared = Lookup(sizes.where("size > 1"))
     largest = shared.rows.where(F.col("size") > 8 * block_size).orderBy(F.desc("size")).limit(SALTED_LEADERS)
     leaders = sorted({row.leader for row in largest.collect()})
-    in_company = shared.join(entries, "bucket").groupBy("doc_id").agg(F.collect_set(F.struct(*sizes.columns)).alias("buckets"))
+    buckets = F.collect_set(F.struct(*sizes.columns)).alias("buckets")
+    in_company = shared.join(entries, "bucket").groupBy("doc_id").agg(buckets)
     contenders, size = checkpoint_measured(
         in_company.join(originals.select("doc_id", "n_shingles", "bitmap"), "doc_id").distinct(), rows="count(1)"
     )
@@ -185,7 +186,9 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity, hot
         return pa.array([similarity.links(shingles(a.as_py()), shingles(b.as_py())) for a, b in pairs], pa.bool_())
 
     with_texts = salted_join(proposals.join(texts, "doc_id"), texts.toDF("partner", "partner_text"), "partner", hot)
-    judged = with_texts.withColumn("linked", F.arrow_udf(confirm, "boolean").asNondeterministic()("text", "partner_text"))
+    judged = with_texts.withColumn(
+        "linked", F.arrow_udf(confirm, "boolean").asNondeterministic()("text", "partner_text")
+    )
     reached = "if(linked, partner_component, component)"
     ends = [f"greatest(component, {reached}) AS high", f"least(component, {reached}) AS low"]
     return judged.where("linked OR is_last_try").selectExpr(*ends, "is_last_try")

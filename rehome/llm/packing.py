@@ -50,7 +50,8 @@ def pack_documents(
             ids=_as_binaries(ended, bounds + np.arange(len(bounds))),
         )
 
-    encoded = per_text(encode, "cell bigint, doc_tokens bigint, ids binary", F.make_valid_utf8("text"), TOKENIZING_BYTES)
+    text = F.make_valid_utf8("text")
+    encoded = per_text(encode, "cell bigint, doc_tokens bigint, ids binary", text, TOKENIZING_BYTES)
     key = F.shiftleft(encoded["cell"], TIE_BITS) + F.pmod(F.xxhash64("doc_id"), 1 << TIE_BITS)
     columns = [F.col("doc_id").cast("bigint"), key, encoded["doc_tokens"], encoded["ids"]]
     tokenized = checkpoint(docs.select(*columns).toDF("doc_id", "key", "doc_tokens", "ids"))

@@ -86,7 +86,7 @@ def redact(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
 
     def masked(spans: Column) -> Column:
         # In UTF-32 a stretch of code points is cut out directly, whereas UTF-8 is walked from its beginning.
-        encoded = F.encode(F.concat(F.lit("﻿"), "text"), "UTF-32")
+        encoded = F.encode(F.concat(F.lit("\ufeff"), "text"), "UTF-32")
         state = named(text=encoded, reach=running(F.greatest, spans["end"]))
         return F.when(F.size(spans) > 0, let(state, lambda known: _mask(known["text"], spans, known["reach"])))
 

@@ -50,7 +50,9 @@ FURTHER_KINDS = {
         r"nullif(span.value RLIKE r'^\([2-9]', false)",
     ),
     "national_id": Kind(
-        r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]", "span.value NOT RLIKE '^(000|666|9)|-00-|0000$'"
+        r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+        "[0-9]",
+        "span.value NOT RLIKE '^(000|666|9)|-00-|0000$'",
     ),
     "secret": Kind(
         r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{12,}+",

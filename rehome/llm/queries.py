@@ -71,14 +71,17 @@ def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFram
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is ``contaminated``, by which items, and the most that it holds of a question and an answer."""
+    """Whether each document is ``contaminated``, by which items, and how much of a question and answer it holds."""
     items = split_items(read_table(spark, folder, "benchmark"))
     return find_leaks(read_table(spark, folder, "documents"), items).selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "bigint(size(leaks)) AS n_items",
         "array_join(leaks.item_id, ',') AS items",
-        *[f"coalesce(array_max(leaks.{name}), 0D) AS {name}" for name in ("score", "question_overlap", "answer_overlap")],
+        *[
+            f"coalesce(array_max(leaks.{name}), 0D) AS {name}"
+            for name in ("score", "question_overlap", "answer_overlap")
+        ],
     )
 
 

@@ -25,7 +25,8 @@ class Bm25Index:
     def __init__(self, entries: Sequence[np.ndarray]):
         lengths = np.array([len(entry) for entry in entries])
         self.terms, term_of = np.unique(np.concatenate(entries), return_inverse=True)
-        postings, frequencies = np.unique(term_of << 32 | np.repeat(np.arange(len(entries)), lengths), return_counts=True)
+        entry_of = np.repeat(np.arange(len(entries)), lengths)
+        postings, frequencies = np.unique(term_of << 32 | entry_of, return_counts=True)
         terms, self.entries = postings >> 32, postings & 0xFFFFFFFF
         holders = np.bincount(terms)
         self.bounds = bounds_of(holders)

@@ -7,7 +7,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehome.llm.batches import Texts, owners, per_text, share, struct_of
+from rehome.llm.batches import Texts, lists_of, owners, per_text, share, struct_of
 from rehome.llm.expressions import text_or_empty
 from rehome.llm.sampling import draw
 from rehome.llm.tokenizing import TOKENIZING_BYTES, Vocabulary, pre_tokenize
@@ -62,7 +62,7 @@ def _tally(texts: DataFrame, counts: pa.Table) -> DataFrame:
         rest = struct_of(pre_token=distinct.take(codes[unknown]), frequency=frequencies[unknown])
         return struct_of(
             known=np.bincount(rows, frequencies * pieces.clip(0), len(part)).astype(np.int64),
-            rest=pa.ListArray.from_arrays(np.searchsorted(rows[unknown], np.arange(len(bounds))).astype(np.int32), rest),
+            rest=lists_of(rest, np.searchsorted(rows[unknown], np.arange(len(bounds)))),
         )
 
     found = per_text(tally, TALLY, "text", TOKENIZING_BYTES)

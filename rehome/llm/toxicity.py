@@ -116,7 +116,9 @@ def _judge(model: ToxicityModel, texts: Texts) -> pa.Array:
     extends = np.append(inside & np.roll(inside, 1) & chain.continues, False)
     firsts, lasts = np.flatnonzero(inside & ~extends[:-1]), np.flatnonzero(inside & ~extends[1:])
     rows = text_of[firsts]
-    spans = struct_of(start=texts.code_points(rows, words.starts[firsts]), end=texts.code_points(rows, words.ends[lasts]))
+    spans = struct_of(
+        start=texts.code_points(rows, words.starts[firsts]), end=texts.code_points(rows, words.ends[lasts])
+    )
     lists = pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds).astype(np.int32), spans)
     return struct_of(score=scores.round(6), spans=lists)
 

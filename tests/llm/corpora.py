@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple]:
         (902, " \t\r\n"),
         (903, "12 + 34 = 46!"),
         (904, "one"),
-        (905, "﻿İstanbul ΣΑΣ é K 世界 😀   \x00\x1f x"),
+        (905, "\ufeffİstanbul ΣΑΣ e\u0301 \u212a 世界 😀\u00a0\u2003 \x00\x1f x"),
         (906, prose(chance, 60_000, "south")),
         (907, "x" * 30_000),
         (908, copied),

@@ -61,12 +61,15 @@ def test_round_trip(spark, as_if_large, tmp_path, min_revisit_bytes):
     chance = random.Random(0)
     bodies = [f"<p>{prose(chance, 150)}</p>\r\n\r\nWARC/1.1" for _ in range(200)]
     rows = [*enumerate(bodies + [bodies[3]] * 100), *odd_rows()]
-    pages = frame(spark, PAGES, [(page_id, "http://a.example/\r\né" if html else None, html, "") for page_id, html in rows])
+    pages = frame(
+        spark, PAGES, [(page_id, "http://a.example/\r\né" if html else None, html, "") for page_id, html in rows]
+    )
     archives = write_archives(pages, str(tmp_path), min_revisit_bytes, archive_bytes=100_000)
 
     def expected(page_id, html):
         payload = (html or "").encode()
-        earlier = [other for other, same in rows if (same or "") == (html or "") and other != page_id and other < page_id]
+        copies = [other for other, same in rows if (same or "") == (html or "") and other != page_id]
+        earlier = [other for other in copies if other < page_id]
         digest = f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
         common = ("http://a.example/%0D%0A%C3%A9" if html else "about:blank", digest, len(payload))
         if earlier and len(payload) >= min_revisit_bytes:

@@ -40,7 +40,8 @@ def test_collision_rate_is_the_generalised_jaccard_of_real_weights(spark):
 def test_words_weigh_by_their_counts_and_pruning_changes_no_sample(spark):
     chance = random.Random(1)
     texts = [prose(chance, words).title() + ", été. ÉTÉ" for words in (1, 20, 400, 5000)]
-    counts = [(key, *entry) for key, text in enumerate(texts) for entry in Counter(regex.findall(TERM, text.lower())).items()]
+    counters = [Counter(regex.findall(TERM, text.lower())) for text in texts]
+    counts = [(key, *entry) for key, counter in enumerate(counters) for entry in counter.items()]
     terms = frame(spark, "doc_id bigint, word string, weight int", counts).selectExpr("*", "xxhash64(word) AS term")
     unpruned = fingerprint_weights(terms, ["doc_id"])
     assert dict(fingerprint_texts(documents(spark, enumerate(texts))).collect()) == dict(unpruned.collect())

@@ -28,7 +28,7 @@ def scan_by_brute_force(rows, templates, percent):
             (start, label, shared / len(template))
             for start in range(0, max(len(words) - stride, 1), stride)
             for label, template in sets
-            if 100 * (shared := len(template.intersection(words[start : start + 2 * stride]))) >= percent * len(template)
+            if 100 * (shared := len(template & set(words[start : start + 2 * stride]))) >= percent * len(template)
         }
         yield doc_id, len(words), sorted(places), sorted(matches)
 

@@ -30,7 +30,9 @@ def roots_by_flooding(nodes, links):
 
 def groups_by_brute_force(rows):
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
-    similar = [(a, b) for a, b in combinations(sets, 2) if 0 < 75 * len(sets[a] | sets[b]) <= 100 * len(sets[a] & sets[b])]
+    similar = [
+        (a, b) for a, b in combinations(sets, 2) if 0 < 75 * len(sets[a] | sets[b]) <= 100 * len(sets[a] & sets[b])
+    ]
     return [(node, len(sets[node]), root, node == root) for node, root in roots_by_flooding(sets, similar).items()]
 
 

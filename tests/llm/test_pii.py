@@ -15,7 +15,7 @@ FRAGMENTS = [*"@.+-_ (9é😀\n", "a", "b.c", "a@b.c", "1.2", "255", "256", "000
 
 TEXTS = {
     "é😀 write to kim.lee@mail.example.com.": "é😀 write to [EMAIL].",
-    "﻿203.0.113.7﻿ or 203.0.113.700": "﻿[IP]﻿ or 203.0.113.700",
+    "\ufeff203.0.113.7\ufeff or 203.0.113.700": "\ufeff[IP]\ufeff or 203.0.113.700",
     "4111-1111-1111-1111, order 4111111111111112": "[CARD], order 4111111111111112",
     "+1 (202) 555-0143 or call me at 202-555-0199": "[PHONE] or call me at [LOCAL_PHONE]",
     "SSN: 123-45-6789, ISBN 123-45-6789": "SSN: [NATIONAL_ID], ISBN 123-45-6789",
@@ -43,7 +43,10 @@ RULES = {
 
 def base_spans(text):
     return [
-        (kind, *match.span()) for kind, (pattern, ok) in RULES.items() for match in re.finditer(pattern, text) if ok(match[0])
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in RULES.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
     ]
 
 

@@ -15,8 +15,9 @@ DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "
 
 
 def write_corpus(folder, texts, labels, items):
+    rows = [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in texts]
     tables = {
-        "documents": arrow_rows(DOCUMENTS, [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in texts]),
+        "documents": arrow_rows(DOCUMENTS, rows),
         "labels": arrow_rows({"doc_id": "bigint", "toxic": "int"}, labels),
         "benchmark": arrow_rows({"item_id": "bigint", "text": "string"}, items),
     }

@@ -21,7 +21,9 @@ from rehome.llm.tokenizing import Vocabulary, tokenizer_file
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 from tests.support import assert_rows
 
-FRAGMENTS = [*" \t\r\n\x0b\x1c\x85\xa0 　.,!?'×ßéèΣİ́世😀19<|>", " ", "  ", "'s", "The", "ing", "<|endoftext|>"]
+FRAGMENTS = [*" \t\r\n\x0b\x1c\x85\xa0\u2003\u3000.,!?'×ßéèΣİ\u0301世😀19<|>"]
+FRAGMENTS += [" ", "  ", "'s", "The", "ing", "<|endoftext|>"]
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
 @cache
@@ -34,7 +36,7 @@ def library_ids(name, text):
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXT, min_size=1, max_size=4))
 @settings(deadline=None, database=None, max_examples=300)
 def test_pre_tokens_give_the_ids_of_the_library(name, texts):
     ids, bounds = loaded(name)[0].ids(next(slices(pa.array(texts))))

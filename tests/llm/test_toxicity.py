@@ -21,7 +21,8 @@ def model(spark):
     chance = random.Random(0)
     toxic = [" ".join(f"{prose(chance, 20)} {chance.choice(INSULTS)}" for _ in range(3)) for _ in range(60)]
     rows = [*enumerate(toxic + [prose(chance, 60) for _ in range(300)]), *odd_rows()]
-    labels = [(doc_id, int(doc_id < 60)) for doc_id in range(360)] + [(0, 1), (900, 1), (901, 0), (904, None), (None, 1)]
+    labels = [(doc_id, int(doc_id < 60)) for doc_id in range(360)]
+    labels += [(0, 1), (900, 1), (901, 0), (904, None), (None, 1)]
     return fit_on_documents(documents(spark, rows), frame(spark, LABELS, labels))
 
 
