@@ -32,7 +32,8 @@ def find_similar_term_names(spark: SparkSession, source: Location) -> DataFrame:
         .join(names.selectExpr("tid AS tid_b", "name AS name_b"), "tid_b")
     )
     rest_a, rest_b = (f"overlay({name}, '', gap, 1)" for name in ("name_a", "name_b"))
-    return pairs.where(f"{rest_a} IN (name_b, {rest_b}) OR name_a = {rest_b}").select("tid_a", "tid_b", "name_a", "name_b")
+    confirmed = pairs.where(f"{rest_a} IN (name_b, {rest_b}) OR name_a = {rest_b}")
+    return confirmed.select("tid_a", "tid_b", "name_a", "name_b")
 
 
 def _hashes_without_one_character(names: DataFrame) -> DataFrame:

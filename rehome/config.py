@@ -100,7 +100,8 @@ class MigrationConfig:
             raise ValueError("degrees must differ in more than case and trailing spaces")
         if len({listed.meta_key for listed in self.fields}) < len(self.fields):
             raise ValueError("fields must have different keys")
-        if set(self.taxonomy_names) - set(TAXONOMIES) or len({*map(self.target_taxonomy, TAXONOMIES)}) < len(TAXONOMIES):
+        names = set(map(self.target_taxonomy, TAXONOMIES))
+        if set(self.taxonomy_names) - set(TAXONOMIES) or len(names) < len(TAXONOMIES):
             raise ValueError(f"taxonomy_names must keep {', '.join(TAXONOMIES)} apart and name no others")
 
     def target_taxonomy(self, taxonomy: str) -> str:

@@ -45,7 +45,7 @@ class FileSystem:
             raise OSError(f"cannot move {path} to {to}")
 
     def put_in_place(self, path: str, of: str) -> None:
-        """Make a file that the running job has written the new content of another, in one step where that can be done."""
+        """Make a file that the running job has written the new content of another, in one step if possible."""
         jvm = self._spark._jvm
         option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(option, 1)

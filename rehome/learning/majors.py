@@ -62,9 +62,13 @@ def _by_popularity(site: Site, nodes: DataFrame) -> DataFrame:
 def _affinities(lists: DataFrame, ranking: DataFrame) -> DataFrame:
     """For each ``listed`` code, every ``code`` that accompanies it, with its ``rank`` and its share as ``score``."""
     weight = f"nodes * greatest({NODE_WEIGHT} DIV (size(visible) - 1), 1)"
-    entries = lists.where("size(visible) > 1").selectExpr("visible", f"{weight} AS weight", "explode(visible) AS listed")
+    entries = lists.where("size(visible) > 1").selectExpr(
+        "visible", f"{weight} AS weight", "explode(visible) AS listed"
+    )
     pairs = entries.selectExpr("listed", "explode(visible) AS code", "weight").where("listed != code")
-    together, hot = checkpoint_with_hot_keys(pairs.groupBy("listed", "code").agg(F.expr("sum(weight) AS weight")), "code")
+    together, hot = checkpoint_with_hot_keys(
+        pairs.groupBy("listed", "code").agg(F.expr("sum(weight) AS weight")), "code"
+    )
     totals = together.groupBy("listed").agg(F.expr(f"sum(weight) + {NODE_WEIGHT} AS total"))
     shares = salted_join(salted_join(together, totals, "listed", hot), ranking, "code", hot)
     return checkpoint(shares.selectExpr("listed", "code", "rank", f"ceil(weight / total * {CODE_WEIGHT}) AS score"))

@@ -127,7 +127,9 @@ def remap_stored_links(spark: SparkSession, target: Location, once_as: str = "re
         links, rows = editor.read(RELATIONSHIPS).withColumnRenamed(key, "old_id"), editor.read(TAXONOMY)
         answers = lookup_scalar(rows.select("term_id").distinct(), rows, "term_id", key)
         mapping = answers.selectExpr("term_id AS old_id", f"{key} AS wanted_id")
-        moves = remap_keys(links.select("object_id", "old_id").distinct(), "object_id", mapping, hot_keys(links, "old_id"))
+        moves = remap_keys(
+            links.select("object_id", "old_id").distinct(), "object_id", mapping, hot_keys(links, "old_id")
+        )
         remapped = links.join(moves, ["object_id", "old_id"], "left").withColumn(key, F.coalesce("new_id", "old_id"))
         editor.replace_tables({RELATIONSHIPS: remapped}, once_as)
     return editor.read(RELATIONSHIPS)

@@ -27,7 +27,7 @@ class Load:
         self.staged: dict[Table, DataFrame] = {}
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Fit the rows to the table as the target has it, write them to the shared folder, and return them from there."""
+        """Fit the rows to the target's table, write them to the shared folder, and return them from there."""
         stored, fitted = self.target.prepare(table, rows.selectExpr(*table.casts))
         self.staged[stored] = checkpoint(fitted)
         return self.staged[stored]

@@ -31,7 +31,13 @@ TERM_IDS = Table(
     split_by="term_id",
 )
 
-POST_MENTIONS = {POSTS: "id", POSTMETA: "post_id", RELATIONSHIPS: "object_id", COMMENTS: "comment_post_id", POST_IDS: "id"}
+POST_MENTIONS = {
+    POSTS: "id",
+    POSTMETA: "post_id",
+    RELATIONSHIPS: "object_id",
+    COMMENTS: "comment_post_id",
+    POST_IDS: "id",
+}
 
 
 def merge_site_into_target(
@@ -50,14 +56,17 @@ def merge_site_into_target(
     item = term_key(F.expr("if(taxonomy = 'category', string(source_tid), name)"))
     vocabulary = under_target_names(vocabulary.withColumn("item", item), config).withColumnRenamed(ROW_ID, "fresh_id")
     links = links.selectExpr("object_id AS nid", f"{ROW_ID} AS fresh_id")
-    links, hot = checkpoint_with_hot_keys(salted_join(links, post_ids, "nid", site.hot_keys(TERM_NODES, "nid")), "fresh_id")
+    links, hot = checkpoint_with_hot_keys(
+        salted_join(links, post_ids, "nid", site.hot_keys(TERM_NODES, "nid")), "fresh_id"
+    )
     term_ids = _term_ids(vocabulary, links, editor)
 
     terms = checkpoint(vocabulary.drop("term_id").join(term_ids, "item"))
     added = _with_target_parents(terms, config).where("NOT reused").withColumn("count", F.lit(0))
+    attributes = build_attributes(site).withColumnRenamed("post_id", "nid")
     wanted = {
         POSTS: build_posts(site).withColumnRenamed("id", "nid").join(post_ids, "nid"),
-        POSTMETA: build_attributes(site).withColumnRenamed("post_id", "nid").join(post_ids.toDF("nid", "post_id"), "nid"),
+        POSTMETA: attributes.join(post_ids.toDF("nid", "post_id"), "nid"),
         TERMS: added,
         TAXONOMY: added,
         RELATIONSHIPS: salted_join(links, terms, "fresh_id", hot).selectExpr("id AS object_id", ROW_ID).distinct(),

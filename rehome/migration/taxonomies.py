@@ -48,7 +48,9 @@ def _outside(editor: Editor, taxonomy: str) -> Tables:
 
 
 def _taken_ids(kept: Tables) -> TakenIds:
-    holders = ([rows.select(column) for table, rows in kept.items() if column in table.columns] for column in TakenIds._fields)
+    holders = (
+        [rows.select(column) for table, rows in kept.items() if column in table.columns] for column in TakenIds._fields
+    )
     return TakenIds(*[largest_of(ids) if ids else 0 for ids in holders])
 
 

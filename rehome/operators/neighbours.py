@@ -42,7 +42,9 @@ def nearest_sets(rows: DataFrame, places: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(holders, member))).member AS members"))
     )
     guesses = checkpoint(_guesses(sets, places))
-    found = union_batches([guesses, _improvements(sets, guesses, places, hot_members), _with_large_sets(rows, hot_members)])
+    found = union_batches(
+        [guesses, _improvements(sets, guesses, places, hot_members), _with_large_sets(rows, hot_members)]
+    )
     return top_per_group(found.distinct(), ["owner"], "jaccard DESC, other", places)
 
 
@@ -77,7 +79,9 @@ def _improvements(sets: DataFrame, guesses: DataFrame, places: int, hot: Sequenc
     # Of sets that are all the same, a few are partners enough for anyone.
     offered = by_member(checkpoint(top_per_group(sets, ["size", "members"], "owner", places + 1)))
     limits = offered.groupBy("member").agg(
-        F.expr("min(size) AS least_size"), F.expr("max(remaining) AS most"), F.expr(f"ceil(count(1) / {TILE_SETS}) AS columns")
+        F.expr("min(size) AS least_size"),
+        F.expr("max(remaining) AS most"),
+        F.expr(f"ceil(count(1) / {TILE_SETS}) AS columns"),
     )
     floors = guesses.groupBy("owner").agg(F.expr(f"if(count(1) = {places}, min(jaccard), NULL) AS floor")).dropna()
     overlap = "least(remaining, most)"
@@ -96,7 +100,9 @@ def _improvements(sets: DataFrame, guesses: DataFrame, places: int, hot: Sequenc
 
     seeking = salted_join(probes.drop("columns"), grids, "member", hot).join(sets, "owner")
     seekers = tiled(seeking, "pmod(hash(owner), rows)", "explode(sequence(0L, columns - 1))")
-    partners = tiled(salted_join(offered, grids, "member", hot), "explode(sequence(0L, rows - 1))", "pmod(hash(owner), columns)")
+    partners = tiled(
+        salted_join(offered, grids, "member", hot), "explode(sequence(0L, rows - 1))", "pmod(hash(owner), columns)"
+    )
     return seekers.cogroup(partners).applyInArrow(_tile_search(places), "owner bigint, other bigint, jaccard double")
 
 

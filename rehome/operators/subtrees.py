@@ -18,16 +18,18 @@ from rehome.runtime import checkpoint
 
 
 def subtree_counts(nodes: DataFrame, steps: DataFrame, items: DataFrame) -> DataFrame:
-    """For each of the ``nodes``: its ``descendants``, its ``own`` items and the distinct items of all of them, ``total``.
+    """For each of the ``nodes``: its ``descendants``, its ``own`` items, and the ``total`` of distinct items in all.
 
-    ``steps`` holds distinct ``(node, reached)`` pairs from child to parent, and ``items`` distinct ``(item, node)`` pairs.
+    ``steps`` holds distinct ``(node, reached)`` pairs from child to parent, and ``items`` distinct ``(item, node)``.
     """
     steps, many_parents, many_children = checkpoint_with_hot_keys(steps, "node", "reached")
     places, long_segments = _segments(nodes, steps, many_children)
     # A step that is not within a segment leaves the top of one and enters the bottom of another, or of the same.
     leaving = salted_join(steps, places.where("depth = 0").select("node", "segment"), "node", many_parents)
     across = salted_join(leaving, places.selectExpr("node AS reached", "segment AS above"), "reached", many_children)
-    across, hot = checkpoint_with_hot_keys(across.selectExpr("segment AS node", "above AS reached").distinct(), "reached")
+    across, hot = checkpoint_with_hot_keys(
+        across.selectExpr("segment AS node", "above AS reached").distinct(), "reached"
+    )
     ancestors = reachable(across, hot).selectExpr("node AS segment", "reached AS above")
 
     items, hot_items, hot_nodes = checkpoint_with_hot_keys(items, "item", "node")
@@ -38,7 +40,9 @@ def subtree_counts(nodes: DataFrame, steps: DataFrame, items: DataFrame) -> Data
         "segment",
     )
     # An item covers a segment from its lowest node there upwards, or all of it if it comes from below.
-    from_below = salted_join(entries, ancestors, "segment", busy_segments).selectExpr("item", "weight", "above AS segment")
+    from_below = salted_join(entries, ancestors, "segment", busy_segments).selectExpr(
+        "item", "weight", "above AS segment"
+    )
     covers = checkpoint(
         union_batches([entries, from_below])
         .groupBy("item", "weight", "segment")
@@ -59,7 +63,10 @@ def subtree_counts(nodes: DataFrame, steps: DataFrame, items: DataFrame) -> Data
     per_node = (
         union_batches([places, covers.dropna().drop("segment"), items, nodes.selectExpr("node", "true AS is_asked")])
         .groupBy("node")
-        .agg(*[F.min(name).alias(name) for name in ("segment", "depth", "weight", "is_asked")], F.expr("count(item) AS own"))
+        .agg(
+            *[F.min(name).alias(name) for name in ("segment", "depth", "weight", "is_asked")],
+            F.expr("count(item) AS own"),
+        )
         .where("segment IS NOT NULL")
         .withColumn("height", -F.col("depth"))
     )
@@ -100,4 +107,5 @@ def _weighted(items: DataFrame, hot: Sequence) -> DataFrame:
     """The pairs with a ``weight``. Items that have just one node go the same ways, so one of them stands for all."""
     spread = items.groupBy("item").agg(F.expr("min(node) AS node"), F.expr("count(1) AS nodes"))
     alone = spread.where("nodes = 1").groupBy("node").agg(F.expr("min(item) AS item"), F.expr("count(1) AS weight"))
-    return salted_join(items, spread.where("nodes > 1").selectExpr("item", "1L AS weight"), "item", hot).unionByName(alone)
+    several = spread.where("nodes > 1").selectExpr("item", "1L AS weight")
+    return salted_join(items, several, "item", hot).unionByName(alone)

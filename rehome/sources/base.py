@@ -64,10 +64,11 @@ class Store(Source):
         """Where changes to this store's tables are written before they are made. Every run finds the same place."""
 
     def prepare(self, table: Table, rows: DataFrame) -> tuple[Table, DataFrame]:
-        """The stored table and the rows fitted to it. Columns that it generates are left out unless the rows have them."""
+        """The stored table and the rows fitted to it, without generated columns that the rows lack."""
         stored = self.describe(table)
         if omitted := set(stored.generated) - set(rows.columns):
-            stored = replace(stored, columns={name: kind for name, kind in stored.columns.items() if name not in omitted})
+            written = {name: kind for name, kind in stored.columns.items() if name not in omitted}
+            stored = replace(stored, columns=written)
         return stored, fit_to_stored(rows, stored)
 
     def load(self, table: Table, staged: DataFrame) -> None:

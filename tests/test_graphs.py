@@ -131,7 +131,7 @@ def count_subtrees(spark, nodes, steps, items):
 def test_subtree_counts_are_right_on_any_graph(spark):
     chance, steps = random.Random(1), random_graphs([0, *[1] * 12, 2, 3])
     nodes = [first + offset for first in range(0, 30_000, 100) for offset in range(1, 30)]
-    items = {(first + chance.randrange(9), first + chance.randrange(30)) for first in range(0, 30_000, 100) for _ in range(16)}
+    items = {(first + chance.randrange(9), first + chance.randrange(30)) for first in [*range(0, 30_000, 100)] * 16}
     below, own = {node: {node} for node in nodes}, defaultdict(set)
     for node, reached in distances(steps):
         below.get(reached, set()).add(node)

@@ -110,7 +110,9 @@ def test_unreadable_values_are_quarantined(spark, tmp_path, store):
 
 def test_export_replaces_the_earlier_documents_only_once_it_is_complete(spark, source, tmp_path):
     published = [(*node[:5], 1, *node[6:]) for node in THREE_NODES[NODES]]
-    earlier = listings.export_search_catalog(spark, write_site(tmp_path / "a", THREE_NODES | {NODES: published}), tmp_path)
+    earlier = listings.export_search_catalog(
+        spark, write_site(tmp_path / "a", THREE_NODES | {NODES: published}), tmp_path
+    )
     folder = str(tmp_path / SEARCH_CATALOG.name)
     with pytest.raises(SparkRuntimeException, match="stop"):
         export_json(SEARCH_CATALOG, earlier.withColumn("title", F.raise_error("stop").cast("string")), folder)

@@ -3,14 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from rehome import audits, listings
+from rehome import audits, listings, migration
+from rehome.operators.membership import prefilter
+from rehome.operators.skew import spread_join
 from rehome.plans.attributes import build_attributes
-from rehome.plans.labels import class_labels, degree_labels, major_labels
+from rehome.plans.labels import class_labels, degree_labels, latest_major_values, major_labels
 from rehome.plans.posts import build_posts
+from rehome.plans.taxonomies import build_taxonomies
 from rehome.sources.site import Site
-from rehome.sources.tables import ALIASES, NODES, REVISIONS
-from tests.support import sample_site
+from rehome.sources.tables import ALIASES, NODES, RELATIONSHIPS, REVISIONS
+from rehome.streaming.lookups import StaticLookup
+from tests.support import assert_rows, sample_site
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -74,3 +79,52 @@ def test_author_list_reads_neither_bodies_nor_aliases(spark, site, plan_of):
 def test_top_lists_are_cut_before_the_shuffle(spark, site, plan_of):
     for job in (listings.top_awards_per_category, listings.search_listings):
         assert re.search(r"row_number\(\), \d, Partial", plan_of(job(spark, site.source)))
+
+
+def test_latest_majors_take_one_scan_and_three_shuffles(site):
+    values = latest_major_values(site)
+    values.collect()
+    executed = values._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert (executed.count("FileScan"), executed.count("- Exchange")) == (1, 3)
+
+
+def test_category_links_are_joined_on_the_id(site, plan_of):
+    plan = plan_of(build_taxonomies(site, ["category"])[1])
+    assert re.search(r"Left keys .*source_tid#\d+L", plan) and "term_key" not in plan
+
+
+def test_a_migration_writes_its_links_once(spark, site, monkeypatch):
+    written = []
+
+    def noting(write):
+        return lambda writer, *args, **options: written.append(writer._df) or write(writer, *args, **options)
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    migration.migrate_site(spark, site.source)
+    assert sum(rows.columns == list(RELATIONSHIPS.columns) and not rows.isEmpty() for rows in written) == 1
+
+
+def test_prefilter_keeps_every_wanted_row_and_few_others_without_shuffling_them(spark, plan_of):
+    rows, wanted = spark.range(20_000).selectExpr("id", "string(id) AS body"), spark.range(0, 20_000, 10)
+    passing = prefilter(rows, "id", wanted, 2000)
+    ids = {row.id for row in passing.collect()}
+    assert ids >= set(range(0, 20_000, 10)) and len(ids) < 2400
+    assert prefilter(rows, "id", wanted, 2000, passing=False).count() == 20_000 - len(ids)
+    assert not re.search(r"Exchange\nInput .*body#", plan_of(passing))
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_many_tasks(spark):
+    left, right = (spark.range(60).selectExpr("least(id, 3) AS key", f"id AS {side}") for side in "ab")
+    joined = spread_join(left, right, "key", [3])
+    assert_rows(joined, left.join(right, "key"))
+    assert "_line" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_batch_meets_the_stored_static_side_within_its_range_of_keys(spark, site, plan_of):
+    nodes = site[NODES].select("nid", "title")
+    batch = nodes.select("nid").orderBy("nid").limit(3)
+    joined = StaticLookup(nodes, "nid").join(batch)
+    plan = plan_of(joined)
+    assert NODES.name not in plan and "LessThanOrEqual(nid," in plan
+    assert_rows(joined, batch.join(nodes, "nid"))

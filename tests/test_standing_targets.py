@@ -241,7 +241,8 @@ def a_stopped_merge_is_completed_without_adding_anything_twice(spark, folder):
         store.read(TAXONOMY).where("taxonomy = 'category'"),
         [(4, 3, "category", None, 30, 3), (61, 31, "category", "A", 3, 1)],
     )
-    assert [store.read(table).count() for table in (POSTS, POSTMETA, TERMS, TAXONOMY, RELATIONSHIPS)] == [2, 8, 6, 6, 10]
+    sizes = {POSTS: 2, POSTMETA: 8, TERMS: 6, TAXONOMY: 6, RELATIONSHIPS: 10}
+    assert {table: store.read(table).count() for table in sizes} == sizes
 
 
 @sequence
