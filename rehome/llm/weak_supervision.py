@@ -9,8 +9,8 @@ PRIOR_RELIABILITY, PRIOR_VOTES = 0.85, 20
 # Labelers were written to beat chance, and none is infallible.
 LEAST_RELIABLE, MOST_RELIABLE = 0.7, 0.99
 
-# The chance that a candidate is positive if no labeler has voted on it.
-BASE_RATE = 0.4
+# The chance that a candidate is positive before its votes are counted, and if every labeler abstains.
+BASE_RATE, UNVOTED_RATE = 0.4, 0.2
 
 
 def estimate_reliabilities(
@@ -36,6 +36,8 @@ def estimate_reliabilities(
 
 def posterior(votes: Sequence[int], reliabilities: Sequence[float]) -> float:
     """The probability that a candidate with these votes is positive."""
+    if not any(votes):
+        return UNVOTED_RATE
     return _sigmoid(logit(BASE_RATE) + _dot(votes, [logit(reliability) for reliability in reliabilities]))
 
 
