@@ -29,7 +29,7 @@ LATIN_LEAD, LATIN_SIGNS = 0xC3, (0x97, 0xB7)
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The more text a slice holds, the smaller the share of its pre-tokens that are distinct.
-TOKENIZING_BYTES = 6 << 20
+TOKENIZING_BYTES = 3 << 20
 
 PRE_TOKENS_PER_CALL, LONGEST_PLAIN_BYTES = 4096, 256
 
