@@ -108,13 +108,14 @@ def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_
     def members(documents: DataFrame) -> DataFrame:
         return documents.select("*", F.inline("buckets")).drop("buckets")
 
-    def sweep(tiles: DataFrame, tries: int) -> Lookup:
-        return Lookup(_confirm(_propose(tiles, similarity, tries), texts, similarity, leaders))
+    def sweep(tiles: DataFrame, tries: int, their_texts: DataFrame) -> Lookup:
+        return Lookup(_confirm(_propose(tiles, similarity, tries), their_texts, similarity, leaders))
 
-    tries, roots = 1, smallest_reachable(sweep(_first_tiles(members(alone), block_size), 1))
+    tries, roots = 1, smallest_reachable(sweep(_first_tiles(members(alone), block_size), 1, texts))
     while True:
         tries *= WIDENING
-        links = sweep(_all_tiles(members(to_roots(alone, "component", roots)), block_size), tries)
+        unsettled = _all_tiles(members(to_roots(alone, "component", roots)), block_size)
+        links = sweep(unsettled, tries, prefilter(texts, "doc_id", unsettled, size["rows"]))
         roots = composed(roots, smallest_reachable(links))
         if links.rows.where("is_last_try").isEmpty():
             discard(contenders, texts)
