@@ -47,7 +47,7 @@ class Similarity:
 class CirculantSketcher:
     """Makes all coordinates of a signature from two permutations.
 
-    The first one scatters the shingles. Coordinate k is the least value that the second, shifted k places round,
+    The first one scatters the shingles. Coordinate k is the least value that the second, rotated by k places,
     has at those positions, so all coordinates of one shingle are one contiguous stretch of it.
     """
 

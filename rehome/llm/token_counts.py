@@ -14,7 +14,7 @@ from rehome.llm.tokenizing import TOKENIZING_BYTES, Vocabulary, pre_tokenize
 from rehome.runtime import checkpoint
 
 # The pre-tokens that are broadcast are at most so many and so long, and are picked from about so many documents.
-COMMON_PRE_TOKENS, COMMON_BYTES, SURVEYED_DOCUMENTS = 250_000, 48, 10_000
+COMMON_PRE_TOKENS, COMMON_BYTES, SAMPLED_DOCUMENTS = 250_000, 48, 10_000
 
 TALLY = "known bigint, rest array<struct<pre_token: binary, frequency: int>>"
 
@@ -42,8 +42,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_pre_tokens: int =
 
 
 def _commonest(texts: DataFrame, most: int) -> DataFrame:
-    surveyed = texts.where(draw("doc_id") * texts.count() < SURVEYED_DOCUMENTS)
-    seen = _tally(surveyed, NO_COUNTS).select(F.explode("rest.pre_token").alias("pre_token"))
+    sampled = texts.where(draw("doc_id") * texts.count() < SAMPLED_DOCUMENTS)
+    seen = _tally(sampled, NO_COUNTS).select(F.explode("rest.pre_token").alias("pre_token"))
     repeated = seen.where(F.length("pre_token") <= COMMON_BYTES).groupBy("pre_token").count().where("count > 1")
     return repeated.orderBy(F.desc("count"), "pre_token").limit(most).select("pre_token")
 
