@@ -260,6 +260,7 @@ def test_legacy_rules_link_every_node_to_every_namesake(spark, tmp_path):
     # own links hold ids among those, which leaves only node 1's class and major to add.
     report = legacy.migrate_site_as_written(spark, source).select("target_table", "row_count")
     assert dict(report.collect())[RELATIONSHIPS.name] == 3000 * 601 + 2
-    # The rewrite sends one link of each node to id 0, where no term lists it.
+    # The comparison knows the 301 degrees of that name as one. For each node, the rewrite sends one category link to
+    # id 0, and four degree links to the other two degrees, the class and the major.
     listed = legacy.compare_legacy_links(spark, source).selectExpr("sum(right_links + false_links)")
-    assert listed.first()[0] == 3000 * 600 + 2
+    assert listed.first()[0] == 3000 * (299 + 1 + 4)
