@@ -64,11 +64,15 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, for each group of ``group_near_duplicates``: that of the smallest id.
 
-    Of several rows with that id, the one with the greatest text stays. Rows without an id go.
+    Of several rows with that id, the one with the greatest text stays. Rows without an id go. Only the rows that a
+    Bloom filter of the duplicates and the repeated ids cannot clear are shuffled.
     """
-    kept = group_near_duplicates(docs, similarity).where("kept").select("doc_id")
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    return top_per_group(rows, ["doc_id"], "row.text DESC", 1).select("row.*")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row")).dropna(subset="doc_id")
+    duplicates = group_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
+    doubtful = Lookup(duplicates.union(rows.groupBy("doc_id").count().where("count > 1").select("doc_id")))
+    cleared, suspects = (prefilter(rows, "doc_id", doubtful.rows, doubtful.count, passing) for passing in (False, True))
+    survivors = top_per_group(suspects.join(duplicates, "doc_id", "left_anti"), ["doc_id"], "row.text DESC", 1)
+    return cleared.select("row.*").union(survivors.select("row.*"))
 
 
 def _sketch(similarity: Similarity) -> Column:

@@ -10,8 +10,9 @@ from rehome.llm import lookups
 from rehome.llm.batches import slices
 from rehome.llm.components import smallest_reachable
 from rehome.llm.minhash import CirculantSketcher, Member, Similarity, closest_partners
-from rehome.llm.near_duplicates import group_near_duplicates
-from tests.llm.corpora import WORDS, documents, odd_rows, prose
+from rehome.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from rehome.operators import membership
+from tests.llm.corpora import WORDS, documents, odd_rows, prose, with_clashing
 from tests.support import assert_rows, frame
 
 
@@ -91,5 +92,15 @@ def test_groups_match_brute_force_when_buckets_span_many_blocks(spark, as_if_lar
     assert_rows(group_near_duplicates(documents(spark, rows), block_size=4), groups_by_brute_force(rows))
 
 
+@pytest.mark.parametrize("filter_words", [1, 3, membership.MAX_FILTER_WORDS])
+def test_the_rows_that_stay_do_not_depend_on_how_full_the_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(membership, "MAX_FILTER_WORDS", filter_words)
+    chance = random.Random(2)
+    texts = [prose(chance, 20) for _ in range(60)]
+    staying = [*enumerate(texts), (200, None), (201, ""), (202, "the greater text")]
+    going = [*enumerate(texts[:50], 100), (0, texts[0]), (202, "a lesser text"), (None, "without an id")]
+    assert_rows(drop_near_duplicates(documents(spark, staying + going)), with_clashing(staying))
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
