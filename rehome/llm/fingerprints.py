@@ -66,8 +66,8 @@ def fingerprint_weights(
     prepared = prepared.withColumn("_seed", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     minima = prepared.where(MAY_WIN).groupBy(*keys, "_seed").agg(F.expr(f"min({LOG_RANK}) AS _least"))
     coordinate = F.lpad(F.hex(F.pmod(F.xxhash64("_least"), 16**HEX_DIGITS)), HEX_DIGITS, "0").alias("digits")
-    in_order = F.sort_array(F.collect_list(F.struct("_seed", coordinate)))["digits"]
-    return minima.groupBy(*keys).agg(F.lower(F.array_join(in_order, "")).alias("fingerprint"))
+    digits = let(F.sort_array(F.collect_list(F.struct("_seed", coordinate))), _in_place)
+    return minima.groupBy(*keys).agg(F.lower(F.rpad(digits, samples * HEX_DIGITS, "0")).alias("fingerprint"))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -77,6 +77,16 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.array_size(agreeing) / F.array_size(starts)
 
 
+def _in_place(coordinates: Column) -> Column:
+    """The digits of sorted coordinates. Zeros stand for a sample whose terms were all pruned, so that none shifts."""
+
+    def padded(coordinate: Column, at: Column) -> Column:
+        places = coordinate["_seed"] - F.coalesce(F.get(coordinates, at - 1)["_seed"], F.lit(-1))
+        return F.lpad(coordinate["digits"], places * HEX_DIGITS, "0")
+
+    return F.array_join(F.transform(coordinates, padded), "")
+
+
 def _term_counts(words: Column) -> Column:
     """Each distinct word's hash as ``term``, its count as ``weight`` and the ``total``, by sorting within the row."""
 
