@@ -77,11 +77,9 @@ def write_site(folder: Path, contents: Mapping[Table, Iterable[Sequence]]) -> st
 
 
 def sql_over(site: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the site's tables as views."""
+    """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        connection.read_parquet(f"{site}/{table.name}.parquet").create_view(table.name)
-    for path in Path(site).glob("loaded_*.parquet"):
+    for path in Path(site).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
