@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library depends on this package. Its task-side code travels inside the tasks, so executors
-need numpy, pyarrow, tokenizers and zstandard, but no copy of the library.
+need numpy, pyarrow, tokenizers, xxhash and zstandard, but no copy of the library.
 """
 
 import sys

@@ -39,17 +39,22 @@ class Texts:
         return positions - starts - (np.searchsorted(continuations, positions) - np.searchsorted(continuations, starts))
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
-    """All of the texts in order, a bounded amount at a time."""
-    if not len(texts):
-        return
+def whole(texts: pa.Array | pa.ChunkedArray) -> Texts:
+    """All of the texts at once, for a caller that has bounded their size."""
     texts = texts.cast(pa.large_binary())
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
     if texts.null_count:
         texts = texts.fill_null(b"")
     _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(content or b"", np.uint8)
-    first = 0
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset) if len(texts) else np.zeros(1, np.int64)
+    return Texts(np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
+    """All of the texts in order, a bounded amount at a time."""
+    joined, first = whole(texts), 0
+    data, bounds = joined.data, joined.bounds
     while first < len(texts):
         fitting = np.searchsorted(bounds, bounds[first] + max_bytes, "right") - 1
         last = min(max(fitting, first + 1), first + SLICE_ROWS)

@@ -7,8 +7,11 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_ch
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rehome.llm.combinations import Resemblance
 from rehome.llm.decontamination import find_leaks, split_items
+from rehome.llm.jaccard_join import jaccard_components
 from rehome.llm.languages import fit_languages, identify_languages
+from rehome.llm.lexical_search import search
 from rehome.llm.licenses import scan_licenses
 from rehome.llm.near_duplicates import group_near_duplicates
 from rehome.llm.packing import pack_documents
@@ -114,5 +117,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to inspect for leaks and near misses."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), places=20)
+
+
+def resemblance_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under an exact join: four words to a shingle, and a Jaccard similarity of 0.85 or more."""
+    return jaccard_components(read_table(spark, folder, "documents"), Resemblance(shingle_words=4, percent=85))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

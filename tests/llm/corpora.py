@@ -1,6 +1,7 @@
 """Small corpora that the tests build. All their text is made up."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 from itertools import product
 
@@ -23,6 +24,36 @@ def prose(chance: random.Random, words: int, lang: str = "north") -> str:
     return " ".join(chance.choices(WORDS[lang], k=words))
 
 
+def edited(chance: random.Random, text: str, edits: int) -> str:
+    """The text with so many of its words replaced by foreign ones."""
+    words = text.split()
+    for place in chance.sample(range(len(words)), edits):
+        words[place] = chance.choice(WORDS["east"])
+    return " ".join(words)
+
+
+def lower_ascii(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
+def shingles(text: str | None, size: int = 5) -> set[tuple[str, ...]]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
+    return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))} - {()}
+
+
+def roots_by_flooding(nodes: Iterable[int], links: Sequence[Sequence[int]]) -> dict[int, int]:
+    roots = {node: node for node in nodes}
+    while unsettled := [(a, b) for a, b in links if roots[a] != roots[b]]:
+        for a, b in unsettled:
+            roots[a] = roots[b] = min(roots[a], roots[b])
+    return roots
+
+
+def colliding_words() -> tuple[str, str]:
+    """A Thue-Morse word and its complement, which every polynomial hash modulo 2 ** 64 takes for the same."""
+    return tuple("".join(letters[place.bit_count() % 2] for place in range(2048)) for letters in ("ab", "ba"))
+
+
 def odd_rows() -> list[tuple]:
     """Rows of (doc_id, text) with nulls, empty, blank and very long texts, unusual characters, copies and repeats."""
     chance = random.Random(7)

@@ -1,5 +1,4 @@
 import random
-import re
 from itertools import combinations
 
 import numpy as np
@@ -12,23 +11,10 @@ from rehome.llm.components import smallest_reachable
 from rehome.llm.minhash import CirculantSketcher, Member, Similarity, closest_partners
 from rehome.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from rehome.operators import membership
-from tests.llm.corpora import WORDS, documents, odd_rows, prose, with_clashing
+from tests.llm.corpora import documents, edited, odd_rows, prose, roots_by_flooding, shingles, with_clashing
 from tests.support import assert_rows, frame
 
 
-def shingles(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
-
-
-def roots_by_flooding(nodes, links):
-    roots = {node: node for node in nodes}
-    while unsettled := [(a, b) for a, b in links if roots[a] != roots[b]]:
-        for a, b in unsettled:
-            roots[a] = roots[b] = min(roots[a], roots[b])
-    return roots
-
-
 def groups_by_brute_force(rows):
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     similar = [
@@ -37,13 +23,6 @@ def groups_by_brute_force(rows):
     return [(node, len(sets[node]), root, node == root) for node, root in roots_by_flooding(sets, similar).items()]
 
 
-def edited(chance, text, edits):
-    words = text.split()
-    for place in chance.sample(range(len(words)), edits):
-        words[place] = chance.choice(WORDS["east"])
-    return " ".join(words)
-
-
 def test_signature_is_the_minimum_under_each_circular_shift():
     sketcher = CirculantSketcher(Similarity(bands=4, band_rows=2, universe_bits=5))
     items = np.array([1, 7, 30, 31], np.uint64)
