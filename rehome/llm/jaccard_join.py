@@ -9,17 +9,16 @@ compared. Pairs exist only inside a tile.
 import math
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.llm.batches import bounds_of, lists_of, per_text, struct_of
+from rehome.llm.batches import per_text
 from rehome.llm.combinations import LINK_COLUMNS, Resemblance, verify_tile
 from rehome.llm.components import composed, smallest_reachable, to_roots
 from rehome.llm.lookups import Lookup
 from rehome.llm.numbering import ShingleSets
-from rehome.llm.shingle_order import SHARD_SHINGLES, shared_tokens
+from rehome.llm.shingle_order import SHARD_SHINGLES, signature_entries
 from rehome.operators.membership import prefilter
 from rehome.operators.skew import spread_join
 from rehome.runtime import checkpoint, checkpoint_measured
@@ -32,6 +31,8 @@ SPREAD_BUCKETS = 1000
 
 WEIGHT, DIGEST = f"greatest(n_shingles, {LEAST_WEIGHT})", "sha2(text, 256)"
 
+BLOCKS = ("block", "facing")
+
 
 class Sizes(NamedTuple):
     """How many shingles a task takes at a time, to count them and to compare them. No result depends on these."""
@@ -56,9 +57,9 @@ def jaccard_join(docs: DataFrame, resemblance: Resemblance = Resemblance(), size
     """All links between different texts. A pair exactly on the threshold is linked.
 
     Words lie between ASCII white space, with A-Z in lower case. A text that is null or has no words is its own original
-    and is linked with nothing. Rows without an id are left out, and of rows with one id the text with the greatest SHA-256
-    counts. Other columns are ignored, and no rows give no rows. A text of any length is read whole by one task, in arrays
-    of some twenty times its size.
+    and is linked with nothing. Rows without an id are left out, and of rows with one id the text with the greatest
+    SHA-256 counts. Other columns are ignored, and no rows give no rows. A text of any length is read whole by one task,
+    in arrays of some twenty times its size.
 
     A group of n near copies has about n * n / 2 links; ``jaccard_components`` finds the group without listing them.
     """
@@ -105,9 +106,8 @@ class _Join:
         doubtful = ("doc_id", members.where("is_doubtful"), totals["doubtful"])
         uncleared = Lookup(prefilter(originals, *doubtful))
         texts = prefilter(self._rows, *doubtful, passing=False).union(self._texts_of(uncleared.rows, uncleared.count))
-        tokens = shared_tokens(texts, resemblance.shingle_words, totals["originals"], totals["shingles"], sizes.shard)
-        hopeful = tokens.join(originals, "doc_id").where(f"100L * length(tokens) >= {8 * resemblance.percent} * n_shingles")
-        self._entries = checkpoint(hopeful.select("doc_id", "n_shingles", F.inline(_signatures(resemblance))))
+        entries = signature_entries(texts, resemblance, totals["originals"], totals["shingles"], sizes.shard)
+        self._entries = checkpoint(entries)
 
     def _with_originals(self) -> DataFrame:
         words = self._resemblance.shingle_words
@@ -118,8 +118,9 @@ class _Join:
             .agg(F.max("set").alias("set"), F.expr("count(1) > 1 AS is_repeated"))
             .select("doc_id", "set.*", "is_repeated")
         )
-        copies = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-        return Lookup(copies.where("n > 1").drop("n")).join(sets, "digest", "left").selectExpr(
+        alike = sets.where("n_shingles > 0").groupBy("digest")
+        copied = alike.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+        return Lookup(copied.drop("copies")).join(sets, "digest", "left").selectExpr(
             "doc_id",
             "n_shingles",
             "coalesce(first, doc_id) AS original",
@@ -202,20 +203,10 @@ class _Join:
         def verify(tile: pa.Table) -> pa.Table:
             return verify_tile(tile, resemblance, all_links)
 
-        tiles = visits.join(texts.hint("merge"), "doc_id").groupBy(F.least("block", "facing"), F.greatest("block", "facing"))
+        tiles = visits.join(texts.hint("merge"), "doc_id").groupBy(F.least(*BLOCKS), F.greatest(*BLOCKS))
         return Lookup(tiles.applyInArrow(verify, ", ".join(f"{name} bigint" for name in LINK_COLUMNS)))
 
 
-def _signatures(resemblance: Resemblance) -> Column:
-    def sign(tokens: pa.Array, sizes: pa.Array) -> pa.Array:
-        sets = zip(tokens.to_pylist(), sizes.to_pylist(), strict=True)
-        buckets, largest = zip(*(resemblance.signatures(np.frombuffer(held, np.uint64), size) for held, size in sets))
-        entries = struct_of(bucket=np.concatenate(buckets), largest_partner=np.concatenate(largest))
-        return lists_of(entries, bounds_of(list(map(len, buckets))))
-
-    return F.arrow_udf(sign, "array<struct<bucket: bigint, largest_partner: bigint>>")("tokens", "n_shingles")
-
-
 def _reach() -> list[Column]:
     """The aggregates by which ``_within_reach`` tells if an entry could have a partner among some others."""
     return [F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("widest")]

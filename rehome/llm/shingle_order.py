@@ -1,12 +1,12 @@
-"""Telling every text how frequent its shingles are in the whole corpus.
+"""Ordering every text's shingles by their frequency in the whole corpus, and signing its prefix.
 
-Shingles are hashed to tokens, and the tokens are dealt to shards that each fit a task. They travel packed, many to a row,
-and only those that occur more than once travel back. Two shingles may share a token: that makes them look commoner and
-their texts more alike than they are, which costs a verification and never a link.
+Shingles are hashed to tokens, and the tokens are dealt to shards that each fit a task. They travel packed, in one row
+for each shard and bundle of texts, and only those that occur more than once travel back to their bundle. Two shingles
+may share a token: that makes their texts look more alike than they are, which costs a verification and never a link.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,94 +15,144 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehome.llm.batches import Texts, lists_of, per_text, scramble, slices, whole
-from rehome.llm.combinations import LEVEL_SHIFT, TOP_LEVEL, frequency_level
+from rehome.llm.batches import SLICE_ROWS, Texts, bounds_of, lists_of, owners, per_text, slices, whole
+from rehome.llm.combinations import LEVEL_SHIFT, TOP_LEVEL, Resemblance, frequency_level
 from rehome.llm.numbering import ShingleSets
 from rehome.runtime import shuffle_partitions
 
-# A shard holds about so many occurrences, which take a task some 100 MB to count.
+# A shard holds about so many occurrences, which take a task some 100 MB to count. A bundle holds half as many.
 SHARD_SHINGLES = 2_000_000
 
-# A shingle is hot if it alone would fill a quarter of a shard. A census finds it about so many times.
+# A text is known within its bundle by two bytes.
+BUNDLE_TEXTS = (1 << 16) - SLICE_ROWS
+
+# A shingle is hot if it alone would fill a quarter of a shard. A census then finds it about so many times.
 SIGHTINGS = 32
 
 # At most so many hot shingles are broadcast, at eight bytes each.
 MAX_HOT_SHINGLES = 1_000_000
 
+# One row of each bundle has its roster: the ids of its texts, and then the sizes of their sets.
+PACKED = "shard bigint, bundle bigint, roster binary, holders binary, rests binary"
+
+ENTRY_COLUMNS = ("doc_id", "n_shingles", "bucket", "largest_partner")
+
 
-def shared_tokens(
-    texts: DataFrame, shingle_words: int, count: int, shingles: int, shard_shingles: int = SHARD_SHINGLES
+def signature_entries(
+    texts: DataFrame, resemblance: Resemblance, count: int, shingles: int, shard_shingles: int = SHARD_SHINGLES
 ) -> DataFrame:
-    """Each ``doc_id`` that shares a shingle, with its shared ``tokens`` as unsigned 64-bit numbers end to end.
+    """A row for each signature, or ``bucket``, of each text that shares enough of its shingles to have a partner.
 
     There must be one row for each id, ``count`` in all, and the sizes of their sets must add up to ``shingles``.
     """
-    spark = texts.sparkSession
+
+    def sign(bundle: pa.Table) -> pa.Table:
+        return _sign_bundle(bundle, resemblance)
+
+    spark, words = texts.sparkSession, resemblance.shingle_words
     shards = max(math.ceil(shingles / shard_shingles), 4 * shuffle_partitions(spark))
-    hot = spark.sparkContext.broadcast(_hot_shingles(texts, shingle_words, count, shard_shingles // 4))
-    dealt = texts.mapInArrow(
-        partial(_deal, shingle_words=shingle_words, shards=shards, hot=hot), "shard bigint, holders binary, rests binary"
-    )
-    pieces = dealt.groupBy("shard").applyInArrow(_count_shard, "doc_id bigint, tokens binary")
-    return pieces.groupBy("doc_id").agg(F.listagg("tokens").alias("tokens"))
+    hot = spark.sparkContext.broadcast(_hot_shingles(texts, words, count, shard_shingles // 4))
+    dealt = texts.mapInArrow(partial(_deal, words=words, size=shard_shingles // 2, shards=shards, hot=hot), PACKED)
+    counted = dealt.groupBy("shard").applyInArrow(_count_shard, f"{PACKED}, levels binary")
+    returning = counted.where("length(levels) > 0 OR roster IS NOT NULL")
+    return returning.groupBy("bundle").applyInArrow(sign, ", ".join(f"{name} bigint" for name in ENTRY_COLUMNS))
 
 
-def _hot_shingles(texts: DataFrame, shingle_words: int, count: int, holders: int) -> np.ndarray:
+def _hot_shingles(texts: DataFrame, words: int, count: int, holders: int) -> np.ndarray:
     """The sorted hashes of the shingles that about so many texts hold. They only steer where rows go."""
 
     def hashes(part: Texts) -> pa.Array:
-        sets = ShingleSets(part, shingle_words)
+        sets = ShingleSets(part, words)
         return lists_of(pa.array(sets.hashes().view(np.int64)), sets.bounds)
 
     if count < holders:
         return np.zeros(0, np.uint64)
     census = texts.where(f"pmod(xxhash64(doc_id), {max(holders // SIGHTINGS, 1)}) = 0")
-    seen = census.select(F.explode(per_text(hashes, "array<bigint>", "text")).alias("shingle")).groupBy("shingle").count()
+    seen = census.select(F.explode(per_text(hashes, "array<bigint>", "text")).alias("hash")).groupBy("hash").count()
     hot = seen.where(F.col("count") >= SIGHTINGS // 2).orderBy(F.desc("count")).limit(MAX_HOT_SHINGLES)
-    return np.sort(hot.toArrow()["shingle"].to_numpy().view(np.uint64))
+    return np.sort(hot.toArrow()["hash"].to_numpy().view(np.uint64))
 
 
-def _deal(batches: Iterator[pa.RecordBatch], shingle_words: int, shards: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Hot shingles need no counting. They go by their text to the shards below zero, as places in their list."""
+def _bundles(batches: Iterable[pa.RecordBatch], words: int, size: int) -> Iterator[Iterator[np.ndarray]]:
+    """The ids, set sizes and shingle hashes of texts with about ``size`` shingles in all."""
+    gathered = []
     for batch in batches:
-        doc_ids = batch["doc_id"].to_numpy()
+        doc_ids = batch["doc_id"].to_numpy().copy()
         for part in slices(batch["text"]):
-            sets = ShingleSets(part, shingle_words)
-            hashes, holders, doc_ids = sets.hashes(), np.repeat(doc_ids[: len(part)], sets.sizes), doc_ids[len(part) :]
-            shard, rests = (hashes >> np.uint64(32)).view(np.int64) % shards, hashes.astype(np.uint32)
-            if len(hot.value):
-                places = np.searchsorted(hot.value, hashes).clip(max=len(hot.value) - 1)
-                is_hot = hot.value[places] == hashes
-                shard[is_hot] = -1 - scramble(holders[is_hot].view(np.uint64)).view(np.int64) % shards
-                rests[is_hot] = places[is_hot]
-            yield pa.record_batch(_packed(shard, holders, rests), ["shard", "holders", "rests"])
+            sets = ShingleSets(part, words)
+            gathered.append((doc_ids[: len(part)], sets.sizes, sets.hashes()))
+            doc_ids = doc_ids[len(part) :]
+            texts, _, shingles = (sum(map(len, arrays)) for arrays in zip(*gathered))
+            if texts >= BUNDLE_TEXTS or shingles >= size:
+                yield map(np.concatenate, zip(*gathered))
+                gathered = []
+    if gathered:
+        yield map(np.concatenate, zip(*gathered))
+
+
+def _deal(batches: Iterable[pa.RecordBatch], words: int, size: int, shards: int, hot: Broadcast) -> Iterator:
+    """Hot shingles need no counting. They go by their bundle to the shards below zero, as places in their list."""
+    for doc_ids, sizes, hashes in _bundles(batches, words, size):
+        if not len(hashes):
+            continue
+        shard, rests = (hashes >> np.uint64(32)).view(np.int64) % shards, hashes.astype(np.uint32)
+        lot = int(hashes.sum())
+        if len(hot.value):
+            places = np.searchsorted(hot.value, hashes).clip(max=len(hot.value) - 1)
+            is_hot = hot.value[places] == hashes
+            shard[is_hot], rests[is_hot] = -1 - lot % shards, places[is_hot]
+        order, bounds = _grouped(shard + shards)
+        rosters = [None] * (len(bounds) - 1)
+        rosters[lot % len(rosters)] = np.append(doc_ids, sizes).tobytes()
+        yield pa.record_batch(
+            {
+                "shard": shard[order[bounds[:-1]]],
+                "bundle": np.full(len(rosters), doc_ids[0]),
+                "roster": pa.array(rosters, pa.binary()),
+                "holders": _packed(np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[order], bounds),
+                "rests": _packed(rests[order], bounds),
+            }
+        )
 
 
 def _count_shard(rows: pa.Table) -> pa.Table:
-    shard, rests = rows["shard"][0].as_py(), whole(rows["rests"]).data.view(np.uint32).astype(np.uint64)
-    holders = whole(rows["holders"]).data.view(np.int64)
-    if shard < 0:
-        tokens = TOP_LEVEL << LEVEL_SHIFT | rests
-    else:
-        placed = np.sort(rests << np.uint64(32) | np.arange(len(rests), dtype=np.uint64))
-        counts = np.diff(_run_bounds(placed >> np.uint64(32)))
-        places, repeated = placed[np.repeat(counts > 1, counts)].astype(np.uint32), counts[counts > 1]
-        levels = np.repeat(frequency_level(repeated), repeated)
-        holders, tokens = holders[places], levels << LEVEL_SHIFT | np.uint64(shard % (1 << 24) << 32) | rests[places]
-    return pa.table(_packed(holders, tokens), ["doc_id", "tokens"])
-
-
-def _packed(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """The distinct keys, and for each column the bytes of the values under each key."""
-    order = np.argsort(keys, kind="stable")
-    bounds, packed = _run_bounds(keys[order]), []
-    for values in columns:
-        buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values[order])]
-        packed.append(pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers))
-    return [pa.array(keys[order[bounds[:-1]]]), *packed]
-
-
-def _run_bounds(ordered: np.ndarray) -> np.ndarray:
-    is_edge = np.ones(len(ordered) + 1, bool)
-    is_edge[1:-1] = ordered[1:] != ordered[:-1]
-    return np.flatnonzero(is_edge)
+    """The same rows with only their repeated tokens, and the frequency ``levels`` of those."""
+    (holders, row_bounds), (rests, _) = _unpacked(rows["holders"], np.uint16), _unpacked(rows["rests"], np.uint32)
+    levels = np.full(len(rests), TOP_LEVEL, np.uint8)
+    if rows["shard"][0].as_py() >= 0:
+        order, bounds = _grouped(rests.astype(np.int64))
+        levels[order] = np.repeat(frequency_level(np.diff(bounds)), np.diff(bounds))
+    stays = levels > 0
+    bounds, columns = bounds_of(stays)[row_bounds], {"holders": holders, "rests": rests, "levels": levels}
+    kept = {name: _packed(values[stays], bounds) for name, values in columns.items()}
+    return pa.table({name: rows[name] for name in ("shard", "bundle", "roster")} | kept)
+
+
+def _sign_bundle(rows: pa.Table, resemblance: Resemblance) -> pa.Table:
+    doc_ids, sizes = _unpacked(rows["roster"], np.int64)[0].reshape(2, -1)
+    (levels, row_bounds), (holders, _) = _unpacked(rows["levels"], np.uint8), _unpacked(rows["holders"], np.uint16)
+    shard = (rows["shard"].to_numpy().clip(min=0) % (1 << 24) << 32).view(np.uint64)[owners(row_bounds)]
+    tokens = levels.astype(np.uint64) << LEVEL_SHIFT | shard | _unpacked(rows["rests"], np.uint32)[0]
+    tokens, bounds = tokens[np.argsort(holders, kind="stable")], bounds_of(np.bincount(holders, minlength=len(sizes)))
+    entries = [np.zeros((len(ENTRY_COLUMNS), 0), np.int64)]
+    for text in np.flatnonzero(np.diff(bounds) >= resemblance.least_overlap(sizes).clip(min=1)):
+        signatures = resemblance.signatures(tokens[bounds[text] : bounds[text + 1]], int(sizes[text]))
+        entries.append(np.array(np.broadcast_arrays(doc_ids[text], sizes[text], *signatures)))
+    return pa.table(list(np.hstack(entries)), ENTRY_COLUMNS)
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of some keys of 32 bits, and the bounds of the equal ones in that order."""
+    placed, is_edge = np.sort(keys << 31 | np.arange(len(keys))), np.ones(len(keys) + 1, bool)
+    is_edge[1:-1] = np.diff(placed >> 31) > 0
+    return placed & (1 << 31) - 1, np.flatnonzero(is_edge)
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    joined = whole(column)
+    return joined.data.view(kind), joined.bounds // np.dtype(kind).itemsize
