@@ -15,7 +15,8 @@ weights AS (
 ),
 scores AS (
     SELECT q.id AS item_id, d.id AS doc_id,
-           sum(q.tf * w * (1000000000 * d.tf // (1000 * d.tf + 12 * (75 + 25 * n * documents // total))))::BIGINT AS score
+           sum(q.tf * w * (1000000000 * d.tf // (1000 * d.tf + 12 * (75 + 25 * n * documents // total))))::BIGINT
+               AS score
     FROM terms q JOIN terms d USING (term) JOIN weights USING (term) JOIN lengths ON lengths.id = d.id, corpus
     WHERE q.is_item AND NOT d.is_item
     GROUP BY ALL

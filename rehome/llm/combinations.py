@@ -67,7 +67,7 @@ class Resemblance:
         return values.view(np.int64), (100 + self.percent) * (size - lacking[order][firsts]) // self.percent - size
 
     def _layout(self, size: int) -> tuple[int, int]:
-        """The classes and their groups: enough groups to keep combinations few, and few enough for the prefix to fit."""
+        """The classes, and their groups: enough to keep combinations few, and few enough for the prefix to fit."""
         overlap, most_lacking = self.least_overlap(size), 2 * size * (100 - self.percent) // self.percent
         for classes in range(len(self.class_ends) + 1, 1, -1):
             groups = min(size - overlap + 1, (overlap - 1) // sum(range(classes)))

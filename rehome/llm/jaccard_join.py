@@ -1,9 +1,9 @@
 """An exact self-join of texts on the Jaccard similarity of their word shingles.
 
-Copies are reduced to one text. The others get signatures from their rarest shingles, and the holders of a signature form
-a bucket. A text lies in many buckets, mostly with the same neighbours, so it is not sent to each. Instead neighbours are
-gathered into blocks of bounded size, and two blocks that share a bucket meet in one tile, where the texts themselves are
-compared. Pairs exist only inside a tile.
+Copies are reduced to one text. The others get signatures from their rarest shingles, and the holders of a signature
+form a bucket. A text lies in many buckets, mostly with the same neighbours, so it is not sent to each. Instead
+neighbours are gathered into blocks of bounded size, and two blocks that share a bucket meet in one tile, where the
+texts themselves are compared. Pairs exist only inside a tile.
 """
 
 import math

@@ -39,9 +39,9 @@ def search(
     the same for any ``block_bytes``.
 
     A text that is null or has no terms neither finds nor is found, and does not count as a document. Rows without an id
-    are left out. A repeated document counts and is ranked each time, while a repeated ``item_id`` is searched once, with
-    its greatest text. Other columns are ignored, and an empty table on either side gives no rows. A text of any length
-    is read whole, in arrays of some twenty times its size.
+    are left out. A repeated document counts and is ranked each time, while a repeated ``item_id`` is searched once,
+    with its greatest text. Other columns are ignored, and an empty table on either side gives no rows. A text of any
+    length is read whole, in arrays of some twenty times its size.
     """
     if places < 1:
         raise ValueError("places must be at least 1")

@@ -25,9 +25,9 @@ def find_runs(docs: DataFrame, min_repeats: int = MIN_REPEATS, min_words: int =
     ``min_repeats`` times over at least ``min_words`` words, and cannot be extended. Runs may overlap and nest. The
     collapsed text joins by single spaces the words that no run holds after its first period.
 
-    A null or blank text has no words and no runs, and collapses to ''. Repeated rows and rows without an id are reported
-    like all others, other columns are ignored, and no rows give no rows. Nothing is shuffled. A text of any length is
-    searched whole by one task, which needs up to 600 bytes for each word of its longest repetitive stretch.
+    A null or blank text has no words and no runs, and collapses to ''. Repeated rows and rows without an id are
+    reported like all others, other columns are ignored, and no rows give no rows. Nothing is shuffled. A text of any
+    length is searched whole by one task, which needs up to 600 bytes for each word of its longest repetitive stretch.
     """
     found = docs.select("doc_id", _finding(min_repeats, min_words).alias("found"))
     return found.selectExpr("doc_id", "found.n_words", "found.runs", "string(found.collapsed) AS collapsed")

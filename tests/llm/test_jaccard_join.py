@@ -26,7 +26,8 @@ def corpus():
     texts += [prose(chance, 50)] * 30 + [prose(chance, 30) for _ in range(20)]
     # Of these, 34 of 40 shingles lie exactly on the threshold, and 28 of 34 just under it.
     texts += [" ".join(words), " ".join(words[:37]), " ".join(words[:31])]
-    texts += ["A b", "a\tB\n", "É b", "é b", "a b c d", "a a a a a", "a a a a", one, other, f"{one} x y z {other} x y z"]
+    texts += ["A b", "a\tB\n", "É b", "é b", "a b c d", "a a a a a", "a a a a"]
+    texts += [one, other, f"{one} x y z {other} x y z"]
     chance.shuffle(texts)
     return [*enumerate(texts), *odd_rows()]
 

@@ -41,9 +41,11 @@ def test_squares_extend_to_exactly_the_runs_of_every_short_sequence():
     chance, fibonacci = random.Random(0), ["a", "ab"]
     while len(fibonacci[-1]) < 900:
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
-    for words in [*product("ab", repeat=11), *product("abc", repeat=7), *fibonacci, *(nested_repeats(chance, 3) for _ in range(40))]:
+    nested = [nested_repeats(chance, 3) for _ in range(40)]
+    for words in [*product("ab", repeat=11), *product("abc", repeat=7), *fibonacci, *nested]:
         longest = {(start, period): length for start, length, period in squares(words)}
-        assert [(start, longest[start, period], period) for start, period in sorted(longest)] == runs_by_shifting(list(words), 2, 2)
+        runs = [(start, longest[start, period], period) for start, period in sorted(longest)]
+        assert runs == runs_by_shifting(list(words), 2, 2)
 
 
 def test_runs_worked_out_by_hand(spark):
@@ -58,7 +60,8 @@ def test_runs_worked_out_by_hand(spark):
 def test_runs_match_brute_force(spark, min_repeats, min_words):
     chance, (one, other) = random.Random(1), colliding_words()
     texts = [" ".join(nested_repeats(chance, chance.randint(0, 3))) for _ in range(150)]
-    texts += ["a a a"] * 3 + [f"{one} {other} " * 3, prose(chance, 9) + f" {prose(chance, 700)}" * 4, "é é " * 5000]
+    texts += ["a a a"] * 3 + [f"{one} {other} " * 3]
+    texts += [prose(chance, 9) + f" {prose(chance, 700)}" * 4, "é\u00a0é " * 5000]
     rows = [*enumerate(texts), *odd_rows()]
     expected = [(doc_id, *by_brute_force(text, min_repeats, min_words)) for doc_id, text in rows]
     assert_rows(find_runs(documents(spark, rows), min_repeats, min_words), expected)
