@@ -1,5 +1,6 @@
 """Checks and measurements of the source, to run before the move."""
 
+from rehome.audits.collations import compare_name_collations
 from rehome.audits.integrity import (
     find_key_violations,
     find_orphan_references,
@@ -7,6 +8,8 @@ from rehome.audits.integrity import (
     find_version_drift,
     lookup_single_parent,
 )
+from rehome.audits.keys import discover_source_keys
+from rehome.audits.markup import find_empty_markup
 from rehome.audits.profiles import (
     approx_body_size_quantiles,
     approx_heavy_keys,
@@ -28,7 +31,10 @@ __all__ = [
     "approx_heavy_keys",
     "approx_source_cardinalities",
     "audit_unknown_codes",
+    "compare_name_collations",
+    "discover_source_keys",
     "filter_spam_terms",
+    "find_empty_markup",
     "find_key_violations",
     "find_orphan_references",
     "find_similar_term_names",

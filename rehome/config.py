@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from zoneinfo import ZoneInfo
 
+from rehome.functions.text import fold_text
+
 # The degrees that a scholarship can be open to, in the order in which they get their ids.
 DEGREES = ("Undergraduate", "Graduate", "Professional")
 
@@ -76,6 +78,7 @@ class MigrationConfig:
         fields: The fields that become attributes, with their keys, null rules and cuts.
         taxonomy_names: The names under which the migration stores its taxonomies, where they differ.
         tag_renames: The standing taxonomies that retagging renames, each with its new name.
+        ignore_accents: Whether names that differ only in accents match, as those do that differ only in case.
     """
 
     post_types: Mapping[str, str] = field(default_factory=lambda: {"scholarship": "post"})
@@ -90,6 +93,7 @@ class MigrationConfig:
     fields: Sequence[Field] = SCHOLARSHIP_FIELDS
     taxonomy_names: Mapping[str, str] = field(default_factory=dict)
     tag_renames: Mapping[str, str] = field(default_factory=lambda: {"post_tag": "category"})
+    ignore_accents: bool = False
 
     def __post_init__(self) -> None:
         ZoneInfo(self.time_zone)
@@ -110,8 +114,8 @@ class MigrationConfig:
 
     @property
     def degrees_by_folded_name(self) -> dict[str, str]:
-        """Each degree under its name in lower case and without trailing spaces."""
-        return {degree.rstrip(" ").lower(): degree for degree in self.degrees}
+        """Each degree under the form in which its name is compared."""
+        return {fold_text(degree, self.ignore_accents): degree for degree in self.degrees}
 
     @classmethod
     def from_json(cls, text: str) -> "MigrationConfig":

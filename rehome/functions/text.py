@@ -1,5 +1,7 @@
 """Names, slugs and bodies."""
 
+import re
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -11,6 +13,9 @@ SLUG_REPLACEMENTS = ((",", " and"), ("&", "and"), (" ", "_"))
 # From the first '(' through the last ')', or to the end of a text that has no ')' at all.
 PARENTHESISED = r"(?s)\(.*\)|^([^()]*)\([^)]*\z"
 
+# The Unicode block of combining diacritical marks.
+ACCENTS = r"[\u0300-\u036F]"
+
 
 def replace_each(text: Column | str, replacements: Iterable[tuple[str, str]]) -> Column:
     """Apply literal, case-sensitive replacements in order, one pass each."""
@@ -20,9 +25,26 @@ def replace_each(text: Column | str, replacements: Iterable[tuple[str, str]]) ->
     return result
 
 
-def fold(name: Column | str) -> Column:
-    """The form in which names are compared: lower case, no trailing spaces. Accents still matter."""
-    return F.lower(F.rtrim(name))
+def fold(name: Column | str, ignore_accents: bool = False) -> Column:
+    """The form in which names are compared: lower case, no trailing spaces and, if so wished, no accents."""
+    folded = F.lower(F.rtrim(name))
+    return without_accents(folded) if ignore_accents else folded
+
+
+def fold_text(name: str, ignore_accents: bool = False) -> str:
+    """What ``fold`` gives, for a name from the settings."""
+    folded = name.rstrip(" ").lower()
+    return re.sub(ACCENTS, "", unicodedata.normalize("NFD", folded)) if ignore_accents else folded
+
+
+def without_accents(text: Column) -> Column:
+    """The text canonically decomposed and rid of its combining accents: 'é' gives 'e', while 'ø' and 'ß' stay.
+
+    Spark's accent-insensitive collations equate more than that, and rule out hash joins. So the decomposition is called
+    for in the ICU library that Spark ships, and only for texts that are not plain ASCII.
+    """
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), F.regexp_replace(decomposed, ACCENTS, "")).otherwise(text)
 
 
 def slugify(name: Column | str) -> Column:

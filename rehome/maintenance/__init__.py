@@ -1,12 +1,14 @@
 """Jobs that change stored tables instead of rebuilding them.
 
-The target may be a folder, a catalog or a database, and columns that only it has are kept. Every change is written
-in full before it is made, so a stopped job loses nothing, and running a job twice leaves the same tables as once.
+The target may be a folder, a catalog or a database, and columns that only it has are kept. No table is emptied to be
+changed, a stopped job loses nothing, and running a job twice leaves the same tables as once.
 """
 
+from rehome.maintenance.batches import apply_change_files, apply_changes_once
 from rehome.maintenance.catch_up import catch_up_site
 from rehome.maintenance.in_place import maintain_target_in_place
-from rehome.maintenance.posts import drop_stranded_rows, expire_posts, purge_attributes, sync_posts
+from rehome.maintenance.posts import drop_stranded_rows, expire_posts, purge_attributes, strip_empty_markup, sync_posts
+from rehome.maintenance.ranges import find_changed_ranges
 from rehome.maintenance.terms import (
     add_missing_terms,
     merge_duplicate_terms,
@@ -19,9 +21,12 @@ from rehome.maintenance.terms import (
 
 __all__ = [
     "add_missing_terms",
+    "apply_change_files",
+    "apply_changes_once",
     "catch_up_site",
     "drop_stranded_rows",
     "expire_posts",
+    "find_changed_ranges",
     "maintain_target_in_place",
     "merge_duplicate_terms",
     "purge_attributes",
@@ -29,6 +34,7 @@ __all__ = [
     "remap_stored_links",
     "resolve_index_words",
     "retag_as_category",
+    "strip_empty_markup",
     "sync_posts",
     "upsert_terms",
 ]

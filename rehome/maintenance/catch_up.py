@@ -4,32 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
+from rehome.maintenance.ranges import STALE_NODES
+from rehome.operators.changes import Changes
 from rehome.operators.keys import assign_ids, largest_of
-from rehome.operators.membership import prefilter
-from rehome.operators.reshape import union_batches
+from rehome.operators.membership import among
+from rehome.operators.reshape import union_batches, within_limits
 from rehome.operators.skew import hot_keys, salted_join
 from rehome.plans.attributes import build_attributes
 from rehome.plans.labels import term_key
 from rehome.plans.posts import build_posts
 from rehome.plans.taxonomies import build_taxonomies, under_target_names, with_link_counts
-from rehome.runtime import checkpoint, checkpoint_measured, concurrently
+from rehome.runtime import checkpoint, concurrently
 from rehome.schema import Table
 from rehome.sources.editing import Editor
-from rehome.sources.locations import Location, open_editor
+from rehome.sources.locations import Location, open_editor, open_source
 from rehome.sources.site import Site
-from rehome.sources.tables import POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY, TERMS
+from rehome.sources.tables import FIELDS, NODES, POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY, TERMS
 
 ROW_ID = "term_taxonomy_id"
 
+# The tables whose rows depend on their own node alone: how each is built, and from which table's nodes.
+PER_NODE = {POSTS: (build_posts, NODES), POSTMETA: (build_attributes, FIELDS)}
+
 
 def catch_up_site(
-    spark: SparkSession, source: Location, target: Location, config: MigrationConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    source: Location,
+    target: Location,
+    config: MigrationConfig = DEFAULT_CONFIG,
+    ranges: Location | None = None,
 ) -> DataFrame:
     """Make a migrated target equal to a fresh migration, changing only the rows that differ, and list the changes.
 
     A term that stays keeps its ids, except that it gives up a ``term_id`` which a new category needs. The result has
     one row for each changed post, attribute and link: ``target_table``, the node as ``object_id``, the ``item`` within
-    the node and the ``action``, which is 'insert', 'update' or 'delete'. A table without changes is not written.
+    the node and the ``action``, which is 'insert', 'update' or 'delete'. All changes are made in one batch.
+
+    ``ranges`` is where ``find_changed_ranges`` has compared the source with the copy that the target was last made
+    from, under the same settings. Posts and attributes are then built and compared only for the nodes that it found.
     """
     site, editor = Site(spark, source, config), open_editor(spark, target)
     vocabulary, links = build_taxonomies(site)
@@ -39,17 +51,24 @@ def catch_up_site(
     links = checkpoint(links.selectExpr("object_id", f"{ROW_ID} AS fresh_id"))
     links = salted_join(links, terms.select("fresh_id", ROW_ID), "fresh_id", hot_keys(links, "fresh_id"))
 
-    wanted = {
-        POSTS: build_posts(site),
-        POSTMETA: build_attributes(site),
-        TERMS: terms,
-        TAXONOMY: with_link_counts(terms, links),
-        RELATIONSHIPS: links,
-    }
-    compared = dict(zip(wanted, concurrently(spark, lambda t: _compare(editor, t, wanted[t]), wanted), strict=True))
-    editor.replace_tables({table: rows for table, (_, rows) in compared.items() if rows is not None})
+    taxonomies = {TERMS: terms, TAXONOMY: with_link_counts(terms, links), RELATIONSHIPS: links}
+    stale = None if ranges is None else open_source(spark, ranges).read(STALE_NODES)
+
+    def compare(table: Table) -> Changes:
+        if table in taxonomies:
+            return editor.differences(table, taxonomies[table].selectExpr(*table.casts))
+        build, origin = PER_NODE[table]
+        if stale is None:
+            return editor.differences(table, build(site))
+        nodes, key = stale.where(F.col("target_table") == table.name).select("nid"), table.key[0]
+        stored = among(editor.read(table), key, nodes.toDF(key))
+        return editor.differences(table, build(site.with_only(origin, nodes)), stored)
 
-    posts, attributes, changed_links = (compared[table][0] for table in (POSTS, POSTMETA, RELATIONSHIPS))
+    tables = [*PER_NODE, *taxonomies]
+    changes = dict(zip(tables, concurrently(spark, compare, tables), strict=True))
+    editor.apply(*changes.values())
+
+    posts, attributes, changed_links = (_actions(changes[table]) for table in (POSTS, POSTMETA, RELATIONSHIPS))
     items = terms.select(ROW_ID, "item").union(standing.select(ROW_ID, "item")).distinct()
     named_links = salted_join(changed_links, items, ROW_ID, hot_keys(changed_links, ROW_ID), "left")
     reports = {
@@ -62,10 +81,9 @@ def catch_up_site(
 
 def _with_item(terms: DataFrame, editor: Editor, config: MigrationConfig) -> DataFrame:
     """Add the ``item`` by which a term is known in every run: its taxonomy, and its source id or stored name."""
-    width = editor.describe(TERMS).max_lengths.get("name")
-    name = F.substring("name", 1, width) if width else F.col("name")
-    is_category = F.col("taxonomy") == config.target_taxonomy("category")
-    return terms.withColumn("item", term_key(F.when(is_category, F.col("term_id").cast("string")).otherwise(name)))
+    name = within_limits(F.col("name"), editor.describe(TERMS), "name")
+    source_id = F.when(F.col("taxonomy") == config.target_taxonomy("category"), F.col("term_id").cast("string"))
+    return terms.withColumn("item", term_key(source_id.otherwise(name), config))
 
 
 def _with_lasting_ids(fresh: DataFrame, standing: DataFrame, editor: Editor) -> DataFrame:
@@ -87,27 +105,8 @@ def _with_lasting_ids(fresh: DataFrame, standing: DataFrame, editor: Editor) ->
     return terms
 
 
-def _compare(editor: Editor, table: Table, wanted: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The key and ``action`` of each change, and the table's new content if there is any change.
-
-    Rows are compared by a digest, so only the bodies that may have changed are shuffled.
-    """
-    key, stored, wanted = list(table.key), editor.read(table), checkpoint(editor.fit(table, wanted))
-    sides = [stored.selectExpr(*key, f"{table.digest} AS old"), wanted.selectExpr(*key, f"{table.digest} AS new")]
-    action = """CASE WHEN count(new) = 0 THEN 'delete' WHEN count(old) = 0 THEN 'insert'
-                     WHEN count(old) > 1 OR max(old) != max(new) THEN 'update' END"""
-    changes, size = checkpoint_measured(
-        union_batches(sides).groupBy(*key).agg(F.expr(f"{action} AS action")).dropna(), rows="count(1)"
-    )
-    if not size["rows"]:
-        return changes, None
-
-    suspects = prefilter(stored, key[0], changes, size["rows"])
-    untouched = prefilter(stored, key[0], changes, size["rows"], passing=False)
-    renewed = prefilter(wanted, key[0], changes, size["rows"]).join(changes, key, "left_semi")
-    if further := [name for name in stored.columns if name not in table.columns]:
-        # An updated row keeps what the target has in columns of its own.
-        own = suspects.groupBy(*key).agg(F.max(F.struct(*further)).alias("_own"))
-        kept = {name: F.when(F.isnull("_own"), F.col(name)).otherwise(F.col("_own")[name]) for name in further}
-        renewed = renewed.join(own, key, "left").withColumns(kept).drop("_own")
-    return changes, union_batches([untouched, suspects.join(changes, key, "left_anti"), renewed])
+def _actions(changes: Changes) -> DataFrame:
+    """The ``action`` that is taken on each key."""
+    action = "CASE WHEN count(new) = 0 THEN 'delete' WHEN count(old) = 0 THEN 'insert' ELSE 'update' END AS action"
+    key = [F.expr(f"coalesce(old.{name}, new.{name})").alias(name) for name in changes.table.key]
+    return changes.rows.groupBy(*key).agg(F.expr(action))

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
+from rehome.functions.markup import strip_empty_elements
 from rehome.functions.values import parse_date
-from rehome.operators.mutations import delete_where, literal_rows, update_where
+from rehome.operators.changes import Changes, deletes, updates
+from rehome.operators.membership import among
+from rehome.operators.mutations import literal_rows, update_where
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import hot_keys, salted_join
 from rehome.plans.attributes import EXPIRY, latest_fields
 from rehome.plans.labels import STAGED_KEYS
-from rehome.plans.posts import post_nodes, post_status, with_current_text
+from rehome.plans.posts import build_posts, post_nodes, post_status, with_current_text
 from rehome.plans.site import site_tables
 from rehome.plans.taxonomies import with_link_counts
-from rehome.runtime import checkpoint
+from rehome.runtime import checkpoint, concurrently
 from rehome.schema import Table, columns
-from rehome.sources.base import Store
+from rehome.sources.base import Sink
 from rehome.sources.locations import Location, open_editor
 from rehome.sources.site import Site
 from rehome.sources.tables import POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY
@@ -26,6 +29,9 @@ from rehome.sources.tables import POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY
 # The day on which the new site takes over, and the first on which posts are expired.
 CUT_OVER_DAY = date(2017, 11, 1)
 
+# The elements that only take up room when they are empty. The space in an inline one may part two words.
+BLOCK_TAGS = ("p", "div", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6")
+
 # Post bodies with the revision that each was loaded from.
 SYNCED_POSTS = Table("synced_posts", columns(id="bigint", vid="bigint", post_content="string"), key=("id",))
 POST_STATUSES = Table("post_statuses", columns(id="bigint", post_status="string"), key=("id",))
@@ -85,12 +91,31 @@ def expire_posts(
     )
     expiries = latest_fields(site, EXPIRY).select(F.expr("nid AS id"), parse_date(EXPIRY).alias("expires"))
     overdue = f"post_status = 'publish' AND expires < DATE '{date.fromisoformat(str(run_date))}'"
-    checked = posts.join(checkpoint(expiries.dropna()), "id", "left").selectExpr(
-        "*", f"coalesce({overdue}, false) AS unpublished"
-    )
-    updated = update_where(checked, {"post_status": F.lit("private")}, checked["unpublished"])
-    store.replace(table, updated)
-    return updated.selectExpr("id", "expires", "post_status", "unpublished")
+    checked = posts.select("id", "post_status").join(expiries.dropna(), "id", "left")
+    checked = checkpoint(checked.selectExpr("id", "expires", "post_status", f"({overdue}) IS TRUE AS unpublished"))
+    due, private = among(posts.where("post_status = 'publish'"), "id", checked.where("unpublished")), F.lit("private")
+    store.apply(store.record(table, updates(due, {"post_status": private})))
+    return update_where(checked, {"post_status": private}, checked["unpublished"])
+
+
+def strip_empty_markup(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    tags: Sequence[str] = BLOCK_TAGS,
+    config: MigrationConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Delete empty block elements from the stored posts, however spelled or nested, and list the posts changed.
+
+    This catches what the literal ``strip_fragments`` missed. An element with an id or a name stays. Each changed post
+    comes with its new ``post_content`` and the ``removed_chars``. A target without posts is first given the source's.
+    """
+    store = open_editor(spark, target)
+    posts = store.read_or_create(POSTS, lambda: build_posts(Site(spark, source, config)))
+    changes = store.record(POSTS, updates(posts, {"post_content": strip_empty_elements("post_content", tags)}))
+    store.apply(changes)
+    removed = "bigint(length(old.post_content) - length(new.post_content)) AS removed_chars"
+    return changes.rows.selectExpr("new.id", "new.post_content", removed)
 
 
 def drop_stranded_rows(
@@ -102,28 +127,35 @@ def drop_stranded_rows(
     """Delete the target's links and attributes that belong to no post, and count them for each lost node.
 
     The migration moves those of every node, so a term's count can promise more posts than its page lists.
-    The counts are stored anew. Without a ``target``, the source is first migrated into a scratch folder.
+    The counts are corrected in the same batch. Without a ``target``, the source is first migrated to a scratch folder.
     """
     store = open_editor(spark, target)
     if target is None:
-        store.replace_tables(site_tables(Site(spark, source, config)))
+        contents = site_tables(Site(spark, source, config))
+        concurrently(spark, lambda table: store.replace(table, contents[table]), contents)
     posts = store.read(POSTS).selectExpr("id AS nid", "true AS has_post")
     links = store.read(RELATIONSHIPS).selectExpr("*", "object_id AS nid")
     links = salted_join(links, posts, "nid", hot_keys(links, "nid"), "left")
     attributes = store.read(POSTMETA).selectExpr("*", "post_id AS nid").join(posts, "nid", "left")
 
-    store.replace(POSTMETA, attributes.where("has_post"))
-    staying = store.save(RELATIONSHIPS, links.where("has_post"))
-    store.replace(TAXONOMY, with_link_counts(store.read(TAXONOMY), staying))
+    stranded = {POSTMETA: attributes, RELATIONSHIPS: links}
+
+    def changes(table: Table) -> Changes:
+        if table is TAXONOMY:
+            return store.differences(table, with_link_counts(store.read(table), links.where("has_post")))
+        lost = stranded[table].where("has_post IS NULL").select(*store.read(table).columns)
+        return store.record(table, deletes(lost))
+
+    lost_attributes, lost_links, recount = concurrently(spark, changes, (*stranded, TAXONOMY))
+    store.apply(lost_attributes, lost_links, recount)
     return (
-        union_batches([links, attributes])
-        .where("has_post IS NULL")
-        .groupBy("nid")
+        union_batches([lost_links.rows.select("old.object_id"), lost_attributes.rows.select("old.post_id")])
+        .groupBy(F.coalesce("object_id", "post_id").alias("nid"))
         .agg(F.expr("count(object_id) AS dropped_links"), F.expr("count(post_id) AS dropped_attributes"))
     )
 
 
-def append_attributes(store: Store, batches: Sequence[DataFrame]) -> None:
+def append_attributes(store: Sink, batches: Sequence[DataFrame]) -> None:
     """Append batches to the attribute table by column name, repeats included: all of them or none."""
     store.append(POSTMETA, union_batches(batches))
 
@@ -140,15 +172,12 @@ def purge_attributes(
     taxonomies. The deleted keys and those in ``also_report`` are listed even if they have no row.
     """
     store = open_editor(spark, target)
-    before = store.read(POSTMETA)
-    after = store.save(POSTMETA, delete_where(before, before["meta_key"].isin(list(keys))))
-    rows = union_batches(
-        [
-            before.selectExpr("meta_key", "1 AS was_stored"),
-            after.selectExpr("meta_key", "1 AS is_stored"),
-            literal_rows(store.spark, ["meta_key"], [(key,) for key in (*keys, *also_report)]),
-        ]
-    )
-    return rows.groupBy("meta_key").agg(
-        F.expr("count(was_stored) AS rows_before"), F.expr("count(is_stored) AS rows_after")
+    before = checkpoint(store.read(POSTMETA).groupBy("meta_key").count())
+    store.delete(POSTMETA, F.col("meta_key").isin(list(keys)))
+    after = store.read(POSTMETA).selectExpr("meta_key", "1 AS is_stored")
+    listed = literal_rows(store.spark, ["meta_key"], [(key,) for key in (*keys, *also_report)])
+    return (
+        union_batches([before, after, listed])
+        .groupBy("meta_key")
+        .agg(F.expr("coalesce(sum(count), 0) AS rows_before"), F.expr("count(is_stored) AS rows_after"))
     )

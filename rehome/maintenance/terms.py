@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.text import fold, slugify
 from rehome.functions.values import rename
+from rehome.operators.changes import updates
 from rehome.operators.keys import assign_ids, largest, remap_keys
 from rehome.operators.lookups import lookup_scalar
-from rehome.operators.mutations import seed_rows, update_where, upsert_replace
+from rehome.operators.mutations import seed_rows
 from rehome.operators.reshape import conform_schema
 from rehome.operators.skew import hot_keys, salted_join
 from rehome.plans.categories import build_categories
 from rehome.runtime import checkpoint, concurrently
 from rehome.schema import Table, columns
-from rehome.sources.base import Store
+from rehome.sources.base import Sink
 from rehome.sources.locations import Location, open_editor, open_target
 from rehome.sources.site import Site
 from rehome.sources.tables import RELATIONSHIPS, SEARCH_INDEX, STANDING_TERMS, TAXONOMY, TERMS, TERM_DATA, TERM_NODES
@@ -27,7 +28,7 @@ MERGED_LINKS = Table(
 )
 
 
-def _standing(site: Site, store: Store, table: Table) -> DataFrame:
+def _standing(site: Site, store: Sink, table: Table) -> DataFrame:
     return store.read_or_create(table, lambda: conform_schema(site[STANDING_TERMS], table))
 
 
@@ -49,9 +50,8 @@ def upsert_terms(
         .join(standing.selectExpr("term_id", "'replaced' AS action").distinct(), "term_id", "left")
         .fillna({"action": "inserted"})
     )
-    merged = upsert_replace(standing.selectExpr("*", "'kept' AS action"), batch, TERMS.key)
-    store.replace(TERMS, merged)
-    return merged
+    store.upsert(TERMS, batch.drop("action"))
+    return batch.unionByName(store.read(TERMS).join(batch, "term_id", "left_anti").withColumn("action", F.lit("kept")))
 
 
 def add_missing_terms(
@@ -72,7 +72,8 @@ def add_missing_terms(
         names.selectExpr("name", "false AS stands")
         .unionByName(standing.selectExpr("name", "true AS stands"))
         .where("rtrim(name) != ''")
-        .groupBy(fold("name"))
+        .withColumn("likeness", fold("name", config.ignore_accents))
+        .groupBy("likeness")
         .agg(F.expr("min(name) AS name"), F.expr("any(stands) AS stands"))
         .where("NOT stands")
         .selectExpr("name")
@@ -95,9 +96,9 @@ def retag_as_category(
     category of the same name exists.
     """
     site, store = Site(spark, source), open_editor(spark, target)
-    terms, rows = concurrently(spark, lambda table: _standing(site, store, table), (TERMS, TAXONOMY))
-    retagged = update_where(rows, {"taxonomy": rename("taxonomy", config.tag_renames)})
-    named = store.save(TAXONOMY, retagged).join(terms, "term_id", "left")
+    terms, _ = concurrently(spark, lambda table: _standing(site, store, table), (TERMS, TAXONOMY))
+    store.update(TAXONOMY, {"taxonomy": rename("taxonomy", config.tag_renames)})
+    named = store.read(TAXONOMY).join(terms, "term_id", "left")
     return named.selectExpr("term_taxonomy_id", *TERMS.columns, "taxonomy")
 
 
@@ -120,48 +121,59 @@ def remap_stored_links(spark: SparkSession, target: Location, once_as: str = "re
     """Rewrite a target's links from term ids to taxonomy ids, as ``remap_link_ids`` reports, and return the table.
 
     A term with several taxonomy rows gives no answer, like an unknown one. Remapping twice would scramble the links,
-    so the target's journal notes it under ``once_as``, and a later run under that name changes nothing.
+    so the target notes it under ``once_as``, and a later run under that name changes nothing.
     """
-    editor, key = open_editor(spark, target), "term_taxonomy_id"
-    if not editor.journal.holds(once_as):
-        links, rows = editor.read(RELATIONSHIPS).withColumnRenamed(key, "old_id"), editor.read(TAXONOMY)
-        answers = lookup_scalar(rows.select("term_id").distinct(), rows, "term_id", key)
-        mapping = answers.selectExpr("term_id AS old_id", f"{key} AS wanted_id")
-        moves = remap_keys(
-            links.select("object_id", "old_id").distinct(), "object_id", mapping, hot_keys(links, "old_id")
-        )
-        remapped = links.join(moves, ["object_id", "old_id"], "left").withColumn(key, F.coalesce("new_id", "old_id"))
-        editor.replace_tables({RELATIONSHIPS: remapped}, once_as)
+    editor = open_editor(spark, target)
+    if not editor.has_applied(once_as):
+        changes = link_remapping(editor.read(RELATIONSHIPS), editor.read(TAXONOMY))
+        editor.apply(editor.record(RELATIONSHIPS, changes), name=once_as)
     return editor.read(RELATIONSHIPS)
 
 
-def resolve_index_words(spark: SparkSession, source: Location) -> DataFrame:
+def link_remapping(links: DataFrame, taxonomy_rows: DataFrame) -> DataFrame:
+    """The updates that give stored links, which hold term ids, the taxonomy ids of those terms."""
+    key = "term_taxonomy_id"
+    answers = lookup_scalar(taxonomy_rows.select("term_id").distinct(), taxonomy_rows, "term_id", key)
+    mapping = answers.selectExpr("term_id AS old_id", f"{key} AS wanted_id")
+    distinct = links.selectExpr("object_id", f"{key} AS old_id").distinct()
+    moves = remap_keys(distinct, "object_id", mapping, hot_keys(links, key)).where("outcome = 'moved'")
+    moving = links.join(moves.selectExpr("object_id", f"old_id AS {key}", "new_id AS _new_id"), ["object_id", key])
+    return updates(moving, {key: F.col("_new_id")}, links.columns)
+
+
+def resolve_index_words(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Link nodes to the target's standing terms whose names are among their indexed words.
 
-    Case and trailing spaces are ignored. Of several alike terms in one taxonomy the oldest gets the link.
+    Names are compared as the settings say. Of several alike terms in one taxonomy the oldest gets the link.
     """
-    site = Site(spark, source)
+    site, folded = Site(spark, source), fold("word", config.ignore_accents)
     terms = (
         site[STANDING_TERMS]
         .where("rtrim(name) != ''")
-        .groupBy(fold("name").alias("word"), "taxonomy")
+        .withColumn("word", fold("name", config.ignore_accents))
+        .groupBy("word", "taxonomy")
         .agg(F.expr("min_by(struct(term_taxonomy_id, taxonomy, name), term_id) AS term"))
     )
-    words = site[SEARCH_INDEX].selectExpr("sid AS object_id", "word").withColumn("word", fold("word"))
+    words = site[SEARCH_INDEX].selectExpr("sid AS object_id", "word").withColumn("word", folded)
     # Few words name a term, so repeats are cheaper to remove after the join than before it.
-    links = salted_join(words, terms, "word", site.hot_keys(SEARCH_INDEX, fold("word")))
+    links = salted_join(words, terms, "word", site.hot_keys(SEARCH_INDEX, folded))
     return links.selectExpr("object_id", "term.*").distinct()
 
 
-def merge_duplicate_terms(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
+def merge_duplicate_terms(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    config: MigrationConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Merge source terms that differ only in case or trailing spaces, and move their links.
 
     The term with the smallest id survives; terms with blank names merge with nothing. Both the map from
     every old id to its survivor and the merged links are written. The links are returned, each with the
-    number of terms that it was ``merged_from``.
+    number of terms that it was ``merged_from``. The settings say whether accents are ignored too.
     """
     site, store = Site(spark, source), open_target(spark, target)
-    likeness = F.nullif(fold("name"), F.lit(""))
+    likeness = F.when(F.rtrim("name") != "", fold("name", config.ignore_accents))
     terms = site[TERM_DATA].select("tid", "name", likeness.alias("likeness"))
     oldest = terms.groupBy("likeness").agg(F.expr("min(struct(tid, name)) AS oldest"))
     survivors = salted_join(terms, oldest, "likeness", site.hot_keys(TERM_DATA, likeness), "left").selectExpr(

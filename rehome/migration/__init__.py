@@ -1,6 +1,8 @@
 """The move itself, of the whole site at once or of one kind of content at a time."""
 
 from rehome.migration.backups import back_up_target, restore_target, roll_back_migration
+from rehome.migration.coercion import coerce_site_into_target
+from rehome.migration.cut_over import cut_over_site, stage_site, switch_back, switch_site
 from rehome.migration.databases import migrate_site_between_databases
 from rehome.migration.dumps import load_dump
 from rehome.migration.merging import merge_site_into_target
@@ -25,8 +27,10 @@ from rehome.migration.verification import compare_targets, verify_target
 
 __all__ = [
     "back_up_target",
+    "coerce_site_into_target",
     "compare_targets",
     "conform_posts",
+    "cut_over_site",
     "empty_target",
     "load_dump",
     "merge_site_into_target",
@@ -47,5 +51,8 @@ __all__ = [
     "recount_terms",
     "restore_target",
     "roll_back_migration",
+    "stage_site",
+    "switch_back",
+    "switch_site",
     "verify_target",
 ]

@@ -1,53 +1,60 @@
-"""A way back from a migration, which empties the target's seven tables."""
+"""A way back from a migration, which empties the target's seven tables.
+
+A backup lies where the caller says, or else in the target itself, as the tables ``<name>__backup``. Either way a later
+session finds it without being told more than the first one was.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
+from rehome.migration.manifests import MANIFEST_COLUMNS, measure_phase, measure_tables, tables_unlike
 from rehome.migration.site import migrate_site
-from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
-from rehome.runtime import checkpoint, concurrently, scratch_path
-from rehome.schema import Table, columns
-from rehome.sources.base import Store
-from rehome.sources.folders import FolderStore
-from rehome.sources.locations import Location, open_target
+from rehome.runtime import checkpoint, concurrently
+from rehome.schema import Table
+from rehome.sources.base import Sink, Store
+from rehome.sources.locations import Location, open_store, open_target
+from rehome.sources.shadows import Shadow
 from rehome.sources.tables import TARGET_TABLES
 
-# Written last, and only once the copies have been found equal to the target.
-MANIFEST = Table("manifest", columns(target_table="string", row_count="bigint", checksum="decimal(38,0)"))
+# Filled last, and only once the copies have been found equal to the target. A backup is spent once a trial has been
+# undone with it, since the target may then be edited again.
+MANIFEST = Table("manifest", {**MANIFEST_COLUMNS, "is_spent": "boolean"})
 
 
 class IncompleteBackupError(RuntimeError):
     """A backup does not hold all that the target held."""
 
 
-def back_up_target(spark: SparkSession, target: Location, backup: str) -> DataFrame:
-    """Copy the target's seven tables, with all their columns, to a folder, and return each one's rows and checksum.
+def back_up_target(spark: SparkSession, target: Location, backup: Location | None = None) -> DataFrame:
+    """Copy the target's seven tables, with all their columns, and return each one's rows and checksum.
 
-    A finished backup in that folder is checked and kept, so a job that is started again never replaces it by a target
-    that it has already begun to change.
+    A finished backup that is not spent is checked and kept, so a job that is started again never replaces it by a
+    target that it has already begun to change.
     """
-    store, copies = open_target(spark, target), FolderStore(spark, backup)
-    if not copies.exists(MANIFEST):
-        copies.replace_tables({table: store.read(table) for table in map(store.describe, TARGET_TABLES)})
-        original = checkpoint(_measure(store).selectExpr(*MANIFEST.casts))
-        _require_equal(copies, original)
-        return copies.save(MANIFEST, original)
-    _require_equal(copies, copies.read(MANIFEST))
-    return copies.read(MANIFEST)
-
-
-def restore_target(spark: SparkSession, backup: str, target: Location) -> DataFrame:
+    store = open_store(spark, target)
+    copies = _copies(store, backup)
+    if not copies.read_or_empty(MANIFEST).where("NOT is_spent").isEmpty():
+        _require_equal(copies, copies.read(MANIFEST))
+        return copies.read(MANIFEST)
+    copies.truncate(MANIFEST)
+    copies.replace_tables({table: store.read(table) for table in map(store.describe, TARGET_TABLES)})
+    original = checkpoint(measure_tables(store).withColumn("is_spent", F.lit(False)))
+    _require_equal(copies, original)
+    return copies.save(MANIFEST, original.coalesce(1))
+
+
+def restore_target(spark: SparkSession, backup: Location | None, target: Location) -> DataFrame:
     """Give the target back the rows of a backup, whatever has happened to it since, and return the manifest.
 
-    A backup that is unfinished or damaged is refused before anything is changed.
+    A backup that is unfinished or damaged is refused before anything is changed. None names the target's own.
     """
-    copies = FolderStore(spark, backup)
-    if not all(map(copies.exists, (MANIFEST, *TARGET_TABLES))):
-        raise IncompleteBackupError(f"{backup} holds no finished backup")
+    store = open_store(spark, target)
+    copies = _copies(store, backup)
+    if not all(map(copies.exists, TARGET_TABLES)) or copies.read_or_empty(MANIFEST).isEmpty():
+        raise IncompleteBackupError(f"{backup or 'the target'} holds no finished backup")
     _require_equal(copies, copies.read(MANIFEST))
-    store = open_target(spark, target)
     concurrently(spark, lambda table: store.load(table, copies.read(table)), map(copies.describe, TARGET_TABLES))
     return copies.read(MANIFEST)
 
@@ -56,53 +63,30 @@ def roll_back_migration(
     spark: SparkSession,
     source: Location,
     target: Location,
-    backup: str | None = None,
+    backup: Location | None = None,
     config: MigrationConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Try the migration on a standing target and undo it, measuring each table 'before', 'migrated' and 'restored'.
 
-    Name the ``backup`` folder for a target that matters: after a stop, running again with the same one restores it.
+    After a stop, running it again with the same arguments restores what the target held before the first run.
     """
-    store, backup = open_target(spark, target), backup or scratch_path(spark, "backup")
-
-    def measured(phase: str) -> DataFrame:
-        sizes = ["row_count", "text_chars", "null_values"]
-        return checkpoint(_measure(store).selectExpr("target_table", f"'{phase}' AS phase", *sizes))
-
+    store = open_store(spark, target)
     back_up_target(spark, store, backup)
-    before = measured("before")
+    copies = _copies(store, backup)
+    before = measure_phase(copies, "before")
     try:
         migrate_site(spark, source, store, config)
-        migrated = measured("migrated")
+        migrated = measure_phase(store, "migrated")
     finally:
-        restore_target(spark, backup, store)
-    return union_batches([before, migrated, measured("restored")])
-
-
-def _measure(store: Store) -> DataFrame:
-    """For each table, over all stored columns: its rows, characters, nulls and a checksum that ignores row order."""
-    rows = [literal_rows(store.spark, ["target_table"], [(table.name,) for table in TARGET_TABLES])]
-    for table in concurrently(store.spark, store.describe, TARGET_TABLES):
-        chars = " + ".join(["0L", *[f"coalesce(length(`{name}`), 0)" for name in table.text_columns]])
-        nulls = [f"int(`{name}` IS NULL)" for name in table.columns]
-        rows.append(
-            store.read(table).selectExpr(
-                f"'{table.name}' AS target_table",
-                f"{chars} AS chars",
-                f"{' + '.join(nulls)} AS nulls",
-                f"CAST(xxhash64(*, {', '.join(nulls)}) AS decimal(28, 0)) AS hash",
-            )
-        )
-    return union_batches(rows).groupBy("target_table").agg(
-        F.expr("count(chars) AS row_count"),
-        F.expr("coalesce(sum(chars), 0) AS text_chars"),
-        F.expr("coalesce(sum(nulls), 0) AS null_values"),
-        F.expr("coalesce(sum(hash), 0) AS checksum"),
-    )
-
-
-def _require_equal(copies: FolderStore, manifest: DataFrame) -> None:
-    differing = set(manifest.collect()) ^ set(_measure(copies).selectExpr(*MANIFEST.casts).collect())
-    if differing:
-        names = ", ".join(sorted({row.target_table for row in differing}))
-        raise IncompleteBackupError(f"the copies of {names} in {copies.root} differ from the original")
+        manifest = restore_target(spark, backup, store)
+        copies.replace(MANIFEST, manifest.withColumn("is_spent", F.lit(True)))
+    return union_batches([before, migrated, measure_phase(store, "restored")])
+
+
+def _copies(store: Store, backup: Location | None) -> Sink:
+    return open_target(store.spark, backup) if backup else Shadow(store, "backup")
+
+
+def _require_equal(copies: Sink, manifest: DataFrame) -> None:
+    if names := tables_unlike(copies, manifest):
+        raise IncompleteBackupError(f"the copies of {', '.join(names)} differ from the original")

@@ -10,7 +10,7 @@ from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
 from rehome.runtime import checkpoint, concurrently
 from rehome.schema import Table
-from rehome.sources.base import Source, Store
+from rehome.sources.base import Sink, Source
 from rehome.sources.tables import TARGET_TABLES
 
 
@@ -22,7 +22,7 @@ def check_keys(contents: Mapping[Table, DataFrame]) -> None:
 class Load:
     """Rows on their way into a target, which is not touched until all of them are computed, fitted and checked."""
 
-    def __init__(self, target: Store):
+    def __init__(self, target: Sink):
         self.target = target
         self.staged: dict[Table, DataFrame] = {}
 
@@ -46,7 +46,7 @@ class Load:
         concurrently(self.target.spark, lambda table: self.target.load(table, self.staged[table]), self.staged)
 
 
-def load_tables(target: Store, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> None:
+def load_tables(target: Sink, contents: Mapping[Table, DataFrame], emptied: Sequence[Table] = ()) -> None:
     """Stage the contents and publish them."""
     load = Load(target)
     load.stage_tables(contents)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.text import fold
+from rehome.operators.changes import Changes, inserts
 from rehome.operators.keys import assign_ids, largest_of
 from rehome.operators.lookups import keep_referenced
 from rehome.operators.reshape import union_batches
@@ -47,19 +48,19 @@ def merge_site_into_target(
 
     A post keeps its node's id unless a standing row mentions that id. A link goes to a standing term of the same
     taxonomy and name where there is one, and these are listed in ``reused_ids``; other linked terms are added. Of the
-    standing rows only the counts change. Rows are appended where they are missing, so a second run adds nothing and
+    standing rows only the counts change. The missing rows are added in one batch, so a second run adds nothing and
     completes a stopped one.
     """
     site, editor = Site(spark, source, config), open_editor(spark, target)
     post_ids = _post_ids(site, editor)
     vocabulary, links = build_taxonomies(site)
-    item = term_key(F.expr("if(taxonomy = 'category', string(source_tid), name)"))
+    item = term_key(F.expr("if(taxonomy = 'category', string(source_tid), name)"), config)
     vocabulary = under_target_names(vocabulary.withColumn("item", item), config).withColumnRenamed(ROW_ID, "fresh_id")
     links = links.selectExpr("object_id AS nid", f"{ROW_ID} AS fresh_id")
     links, hot = checkpoint_with_hot_keys(
         salted_join(links, post_ids, "nid", site.hot_keys(TERM_NODES, "nid")), "fresh_id"
     )
-    term_ids = _term_ids(vocabulary, links, editor)
+    term_ids = _term_ids(vocabulary, links, editor, config)
 
     terms = checkpoint(vocabulary.drop("term_id").join(term_ids, "item"))
     added = _with_target_parents(terms, config).where("NOT reused").withColumn("count", F.lit(0))
@@ -72,11 +73,12 @@ def merge_site_into_target(
         RELATIONSHIPS: salted_join(links, terms, "fresh_id", hot).selectExpr("id AS object_id", ROW_ID).distinct(),
     }
 
-    def append_missing(table: Table) -> None:
+    def missing(table: Table) -> Changes:
         present = editor.read_or_empty(table).select(*table.key).distinct()
-        editor.append(table, wanted[table].selectExpr(*table.casts).join(present, list(table.key), "left_anti"))
+        rows = wanted[table].selectExpr(*table.casts).join(present, list(table.key), "left_anti")
+        return editor.record(table, inserts(editor.fit(table, rows)))
 
-    concurrently(spark, append_missing, wanted)
+    editor.apply(*concurrently(spark, missing, wanted))
     editor.replace(TAXONOMY, with_link_counts(editor.read(TAXONOMY), _distinct_links(editor)))
     return _report(editor, post_ids, term_ids)
 
@@ -96,15 +98,15 @@ def _post_ids(site: Site, editor: Editor) -> DataFrame:
     return editor.read(POST_IDS)
 
 
-def _term_ids(vocabulary: DataFrame, links: DataFrame, editor: Editor) -> DataFrame:
+def _term_ids(vocabulary: DataFrame, links: DataFrame, editor: Editor, config: MigrationConfig) -> DataFrame:
     """Match each new term to a standing one or, if it is linked, give it ids; return the whole stored map."""
     terms, rows, known = (editor.read_or_empty(table) for table in (TERMS, TAXONOMY, TERM_IDS))
     names = terms.where("rtrim(name) != ''").select("term_id", fold("name").alias("name")).distinct()
-    oldest = F.expr(f"min(struct({ROW_ID}, term_id)) AS standing")
+    likeness, oldest = term_key("name", config), F.expr(f"min(struct({ROW_ID}, term_id)) AS standing")
     registered = rows.groupBy("term_id", "taxonomy").agg(F.expr(f"min({ROW_ID}) AS {ROW_ID}"))
-    namesakes = registered.join(names, "term_id").groupBy(term_key("name").alias("likeness")).agg(oldest)
-    new = vocabulary.join(known, "item", "left_anti").select("item", "fresh_id", term_key("name").alias("likeness"))
-    new = checkpoint(salted_join(new, namesakes, "likeness", hot_keys(vocabulary, term_key("name")), "left"))
+    namesakes = registered.join(names, "term_id").withColumn("likeness", likeness).groupBy("likeness").agg(oldest)
+    new = vocabulary.join(known, "item", "left_anti").select("item", "fresh_id", likeness.alias("likeness"))
+    new = checkpoint(salted_join(new, namesakes, "likeness", hot_keys(vocabulary, likeness), "left"))
 
     last_term = largest_of([*(held.select("term_id") for held in (terms, rows, known)), rows.select("parent")])
     last_row = largest_of(held.select(ROW_ID) for held in (rows, known, editor.read_or_empty(RELATIONSHIPS)))

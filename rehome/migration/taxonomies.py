@@ -20,7 +20,7 @@ from rehome.plans.taxonomies import (
 )
 from rehome.runtime import checkpoint
 from rehome.schema import Table
-from rehome.sources.base import Store
+from rehome.sources.base import Sink
 from rehome.sources.editing import Editor
 from rehome.sources.locations import Location, open_editor, open_target
 from rehome.sources.site import Site
@@ -38,12 +38,12 @@ def _outside(editor: Editor, taxonomy: str) -> Tables:
         return kept
     is_inside = F.col("taxonomy").eqNullSafe(taxonomy)
     only_inside = kept[TAXONOMY].groupBy("term_id").agg(F.every(is_inside).alias("goes")).where("goes")
-    kept[TAXONOMY] = kept[TAXONOMY].where(~is_inside)
+    inside, kept[TAXONOMY] = kept[TAXONOMY].where(is_inside), kept[TAXONOMY].where(~is_inside)
     if TERMS in kept:
         kept[TERMS] = kept[TERMS].join(only_inside, "term_id", "left_anti")
     if RELATIONSHIPS in kept:
         links, key = kept[RELATIONSHIPS], "term_taxonomy_id"
-        kept[RELATIONSHIPS] = salted_join(links, kept[TAXONOMY].select(key), key, hot_keys(links, key), "left_semi")
+        kept[RELATIONSHIPS] = salted_join(links, inside.select(key), key, hot_keys(links, key), "left_anti")
     return kept
 
 
@@ -73,10 +73,10 @@ def _make_room(kept: Tables, categories: DataFrame) -> Tables:
 
 
 def _replace_taxonomy(
-    site: Site, store: Store, taxonomy: str, shown: Sequence[str] = (), with_links: bool = True
+    site: Site, store: Sink, taxonomy: str, shown: Sequence[str] = (), with_links: bool = True
 ) -> tuple[DataFrame, DataFrame | None]:
     """Replace one taxonomy's terms and links, keep all else, and return its vocabulary and links."""
-    editor, links = Editor(store), None
+    editor, links = open_editor(site.spark, store), None
     kept = _outside(editor, site.config.target_taxonomy(taxonomy))
     if with_links:
         vocabulary, links = build_taxonomies(site, [taxonomy], _taken_ids(kept))

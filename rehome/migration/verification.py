@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
+from rehome.operators.digests import row_digest
 from rehome.operators.keys import key_violations
 from rehome.operators.mutations import literal_rows
 from rehome.operators.reshape import union_batches
@@ -78,10 +79,8 @@ def verify_target(
 
 
 def _differences(table: Table, left: DataFrame, right: DataFrame) -> DataFrame:
-    digest = table.digest
-    rows = union_batches(
-        [left.selectExpr(*table.key, f"{digest} AS in_left"), right.selectExpr(*table.key, f"{digest} AS in_right")]
-    )
+    digest, sides = row_digest(*table.columns), {"in_left": left, "in_right": right}
+    rows = union_batches(rows.select(*table.key, digest.alias(side)) for side, rows in sides.items())
     outcome = """CASE WHEN count(in_right) = 0 THEN 'only_left' WHEN count(in_left) = 0 THEN 'only_right'
                       WHEN count(1) = 2 AND max(in_left) = max(in_right) THEN 'same' ELSE 'different' END"""
     compared = rows.groupBy(*table.key).agg(F.expr(f"{outcome} AS outcome"))

@@ -27,19 +27,26 @@ def keep_referenced(df: DataFrame, usage: DataFrame, key: str, hot: Sequence = (
 
 
 def join_normalized(
-    rows: DataFrame, lookup: DataFrame, on: tuple[str, str], hot: Sequence[str] = (), how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: tuple[str, str],
+    hot: Sequence[str] = (),
+    how: str = "inner",
+    ignore_accents: bool = False,
 ) -> DataFrame:
-    """Join a text column of ``rows`` to one of ``lookup``, ignoring case and trailing spaces.
+    """Join a text column of ``rows`` to one of ``lookup``, ignoring case, trailing spaces and, if so wished, accents.
 
-    ``hot`` holds the folded texts that dominate ``rows``.
+    ``hot`` holds the texts that dominate ``rows``, folded by the same rule.
     """
-    left, right = rows.withColumn("_folded", fold(on[0])), lookup.withColumn("_folded", fold(on[1]))
+    left, right = (side.withColumn("_folded", fold(name, ignore_accents)) for side, name in zip((rows, lookup), on))
     return salted_join(left, right, "_folded", hot, how).drop("_folded")
 
 
-def match_vocabulary(terms: DataFrame, values: DataFrame, on: tuple[str, str], hot: Sequence[str] = ()) -> DataFrame:
-    """The terms whose name occurs among the values, ignoring case and trailing spaces."""
-    return join_normalized(terms, values.selectExpr(on[1]).distinct(), on, hot, "left_semi")
+def match_vocabulary(
+    terms: DataFrame, values: DataFrame, on: tuple[str, str], hot: Sequence[str] = (), ignore_accents: bool = False
+) -> DataFrame:
+    """The terms whose name occurs among the values, compared as in ``join_normalized``."""
+    return join_normalized(terms, values.selectExpr(on[1]).distinct(), on, hot, "left_semi", ignore_accents)
 
 
 def lookup_scalar(df: DataFrame, lookup: DataFrame, key: str, value: str, strict: bool = False) -> DataFrame:

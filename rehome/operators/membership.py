@@ -27,6 +27,11 @@ def prefilter(rows: DataFrame, key: str, wanted: DataFrame, count: int, passing:
     return rows.join(F.broadcast(bloom), passes, "left_semi" if passing else "left_anti")
 
 
+def among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows whose ``key`` is in ``wanted``, which is read three times. Hardly any other row is shuffled."""
+    return prefilter(rows, key, wanted, wanted.count()).join(wanted.select(key), key, "left_semi").select(*rows.columns)
+
+
 def _slot(key: str, words: int) -> tuple[Column, Column]:
     """The word of the filter that a key belongs to, and the three bits that it sets there."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12))

@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rehome.functions.limits import clamp, cut_to_bytes, cut_to_utf16_units
 from rehome.schema import Table
 
 
@@ -27,37 +28,45 @@ def unpivot_attributes(
     return attributes.where(F.expr("meta_value IS NOT NULL") | F.col("meta_key").isin(list(keep_null)))
 
 
+def within_limits(value: Column, table: Table, name: str) -> Column:
+    """A value in the type of a table's column, cut or clamped to its limits; null if it is of no such type."""
+    kind = table.columns[name]
+    if name in table.ranges and kind != "string":
+        return clamp(value, kind, *table.ranges[name])
+    value = value.try_cast(kind)
+    if name in table.max_lengths:
+        value = F.substring(value, 1, table.max_lengths[name])
+    if name in table.max_bytes:
+        value = cut_to_bytes(value, table.max_bytes[name])
+    if name in table.max_utf16_units:
+        value = cut_to_utf16_units(value, table.max_utf16_units[name])
+    return value
+
+
 def conform_schema(df: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
     """Fit rows to a table without rejecting any.
 
-    Values are cast to the declared types, and one that does not fit counts as missing. Missing values and
-    omitted columns take the table's defaults, and over-long text is cut. Of other columns only those in
-    ``keep`` stay.
+    Over-long text is cut, and a number out of range becomes the nearer limit. Values are cast to the declared types,
+    and one that does not fit counts as missing. Missing values and omitted columns take the table's defaults. Of other
+    columns only those in ``keep`` stay.
     """
     present = set(df.columns)
-    fitted = []
-    for name, kind in table.columns.items():
-        value = f"try_cast({f'`{name}`' if name in present else 'NULL'} AS {kind})"
-        if name in table.max_lengths:
-            value = f"left({value}, {table.max_lengths[name]})"
-        fitted.append(f"{value} AS `{name}`")
-    rows = df.selectExpr(*fitted, *keep)
+    values = {name: F.col(name) if name in present else F.lit(None) for name in table.columns}
+    rows = df.select(*[within_limits(value, table, name).alias(name) for name, value in values.items()], *keep)
     return rows.fillna(dict(table.defaults)) if table.defaults else rows
 
 
-def fit_to_stored(df: DataFrame, stored: Table) -> DataFrame:
-    """Fit rows to a table as a store describes it, changing no more than the table demands.
+def fit_value(value: Column | None, stored: Table, name: str) -> Column:
+    """What a stored column takes for a value. An omitted one becomes the default, as does a forbidden null."""
+    default = F.lit(stored.defaults.get(name)).try_cast(stored.columns[name])
+    fitted = default if value is None else within_limits(value, stored, name)
+    return F.coalesce(fitted, default) if name in stored.required else fitted
 
-    Over-long text is cut. An omitted column takes its default, and so does a null where none is allowed.
-    """
-    present, fitted = set(df.columns), []
-    for name, kind in stored.columns.items():
-        default = F.lit(stored.defaults.get(name)).try_cast(kind) if name in stored.defaults else F.lit(None).cast(kind)
-        value = F.col(name).cast(kind) if name in present else default
-        if name in stored.max_lengths:
-            value = F.substring(value, 1, stored.max_lengths[name])
-        fitted.append((F.coalesce(value, default) if name in stored.required else value).alias(name))
-    return df.select(*fitted)
+
+def fit_to_stored(df: DataFrame, stored: Table) -> DataFrame:
+    """Fit rows to a table as a store describes it, changing no more than the table demands."""
+    values = {name: F.col(name) for name in df.columns}
+    return df.select(*[fit_value(values.get(name), stored, name).alias(name) for name in stored.columns])
 
 
 def count_repairs(df: DataFrame, table: Table) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rehome.config import MigrationConfig
 from rehome.functions.text import fold
 from rehome.functions.values import parse_code, translate
 from rehome.operators.lookups import decode_or_keep, decode_or_null
@@ -29,7 +30,7 @@ def degree_words(index: DataFrame, index_type: str) -> DataFrame:
 def named_degrees(site: Site, index: DataFrame) -> DataFrame:
     """A ``(nid, label)`` row for each index row that names a degree, spelled as in the settings."""
     words = degree_words(index, site.config.degree_index_type)
-    label = translate(fold("word"), site.config.degrees_by_folded_name)
+    label = translate(fold("word", site.config.ignore_accents), site.config.degrees_by_folded_name)
     return words.withColumn("label", label).where("label IS NOT NULL").drop("word")
 
 
@@ -71,20 +72,20 @@ def major_labels(site: Site) -> DataFrame:
     return decoded.selectExpr("nid", "label")
 
 
-def term_key(label: Column | str) -> Column:
+def term_key(label: Column | str, config: MigrationConfig) -> Column:
     """What identifies a term before it has an id: the row's ``taxonomy`` and the folded label."""
-    return F.concat_ws(":", "taxonomy", fold(label))
+    return F.concat_ws(":", "taxonomy", fold(label, config.ignore_accents))
 
 
-def keyed(labels: DataFrame, taxonomy: str) -> DataFrame:
+def keyed(labels: DataFrame, taxonomy: str, config: MigrationConfig) -> DataFrame:
     """Add ``taxonomy`` and ``term_key`` to ``(nid, label)`` rows."""
-    return labels.withColumn("taxonomy", F.lit(taxonomy)).withColumn("term_key", term_key("label"))
+    return labels.withColumn("taxonomy", F.lit(taxonomy)).withColumn("term_key", term_key("label", config))
 
 
 def coded_labels(site: Site, taxonomies: Sequence[str]) -> DataFrame:
     """The keyed labels of those taxonomies, 'class' and 'major', whose terms arise from use."""
     plans = {"class": class_labels, "major": major_labels}
-    return union_batches(keyed(plans[name](site), name) for name in taxonomies)
+    return union_batches(keyed(plans[name](site), name, site.config) for name in taxonomies)
 
 
 def label_terms(labels: DataFrame) -> DataFrame:

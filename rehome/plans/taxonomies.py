@@ -110,13 +110,13 @@ def build_vocabulary(
     return number_terms(build_categories(site) if "category" in taxonomies else None, others, taken)
 
 
-def resolve_labels(mentions: DataFrame, vocabulary: DataFrame, hot: Sequence[str]) -> DataFrame:
+def resolve_labels(site: Site, mentions: DataFrame, vocabulary: DataFrame, hot: Sequence[str]) -> DataFrame:
     """Turn ``(nid, term_key)`` rows into distinct links: an ``object_id`` with the columns of its term.
 
     A label is looked up within its own taxonomy only, so a category named like a major stays apart from
     it. A mention of a term that is not in the vocabulary drops out.
     """
-    terms = vocabulary.where("taxonomy != 'category'").withColumn("term_key", term_key("name"))
+    terms = vocabulary.where("taxonomy != 'category'").withColumn("term_key", term_key("name", site.config))
     return salted_join(mentions.selectExpr("nid AS object_id", "term_key").distinct(), terms, "term_key", hot)
 
 
@@ -135,11 +135,11 @@ def build_taxonomies(
         labels, hot = checkpoint_with_hot_keys(coded_labels(site, coded), "term_key")
         mentions.append(labels)
     if "degree" in taxonomies:
-        mentions.append(keyed(named_degrees(site, site[SEARCH_INDEX]), "degree"))
+        mentions.append(keyed(named_degrees(site, site[SEARCH_INDEX]), "degree", site.config))
         hot += [f"degree:{folded}" for folded in site.config.degrees_by_folded_name]
 
     vocabulary = build_vocabulary(site, taxonomies, taken, labels)
-    links = [resolve_labels(union_batches(mentions), vocabulary, hot).drop("term_key")] if mentions else []
+    links = [resolve_labels(site, union_batches(mentions), vocabulary, hot).drop("term_key")] if mentions else []
     if "category" in taxonomies:
         links.append(resolve_categories(site, vocabulary))
     return vocabulary, union_batches(links)

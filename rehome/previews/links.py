@@ -48,8 +48,9 @@ def matched_degree_words(spark: SparkSession, source: Location, config: Migratio
     """Show each node's distinct degree words beside the degree term that each is taken for."""
     site = Site(spark, source, config)
     words = degree_words(site[SEARCH_INDEX], config.degree_index_type)
-    hot_words = site.hot_keys_in(words, fold("word"), SEARCH_INDEX)
-    return join_normalized(words.distinct(), degree_terms(site).selectExpr("name"), ("word", "name"), hot_words)
+    hot_words = site.hot_keys_in(words, fold("word", config.ignore_accents), SEARCH_INDEX)
+    names = degree_terms(site).selectExpr("name")
+    return join_normalized(words.distinct(), names, ("word", "name"), hot_words, ignore_accents=config.ignore_accents)
 
 
 def resolved_labels(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:

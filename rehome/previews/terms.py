@@ -47,11 +47,13 @@ def categories_with_degree_slugs(
     return categories.where(F.col("slug").isin(degree_slugs)).selectExpr("term_id", "name", "slug")
 
 
-def terms_named_like_majors(spark: SparkSession, source: Location) -> DataFrame:
+def terms_named_like_majors(
+    spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Show the source terms whose name is some node's major, case and trailing spaces aside."""
-    site = Site(spark, source)
-    hot_names = site.hot_keys(TERM_DATA, fold("name"))
-    return match_vocabulary(site[TERM_DATA], major_labels(site), ("name", "label"), hot_names)
+    site = Site(spark, source, config)
+    hot_names = site.hot_keys(TERM_DATA, fold("name", config.ignore_accents))
+    return match_vocabulary(site[TERM_DATA], major_labels(site), ("name", "label"), hot_names, config.ignore_accents)
 
 
 def fitted_terms(spark: SparkSession, source: Location, width: int = 200) -> DataFrame:

@@ -15,6 +15,9 @@ class Table:
         key: The columns that identify a row; empty where rows may repeat.
         defaults: The value that a required column takes where a row has none.
         max_lengths: The most code points that a text column holds.
+        max_bytes: The most bytes of UTF-8 that a text column holds.
+        max_utf16_units: The most units of UTF-16 that a text column holds.
+        ranges: The least and the greatest value that a numeric column holds.
         split_by: An integer or text column along which a database read is divided among tasks.
         partition_by: Columns whose values each get a subfolder in a file store.
         required: The columns in which a stored table allows no null.
@@ -26,6 +29,9 @@ class Table:
     key: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    max_bytes: Mapping[str, int] = field(default_factory=dict)
+    max_utf16_units: Mapping[str, int] = field(default_factory=dict)
+    ranges: Mapping[str, tuple] = field(default_factory=dict)
     split_by: str | None = None
     partition_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
@@ -47,15 +53,17 @@ class Table:
         return [name for name, kind in self.columns.items() if kind == "string"]
 
     @property
-    def digest(self) -> str:
-        """An SQL expression for a SHA-256 digest of a row."""
-        return f"unhex(sha2(to_json(struct({', '.join(self.casts)})), 256))"
+    def limited_columns(self) -> list[str]:
+        """The names of the columns that do not hold every value of their type."""
+        limits = (self.max_lengths, self.max_bytes, self.max_utf16_units, self.ranges)
+        return [name for name in self.columns if any(name in limit for limit in limits)]
 
     def as_stored(self, schema: StructType, **rules: object) -> "Table":
         """The table with the columns that it has in a store, and with only that store's own ``rules``."""
         stored = {column.name.lower(): column.dataType.simpleString() for column in schema}
         types = {name: self.columns.get(name, kind) for name, kind in stored.items()}
-        return replace(self, **{"columns": types, "defaults": {}, "max_lengths": {}, **rules})
+        no_rules = {rule: {} for rule in ("defaults", "max_lengths", "max_bytes", "max_utf16_units", "ranges")}
+        return replace(self, **{"columns": types, **no_rules, **rules})
 
     def narrowed(self, *names: str) -> "Table":
         """The same table for a reader that needs only some columns."""

@@ -1,11 +1,13 @@
 """What every place that holds tables offers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rehome.operators.changes import Changes
 from rehome.operators.reshape import fit_to_stored
 from rehome.runtime import concurrently
 from rehome.schema import Table
@@ -41,11 +43,8 @@ class Source(ABC):
         return None
 
 
-class Store(Source):
-    """A namespace of tables that can also be written. Rows are always matched to columns by name."""
-
-    # Whether a table is replaced in one step, while its earlier rows can still be read.
-    keeps_versions = False
+class Sink(Source):
+    """A namespace of tables that can also be loaded. Rows are always matched to columns by name."""
 
     @abstractmethod
     def exists(self, table: Table) -> bool:
@@ -59,10 +58,6 @@ class Store(Source):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table, creating it if need be."""
 
-    @abstractmethod
-    def journal_folder(self) -> str:
-        """Where changes to this store's tables are written before they are made. Every run finds the same place."""
-
     def prepare(self, table: Table, rows: DataFrame) -> tuple[Table, DataFrame]:
         """The stored table and the rows fitted to it, without generated columns that the rows lack."""
         stored = self.describe(table)
@@ -100,3 +95,44 @@ class Store(Source):
     def read_or_create(self, table: Table, first_rows: Callable[[], DataFrame]) -> DataFrame:
         """The stored table; one that does not exist yet is first filled from ``first_rows``."""
         return self.read(table) if self.exists(table) else self.save(table, first_rows())
+
+
+class Swap(NamedTuple):
+    """A table that readers use, the one that is to take its name, and the name under which it is then kept."""
+
+    live: Table
+    incoming: Table
+    outgoing: Table
+
+
+class Store(Sink):
+    """A folder, catalog or database, whose tables can also be changed row by row and exchanged for others.
+
+    A store must have one writer at a time.
+    """
+
+    # Whether a table is replaced in one step, while its earlier rows can still be read.
+    keeps_versions = False
+
+    @abstractmethod
+    def apply(self, batch: Sequence[Changes], name: str | None = None) -> None:
+        """Make all the changes or none, without emptying a table, and keep the batch's ``name`` with the tables."""
+
+    @abstractmethod
+    def has_applied(self, name: str) -> bool:
+        """Whether a batch of this name has taken effect."""
+
+    @abstractmethod
+    def create_like(self, table: Table, model: Table) -> None:
+        """Create a table that does not exist yet, empty and in the shape of one that does."""
+
+    @abstractmethod
+    def switch(self, swaps: Sequence[Swap]) -> None:
+        """Exchange all the tables at once. No row is copied, and the outgoing names must be free."""
+
+    def finish_stopped(self) -> None:
+        """Complete the batch or switch, if any, that a stopped job has left half made."""
+
+    def read_repeatedly(self, table: Table) -> DataFrame:
+        """Like ``read``, for a job that scans the rows several times."""
+        return self.read(table)

@@ -1,26 +1,62 @@
 """Tables in a database of the Spark catalog."""
 
+import json
 import re
 import uuid
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from rehome.functions.limits import decimal_range, integer_range
+from rehome.operators.changes import Changes, with_changes
 from rehome.runtime import checkpoint, scratch_path
 from rehome.schema import Table
-from rehome.sources.base import Store, blank_of
+from rehome.sources.base import Swap, blank_of, no_rows
+from rehome.sources.journal import JournaledStore
 
 # Where Spark notes a column's declared text type and its default.
 TEXT_TYPE, DEFAULT = "__CHAR_VARCHAR_TYPE_STRING", "CURRENT_DEFAULT"
 
+INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 
-class CatalogStore(Store):
-    """An existing catalog database. Tables that are already there keep their format, location and grants."""
+
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
+def _partition(names: Sequence[str]) -> Column:
+    """A row's partition as a JSON list. An empty text lies in the same partition as a null."""
+    return F.to_json(F.array(*[F.nullif(F.col(name).cast("string"), F.lit("")) for name in names]))
+
+
+def _partitions_of(rows: DataFrame, names: Sequence[str]) -> set[str]:
+    """One text is collected for each partition, which is less than the catalog hands over for a scan of them."""
+    return {row[0] for row in rows.select(_partition(names)).distinct().collect()}
+
+
+class CatalogStore(JournaledStore):
+    """An existing catalog database of tables in files. Those already there keep their schema, format and grants.
+
+    A batch that only inserts adds files. Any other change to a partitioned table overwrites just the partitions that it
+    touches. A table without partitions is one part: overwriting would leave it empty meanwhile, so it is written to a
+    new folder beside its own and then pointed there. The former folder is left as it is, for readers under way.
+    """
 
     def __init__(self, spark: SparkSession, database: str):
         super().__init__(spark)
         self.database = database
+        self._incoming: dict[str, str] | None = None
 
     def read(self, table: Table) -> DataFrame:
+        if self._incoming is None:
+            steps = (step for steps in self._stopped().values() for step in steps)
+            self._incoming = {step["table"]: step["incoming"] for step in steps if "incoming" in step}
+        # Once a switch is in the journal it holds for all tables, also for those that it has not reached yet.
+        if table.name in self._incoming and self.exists(incoming := replace(table, name=self._incoming[table.name])):
+            table = incoming
         return self.spark.table(self._name(table)).selectExpr(*table.casts)
 
     def exists(self, table: Table) -> bool:
@@ -31,49 +67,175 @@ class CatalogStore(Store):
         if not self.exists(table):
             return table
         schema = self.spark.table(self._name(table)).schema
-        defaults, widths = {}, {}
+        defaults, widths, ranges = {}, {}, {}
         for column in schema:
-            name = column.name.lower()
+            name, kind = column.name.lower(), column.dataType
             if width := re.fullmatch(r"(?:var)?char\((\d+)\)", column.metadata.get(TEXT_TYPE, "")):
                 widths[name] = int(width[1])
+            elif kind.simpleString() in INTEGER_BITS:
+                ranges[name] = integer_range(INTEGER_BITS[kind.simpleString()])
+            elif isinstance(kind, DecimalType):
+                ranges[name] = decimal_range(kind.precision, kind.scale)
             if DEFAULT in column.metadata:
                 defaults[name] = self.spark.sql(f"VALUES (string({column.metadata[DEFAULT]}))").collect()[0][0]
             elif name not in table.columns or not column.nullable:
-                defaults[name] = blank_of(column.dataType.simpleString())
+                defaults[name] = blank_of(kind.simpleString())
         required = tuple(column.name.lower() for column in schema if not column.nullable)
-        return table.as_stored(schema, defaults=defaults, max_lengths=widths, required=required)
+        return table.as_stored(schema, defaults=defaults, max_lengths=widths, ranges=ranges, required=required)
 
     def journal_folder(self) -> str:
-        return f"{self.spark.catalog.getDatabase(self.database).locationUri}/rehome-journal"
+        described = self.spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", {"name": self.database})
+        return f"{dict(described.collect())['Location']}/rehome-journal"
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Compute the rows, and only then empty the table and load them."""
         self.load(table, checkpoint(rows.selectExpr(*table.casts)))
 
     def load(self, table: Table, staged: DataFrame) -> None:
-        # Truncating also clears partitions that a dynamic overwrite would leave standing.
-        self.truncate(table)
-        self.append(table, staged)
+        self._create(table)
+        self._overwrite(table, staged, "static")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._create(table)
-        name = self._name(table)
-        rows.selectExpr(*table.casts).to(self.spark.table(name).schema).write.insertInto(name)
+        self._shaped(table, rows).write.insertInto(self._name(table))
 
     def truncate(self, table: Table) -> None:
-        self._create(table)
-        self.spark.sql("TRUNCATE TABLE IDENTIFIER(:name)", {"name": self._name(table)})
+        if self.exists(table):
+            self._overwrite(table, no_rows(self.spark, table), "static")
+        else:
+            self._create(table)
+
+    def create_like(self, table: Table, model: Table) -> None:
+        self._create_at(table, model, self._new_location(model))
+
+    def switch(self, swaps: Sequence[Swap]) -> None:
+        """Point each table at the files of its successor.
+
+        Whoever opens the target finds all tables switched or none. A plain SQL reader never finds a table empty, but
+        a catalog has no transaction, so for such a reader the tables change one by one.
+        """
+        if partitioned := [swap.live.name for swap in swaps if self._partition_columns(swap.live)]:
+            raise ValueError(f"a partitioned table cannot be switched in one step: {', '.join(partitioned)}")
+        steps = [
+            {
+                "table": live.name,
+                "incoming": incoming.name,
+                "outgoing": outgoing.name,
+                "location": self._location(incoming),
+                "former_location": self._location(live),
+            }
+            for live, incoming, outgoing in swaps
+        ]
+        self._commit(self._new_entry(), steps)
+
+    def finish_stopped(self) -> None:
+        super().finish_stopped()
+        self._incoming = {}
+
+    def _stage(self, changes: Changes, folder: str) -> dict:
+        table = changes.table
+        step = {"table": table.name, "columns": dict(table.columns)}
+        if not changes.displaced:
+            changes.arriving.write.parquet(folder)
+            return step | {"added": folder, "earlier_files": self._file_names(table) if self.exists(table) else []}
+
+        if parts := self._partition_columns(table):
+            touched = _partitions_of(changes.rows.selectExpr("inline(array_compact(array(old, new)))"), parts)
+            with_changes(self.read(table).where(_partition(parts).isin(touched)), changes).write.parquet(folder)
+            emptied = touched - _partitions_of(self.spark.read.schema(table.schema).parquet(folder), parts)
+            return step | {"partitions": folder, "emptied": [dict(zip(parts, json.loads(each))) for each in emptied]}
+
+        # Written through a table of the same kind, the files get the right format and buckets.
+        draft, location = replace(table, name=f"rehome_draft_{uuid.uuid4().hex}"), self._new_location(table)
+        self._create_at(draft, table, location)
+        try:
+            self.append(draft, with_changes(self.read(table), changes))
+        finally:
+            self._forget(draft)
+        return step | {"location": location}
+
+    def _take_step(self, step: dict, again: bool) -> None:
+        table = Table(step["table"], step.get("columns", {}))
+        if "added" in step:
+            rows = self.spark.read.schema(table.schema).parquet(step["added"])
+            if again and self.exists(table):
+                self.spark.catalog.refreshTable(self._name(table))
+                new_files = set(self._file_names(table)) - set(step["earlier_files"])
+                arrived = self.spark.table(self._name(table)).where(F.col("_metadata.file_name").isin(new_files))
+                rows = rows.exceptAll(arrived.selectExpr(*table.casts))
+            self.append(table, rows)
+        elif "partitions" in step:
+            self._overwrite(table, self.spark.read.schema(table.schema).parquet(step["partitions"]), "dynamic")
+            for partition in step["emptied"]:
+                self._clear(table, partition)
+        else:
+            if "outgoing" in step:
+                self._create_at(replace(table, name=step["outgoing"]), table, step["former_location"])
+            self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_literal(step['location'])}")
+            if "incoming" in step:
+                self._forget(replace(table, name=step["incoming"]))
+
+    def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*table.casts).to(self.spark.table(self._name(table)).schema)
+
+    def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
+        """Overwrite all partitions ('static'), or those of the rows. A copy of the session takes that setting."""
+        name, view = self._name(table), f"rehome_{uuid.uuid4().hex}"
+        own_mode = re.search(r"(?i)partitionOverwriteMode=(\w+)", self._details(table).get("Storage Properties", ""))
+        if own_mode and own_mode[1].lower() != mode:
+            raise ValueError(f"{name} sets partitionOverwriteMode itself, and cannot be overwritten in {mode} mode")
+        self._shaped(table, rows).createTempView(view)
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        try:
+            session.table(view).write.insertInto(name, overwrite=True)
+        finally:
+            self.spark.catalog.dropTempView(view)
+            self.spark.catalog.refreshTable(name)
+
+    def _clear(self, table: Table, partition: dict[str, str | None]) -> None:
+        # Dropping alone would leave the files of an external table, and a later insert would bring them back.
+        name, nulls = self._name(table), ", ".join(["NULL"] * (len(table.columns) - len(partition)))
+        chosen = ", ".join(f"`{column}` = {_literal(value)}" for column, value in partition.items())
+        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({chosen}) SELECT {nulls} LIMIT 0")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({chosen})")
 
     def _create(self, table: Table) -> None:
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema}) USING parquet"
-        self.spark.sql(statement, {"name": self._name(table)})
+        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.schema}) USING parquet {layout}")
+
+    def _create_at(self, table: Table, model: Table, location: str) -> None:
+        """Declare an external table, whose files stay when it is dropped."""
+        like = f"LIKE {self._name(model)} LOCATION {_literal(location)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} {like}")
+
+    def _forget(self, table: Table) -> None:
+        if self.exists(table) and self._details(table)["Type"] == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self._name(table)}")
+
+    def _details(self, table: Table) -> dict[str, str]:
+        return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)}").collect()}
+
+    def _location(self, table: Table) -> str:
+        return self._details(table)["Location"].rstrip("/")
+
+    def _new_location(self, table: Table) -> str:
+        return f"{self._location(table).rpartition('/')[0]}/{table.name}-{uuid.uuid4().hex[:12]}"
+
+    def _partition_columns(self, table: Table) -> list[str]:
+        labels = [row[0].lower() for row in self.spark.sql(f"DESCRIBE TABLE {self._name(table)}").collect()]
+        return labels[labels.index("# partition information") + 2 :] if "# partition information" in labels else []
+
+    def _file_names(self, table: Table) -> list[str]:
+        return sorted({path.rpartition("/")[2] for path in self.spark.table(self._name(table)).inputFiles()})
 
     def _name(self, table: Table) -> str:
-        return f"{self.database}.{table.name}"
+        parts = [*self.database.split("."), table.name]
+        return ".".join("`{}`".format(part.strip("`").replace("`", "``")) for part in parts)
 
 
 def scratch_catalog(spark: SparkSession) -> CatalogStore:
     """A new, empty catalog database in the shared folder, for rehearsals."""
-    name, location = f"rehome_{uuid.uuid4().hex}", scratch_path(spark, "catalog").replace("'", r"\'")
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    name = f"rehome_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {_literal(scratch_path(spark, 'catalog'))}")
     return CatalogStore(spark, name)

@@ -5,19 +5,26 @@ import logging
 import os
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager, suppress
 from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from rehome.functions.limits import decimal_range, integer_range
 from rehome.functions.values import epoch_to_datetime
+from rehome.operators.changes import Changes, inserts, record
 from rehome.runtime import checkpoint, runs_in_one_process, shared_folder
 from rehome.schema import Table
-from rehome.sources.base import Store, blank_of, no_rows
+from rehome.sources.base import Store, Swap, blank_of, no_rows
+from rehome.sources.connections import ColumnFacts, Connection
+from rehome.sources.dialects import dialect_of
+from rehome.sources.staging import Staging
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +44,28 @@ UNKNOWN_TABLE_STATES = ("42S02", "42P01", "42X05")
 # The JDBC type codes of CHAR, VARCHAR, NCHAR and NVARCHAR: text that has a width and that can be sorted.
 SHORT_TEXT_TYPES = ("1", "12", "-15", "-9")
 
-COLUMN_FACTS = ("COLUMN_NAME", "DATA_TYPE", "COLUMN_SIZE", "COLUMN_DEF", "IS_NULLABLE", "IS_AUTOINCREMENT")
+# A text column declared with so many characters holds whatever Spark can send.
+UNLIMITED = 1 << 30
+
+# The integer types, under the names that the databases give them.
+INTEGER_BITS = {
+    "TINYINT": 8,
+    **dict.fromkeys(("SMALLINT", "INT2", "SMALLSERIAL"), 16),
+    "MEDIUMINT": 24,
+    **dict.fromkeys(("INT", "INTEGER", "INT4", "SERIAL"), 32),
+    **dict.fromkeys(("BIGINT", "INT8", "BIGSERIAL"), 64),
+}
+
+# The names of the batches that have been applied, under a digest that no collation confuses with another.
+APPLIED = Table("rehome_batches", {"id": "CHAR(64) PRIMARY KEY", "name": "VARCHAR(1000)"})
+
+
+class ConflictError(RuntimeError):
+    """A table does not hold the rows that a batch of changes was computed from."""
+
+
+def _batch_id(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()
 
 
 def _time_columns(table: Table) -> list[str]:
@@ -60,6 +88,9 @@ class DatabaseStore(Store):
     stay. ``connections`` limits the tasks that read or write one table at a time, and ``options`` are
     passed to Spark's JDBC source.
 
+    Changes and appended rows are sent by the executors to a staging table. The database then applies them from there in
+    one transaction, which also records the batch's name. The account must be allowed to create and drop such tables.
+
     JDBC carries a wall-clock time as an instant in the JVM's time zone, which the executors must share. In a
     zone with daylight saving the skipped hour cannot be carried, so UTC is the safest.
     """
@@ -67,6 +98,7 @@ class DatabaseStore(Store):
     def __init__(self, spark: SparkSession, url: str, connections: int = 16, options: Mapping[str, str] | None = None):
         super().__init__(spark)
         self.url = url
+        self._sql = dialect_of(url)
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
         self._zone = spark._jvm.java.util.TimeZone.getDefault().getID()
         self._connections = connections
@@ -90,26 +122,25 @@ class DatabaseStore(Store):
             raise
         return True
 
+    def read_repeatedly(self, table: Table) -> DataFrame:
+        """Copy the table to the shared folder, so that further scans put no load on the database."""
+        return checkpoint(self.read(table))
+
     def describe(self, table: Table) -> Table:
         if not self.exists(table):
             return table
         facts = self._column_facts(table)
         schema = self._reader(dbtable=table.name).option("preferTimestampNTZ", "true").load().schema
-        generated = tuple(name for name in facts if facts[name]["IS_AUTOINCREMENT"] == "YES")
-        required = tuple(name for name in facts if facts[name]["IS_NULLABLE"] == "NO" and name not in generated)
-        defaults, widths = {}, {}
+        generated = tuple(name for name in facts if facts[name].is_autoincrement == "YES")
+        required = tuple(name for name in facts if facts[name].is_nullable == "NO" and name not in generated)
+        rules = defaultdict(dict)
         for name, kind in table.as_stored(schema).columns.items():
-            if facts[name]["DATA_TYPE"] in SHORT_TEXT_TYPES and 0 < int(facts[name]["COLUMN_SIZE"]) < 1 << 30:
-                widths[name] = int(facts[name]["COLUMN_SIZE"])
-            stated = _constant(facts[name]["COLUMN_DEF"], kind)
+            for rule, limit in self._limits(facts[name]):
+                rules[rule][name] = limit
+            stated = None if name in generated else _constant(facts[name].column_def, kind)
             if stated is not None or name in required:
-                defaults[name] = blank_of(kind) if stated is None else stated
-        return table.as_stored(schema, defaults=defaults, max_lengths=widths, required=required, generated=generated)
-
-    def journal_folder(self) -> str:
-        """A folder in the shared one, which must therefore be the same in a run that resumes a stopped one."""
-        name = hashlib.sha256(self.url.encode()).hexdigest()[:16]
-        return f"{shared_folder(self.spark).rstrip('/')}/rehome-journal-{name}"
+                rules["defaults"][name] = blank_of(kind) if stated is None else stated
+        return table.as_stored(schema, required=required, generated=generated, **rules)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Compute the rows, and only then truncate the table and load them."""
@@ -124,7 +155,7 @@ class DatabaseStore(Store):
         expected = staged.count()
         for _ in range(LOAD_ATTEMPTS):
             self.truncate(table)
-            self.append(table, staged)
+            self._insert(table, staged)
             if self._row_count(table) == expected:
                 log.info("loaded %d rows into %s", expected, table.name)
                 return
@@ -132,13 +163,97 @@ class DatabaseStore(Store):
         raise RuntimeError(f"{table.name} does not hold the {expected} rows loaded into it")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows at least once; a unique key on the table turns a repeated insert into an error."""
-        instants = {name: F.concat(name, F.lit(f" {self._zone}")).cast("timestamp") for name in _time_columns(table)}
-        self._write(table, rows.selectExpr(*table.casts).withColumns(instants), "append")
+        """Insert all the rows or none, and each exactly once however often a task is retried."""
+        self.apply([record(table, inserts(rows.selectExpr(*table.casts)))])
 
     def truncate(self, table: Table) -> None:
         self._write(table, no_rows(self.spark, table), "overwrite")
 
+    def apply(self, batch: Sequence[Changes], name: str | None = None) -> None:
+        """Raises ``ConflictError``, and changes nothing, if a statement finds other rows than Spark has read."""
+        with self._connect() as connection, ExitStack() as cleanup:
+            if name is not None and not self.exists(APPLIED):
+                definitions = ", ".join(map(" ".join, APPLIED.columns.items()))
+                connection.execute(f"CREATE TABLE {APPLIED.name} ({definitions})")
+            statements = []
+            for changes in batch:
+                self._create(changes.table)
+                staging = Staging(changes, connection.primary_key(changes.table.name), self._connections)
+                self._create(staging.table)
+                cleanup.callback(connection.execute, f"DROP TABLE {staging.table.name}")
+                connection.execute(f"ALTER TABLE {staging.table.name} ADD UNIQUE ({self._sql.quoted('mark')})")
+                self._send(staging)
+                for statement in staging.index(self._sql):
+                    connection.execute(statement)
+                statements += staging.statements(self._sql, connection.columns(changes.table.name))
+            self._commit(connection, statements, name)
+
+    def has_applied(self, name: str) -> bool:
+        query = f"SELECT id FROM {APPLIED.name} WHERE id = '{_batch_id(name)}'"
+        return self.exists(APPLIED) and bool(self._reader(query=query).load().collect())
+
+    def create_like(self, table: Table, model: Table) -> None:
+        with self._connect() as connection, connection.transaction():
+            for statement in self._sql.create_like(connection, table.name, model.name):
+                connection.execute(statement)
+
+    def switch(self, swaps: Sequence[Swap]) -> None:
+        """Rename the tables in one transaction. Triggers, foreign keys and grants on a table leave with it."""
+        leaving = [(swap.live.name, swap.outgoing.name) for swap in swaps]
+        coming = [(swap.incoming.name, swap.live.name) for swap in swaps]
+        with self._connect() as connection, connection.transaction():
+            for statement in self._sql.rename(leaving + coming):
+                connection.execute(statement)
+
+    def _send(self, staging: Staging) -> None:
+        """Write the parts whose marks are missing, for as long as each try stores some."""
+        mark, missing = self._sql.quoted("mark"), set(range(staging.parts))
+        marks = self._reader(query=f"SELECT {mark} FROM {staging.table.name} WHERE {mark} IS NOT NULL")
+        while missing:
+            try:
+                self._insert(staging.table, staging.rows(sorted(missing)))
+                return
+            except (Py4JJavaError, PySparkException):
+                arrived = missing.intersection(row[0] for row in marks.load().collect())
+                if not arrived:
+                    raise
+                missing -= arrived
+                log.warning("a write to %s failed, with %d parts left to send", staging.table.name, len(missing))
+
+    def _commit(self, connection: Connection, statements: Sequence[tuple[str, int]], name: str | None) -> None:
+        with connection.transaction():
+            if name is not None:
+                connection.execute(f"INSERT INTO {APPLIED.name} VALUES (?, ?)", _batch_id(name), name[:250])
+            for statement, expected in statements:
+                if (found := connection.execute(statement)) != expected:
+                    raise ConflictError(f"{found} rows instead of {expected} were found by {statement}")
+
+    def _connect(self) -> AbstractContextManager[Connection]:
+        return closing(Connection(self.spark, self.url, self._options))
+
+    def _create(self, table: Table) -> None:
+        self._write(table, no_rows(self.spark, table), "ignore")
+
+    def _insert(self, table: Table, rows: DataFrame) -> None:
+        """Insert rows at least once: each task in a transaction of its own."""
+        instants = {name: F.concat(name, F.lit(f" {self._zone}")).cast("timestamp") for name in _time_columns(table)}
+        self._write(table, rows.selectExpr(*table.casts).withColumns(instants), "append")
+
+    def _limits(self, column: ColumnFacts) -> Iterator[tuple[str, object]]:
+        """What a column can hold, as fields of ``Table`` with their values."""
+        kind, unsigned, _ = column.type_name.upper().partition(" UNSIGNED")
+        size = int(column.column_size or 0)
+        if kind in INTEGER_BITS and (unsigned or INTEGER_BITS[kind] < 64):
+            yield "ranges", integer_range(INTEGER_BITS[kind], bool(unsigned))
+        elif kind in ("DECIMAL", "NUMERIC") and 0 < size <= 38:
+            yield "ranges", decimal_range(size, int(column.decimal_digits or 0))
+        elif kind in self._sql.sized_in_bytes:
+            yield "max_bytes", self._sql.sized_in_bytes[kind]
+        elif 0 < size < UNLIMITED and (column.data_type in SHORT_TEXT_TYPES or kind in self._sql.sized_in_utf16):
+            yield "max_lengths", size
+            if kind in self._sql.sized_in_utf16:
+                yield "max_utf16_units", size
+
     def _reader(self, **options: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options, **options)
 
@@ -170,9 +285,9 @@ class DatabaseStore(Store):
         if table.columns.get(table.split_by) != "string" or self._connections == 1:
             return []
         facts = self._column_facts(table).get(table.split_by)
-        if facts is None or facts["DATA_TYPE"] not in SHORT_TEXT_TYPES:
+        if facts is None or facts.data_type not in SHORT_TEXT_TYPES:
             return []
-        column = self._dialect.quoteIdentifier(facts["COLUMN_NAME"])
+        column = self._dialect.quoteIdentifier(facts.column_name)
         ordered = f"SELECT {column} AS cut FROM {table.name} WHERE {column} IS NOT NULL ORDER BY {column}"
         # Derby numbers rows in the order of a subquery, and takes no order of its own for that.
         order = "" if self.url.startswith("jdbc:derby:") else "ORDER BY cut"
@@ -186,20 +301,9 @@ class DatabaseStore(Store):
         inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
         return [f"{column} IS NULL", f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 
-    def _column_facts(self, table: Table) -> dict[str, dict[str, str | None]]:
-        """What the database's own catalog says of each column, by its name in lower case."""
-        java = self.spark._jvm.java
-        properties, found = java.util.Properties(), {}
-        properties.putAll(self._options)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            catalog = connection.getMetaData()
-            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            with closing(catalog.getColumns(connection.getCatalog(), connection.getSchema(), name, None)) as listed:
-                while listed.next():
-                    if listed.getString("TABLE_NAME") == name:
-                        facts = {fact: listed.getString(fact) for fact in COLUMN_FACTS}
-                        found[facts["COLUMN_NAME"].lower()] = facts
-        return found
+    def _column_facts(self, table: Table) -> dict[str, ColumnFacts]:
+        with self._connect() as connection:
+            return connection.columns(table.name)
 
     def _sql_state(self, error: Py4JJavaError) -> str | None:
         sql_error = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")

@@ -1,27 +1,30 @@
 """Changing the tables of a target from their own content, be it a folder, a catalog or a database."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rehome.operators.reshape import fit_to_stored
-from rehome.runtime import checkpoint
+from rehome.operators.changes import Changes, deletes, differences, inserts, record, updates, upserts
+from rehome.operators.mutations import delete_where, update_where, upsert_replace
+from rehome.operators.reshape import fit_to_stored, fit_value
+from rehome.runtime import checkpoint, concurrently
 from rehome.schema import Table
-from rehome.sources.base import Store
-from rehome.sources.journal import Journal
+from rehome.sources.base import Sink, Store
 
 
-class Editor(Store):
-    """A view of a store in which a table may be replaced by rows that are read from it.
+class Editor(Sink):
+    """A view of a store that writes only what changes.
 
-    A table is read with all the columns that it is stored with, so that a change keeps those it knows nothing of,
-    and what has been read stays as it was when the table changes. Changes go through the store's journal, but for
-    those to a single table of a store that keeps versions.
+    A table is read with all the columns that it is stored with, so that a change keeps those it knows nothing of, and
+    new values are fitted to their columns. What was read before a change must not be used after it.
+
+    A database is sent only the changed rows, and a catalog rewrites only the partitions that hold one. A folder gets a
+    new version of the table, which for a single table needs neither a list of the changes nor the journal.
     """
 
     def __init__(self, store: Store):
         super().__init__(store.spark)
-        self.journal = Journal(store)
         self._store = store
         self._snapshots: dict[str, DataFrame] = {}
 
@@ -31,33 +34,79 @@ class Editor(Store):
     def describe(self, table: Table) -> Table:
         return self._store.describe(table)
 
-    def journal_folder(self) -> str:
-        return self._store.journal_folder()
-
     def read(self, table: Table) -> DataFrame:
         if table.name not in self._snapshots:
-            rows = self._store.read(self.describe(table))
-            self._snapshots[table.name] = rows if self._store.keeps_versions else checkpoint(rows)
+            self._snapshots[table.name] = self._store.read_repeatedly(self.describe(table))
         return self._snapshots[table.name]
 
     def fit(self, table: Table, rows: DataFrame) -> DataFrame:
         """New rows, of the declared columns, in the shape that ``read`` gives."""
         return fit_to_stored(rows.selectExpr(*table.casts), self.describe(table))
 
+    def has_applied(self, name: str) -> bool:
+        """Whether a batch of this name has taken effect, in this session or any other."""
+        return self._store.has_applied(name)
+
+    def record(self, table: Table, changes: DataFrame) -> Changes:
+        """Fit and compute changes of the kind that ``rehome.operators.changes`` makes, without applying them yet."""
+        stored = self.describe(table)
+        values = {name: fit_value(F.col("new")[name], stored, name) for name in stored.columns}
+        values |= {name: F.coalesce(values[name], F.col("old")[name]) for name in stored.generated}
+        fitted = F.struct(*[value.alias(name) for name, value in values.items()])
+        return record(stored, changes.withColumn("new", F.when(F.isnotnull("new"), fitted)))
+
+    def apply(self, *batch: Changes, name: str | None = None) -> None:
+        """Make all the changes or none. A batch with a ``name`` takes effect once, however often it is delivered."""
+        needed = [part for part in batch if part.inserted or part.displaced or not self.exists(part.table)]
+        if needed if name is None else not self.has_applied(name):
+            self._store.apply(needed, name)
+        for part in needed:
+            self._snapshots.pop(part.table.name, None)
+
+    def differences(self, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> Changes:
+        """The changes that make ``rows`` the table's content, or put them in place of some of its ``stored`` rows."""
+        described = self.describe(table)
+        wanted, compared = fit_to_stored(rows, described), [name for name in described.columns if name in rows.columns]
+        if not self.exists(table):
+            return record(described, inserts(wanted))
+        stored = self.read(table) if stored is None else stored
+        return record(described, differences(stored, checkpoint(wanted), table.key, compared))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.replace_tables({table: rows})
-
-    def replace_tables(self, contents: Mapping[Table, DataFrame], name: str | None = None) -> None:
-        """Replace the tables: all of them, at the latest when a stopped job's target is next opened, or none."""
-        fitted = dict(self._store.prepare(table, rows) for table, rows in contents.items())
-        if self._store.keeps_versions and len(fitted) == 1 and name is None:
-            self._store.replace_tables(fitted)
-        elif fitted:
-            self.journal.apply(fitted, name)
-        for table in contents:
-            self._snapshots.pop(table.name, None)
+        self._edit(table, rows, lambda: self.differences(table, rows))
+
+    def replace_tables(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace all the tables or none."""
+        self.apply(*concurrently(self.spark, lambda table: self.differences(table, contents[table]), contents))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         stored, fitted = self._store.prepare(table, rows)
-        self._store.append(stored, fitted if self._store.keeps_versions else checkpoint(fitted))
+        if self._store.keeps_versions:
+            self._store.append(stored, fitted)
+        else:
+            self.apply(record(stored, inserts(fitted)))
         self._snapshots.pop(table.name, None)
+
+    def upsert(self, table: Table, batch: DataFrame) -> None:
+        """Add fitted rows that repeat no key; each replaces whatever is stored under its key."""
+        stored = self.read(table)
+        merged = upsert_replace(stored, batch, table.key)
+        self._edit(table, merged, lambda: self.record(table, upserts(stored, batch, table.key)))
+
+    def update(self, table: Table, assignments: Mapping[str, Column], where: Column | None = None) -> None:
+        """Rewrite columns where the condition is true, or in all rows."""
+        stored = self.read(table)
+        changes = updates(stored if where is None else stored.where(where), assignments)
+        self._edit(table, update_where(stored, assignments, where), lambda: self.record(table, changes))
+
+    def delete(self, table: Table, where: Column) -> None:
+        """Remove the rows where the condition is true."""
+        stored = self.read(table)
+        self._edit(table, delete_where(stored, where), lambda: self.record(table, deletes(stored.where(where))))
+
+    def _edit(self, table: Table, result: DataFrame, changes: Callable[[], Changes]) -> None:
+        if self._store.keeps_versions:
+            self._store.replace(*self._store.prepare(table, result))
+            self._snapshots.pop(table.name, None)
+        else:
+            self.apply(changes())

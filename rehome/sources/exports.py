@@ -1,5 +1,6 @@
 """Exports for readers that know nothing of versions: a plain folder of JSON lines."""
 
+import math
 import re
 import uuid
 
@@ -18,11 +19,15 @@ def export_json(table: Table, rows: DataFrame, folder: str) -> DataFrame:
     The documents are dealt by key to a set of files whose names stay the same from export to export. All are written
     in a hidden subfolder first, and each then takes the place of its predecessor in one step. A stop before that
     leaves the earlier export whole, and a stop in between leaves every document once, as it was or as it is now.
+
+    There is a file for each of the session's shuffle partitions, and never fewer than before. When the number grows,
+    it becomes a multiple of the earlier one. A stop during such an export can leave a document twice, but loses none.
     """
     spark = rows.sparkSession
     files, staging = FileSystem(spark, folder), f"{folder}/_staging-{uuid.uuid4().hex}"
     earlier = [int(name[1]) for name in map(EXPORT_FILE.fullmatch, files.children(folder)) if name]
-    count = max(earlier) + 1 if earlier else shuffle_partitions(spark)
+    standing = max(earlier, default=0) + 1
+    count = standing * math.ceil(shuffle_partitions(spark) / standing)
     try:
         writer = rows.selectExpr(*table.casts).repartition(count, *table.key).write.option("maxRecordsPerFile", 0)
         writer.json(staging, compression="none", ignoreNullFields=False)

@@ -1,5 +1,7 @@
 """Tables in folders, on any file system that Spark can reach."""
 
+import dataclasses
+import json
 import logging
 import re
 import uuid
@@ -11,14 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rehome.files import FileSystem
+from rehome.operators.changes import Changes, with_changes
 from rehome.runtime import hand_over
 from rehome.schema import Table
-from rehome.sources.base import Source, Store
+from rehome.sources.base import Source, Swap, no_rows
+from rehome.sources.journal import JournaledStore
 
 log = logging.getLogger(__name__)
 
 VERSION_FOLDER = re.compile(r"(\d+)-(full|added)-\w+")
 
+# Each switch leaves a numbered file here, which says in which subfolders the tables lie from then on.
+SWITCHES, SWITCH_FILE = "rehome-switches", re.compile(r"\d+\.json")
+
+MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Version(NamedTuple):
     """One finished write to a table: all its rows (``full``) or some more of them."""
@@ -28,7 +37,7 @@ class Version(NamedTuple):
     path: str
 
 
-class FolderStore(Store):
+class FolderStore(JournaledStore):
     """Tables that can be rewritten from their own content and that a stopped job cannot damage.
 
     Overwriting a folder in place deletes the old rows before the new ones exist. Here each write goes to a
@@ -37,6 +46,8 @@ class FolderStore(Store):
 
     A table must have one writer at a time. Versions left by earlier runs are never deleted;
     ``superseded`` lists those that are no longer read.
+
+    A store goes on seeing the tables that were live when it was opened, whatever another one switches meanwhile.
     """
 
     keeps_versions = True
@@ -46,13 +57,16 @@ class FolderStore(Store):
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._format = file_format
-        self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **write_options}
+        self._write_options = {MARKS_SUCCESS: "true", **write_options}
         self._written: set[str] = set()
         self._schemas: dict[str, StructType] = {}
+        switches = sorted(filter(SWITCH_FILE.fullmatch, self._files.children(f"{self.root}/{SWITCHES}")))
+        self._switches = len(switches)
+        self._folders = json.loads(self._files.read_text(f"{self.root}/{SWITCHES}/{switches[-1]}")) if switches else {}
 
     def path(self, table: Table) -> str:
         """The folder that holds the table's versions."""
-        return f"{self.root}/{table.name}"
+        return f"{self.root}/{self._folder(table)}"
 
     def current(self, table: Table) -> list[Version]:
         """The versions that make up the table now, oldest first."""
@@ -116,12 +130,44 @@ class FolderStore(Store):
         """Write more rows. Additions that share a ``number`` count once, which makes a retry harmless."""
         self._write(table, rows, "added", number)
 
+    def create_like(self, table: Table, model: Table) -> None:
+        shaped = dataclasses.replace(self.describe(model), name=table.name)
+        self.replace(shaped, no_rows(self.spark, shaped))
+
+    def switch(self, swaps: Sequence[Swap]) -> None:
+        """Give the tables other subfolders, by one small file that appears whole."""
+        number, folders = self._switches + 1, dict(self._folders)
+        for live, incoming, outgoing in swaps:
+            folders[outgoing.name], folders[live.name] = self._folder(live), self._folder(incoming)
+            folders[incoming.name] = f"{incoming.name}-{number}"
+        draft, path = f"{self.root}/{SWITCHES}/draft-{uuid.uuid4().hex}", f"{self.root}/{SWITCHES}/{number:08d}.json"
+        if self._files.exists(path):
+            raise RuntimeError(f"{self.root} has been switched since it was opened")
+        self._files.write_text(draft, json.dumps(folders))
+        self._files.move(draft, path)
+        self._switches, self._folders = number, folders
+
     def discard_own_superseded(self, table: Table) -> None:
         """Delete the superseded versions that this very object wrote."""
         for path in self._written.intersection(self.superseded(table)):
             self._files.remove(path)
             self._written.remove(path)
 
+    def _stage(self, changes: Changes, folder: str) -> dict:
+        """Write the table's next version, but for the mark that makes it count."""
+        table = changes.table
+        rows = with_changes(self.read(table), changes) if changes.displaced else changes.arriving
+        path = self._write(table, rows, "full" if changes.displaced else "added", None, **{MARKS_SUCCESS: "false"})
+        return {"version": path.removeprefix(f"{self.root}/")}
+
+    def _take_step(self, step: dict, again: bool) -> None:
+        mark = f"{self.root}/{step['version']}/_SUCCESS"
+        if not self._files.exists(mark):
+            self._files.write_text(mark)
+
+    def _folder(self, table: Table) -> str:
+        return self._folders.get(table.name, table.name)
+
     def _finished(self, table: Table) -> Iterator[Version]:
         """The finished versions, newest first."""
         home = self.path(table)
@@ -134,10 +180,12 @@ class FolderStore(Store):
             number = max((version.number for version in self.current(table)), default=0) + 1
         return f"{self.path(table)}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, number: int | None) -> None:
+    def _write(self, table: Table, rows: DataFrame, kind: str, number: int | None, **options: str) -> str:
         path, rows = self._next_path(table, kind, number), rows.selectExpr(*table.casts)
-        rows.write.save(path, self._format, partitionBy=list(table.partition_by) or None, **self._write_options)
+        writer = rows.write.options(**(self._write_options | options))
+        writer.save(path, self._format, partitionBy=list(table.partition_by) or None)
         self._note_written(path, rows)
+        return path
 
     def _note_written(self, path: str, rows: DataFrame) -> None:
         self._written.add(path)
@@ -156,21 +204,22 @@ class ParquetSource(Source):
         super().__init__(spark)
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        self._versions = FolderStore(spark, self.root)
 
     def read(self, table: Table) -> DataFrame:
         if path := self._plain_path(table):
             return self.spark.read.schema(table.schema).parquet(path)
-        return FolderStore(self.spark, self.root).read(table)
+        return self._versions.read(table)
 
     def describe(self, table: Table) -> Table:
         if path := self._plain_path(table):
             return table.as_stored(self.spark.read.parquet(path).schema)
-        return FolderStore(self.spark, self.root).describe(table)
+        return self._versions.describe(table)
 
     def stored_bytes(self, table: Table) -> int:
         if path := self._plain_path(table):
             return self._files.size(path)
-        return FolderStore(self.spark, self.root).stored_bytes(table)
+        return self._versions.stored_bytes(table)
 
     def _plain_path(self, table: Table) -> str | None:
         path = f"{self.root}/{table.name}.parquet"

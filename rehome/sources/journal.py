@@ -1,64 +1,85 @@
-"""Changes to several tables of a target that a stopped job can neither lose nor leave half made."""
+"""Changes to several tables in files, which a stopped job can neither lose, repeat nor leave half made."""
 
 import json
 import logging
 import uuid
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+from collections.abc import Sequence
+from urllib.parse import quote
 
 from rehome.files import FileSystem
+from rehome.operators.changes import Changes
 from rehome.runtime import concurrently
-from rehome.schema import Table
 from rehome.sources.base import Store
 
 log = logging.getLogger(__name__)
 
-CONTENTS, READY, DONE = "_tables.json", "_READY", "_DONE"
+STEPS, READY, DONE, STAGED = "_steps.json", "_READY", "_DONE", "staged"
+
+# No quoted name begins with this.
+UNNAMED = "+change"
 
 
-class Journal:
-    """A folder in which the new content of tables is written in full before the target is touched.
+class JournaledStore(Store):
+    """A store without transactions, which keeps a journal in a folder beside its tables.
 
-    A change that was written but not marked as done is applied again when the target is next opened.
+    All that a batch will write is first staged where no reader sees it. An entry then lists the steps that put it in
+    place, each of which can safely be taken twice. An entry that is ready but not done is carried out when the target
+    is next opened for writing, by whichever session that is.
     """
 
-    def __init__(self, store: Store):
-        self._store, self._home = store, store.journal_folder()
-        self._files = FileSystem(store.spark, self._home)
+    @abstractmethod
+    def journal_folder(self) -> str:
+        """Where the journal lies. Every run finds the same place."""
 
-    def apply(self, contents: Mapping[Table, DataFrame], name: str | None = None) -> None:
-        """Replace the tables by rows that may be derived from them. ``name`` lets ``holds`` tell of the change."""
-        entry = f"{self._home}/{name or 'change'}.{uuid.uuid4().hex}"
+    @abstractmethod
+    def _stage(self, changes: Changes, folder: str) -> dict:
+        """Prepare the changes out of sight, in the given new folder or elsewhere, and describe the last step."""
 
-        def write(table: Table) -> None:
-            contents[table].selectExpr(*table.casts).write.parquet(f"{entry}/{table.name}")
+    @abstractmethod
+    def _take_step(self, step: dict, again: bool) -> None:
+        """Put staged rows in place. If this is done ``again``, an earlier try may have got any part of the way."""
 
-        concurrently(self._store.spark, write, contents)
-        self._files.write_text(f"{entry}/{CONTENTS}", json.dumps({table.name: table.columns for table in contents}))
-        self._files.write_text(f"{entry}/{READY}")
-        self._replay(entry)
-        for table in contents:
-            self._files.remove(f"{entry}/{table.name}")
+    def apply(self, batch: Sequence[Changes], name: str | None = None) -> None:
+        entry = self._new_entry(name)
+        steps = concurrently(self.spark, lambda part: self._stage(part, f"{entry}/{STAGED}/{part.table.name}"), batch)
+        self._commit(entry, steps)
+        self._journal_files().remove(f"{entry}/{STAGED}")
 
-    def holds(self, name: str) -> bool:
-        """Whether a change of this name has been made."""
-        return any(entry.rpartition(".")[0] == f"{self._home}/{name}" for entry in self._marked(DONE))
+    def has_applied(self, name: str) -> bool:
+        files = self._journal_files()
+        return any(files.exists(f"{entry}/{DONE}") for entry in self._entries(quote(name, safe="")))
 
     def finish_stopped(self) -> None:
-        """Apply the change, if any, that an earlier run wrote and did not finish."""
-        for entry in self._marked(READY) - self._marked(DONE):
+        for entry, steps in self._stopped().items():
             log.warning("finishing the stopped change in %s", entry)
-            self._replay(entry)
-
-    def _marked(self, marker: str) -> set[str]:
-        entries = (f"{self._home}/{name}" for name in self._files.children(self._home))
-        return {entry for entry in entries if self._files.exists(f"{entry}/{marker}")}
-
-    def _replay(self, entry: str) -> None:
-        def load(table: Table) -> None:
-            self._store.load(table, spark.read.schema(table.schema).parquet(f"{entry}/{table.name}"))
-
-        spark, listed = self._store.spark, json.loads(self._files.read_text(f"{entry}/{CONTENTS}"))
-        concurrently(spark, load, [Table(name, columns) for name, columns in listed.items()])
-        self._files.write_text(f"{entry}/{DONE}")
+            self._carry_out(entry, steps, again=True)
+
+    def _new_entry(self, name: str | None = None) -> str:
+        return f"{self.journal_folder()}/{UNNAMED if name is None else quote(name, safe='')}.{uuid.uuid4().hex}"
+
+    def _commit(self, entry: str, steps: list[dict]) -> None:
+        files = self._journal_files()
+        files.write_text(f"{entry}/{STEPS}", json.dumps(steps))
+        files.write_text(f"{entry}/{READY}")
+        self._carry_out(entry, steps, again=False)
+
+    def _carry_out(self, entry: str, steps: list[dict], again: bool) -> None:
+        concurrently(self.spark, lambda step: self._take_step(step, again), steps)
+        self._journal_files().write_text(f"{entry}/{DONE}")
+
+    def _stopped(self) -> dict[str, list[dict]]:
+        files = self._journal_files()
+        return {
+            entry: json.loads(files.read_text(f"{entry}/{STEPS}"))
+            for entry in self._entries()
+            if not files.exists(f"{entry}/{DONE}") and files.exists(f"{entry}/{READY}")
+        }
+
+    def _entries(self, label: str | None = None) -> list[str]:
+        home = self.journal_folder()
+        names = self._journal_files().children(home)
+        return [f"{home}/{name}" for name in names if label in (None, name.rpartition(".")[0])]
+
+    def _journal_files(self) -> FileSystem:
+        return FileSystem(self.spark, self.journal_folder())

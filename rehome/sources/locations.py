@@ -8,12 +8,11 @@ from os import PathLike
 from pyspark.sql import SparkSession
 
 from rehome.runtime import scratch_path
-from rehome.sources.base import Source, Store
+from rehome.sources.base import Sink, Source, Store
 from rehome.sources.catalog import CatalogStore
 from rehome.sources.database import DatabaseStore
 from rehome.sources.editing import Editor
 from rehome.sources.folders import FolderStore, ParquetSource
-from rehome.sources.journal import Journal
 
 Location = str | PathLike | Source
 
@@ -34,22 +33,30 @@ def open_source(spark: SparkSession, location: Location) -> Source:
     return _open(spark, location, ParquetSource)
 
 
-def open_target(spark: SparkSession, location: Location | None, to_write: bool = True) -> Store:
+def open_target(spark: SparkSession, location: Location | None, to_write: bool = True) -> Sink:
     """Open a target. Without a location the job is a rehearsal and writes to a new scratch folder.
 
     Opening it ``to_write`` first finishes the change, if any, that a stopped job left in its journal.
     """
     target = _open(spark, location or scratch_path(spark, "target"), FolderStore)
-    if not isinstance(target, Store):
+    if not isinstance(target, Sink):
         raise ValueError("the target is read-only")
-    if to_write and location:
-        Journal(target).finish_stopped()
+    if to_write and location and isinstance(target, Store):
+        target.finish_stopped()
+    return target
+
+
+def open_store(spark: SparkSession, location: Location | None) -> Store:
+    """Open a target for a job that needs the folder, catalog or database itself, and no view of it."""
+    target = open_target(spark, location)
+    if not isinstance(target, Store):
+        raise ValueError("this job needs a folder, a catalog or a database as its target")
     return target
 
 
 def open_editor(spark: SparkSession, location: Location | None) -> Editor:
-    """Open a target of any kind for a job that rewrites tables from their own content."""
-    return location if isinstance(location, Editor) else Editor(open_target(spark, location))
+    """Open a target of any kind for a job that changes tables from their own content."""
+    return location if isinstance(location, Editor) else Editor(open_store(spark, location))
 
 
 def open_folder(spark: SparkSession, location: Location | None) -> FolderStore:

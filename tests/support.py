@@ -21,9 +21,14 @@ ALL_TABLES = (*SOURCE_TABLES, MAJOR_CODES, STANDING_TERMS)
 
 # The jobs that read a dump or a standing target, and so cannot be run on a source folder alone.
 NEED_MORE_THAN_A_SITE = (
+    "apply_change_files",
+    "apply_changes_once",
     "back_up_target",
     "catch_up_site",
+    "coerce_site_into_target",
     "compare_targets",
+    "cut_over_site",
+    "find_changed_ranges",
     "load_dump",
     "maintain_target_in_place",
     "merge_site_into_target",
@@ -32,6 +37,9 @@ NEED_MORE_THAN_A_SITE = (
     "remap_stored_links",
     "restore_target",
     "roll_back_migration",
+    "stage_site",
+    "switch_back",
+    "switch_site",
 )
 
 ARROW_TYPES = {

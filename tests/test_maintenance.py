@@ -1,5 +1,7 @@
 """What the jobs that change or write tables leave in the target, after one run and after two."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -124,3 +126,13 @@ def test_export_replaces_the_earlier_documents_only_once_it_is_complete(spark, s
         '"majors":["Major 1"],"need":"1","gpa":3.50,"award":"500","deadline":"2018-03-01"}'
     )
     assert_rows(spark.read.text(folder, recursiveFileLookup=True), [(document,)])
+
+
+def test_a_later_export_can_use_more_tasks(spark, tmp_path):
+    table = SEARCH_CATALOG.narrowed("id")
+    for partitions, files in ((2, 2), (7, 8), (3, 8)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        exported = export_json(replace(table, key=("id",)), session.range(10 * partitions), str(tmp_path))
+        assert_rows(exported, zip(range(10 * partitions)))
+        assert len(list(tmp_path.glob("documents-*"))) == files

@@ -1,6 +1,5 @@
 """Sequences of jobs on targets that already hold rows, in folders, catalogs and the embedded database."""
 
-from contextlib import closing
 from datetime import datetime
 
 import pytest
@@ -9,7 +8,7 @@ from rehome import Field, MigrationConfig, maintenance, migration
 from rehome.migration.backups import IncompleteBackupError
 from rehome.operators.keys import DuplicateKeyError
 from rehome.schema import Table
-from rehome.sources.catalog import CatalogStore, scratch_catalog
+from rehome.sources.catalog import scratch_catalog
 from rehome.sources.database import DatabaseStore, embedded_database
 from rehome.sources.folders import FolderStore
 from rehome.sources.tables import (
@@ -30,6 +29,7 @@ from rehome.sources.tables import (
     TERM_NODES,
 )
 from tests.sites import THREE_NODES
+from tests.stores import create_tables, put, stopping
 from tests.support import assert_rows, side_by_side, write_site
 
 DAY_1, DAY_2 = datetime(1970, 1, 1), datetime(1970, 1, 2)
@@ -67,16 +67,6 @@ def sequence(function):
     return function
 
 
-def put(store, table, rows):
-    store.replace(table, store.spark.createDataFrame(rows, table.schema).coalesce(1))
-
-
-def create_tables(database, definitions):
-    with closing(database.spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
-        for definition in definitions:
-            connection.createStatement().execute(f"CREATE TABLE {definition}")
-
-
 def named_links(store):
     links = store.read(RELATIONSHIPS).join(store.read(TAXONOMY), "term_taxonomy_id", "full")
     return links.join(store.read(TERMS), "term_id", "full").select("object_id", "taxonomy", "name", "parent", "count")
@@ -95,6 +85,15 @@ def loading_taxonomies_keeps_unrelated_terms(spark, folder):
     assert len(terms) == len(standing) + 6
 
 
+@sequence
+def loading_a_taxonomy_keeps_the_links_that_lead_to_no_taxonomy_row(spark, folder):
+    store = FolderStore(spark, folder / "target")
+    put(store, TAXONOMY, [(1, 10, "degree", "", 0, 1), (2, 11, "post_tag", "", 0, 1)])
+    put(store, RELATIONSHIPS, [(5, 1), (5, 2), (5, 0), (6, 70)])
+    migration.migrate_degrees(spark, write_site(folder / "source", THREE_NODES), store)
+    assert_rows(store.read(RELATIONSHIPS), [(5, 2), (5, 0), (6, 70), (1, 72)])
+
+
 @sequence
 def a_recount_after_a_retag_changes_only_counts(spark, folder):
     source, store = write_site(folder / "source", THREE_NODES), FolderStore(spark, folder / "target")
@@ -146,17 +145,13 @@ def catching_up_equals_a_fresh_migration(spark, folder):
 
 
 @sequence
-def a_remap_that_stopped_on_an_emptied_table_is_finished_and_not_repeated(spark, folder):
-    class StopsWhenEmptied(CatalogStore):
-        def append(self, table, rows):
-            raise InterruptedError
-
+def a_stopped_remap_keeps_every_link_and_is_finished_once(spark, folder):
     store, ordered_links = scratch_catalog(spark), Table(RELATIONSHIPS.name, {**RELATIONSHIPS.columns, "rank": "int"})
     put(store, TAXONOMY, [(2, 1, "category", "", 0, 0), (3, 2, "category", "", 0, 0)])
     put(store, ordered_links, [(7, 1, 5), (8, 2, 6), (8, 2, 6), (8, 1, None)])
-    with pytest.raises(InterruptedError):
-        maintenance.remap_stored_links(spark, StopsWhenEmptied(spark, store.database))
-    assert store.read(RELATIONSHIPS).isEmpty()
+    with stopping(store, "_take_step"):
+        maintenance.remap_stored_links(spark, store)
+    assert_rows(store.read(RELATIONSHIPS), [(7, 1), (8, 2), (8, 2), (8, 1)])
     for _ in range(2):
         maintenance.remap_stored_links(spark, f"catalog:{store.database}")
         assert_rows(store.read(ordered_links), [(7, 2, 5), (8, 3, 6), (8, 3, 6), (8, 1, None)])
@@ -224,18 +219,12 @@ def a_backup_outlives_a_half_finished_migration(spark, folder):
 
 @sequence
 def a_stopped_merge_is_completed_without_adding_anything_twice(spark, folder):
-    class StopsAtTerms(FolderStore):
-        def append(self, table, rows, number=None):
-            if table.name == TERMS.name:
-                raise InterruptedError
-            super().append(table, rows, number)
-
     source, store = write_site(folder / "source", THREE_NODES), FolderStore(spark, folder / "target")
     put(store, TERMS, [(3, "LAW (main) ", "law", 0)])
     put(store, TAXONOMY, [(4, 3, "category", None, 30, 9)])
     put(store, RELATIONSHIPS, [(2, 4), (2, 4), (50, 60)])
-    with pytest.raises(InterruptedError):
-        migration.merge_site_into_target(spark, source, StopsAtTerms(spark, store.root))
+    with stopping(store, "_take_step", lambda step, _: step["version"].startswith(TERMS.name)):
+        migration.merge_site_into_target(spark, source, store)
     assert_rows(migration.merge_site_into_target(spark, source, store), [(1, 1, 5, 4, [4]), (2, 51, 3, 3, [4])])
     assert_rows(
         store.read(TAXONOMY).where("taxonomy = 'category'"),

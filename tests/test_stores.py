@@ -87,12 +87,12 @@ def test_further_columns_of_an_existing_table_stay(spark, store):
 
 def test_database_load_is_repeated_after_a_task_ran_twice(spark, monkeypatch):
     with embedded_database(spark) as database:
-        append, doubled = database.append, iter([True, False])
+        append, doubled = database._insert, iter([True, False])
 
         def append_twice_at_first(table, rows):
             append(table, rows.union(rows) if next(doubled) else rows)
 
-        monkeypatch.setattr(database, "append", append_twice_at_first)
+        monkeypatch.setattr(database, "_insert", append_twice_at_first)
         assert_rows(database.save(NOTES, notes(spark, [(1, "once")])), [(1, "once")])
 
 
