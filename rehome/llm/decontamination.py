@@ -2,11 +2,13 @@
 
 The items are indexed for BM25, every passage of every document is a query, and each item retrieved is verified by
 how much of its question and of its answer stands in and around that passage. Words are runs of letters and digits
-with A-Z in lower case, so changes of punctuation, spacing and case hide nothing.
+of any script with their case folded, so changes of punctuation, spacing and case hide nothing. In a script that is
+written without spaces, each character is a word.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 
@@ -16,12 +18,17 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rehome.llm.batches import ALPHANUMERIC, Texts, Words, bounds_of, gram_hashes, owners, per_text, share, slices
-from rehome.llm.retrieval import Bm25Index
+from rehome.llm.folding import Folding
+from rehome.llm.retrieval import Bm25Index, Statistics
+from rehome.operators.membership import prefilter
 from rehome.runtime import checkpoint, checkpoint_measured
 
 # The most item text that is indexed and broadcast at once. A larger benchmark takes one pass for each such shard.
 SHARD_BYTES, BYTES_PER_ITEM = 16 << 20, 200
 
+# A sum of weights that falls short of the threshold by no more than this has reached it.
+ROUNDING = 1e-9
+
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 LEAK = pa.struct(
     [("item_id", pa.int64()), *((name, pa.float64()) for name in ("score", "question_overlap", "answer_overlap"))]
@@ -34,10 +41,10 @@ class LeakRule:
 
     Args:
         term_words: Terms are runs of so many words. Single words would match any passage of the same language.
-            Items with fewer words are not looked for.
+            An item of fewer words is a single term, and has leaked wherever it stands whole.
         stride: A passage starts every so many words and is twice as long. Longer items are indexed in sections of
             this length, so some passage holds each section whole.
-        threshold: The share of a section's own BM25 score at which it is retrieved.
+        threshold: The share of a section's own BM25 score from which on it is retrieved.
         run_words: A word of an item is found if it lies in a run of so many words that the document has too.
         both_parts: The item has leaked if this share of its question's words and of its answer's are found,
         one_part: or this share of either,
@@ -71,23 +78,32 @@ def find_leaks(
     """Add ``leaks``: the ``items``, rows of ``item_id``, ``question`` and ``answer``, found in each whole ``text``.
 
     Each leak has the ``item_id``, the retrieval ``score``, and the shares found of the question and the answer; the
-    share of a part without words is null. Null texts and parts count as empty, and repeated items once. Every row
-    is kept with its other columns, but a column ``leaks`` is replaced. The documents are not shuffled.
+    share of a part without words is null. A score or share that just reaches its limit counts. Null texts and parts
+    count as empty, and repeated items once. Every row is kept with its other columns, but a column ``leaks`` is
+    replaced. Without items nothing has leaked, and no rows give no rows. A text of any length is read whole by one
+    task, in arrays of some twenty times its size.
+
+    The result is the same for any ``shard_bytes``. With one shard the documents are not shuffled. With several, only
+    each shard's hits are stored, and only the documents that have one are joined to them.
     """
     parts = [F.coalesce(part, F.lit("")).cast("binary").alias(part) for part in ("question", "answer")]
     items, size = checkpoint_measured(
         items.select(F.col("item_id").cast("bigint"), *parts).distinct(),
         bytes=f"coalesce(sum(length(question) + length(answer) + {BYTES_PER_ITEM}), 1)",
     )
-    shards, marked = ceil(size["bytes"] / shard_bytes), docs
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), shards) == shard).collect()
-        found = _leaks_in_text(docs, ItemIndex(own, rule))
-        if shard:
-            marked = checkpoint(marked.withColumn("leaks", F.sort_array(F.concat("leaks", found))), marked)
-        else:
-            marked = marked.withColumn("leaks", F.sort_array(found))
-    return marked
+    shards = ceil(size["bytes"] / shard_bytes)
+    if shards == 1:
+        return docs.withColumn("leaks", F.sort_array(_leaks_in_text(docs, ItemIndex(items.collect(), rule))))
+
+    digest, indexes = F.sha2("text", 256).alias("digest"), _shard_indexes(items, rule, shards)
+    in_shards = (docs.select(digest, F.explode_outer(_leaks_in_text(docs, index)).alias("leak")) for index in indexes)
+    hits = reduce(DataFrame.union, (checkpoint(found.dropna()) for found in in_shards))
+    leaking, size = checkpoint_measured(hits.groupBy("digest").agg(F.collect_set("leak").alias("all")), rows="count(1)")
+    rows = docs.select(digest, F.struct("*").alias("row"))
+    cleared, suspects = (prefilter(rows, "digest", leaking, size["rows"], passing) for passing in (False, True))
+    marked = cleared.unionByName(suspects.join(leaking, "digest", "left"), allowMissingColumns=True)
+    leaks = F.sort_array(F.coalesce("all", F.array()))
+    return marked.select(F.col("row").withField("leaks", leaks).alias("row")).select("row.*")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -99,22 +115,16 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 class ItemIndex:
     """Benchmark items with an inverted index of their sections."""
 
-    def __init__(self, items: Sequence[Row], rule: LeakRule):
-        self._rule, self._ids = rule, [item.item_id for item in items]
-        questions, answers = (list(_word_hashes([item[part] for item in items])) for part in ("question", "answer"))
-        self._question_words = [len(question) for question in questions]
-        self._words = [np.concatenate(parts) for parts in zip(questions, answers, strict=True)]
-        sections = [
-            (item, gram_hashes(words[start : start + rule.stride], rule.term_words))
-            for item, words in enumerate(self._words)
-            if len(words) >= rule.term_words
-            for start in [*range(0, len(words) - rule.stride, rule.stride), max(len(words) - rule.stride, 0)]
-        ]
+    def __init__(self, items: Sequence[Row], rule: LeakRule, statistics: Statistics | None = None):
+        self._rule, self._ids, self._folding = rule, [item.item_id for item in items], Folding()
+        self._question_words, self._words = _item_words(items)
+        sections = [(item, terms) for item, words in enumerate(self._words) for terms in _sections(words, rule)]
         self._item_of = [item for item, _ in sections]
-        self._index = Bm25Index([terms for _, terms in sections]) if sections else None
+        self._term_sizes = sorted({min(len(words), rule.term_words) for words in self._words} - {0})
+        self._index = Bm25Index([terms for _, terms in sections], statistics) if sections else None
 
     def leaks(self, texts: Texts) -> pa.Array:
-        words = Words(texts, ALPHANUMERIC)
+        words = Words(self._folding.apply(texts), ALPHANUMERIC)
         hashes, found = words.hashes(), [{} for _ in range(len(texts))]
         for text, start, item, score in self._retrieve(hashes, words.bounds) if self._index else ():
             reach = len(self._words[item])
@@ -129,17 +139,20 @@ class ItemIndex:
     def _retrieve(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """For all passages: the text, the passage's first word, an item above the threshold, and its score."""
         rule = self._rule
-        positions, terms = self._index.known(gram_hashes(words, rule.term_words))
         passages = bounds_of(-(-np.diff(bounds) // rule.stride))
         texts = owners(passages)
         starts = bounds[texts] + rule.stride * (np.arange(len(texts)) - passages[texts])
-        ends = np.minimum(starts + 2 * rule.stride, bounds[texts + 1]) - rule.term_words + 1
-        firsts, lasts = np.searchsorted(positions, starts), np.searchsorted(positions, ends)
+        ends, utmost, known = np.minimum(starts + 2 * rule.stride, bounds[texts + 1]), np.zeros(len(starts)), []
+        for size in self._term_sizes:
+            positions, terms = self._index.known(gram_hashes(words, size))
+            firsts, lasts = np.searchsorted(positions, [starts, np.maximum(ends - size + 1, starts)])
+            maxima = np.append(0, np.cumsum(self._index.maxima[terms]))
+            utmost += maxima[lasts] - maxima[firsts]
+            known.append((terms, firsts, lasts))
         # WAND's first step for all passages at once: there is no pivot unless the terms' maxima reach the threshold.
-        maxima = np.append(0, np.cumsum(self._index.maxima[terms]))
-        for passage in np.flatnonzero(maxima[lasts] - maxima[firsts] >= rule.threshold - 1e-6):
-            query = sorted(set(terms[firsts[passage] : lasts[passage]].tolist()))
-            for section, score in self._index.search(query, rule.threshold):
+        for passage in np.flatnonzero(utmost >= rule.threshold - 1e-6):
+            query = sorted({term for terms, firsts, lasts in known for term in terms[firsts[passage] : lasts[passage]]})
+            for section, score in self._index.search(query, rule.threshold - ROUNDING):
                 yield texts[passage], starts[passage], self._item_of[section], score
 
     def _verify(self, item: int, surroundings: np.ndarray) -> tuple[int, float | None, float | None] | None:
@@ -162,8 +175,45 @@ def _leaks_in_text(docs: DataFrame, index: ItemIndex) -> Column:
     return per_text(lambda texts: shared.value.leaks(texts), LEAKS, "text")
 
 
+def _shard_indexes(items: DataFrame, rule: LeakRule, shards: int) -> Iterator[ItemIndex]:
+    """The index of one shard after another, with the statistics of all items."""
+    items = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), shards))
+    sections, totals = checkpoint_measured(
+        items.mapInArrow(partial(_section_rows, rule=rule), "shard bigint, terms array<bigint>"),
+        count="count(1)",
+        mean_length="avg(size(terms))",
+    )
+    held = sections.selectExpr("shard", "explode(array_distinct(terms)) AS term").groupBy("shard", "term").count()
+    held = checkpoint(held.selectExpr("shard", "term", "sum(count) OVER (PARTITION BY term) AS holders"))
+    for shard in range(shards):
+        terms = held.where(F.col("shard") == shard).toArrow()
+        holders = terms["holders"].to_numpy()[np.argsort(terms["term"].to_numpy().view(np.uint64))]
+        statistics = Statistics(totals["count"], totals["mean_length"], holders)
+        yield ItemIndex(items.where(F.col("shard") == shard).collect(), rule, statistics)
+
+
+def _section_rows(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"shard": pa.int64(), "terms": pa.list_(pa.int64())})
+    for items in map(pa.RecordBatch.to_pylist, batches):
+        worded = zip(items, _item_words(items)[1], strict=True)
+        rows = [item | {"terms": terms.view(np.int64)} for item, words in worded for terms in _sections(words, rule)]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _sections(words: np.ndarray, rule: LeakRule) -> list[np.ndarray]:
+    """The terms of each section of an item; the last section ends with the item."""
+    starts = [*range(0, len(words) - rule.stride, rule.stride), max(len(words) - rule.stride, 0)] if len(words) else []
+    return [gram_hashes(words[start : start + rule.stride], min(rule.term_words, len(words))) for start in starts]
+
+
+def _item_words(items: Sequence[Row | dict]) -> tuple[list[int], list[np.ndarray]]:
+    """For each item the number of words in its question, and the hashes of all its words."""
+    questions, answers = (list(_word_hashes([item[part] for item in items])) for part in ("question", "answer"))
+    return list(map(len, questions)), [np.concatenate(parts) for parts in zip(questions, answers, strict=True)]
+
+
 def _word_hashes(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-    for part in slices(pa.array(texts, pa.large_binary())):
+    for part in map(Folding().apply, slices(pa.array(texts, pa.large_binary()))):
         words = Words(part, ALPHANUMERIC)
         hashes = words.hashes()
         yield from (hashes[first:end] for first, end in pairwise(words.bounds))

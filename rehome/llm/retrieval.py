@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,24 +16,32 @@ POSTINGS_PER_BLOCK = 16
 EXHAUSTED = 1 << 62
 
 
+class Statistics(NamedTuple):
+    """Of a whole collection: its entries, their mean length, and how many hold each of an index's terms, in order."""
+
+    entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
     """An index of entries, each of which is an array of term hashes.
 
     A weight is the BM25 score of a term in an entry over the score of the entry's own text, so that one threshold
-    between 0 and 1 fits long and short entries.
+    between 0 and 1 fits long and short entries. An index of part of a collection is given the whole one's statistics.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray]):
+    def __init__(self, entries: Sequence[np.ndarray], statistics: Statistics | None = None):
         lengths = np.array([len(entry) for entry in entries])
         self.terms, term_of = np.unique(np.concatenate(entries), return_inverse=True)
         entry_of = np.repeat(np.arange(len(entries)), lengths)
         postings, frequencies = np.unique(term_of << 32 | entry_of, return_counts=True)
         terms, self.entries = postings >> 32, postings & 0xFFFFFFFF
-        holders = np.bincount(terms)
-        self.bounds = bounds_of(holders)
+        self.bounds = bounds_of(np.bincount(terms))
 
-        rarity = np.log1p((len(entries) - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[self.entries] / lengths.mean())
+        count, mean_length, holders = statistics or (len(entries), lengths.mean(), np.diff(self.bounds))
+        rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths[self.entries] / mean_length)
         scores = rarity[terms] * frequencies * (K1 + 1) / (frequencies + damping)
         self.weights = scores / np.bincount(self.entries, scores)[self.entries]
 

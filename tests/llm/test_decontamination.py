@@ -1,13 +1,15 @@
 import random
+import unicodedata
 from collections import Counter
+from itertools import product
 from math import log
 
 import numpy as np
 import pytest
 
-from rehome.llm.decontamination import drop_contaminated, find_leaks, split_items
+from rehome.llm.decontamination import LeakRule, drop_contaminated, find_leaks, split_items
 from rehome.llm.retrieval import K1, B, Bm25Index
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing
+from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing
 from tests.support import assert_rows, frame
 
 ITEMS = "item_id bigint, question string, answer string"
@@ -53,7 +55,7 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, shard_byte
         (whole[3], [(3, 1, None)]),
         (" ".join(words[:14]), []),
         (" ".join(sorted(words)), []),
-        (whole[4], []),
+        (whole[4], [(4, 1, 1)]),
         (" ".join(whole[2].split()[:2]), []),
         (" ".join(whole[2].split()[2:]), []),
     ]
@@ -64,6 +66,79 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, shard_byte
     assert reported == [expected for _, expected in cases]
 
 
+def leaks_by_brute_force(text, items, rule):
+    """Score every section against every passage, and verify all that reach the threshold."""
+
+    def grams(words, size):
+        return list(zip(*[words[skip:] for skip in range(size)]))
+
+    words, sections, best = text.split(), [], {}
+    for item_id, question, answer in items:
+        own = f"{question} {answer}".split()
+        for start in {min(start, max(len(own) - rule.stride, 0)) for start in range(0, len(own), rule.stride)}:
+            terms = Counter(grams(own[start : start + rule.stride], min(rule.term_words, len(own))))
+            sections.append((terms, item_id, own, len(question.split())))
+    holders = Counter(term for terms, *_ in sections for term in terms)
+    mean_length = sum(terms.total() for terms, *_ in sections) / len(sections)
+    for (terms, item_id, own, asked), start in product(sections, range(0, len(words), rule.stride)):
+        damping = K1 * (1 - B + B * terms.total() / mean_length)
+        weights = {t: log((len(sections) + 1) / (holders[t] + 0.5)) * n / (n + damping) for t, n in terms.items()}
+        passage = set(grams(words[start : start + 2 * rule.stride], min(rule.term_words, len(own))))
+        score = round(sum(weights[term] for term in passage & terms.keys()) / sum(weights.values()), 6)
+        run = min(rule.run_words, len(own))
+        around = set(grams(words[max(start - len(own), 0) : start + 2 * rule.stride + len(own)], run))
+        found = {at + step for at, gram in enumerate(grams(own, run)) if gram in around for step in range(run)}
+        shares = sum(at < asked for at in found) / asked, sum(at >= asked for at in found) / (len(own) - asked)
+        overlaps = min(shares) >= rule.both_parts or max(shares) >= rule.one_part
+        if score >= rule.threshold and overlaps and len(found) >= min(rule.min_words, len(own)):
+            best[item_id] = max(best.get(item_id, ()), (len(found), score, *shares))
+    return sorted((item_id, *leak[1:]) for item_id, leak in best.items())
+
+
+@pytest.mark.parametrize("shard_bytes", [4000, 1 << 20])
+def test_leaks_and_scores_match_brute_force_for_any_shard_size(spark, shard_bytes):
+    chance, rule = random.Random(3), LeakRule(stride=16)
+    stock = prose(chance, 8)
+    items = [(at, f"{stock} {prose(chance, chance.randint(1, 30))}", prose(chance, at + 1)) for at in range(20)]
+    items += [(20, prose(chance, 1), prose(chance, 1))]
+    texts = []
+    for _, question, answer in items * 5:
+        copy = edited(chance, f"{question} {answer}", chance.randint(0, 2)).split()[chance.choice([0, 0, 9]) :]
+        texts.append(" ".join([prose(chance, chance.randint(0, 40)), *copy, prose(chance, chance.randint(0, 9))]))
+    expected = [(at, "row", leaks_by_brute_force(text, items, rule)) for at, text in enumerate(texts)]
+    assert 50 < sum(bool(row[-1]) for row in expected) < len(texts)
+    found = find_leaks(documents(spark, enumerate(texts)), frame(spark, ITEMS, items), rule, shard_bytes)
+    assert_rows(found.select("doc_id", "row", "leaks"), expected)
+
+
+def test_typography_and_scripts_without_spaces_hide_nothing(spark):
+    # The items are made up for this test.
+    question = "Which café's first rule - never posted - is known along the whole Große Straße?"
+    items = [(1, question, "None."), (2, "世界上最长的纸飞机跑道在哪里？", "在云朵小学"), (3, "Quux?", None)]
+    typeset = question.replace(" ", chr(0xA0)).replace("'", "’").replace("-", "—").replace("fi", "ﬁ")
+    cases = {
+        f"“{typeset}”…None": [1],
+        unicodedata.normalize("NFD", question.upper()).replace("KNOWN", f"KNO{chr(0xAD)}WN") + " NONE": [1],
+        "他问:世界上最长的纸飞机跑道在哪里?在云朵小学。然后走了": [2],
+        "世界上的小学": [],
+        "so, ｑｕｕｘ!": [3],
+    }
+    found = find_leaks(documents(spark, enumerate(cases)), frame(spark, ITEMS, items), LeakRule(threshold=1))
+    assert_rows(found.selectExpr("text", "filter(leaks, leak -> leak.question_overlap = 1).item_id"), cases.items())
+
+
+@pytest.mark.parametrize("percent_edited, least_recall", [(5, 0.99), (10, 0.99), (15, 0.9)])
+def test_recall_on_edited_copies(spark, percent_edited, least_recall):
+    chance = random.Random(4)
+    items = [(at, prose(chance, chance.randint(10, 60)), prose(chance, chance.randint(1, 30))) for at in range(1000)]
+    texts = [f"{question} {answer}" for _, question, answer in items]
+    copies = [edited(chance, text, round(len(text.split()) * percent_edited / 100)) for text in texts]
+    rows = [(at, f"{prose(chance, at % 200)} {copy} {prose(chance, 50)}") for at, copy in enumerate(copies)]
+    found = find_leaks(documents(spark, rows), frame(spark, ITEMS, items)).select("doc_id", "leaks.item_id").collect()
+    assert all(leaked in ([], [doc_id]) for doc_id, leaked in found)
+    assert sum(len(leaked) for _, leaked in found) >= least_recall * len(items)
+
+
 def test_odd_rows_stay_and_contaminated_ones_go(spark):
     item = (1, prose(random.Random(2), 20, "east"), "yes")
     docs = documents(spark, [*odd_rows(), (1, f"{item[1]}? Yes.")])
