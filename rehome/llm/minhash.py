@@ -5,13 +5,13 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import nsmallest
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from rehome.llm.batches import NOT_SPACE, Texts, Words, gram_hashes, scramble, struct_of
+from rehome.llm.batches import Texts, scramble, struct_of
+from rehome.llm.numbering import ShingleSets
 
 SKETCH = "n_shingles bigint, digest binary, buckets array<bigint>, bitmap binary"
 
@@ -66,8 +66,9 @@ class CirculantSketcher:
         return least
 
     def sketch(self, texts: Texts) -> pa.StructArray:
-        """For each text the size of its set, a digest of the whole set, its bucket in each band and its bitmap."""
-        sets = list(self._hashed_sets(texts))
+        """For each text the exact size of its set, the text's digest, its bucket in each band and its bitmap."""
+        exact = ShingleSets(texts, self.similarity.shingle_words)
+        sets = np.split(exact.hashes(), exact.bounds[1:-1])
         bands = self.similarity.bands
         signatures = np.array([self.signature(shingles) for shingles in sets], np.uint64).reshape(len(sets), bands, -1)
         buckets = scramble(np.arange(1, bands + 1, dtype=np.uint64))
@@ -76,22 +77,11 @@ class CirculantSketcher:
         offsets = bands * np.arange(len(sets) + 1, dtype=np.int32)
         return struct_of(
             n_shingles=pa.array(map(len, sets), pa.int64()),
-            digest=pa.array([hashlib.sha256(shingles).digest()[:16] for shingles in sets]),
+            digest=pa.array([hashlib.sha256(text).digest() for text in np.split(texts.data, texts.bounds[1:-1])]),
             buckets=pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel()),
             bitmap=pa.array(map(_bitmap, sets), pa.binary()),
         )
 
-    def _hashed_sets(self, texts: Texts) -> Iterator[np.ndarray]:
-        words, size = Words(texts, NOT_SPACE), self.similarity.shingle_words
-        hashes = words.hashes()
-        shingles = gram_hashes(hashes, size)
-        for first, end in pairwise(words.bounds.tolist()):
-            if end - first < size:
-                yield gram_hashes(hashes[first:end], max(end - first, 1))
-            else:
-                ordered = np.sort(shingles[first : end - size + 1])
-                yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
 
 def _bitmap(shingles: np.ndarray) -> bytes:
     """One bit flipped for each shingle. Two such bitmaps differ in no more bits than their sets do in shingles."""

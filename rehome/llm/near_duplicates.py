@@ -1,9 +1,12 @@
 """Groups of near-duplicate documents: MinHash buckets propose links, and the full shingle sets confirm them.
 
-Only the groups are wanted, so a group of n copies must not cost n * n pairs. Documents with equal sets are
+Only the groups are wanted, so a group of n copies must not cost n * n pairs. Documents with equal texts are
 reduced to one. The rest are linked in sweeps: each document tries its few most promising partners outside its own
 component, more in each sweep, and the sweeps end when no document has an untried partner left. By then every two
 documents of a bucket are in one component or have been shown to be too different.
+
+Pages of one template fill buckets without being duplicates. Where the first sweep leaves such a crowd apart, trying
+its pairs would take quadratic work, so its members are paired only through their rarest shingles, which loses no link.
 """
 
 from collections.abc import Iterator
@@ -16,16 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rehome.llm.batches import slices
+from rehome.llm.combinations import Resemblance
 from rehome.llm.components import composed, smallest_reachable, to_roots
+from rehome.llm.jaccard_join import jaccard_components
 from rehome.llm.lookups import Lookup
 from rehome.llm.minhash import SKETCH, CirculantSketcher, Member, Similarity, closest_partners
-from rehome.operators.membership import prefilter
+from rehome.operators.membership import among, prefilter
 from rehome.operators.sequences import top_per_group
 from rehome.operators.skew import salted_join
 from rehome.runtime import checkpoint, checkpoint_measured, discard
 
 # A bucket is cut into blocks of about so many documents, and a task holds two blocks at a time.
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 64
+
+# A bucket is a crowd if more than so many blocks of it lie outside its largest component.
+CROWD_BLOCKS = 2
 
 # The factor by which the partners that a document tries grow from sweep to sweep.
 WIDENING = 32
@@ -45,7 +53,8 @@ def group_near_duplicates(
     """Each ``doc_id`` with ``n_shingles``, the smallest id that it reaches as ``component_id``, and ``kept``.
 
     A text that is null or has no words is linked with nothing. Rows without an id are left out. A repeated id is
-    reported once, with its largest set and smallest component. Other columns are ignored; no rows give no rows.
+    reported once, with its largest set and smallest component. Other columns are ignored; no rows give no rows. A
+    pair exactly on the threshold is linked. A text of any length is read whole, in arrays of twenty times its size.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna(subset="doc_id")
     sketches = checkpoint(texts.select("doc_id", _sketch(similarity).alias("sketch")).select("doc_id", "sketch.*"))
@@ -86,7 +95,7 @@ def _sketch(similarity: Similarity) -> Column:
 
 
 def _with_originals(sketches: DataFrame) -> DataFrame:
-    """Add each document's ``original``, the first one that has the same set. An empty set is equal to none."""
+    """Add each document's ``original``, the first one that has the same text. One without words has none."""
     own_class = F.when(F.col("n_shingles") == 0, F.col("doc_id").cast("string")).otherwise(F.base64("digest"))
     sets = sketches.withColumn("class", own_class)
     ends = sets.groupBy("class").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
@@ -117,8 +126,16 @@ def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_
 
     tries, roots = 1, smallest_reachable(sweep(_first_tiles(members(alone), block_size), 1, texts))
     while True:
+        placed = members(to_roots(alone, "component", roots))
+        divided = _divided_buckets(placed, block_size)
+        crowds = divided.rows.where(F.col("other_blocks") > CROWD_BLOCKS)
+        if tries == 1 and not crowds.isEmpty():
+            in_crowds = checkpoint(placed.join(crowds, "bucket", "left_semi").select("doc_id").distinct())
+            roots = _with_exact_links(roots, checkpoint(among(texts, "doc_id", in_crowds)), similarity)
+            placed = members(to_roots(alone, "component", roots))
+            divided = _divided_buckets(placed, block_size)
         tries *= WIDENING
-        unsettled = _all_tiles(members(to_roots(alone, "component", roots)), block_size)
+        unsettled = _all_tiles(divided.join(placed, "bucket").where(F.col("other_blocks") <= CROWD_BLOCKS), block_size)
         links = sweep(unsettled, tries, prefilter(texts, "doc_id", unsettled, size["rows"]))
         roots = composed(roots, smallest_reachable(links))
         if links.rows.where("is_last_try").isEmpty():
@@ -133,21 +150,33 @@ def _first_tiles(members: DataFrame, block_size: int) -> DataFrame:
     return members.withColumn("block", F.explode(F.expr(homes))).withColumn("facing", F.col("block"))
 
 
-def _all_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Every two blocks of a bucket, except those that both lie in its largest component, which have nothing to add."""
+def _with_exact_links(roots: Lookup, texts: DataFrame, similarity: Similarity) -> Lookup:
+    """The roots once all links among some texts are taken into account."""
+    groups = jaccard_components(texts, Resemblance(similarity.shingle_words, similarity.percent))
+    ends = to_roots(to_roots(groups, "doc_id", roots), "component_id", roots)
+    links = ends.selectExpr("greatest(doc_id, component_id) AS high", "least(doc_id, component_id) AS low")
+    return composed(roots, smallest_reachable(Lookup(links.where("high != low").distinct())))
+
+
+def _divided_buckets(members: DataFrame, block_size: int) -> Lookup:
+    """The buckets with several components: the largest or ``main`` one, and the blocks inside and outside it."""
     sizes = members.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
         F.max_by("component", "count").alias("main"),
         F.ceil(F.max("count") / block_size).alias("main_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / block_size).alias("other_blocks"),
     )
+    return Lookup(buckets.where("other_blocks > 0"))
+
+
+def _all_tiles(unsettled: DataFrame, block_size: int) -> DataFrame:
+    """Every two blocks of a bucket, except those that both lie in its largest component, which have nothing to add."""
     lot = "xxhash64(doc_id, bucket)"
     # A bucket that fits one tile is not cut at all.
     is_cut = f"size > {2 * block_size}"
     own = f"if(component = main, other_blocks + pmod({lot}, main_blocks), pmod({lot}, other_blocks))"
     block = f"if({is_cut}, {own}, 0)"
     facing = f"sequence(0, if({is_cut}, other_blocks + if(component = main, 0, main_blocks) - 1, 0))"
-    unsettled = Lookup(buckets.where("other_blocks > 0")).join(members, "bucket")
     return unsettled.selectExpr("*", f"{block} AS block", f"explode({facing}) AS facing")
 
 
@@ -159,9 +188,10 @@ def _propose(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:
         .repartition("bucket", "low", "high")
         .sortWithinPartitions("bucket", "low", "high")
         .mapInArrow(partial(_search_tiles, percent=similarity.percent, count=tries), from_arrow_schema(PROPOSAL))
+        .distinct()
     )
     placed = found.withColumn("place", F.expr("dense_rank() OVER (PARTITION BY doc_id ORDER BY distance, partner)"))
-    return placed.where(F.col("place") <= tries).withColumn("is_last_try", F.col("place") == tries).distinct()
+    return placed.where(F.col("place") <= tries).withColumn("is_last_try", F.col("place") == tries)
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], percent: int, count: int) -> Iterator[pa.RecordBatch]:

@@ -4,14 +4,24 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from rehome.llm import lookups
+from rehome.llm import lookups, near_duplicates
 from rehome.llm.batches import slices
 from rehome.llm.components import smallest_reachable
 from rehome.llm.minhash import CirculantSketcher, Member, Similarity, closest_partners
 from rehome.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from rehome.operators import membership
-from tests.llm.corpora import documents, edited, odd_rows, prose, roots_by_flooding, shingles, with_clashing
+from tests.llm.corpora import (
+    colliding_words,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    roots_by_flooding,
+    shingles,
+    with_clashing,
+)
 from tests.support import assert_rows, frame
 
 
@@ -66,6 +76,9 @@ def test_groups_match_brute_force_when_buckets_span_many_blocks(spark, as_if_lar
     texts += [drifting := edited(chance, drifting, 2) for _ in range(25)]
     texts += [prose(chance, 50)] * 40 + [prose(chance, 30) for _ in range(20)]
     texts += [" ".join(words[:31]), " ".join(words), " ".join(words[:23]), "A b", "a\tB\n", "É b", "é b", "a b c d e"]
+    template, (one, other) = prose(chance, 60), colliding_words()
+    texts += [f"{template} {prose(chance, chance.randint(8, 25))}" for _ in range(60)]
+    texts += [one, other, f"{one} w x y z {other} w x y z"]
     chance.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows()]
     assert_rows(group_near_duplicates(documents(spark, rows), block_size=4), groups_by_brute_force(rows))
@@ -81,5 +94,23 @@ def test_the_rows_that_stay_do_not_depend_on_how_full_the_filter_is(spark, monke
     assert_rows(drop_near_duplicates(documents(spark, staying + going)), with_clashing(staying))
 
 
+def test_pages_of_one_template_take_linear_work(spark, monkeypatch):
+    chance, propose, pairs = random.Random(3), near_duplicates._propose, []
+
+    def counting_pairs(tiles, *arguments):
+        sizes = tiles.groupBy("bucket", F.least("block", "facing"), F.greatest("block", "facing")).count()
+        pairs[-1] += sizes.selectExpr("coalesce(sum(count * count), 0)").first()[0]
+        return propose(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_propose", counting_pairs)
+    template = prose(chance, 150)
+    for count in (4000, 16_000):
+        pages = [f"{template} {prose(chance, 50)}" for _ in range(count)]
+        pairs.append(0)
+        groups = group_near_duplicates(documents(spark, enumerate([*pages, edited(chance, pages[7], 3)])))
+        assert_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(count, 7)])
+    assert pairs[1] < 5 * pairs[0]
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
