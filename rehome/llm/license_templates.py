@@ -3,9 +3,39 @@
 # Phrases that name terms of use outright, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# The Creative Commons licenses, each with the ways in which its notices spell out what follows "Attribution".
+CREATIVE_COMMONS = {
+    "cc-by": ("",),
+    "cc-by-nc": ("NonCommercial", "Non-Commercial"),
+    "cc-by-nc-nd": (
+        "NonCommercial-NoDerivatives",
+        "NonCommercial-NoDerivs",
+        "Noncommercial-No Derivative Works",
+        "Non-Commercial-No Derivatives",
+    ),
+    "cc-by-nc-sa": ("NonCommercial-ShareAlike", "Noncommercial-Share Alike", "Non-Commercial-Share Alike"),
+    "cc-by-nd": ("NoDerivatives", "NoDerivs", "No Derivative Works", "No Derivatives"),
+    "cc-by-sa": ("ShareAlike", "Share Alike"),
+}
+
+GNU_LICENSES = {
+    "agpl": "GNU Affero General Public License",
+    "gpl": "GNU General Public License",
+    "lgpl": "GNU Lesser General Public License",
+}
+
+GNU_NOTICES = (
+    "under the {}",
+    "under the terms of the {}",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by"
+    " the Free Software Foundation",
+)
+
 # Labels with the usual wordings of their public notices, and the opening sentences of the licenses themselves.
 TEMPLATES = (
-    ("agpl", "under the terms of the GNU Affero General Public License"),
+    *[(label, f"Creative Commons Attribution {end}") for label, ends in CREATIVE_COMMONS.items() for end in ends],
+    *[(label, f"under {label}") for label in CREATIVE_COMMONS],
+    *[(label, notice.format(name)) for label, name in GNU_LICENSES.items() for notice in GNU_NOTICES],
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
         "apache-2.0",
@@ -18,23 +48,12 @@ TEMPLATES = (
         " that the following conditions are met: Redistributions of source code must retain the above copyright"
         " notice, this list of conditions and the following disclaimer.",
     ),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial License"),
-    ("cc-by-nc", "Licensed under CC BY-NC"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike License"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work"),
-    ("gpl", "licensed under the GNU General Public License"),
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation",
-    ),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("lgpl", "under the terms of the GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
     (
         "mit",

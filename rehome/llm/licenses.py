@@ -1,25 +1,41 @@
 """License scans as an exact set-similarity join of text blocks and templates, in Spark's own functions.
 
-A block matches a template if it holds a given share of the template's distinct words. Words are ordered from the
-rarest in the corpus to the commonest, and the prefix, length and positional filters of Xiao and others (2008) leave
-few pairs to verify without losing any match.
+Tokens are pairs of neighbouring words, so words that merely occur near each other make no notice. A block matches a
+template if it holds a given share of the template's distinct tokens. Tokens are ordered from the rarest in the corpus
+to the commonest, and the prefix, length and positional filters of Xiao and others (2008) leave few pairs to verify
+without losing any match.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehome.llm.expressions import let, lower_ascii, named, text_or_empty
 from rehome.llm.license_templates import PHRASES, TEMPLATES
+from rehome.operators.mutations import literal_rows
 from rehome.runtime import checkpoint
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The templates are part of the plan and are broadcast, so their words are counted first.
-MAX_TEMPLATE_WORDS = 200_000
+# Up to so many tokens, the templates are part of the plan and are broadcast. Beyond that they are shuffled.
+BROADCAST_TOKENS = 200_000
+
+LEAST_STRIDE = 8
+
+
+class _Template(NamedTuple):
+    """A template as the sorted ``ranks`` of its tokens, of which so many are ``needed`` in a block."""
+
+    number: int
+    label: str
+    ranks: list[int]
+    stride: int
+    needed: int
 
 
 def scan_licenses(
@@ -32,79 +48,112 @@ def scan_licenses(
 
     Returns for each row ``doc_id``, ``n_words`` and two sorted arrays. ``places`` has the ``word``, counted from 0,
     and the ``label`` of each phrase. ``matches`` has the first ``word`` of each block that holds at least ``percent``
-    in a hundred of a template's words, with its ``label`` and that ``containment``. Blocks are twice as long as the
-    longest template and overlap by half, so no notice is lost on a border.
+    in a hundred of a template's tokens, with its ``label`` and that ``containment``. A template's stride is its length
+    rounded up to a power of two. Its blocks begin at every stride and are two long, so no notice is lost on a border.
+
+    The more specific template wins: a match is left out if one in an overlapping block found all its tokens and more.
 
     A null text counts as empty and has neither. Repeated rows and rows without an id are each scanned by
-    themselves, other columns are ignored, and no rows give no rows.
+    themselves, other columns are ignored, and no rows give no rows. A text of any length is scanned whole.
     """
     worded = [(label, _words(text)) for label, text in templates]
     if not 0 < percent <= 100 or not worded or not all(words for _, words in worded):
         raise ValueError("there must be templates, each with a word, and a percentage from 1 to 100")
-    if sum(len(words) for _, words in worded) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"scan for at most {MAX_TEMPLATE_WORDS} words of templates at a time")
-    sets = [(label, sorted(set(words))) for label, words in worded]
-    stride = max(len(words) for _, words in worded)
-    least_overlap = min(-(-percent * len(words) // 100) for _, words in sets)
-    vocabulary = sorted({word for _, words in sets for word in words})
+    sets = [(label, _stride(len(words)), set(map(" ".join, pairwise(words))) or set(words)) for label, words in worded]
+    vocabulary = sorted(set().union(*[tokens for *_, tokens in sets]))
+    is_small = sum(len(tokens) for *_, tokens in sets) <= BROADCAST_TOKENS
+
+    def table(columns: Sequence[str], rows: Sequence[Sequence]) -> DataFrame:
+        return literal_rows(docs.sparkSession, columns, rows).hint("broadcast" if is_small else "merge")
 
     def summary(words: Column) -> Column:
-        blocks = F.filter(_blocks(words, stride, vocabulary), lambda block: F.size(block["tokens"]) >= least_overlap)
-        return named(n_words=F.size(words).cast("bigint"), places=_places(words, phrases), blocks=blocks)
+        tokens = _tokens(words, vocabulary, is_small)
+        return named(n_words=F.size(words).cast("bigint"), places=_places(words, phrases), tokens=tokens)
 
     words = F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(WORD), 0)
     scanned = checkpoint(
         docs.select("doc_id", F.inline(F.array(let(words, summary)))).withColumn("row", F.monotonically_increasing_id())
     )
-    matches = _contained(scanned.select("row", F.inline("blocks")), sets, percent, least_overlap)
+    tokens = scanned.select("row", "n_words", F.inline("tokens"))
+    # One count is collected for each token of the templates, which the caller holds anyway.
+    counts = dict(tokens.groupBy("token").count().join(table(["token"], list(zip(vocabulary))), "token").collect())
+    ranks = {token: rank for rank, token in enumerate(sorted(vocabulary, key=lambda token: counts.get(token, 0)))}
+    ranked = [
+        _Template(number, label, sorted(map(ranks.get, own)), stride, -(-percent * len(own) // 100))
+        for number, (label, stride, own) in enumerate(sets)
+    ]
+    blocks = _blocks(tokens.join(table(["token", "rank"], list(ranks.items())), "token"), ranked)
+    matches = _most_specific(checkpoint(_contained(blocks, ranked, table)), 2 * max(stride for _, stride, _ in sets))
     lists = matches.groupBy("row").agg(F.collect_set(F.struct("word", "label", "containment")).alias("matches"))
     return scanned.join(lists, "row", "left").select(
         "doc_id", "n_words", "places", F.sort_array(F.coalesce("matches", F.array())).alias("matches")
     )
 
 
-def _contained(blocks: DataFrame, sets: Sequence[tuple[str, list[str]]], percent: int, least_overlap: int) -> DataFrame:
-    """The pairs of a block and a template that meet the threshold."""
-    # Blocks keep only words of the templates, so there is at most one count for each of those.
-    counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+def _stride(words: int) -> int:
+    return max(LEAST_STRIDE, 1 << (words - 1).bit_length())
 
-    def in_global_order(words: Sequence[str]) -> list[str]:
-        return sorted(words, key=lambda word: (counts.get(word, 0), word))
 
-    rows = ", ".join(f"({_sql_text(label)}, {_sql_words(in_global_order(words))})" for label, words in sets)
-    template_prefixes = blocks.sparkSession.sql(
-        f"""SELECT label, template, needed, posexplode(slice(template, 1, size(template) - needed + 1)) AS (spot, token)
-        FROM (SELECT *, int(({percent} * size(template) + 99) div 100) AS needed
-              FROM VALUES {rows} AS templates(label, template))"""
-    )
-    # An intersection keeps the order of its first array.
-    ordered = F.array_intersect(F.expr(_sql_words(in_global_order(list(counts)))), "tokens")
-    block_prefixes = blocks.select("row", "word", F.explode(F.array(ordered)).alias("tokens")).selectExpr(
-        "*", f"posexplode(slice(tokens, 1, size(tokens) - {least_overlap} + 1)) AS (place, token)"
-    )
-    long_enough = "size(tokens) >= needed"
-    enough_left = "least(size(tokens) - place, size(template) - spot) >= needed"
-    first_shared = "NOT arrays_overlap(slice(tokens, 1, place), slice(template, 1, spot))"
+def _tokens(words: Column, vocabulary: Sequence[str], only_known: bool) -> Column:
+    """Each ``token`` with the word that it is ``at``. Single words are tokens too if some template is one word."""
+
+    def of_kind(are_pairs: bool) -> Column:
+        known = [token for token in vocabulary if (" " in token) == are_pairs]
+
+        def entry(word: Column, at: Column) -> Column:
+            token = F.concat(word, F.lit(" "), F.get(words, at + 1)) if are_pairs else word
+            listed, beginnings = named(at=at.cast("bigint"), token=token), {each.split(" ")[0] for each in known}
+            return F.when(word.isin(beginnings) & token.isin(known), listed) if only_known else listed
+
+        return F.array_compact(F.transform(words, entry))
+
+    return F.concat(*map(of_kind, {" " in token for token in vocabulary}))
+
+
+def _blocks(tokens: DataFrame, templates: Sequence[_Template]) -> DataFrame:
+    """Each block's first ``word`` and sorted ``ranks``, if it has the ``least`` that a template of its stride needs."""
+    least = {}
+    for *_, stride, needed in templates:
+        least[stride] = min(needed, least.get(stride, needed))
+    strides = F.array(*[named(stride=F.lit(stride), least=F.lit(needed)) for stride, needed in least.items()])
     return (
-        block_prefixes.join(F.broadcast(template_prefixes), "token")
-        .where(f"{long_enough} AND {enough_left} AND {first_shared}")
-        .withColumn("overlap", F.size(F.array_intersect("template", "tokens")))
-        .where("overlap >= needed")
-        .selectExpr("row", "word", "label", "overlap / size(template) AS containment")
+        tokens.select("*", F.inline(strides))
+        .withColumn("word", F.expr("explode(array(at - at % stride, at - at % stride - stride))"))
+        .where("word BETWEEN 0 AND greatest(n_words - stride - 1, 0)")
+        .groupBy("row", "stride", "least", "word")
+        .agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
+        .where("size(ranks) >= least")
     )
 
 
-def _blocks(words: Column, stride: int, vocabulary: list[str]) -> Column:
-    """Each block's first ``word`` and its distinct ``tokens`` that some template has; no other word can count."""
-
-    def block(start: Column) -> Column:
-        known = F.filter(F.transform(F.sequence(start, start + 2 * stride - 1), lambda at: F.get(words, at)), is_known)
-        return named(word=start.cast("bigint"), tokens=F.array_distinct(known))
+def _contained(blocks: DataFrame, templates: Sequence[_Template], table: Callable[..., DataFrame]) -> DataFrame:
+    """The pairs of a block and a template that meet the threshold, with the ranks ``found``."""
+    prefixes = [
+        (number, stride, rank, needed, len(ranks) - spot)
+        for number, _, ranks, stride, needed in templates
+        for spot, rank in enumerate(ranks[: len(ranks) - needed + 1])
+    ]
+    long_enough, enough_left = "size(ranks) >= needed", "least(size(ranks) - place, remaining) >= needed"
+    return (
+        blocks.selectExpr("*", "posexplode(slice(ranks, 1, size(ranks) - least + 1)) AS (place, rank)")
+        .join(table(["number", "stride", "rank", "needed", "remaining"], prefixes), ["stride", "rank"])
+        .where(f"{long_enough} AND {enough_left}")
+        .dropDuplicates(["row", "stride", "least", "word", "number"])
+        .join(table(["number", "label", "template"], [template[:3] for template in templates]), "number")
+        .withColumn("found", F.array_intersect("template", "ranks"))
+        .where("size(found) >= needed")
+        .withColumns({"end": F.expr("word + 2 * stride"), "containment": F.expr("size(found) / size(template)")})
+        .select("row", "word", "end", "label", "found", "containment")
+    )
 
-    def is_known(word: Column) -> Column:
-        return word.isin(vocabulary)
 
-    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - stride - 1, F.lit(0)), F.lit(stride)), block)
+def _most_specific(matches: DataFrame, longest_block: int) -> DataFrame:
+    """Matches meet only within a region of their text, so that one with very many notices takes no quadratic work."""
+    regions = f"explode(sequence(word div {longest_block} - 1, end div {longest_block}))"
+    rivals = matches.selectExpr("row AS rival_row", f"{regions} AS region", "struct(word, end, found) AS rival")
+    is_near = f"row = rival_row AND word div {longest_block} = region AND word < rival.end AND rival.word < end"
+    explains = "size(rival.found) > size(found) AND size(array_except(found, rival.found)) = 0"
+    return matches.join(rivals, F.expr(f"{is_near} AND {explains}"), "left_anti")
 
 
 def _places(words: Column, phrases: Mapping[str, str]) -> Column:
@@ -123,11 +172,3 @@ def _places(words: Column, phrases: Mapping[str, str]) -> Column:
 
 def _words(text: str) -> list[str]:
     return re.findall(WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
-
-
-def _sql_text(text: str) -> str:
-    return f"string(X'{text.encode().hex()}')"
-
-
-def _sql_words(words: Sequence[str]) -> str:
-    return f"split({_sql_text(' '.join(words))}, ' ')"

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from rehome.llm import licenses
 from rehome.llm.license_templates import PHRASES, TEMPLATES
 from rehome.llm.licenses import WORD, scan_licenses
 from tests.llm.corpora import documents, odd_rows, prose, runs_python
@@ -13,9 +14,23 @@ def words_of(text):
     return re.findall(WORD, re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
 
 
+def matches_by_brute_force(words, templates, percent):
+    candidates = []
+    for label, own in ((label, words_of(text)) for label, text in templates):
+        size, stride = min(len(own), 2), next(2**power for power in range(3, 30) if 2**power >= len(own))
+        template, tokens = (list(zip(*[each[skip:] for skip in range(size)])) for each in (own, words))
+        for start in range(0, max(len(words) - stride, 1), stride):
+            found = set(template).intersection(tokens[start : start + 2 * stride])
+            if 100 * len(found) >= percent * len(set(template)):
+                candidates.append((start, start + 2 * stride, found, label, len(found) / len(set(template))))
+    return {
+        (start, *match)
+        for start, end, found, *match in candidates
+        if not any(start < rival[1] and rival[0] < end and found < rival[2] for rival in candidates)
+    }
+
+
 def scan_by_brute_force(rows, templates, percent):
-    stride = max(len(words_of(text)) for _, text in templates)
-    sets = [(label, set(words_of(text))) for label, text in templates]
     for doc_id, text in rows:
         words = words_of(text)
         places = [
@@ -24,24 +39,20 @@ def scan_by_brute_force(rows, templates, percent):
             for phrase, label in PHRASES.items()
             if words[at : at + len(phrase.split())] == phrase.split()
         ]
-        matches = {
-            (start, label, shared / len(template))
-            for start in range(0, max(len(words) - stride, 1), stride)
-            for label, template in sets
-            if 100 * (shared := len(template & set(words[start : start + 2 * stride]))) >= percent * len(template)
-        }
-        yield doc_id, len(words), sorted(places), sorted(matches)
+        yield doc_id, len(words), sorted(places), sorted(matches_by_brute_force(words, templates, percent))
 
 
-@pytest.mark.parametrize("percent", [50, 80, 100])
-def test_filters_lose_no_match(spark, percent):
+@pytest.mark.parametrize("percent, broadcast_tokens", [(30, 0), (50, 999), (80, 999), (100, 999)])
+def test_filters_lose_no_match(spark, monkeypatch, percent, broadcast_tokens):
+    monkeypatch.setattr(licenses, "BROADCAST_TOKENS", broadcast_tokens)
     chance = random.Random(percent)
 
     def draw(count):
         return " ".join(chance.choices([f"w{n}" for n in range(40)], [1 / n for n in range(1, 41)], k=count))
 
-    templates = [(f"t{number % 9}", draw(chance.randint(3, 14))) for number in range(12)]
+    templates = [(f"t{number % 9}", draw(chance.randint(3, 14))) for number in range(12)] + [("alone", "w30")]
     rows = [(doc_id, draw(chance.randint(0, 90))) for doc_id in range(150)]
+    rows += [(number, f"{draw(number)} {text} {draw(9)}") for number, (_, text) in enumerate(templates * 2, 150)]
     expected = list(scan_by_brute_force(rows, templates, percent))
     assert any(matches for *_, matches in expected)
     assert_rows(scan_licenses(documents(spark, rows), templates, percent=percent), expected)
@@ -63,6 +74,25 @@ def test_notices_and_odd_rows(spark):
     assert {(row.doc_id, match.label) for row in found for match in row.matches} == {(0, "bsd"), (1, "cc-by-nc")}
 
 
+def test_each_notice_gets_its_own_label_alone_whatever_else_is_sought(spark):
+    chance = random.Random(1)
+    usual = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    cases = {
+        usual.format(""): {"cc-by"},
+        usual.format("-NoDerivatives"): {"cc-by-nd"},
+        usual.format("-NonCommercial"): {"cc-by-nc"},
+        usual.format("-NonCommercial-ShareAlike"): {"cc-by-nc-sa"},
+        "The MIT student was released under caution after driving without a license": set(),
+        f" {prose(chance, 200)} ".join(["released under", "under the", "the MIT", "MIT license"]): set(),
+        **{text: {label} for label, text in TEMPLATES},
+    }
+    leads = [prose(chance, words) for words in range(32)]
+    rows = [(number, f"{lead} {text} {prose(chance, 99)}") for number, text in enumerate(cases) for lead in leads]
+    found = scan_licenses(documents(spark, rows), [*TEMPLATES, ("long", prose(chance, 1000, "east"))]).collect()
+    assert_rows(found, scan_by_brute_force(rows, TEMPLATES, 90))
+    assert all({match.label for match in row.matches} == list(cases.values())[row.doc_id] for row in found)
+
+
 def test_no_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
