@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehome.llm.expressions import let, named, text_or_empty
+from rehome.runtime import checkpoint_measured
 
 SAMPLES = 48
 
@@ -56,18 +57,19 @@ def fingerprint_weights(
 ) -> DataFrame:
     """The ``keys`` and a hexadecimal ``fingerprint`` of each set of rows with a ``term`` and its real ``weight``.
 
-    A weight that is null or not positive counts as absent, and a repeated term has its largest weight. Each
-    coordinate is a minimum, which tasks take before the shuffle, so a set may have any size. If a column holds
-    the ``total`` weight of each row's set, most logarithms are saved.
+    A weight that is null or not positive counts as absent, and a repeated term has its largest weight. Each coordinate
+    is a minimum, which tasks take before the shuffle, so a set may have any size. If a column holds the ``total``
+    weight of each row's set, most logarithms are saved. The rare set in which that leaves a sample without a sure
+    winner is sampled again in full, so the result is the same.
     """
-    weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
-    ceiling = F.coalesce(F.try_divide(weight * HOPELESS, total or weight), F.lit(1.0))
-    prepared = terms.select(*keys, F.xxhash64("term"), weight, ceiling).toDF(*keys, "_term", "_weight", "_ceiling")
-    prepared = prepared.withColumn("_seed", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    minima = prepared.where(MAY_WIN).groupBy(*keys, "_seed").agg(F.expr(f"min({LOG_RANK}) AS _least"))
-    coordinate = F.lpad(F.hex(F.pmod(F.xxhash64("_least"), 16**HEX_DIGITS)), HEX_DIGITS, "0").alias("digits")
-    digits = let(F.sort_array(F.collect_list(F.struct("_seed", coordinate))), _in_place)
-    return minima.groupBy(*keys).agg(F.lower(F.rpad(digits, samples * HEX_DIGITS, "0")).alias("fingerprint"))
+    if total is None:
+        return _sample(terms, keys, samples, None).drop("is_sure")
+    prints, size = checkpoint_measured(_sample(terms, keys, samples, total), unsure="count_if(NOT is_sure)")
+    sure, unsure = prints.where("is_sure"), prints.where("NOT is_sure").select(F.struct(*keys).alias("_unsure"))
+    if size["unsure"]:
+        again = terms.join(unsure, F.struct(*keys) == F.col("_unsure"), "left_semi")
+        sure = sure.union(_sample(again, keys, samples, None))
+    return sure.drop("is_sure")
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -77,14 +79,19 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.array_size(agreeing) / F.array_size(starts)
 
 
-def _in_place(coordinates: Column) -> Column:
-    """The digits of sorted coordinates. Zeros stand for a sample whose terms were all pruned, so that none shifts."""
-
-    def padded(coordinate: Column, at: Column) -> Column:
-        places = coordinate["_seed"] - F.coalesce(F.get(coordinates, at - 1)["_seed"], F.lit(-1))
-        return F.lpad(coordinate["digits"], places * HEX_DIGITS, "0")
-
-    return F.array_join(F.transform(coordinates, padded), "")
+def _sample(terms: DataFrame, keys: Sequence[str], samples: int, total: str | None) -> DataFrame:
+    """A fingerprint ``is_sure`` if each sample has a winner whose rank is lower than any pruned term's can be."""
+    weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
+    ceiling = F.coalesce(F.try_divide(weight * HOPELESS, total or weight), F.lit(1.0))
+    prepared = terms.select(*keys, F.xxhash64("term"), weight, ceiling).toDF(*keys, "_term", "_weight", "_ceiling")
+    prepared = prepared.withColumn("_seed", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    # The first sample is never pruned, so that no set goes missing.
+    contenders = prepared.where(f"_seed = 0 OR {MAY_WIN}").groupBy(*keys, "_seed")
+    minima = contenders.agg(F.expr(f"min({LOG_RANK}) AS _least"), F.expr("ln(min(_ceiling / _weight)) AS _pruned"))
+    coordinate = F.lpad(F.hex(F.pmod(F.xxhash64("_least"), 16**HEX_DIGITS)), HEX_DIGITS, "0").alias("digits")
+    digits = F.sort_array(F.collect_list(F.struct("_seed", coordinate)))["digits"]
+    is_sure = F.expr(f"count_if(_least IS NULL OR _least <= _pruned) = {samples} AS is_sure")
+    return minima.groupBy(*keys).agg(F.lower(F.array_join(digits, "")).alias("fingerprint"), is_sure)
 
 
 def _term_counts(words: Column) -> Column:

@@ -47,15 +47,12 @@ def test_words_weigh_by_their_counts_and_pruning_changes_no_sample(spark):
     assert dict(fingerprint_texts(documents(spark, enumerate(texts))).collect()) == dict(unpruned.collect())
 
 
-def test_a_sample_whose_terms_are_all_pruned_moves_no_other(spark):
+def test_a_sample_whose_terms_are_all_pruned_is_drawn_again(spark):
     # The total is overstated, which makes a common event of one that takes billions of texts otherwise.
-    rows = [(key, key, 1, 64) for key in range(20)]
+    rows = [(key or None, 9 * key + term, 1, 2**key) for key in range(20) for term in range(3)]
     terms = frame(spark, "id int, term int, weight int, total int", rows)
-    unpruned = dict(fingerprint_weights(terms, ["id"]).collect())
-    for key, pruned in fingerprint_weights(terms, ["id"], total="total").collect():
-        assert len(pruned) == SAMPLES * HEX_DIGITS
-        blank = agreement(pruned, "0" * len(pruned))
-        assert blank > 0 and blank + agreement(pruned, unpruned[key]) == pytest.approx(1)
+    unpruned = fingerprint_weights(terms, ["id"]).collect()
+    assert sorted(fingerprint_weights(terms, ["id"], total="total").collect(), key=str) == sorted(unpruned, key=str)
 
 
 def test_odd_rows(spark):
