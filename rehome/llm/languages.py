@@ -45,15 +45,21 @@ class LanguageModel:
 
 
 def fit_languages(
-    examples: DataFrame, max_examples: int = 8000, hidden: int = 10, steps: int = 250, seed: int = 0
+    examples: DataFrame,
+    max_examples: int = 8000,
+    hidden: int = 10,
+    steps: int = 250,
+    seed: int = 0,
+    max_characters: int = EXCERPT_CHARACTERS,
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of at most ``max_examples`` rows, evenly drawn from the languages.
 
-    Each example is an excerpt from anywhere in its text, so the sample's bytes are bounded as well. Rows without
-    a language or a letter are passed over and repeated rows count once. Without examples the model knows no language.
+    Each example is an excerpt of at most ``max_characters`` from anywhere in its text, so the sample's bytes are
+    bounded as well. Rows without a language or a letter are passed over and repeated rows count once. Without examples
+    the model knows no language.
     """
-    slack = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
-    excerpt = F.substring("text", (draw("text") * slack).cast("int") + 1, EXCERPT_CHARACTERS)
+    slack = F.greatest(F.length("text") - max_characters, F.lit(0))
+    excerpt = F.substring("text", (draw("text") * slack).cast("int") + 1, max_characters)
     excerpts = examples.select(F.col("lang").cast("string"), excerpt.alias("text"))
     sample = balanced_sample(excerpts, "lang", max_examples).where(F.col("text").rlike(HAS_LETTER))
     rows = sorted((lang, bytes(text)) for lang, text in sample.select("lang", F.col("text").cast("binary")).collect())
@@ -76,9 +82,10 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole ``text`` as ``lang_pred``, and its pooled probability as ``score``.
 
-    A text that is null or has no letter gets 'und' and 0, as does every text if the model knows no language. A tie
-    goes to the first language in the alphabet. Each row, repeated or not, is kept with its other columns; columns
-    with the two names are replaced. Nothing is shuffled.
+    A text that is null or has no letter gets 'und' and 0, as does every text if the model knows no language. A tie goes
+    to the first language in the alphabet. Each row, repeated or not, is kept with its other columns; columns with the
+    two names are replaced, and no rows give no rows. Nothing is shuffled, and a text of any length is read whole, a
+    bounded number of windows at a time.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

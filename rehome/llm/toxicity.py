@@ -13,7 +13,7 @@ from rehome.llm.crf import FEATURE_BITS, Chain, SpanTagger, fit_tagger
 from rehome.llm.sampling import balanced_sample, draw
 from rehome.runtime import checkpoint_measured
 
-MAX_EXAMPLES, MAX_SAMPLE_BYTES, BATCH_BYTES = 4000, 12 << 20, 1 << 16
+MAX_EXAMPLES, MAX_SAMPLE_BYTES, MAX_EXAMPLE_BYTES, BATCH_BYTES = 4000, 12 << 20, 3 << 19, 1 << 16
 
 # A cue is at least this many times as frequent in toxic texts, and chance explains that with at most these log-odds.
 CUE_LIFT, CUE_SURPRISE = 25, 11
@@ -34,14 +34,18 @@ class ToxicityModel:
 
 
 def fit_on_spans(
-    examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_SAMPLE_BYTES
+    examples: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_bytes: int = MAX_SAMPLE_BYTES,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> ToxicityModel:
     """Train on texts whose offending words are marked: ``text``, and ``spans`` of ``start`` and ``end`` in code points.
 
-    The sample holds at most ``max_examples`` texts and about ``max_bytes``. Rows with a null are passed over, and
-    repeated rows count once.
+    The sample holds at most ``max_examples`` texts and about ``max_bytes``, and no text of over ``max_example_bytes``,
+    which would crowd out the others. Rows with a null are passed over, and repeated rows count once.
     """
-    rows = _collect_sample(examples.select("text", F.col("spans").alias("label")), max_examples, max_bytes)
+    labelled = examples.select("text", F.col("spans").alias("label"))
+    rows = _collect_sample(labelled, max_examples, max_bytes, max_example_bytes)
     spans, batches = (row.label for row in rows), []
     for texts, words in _training_batches(rows):
         text_of = owners(words.bounds)
@@ -55,18 +59,22 @@ def fit_on_spans(
 
 
 def fit_on_documents(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_SAMPLE_BYTES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_bytes: int = MAX_SAMPLE_BYTES,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> ToxicityModel:
     """Train where only whole texts are labelled: ``labels`` gives ``toxic``, 0 or 1, for some ``doc_id`` of ``docs``.
 
-    The words are labelled first. Those of clean texts are all outside, and a word of a toxic text is inside if it
-    or its stem is far more frequent in toxic texts. The sample holds at most ``max_examples`` texts, evenly drawn
-    from both labels, and about ``max_bytes``. Rows with a null are passed over and repeated rows count once.
-    Without both labels, the tagger finds nothing.
+    The words are labelled first. Those of clean texts are all outside, and a word of a toxic text is inside if it or
+    its stem is far more frequent in toxic texts. The sample holds at most ``max_examples`` texts, evenly drawn from
+    both labels, and about ``max_bytes``, and no text of over ``max_example_bytes``, which would crowd out the others.
+    Rows with a null are passed over and repeated rows count once. Without both labels, the tagger finds nothing.
     """
     chosen = balanced_sample(labels.select("doc_id", (F.col("toxic") == 1).alias("label")), "label", max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    rows = _collect_sample(examples, max_examples, max_bytes)
+    rows = _collect_sample(examples, max_examples, max_bytes, max_example_bytes)
     toxic_texts = np.array([row.label for row in rows], bool)
     batches = [(Chain.of(words), np.diff(words.bounds)) for _, words in _training_batches(rows)]
     if not batches:
@@ -83,22 +91,23 @@ def fit_on_documents(
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
     """For each whole text, a struct of its ``score`` from 0 to 1 and the ``spans`` that offend, in code points.
 
-    A span is a run of words whose marginals reach a half. The score is a half where the marginals add up to the
-    model's tolerance. They are squared first, so that faint doubts about a long text's many words make no verdict.
-    A text that is null or has no words scores 0.
+    A span is a run of words whose marginals reach a half. The score is a half where the marginals add up to the model's
+    tolerance. They are squared first, so that faint doubts about a long text's many words make no verdict. A text that
+    is null or has no words scores 0. One of any length is read whole by one task, in arrays of some thirty times its
+    size.
     """
     shared = share(spark, model)
     return per_text(lambda texts: _judge(shared.value, texts), RESULT, text)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``score`` and ``spans`` of ``toxicity`` to every row, replacing columns of those names."""
+    """Add the ``score`` and ``spans`` of ``toxicity`` to every row, if any, replacing columns of those names."""
     found = toxicity(docs.sparkSession, model)
     return docs.withColumns({"score": found["score"], "spans": found["spans"]})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text scores under the threshold. Null and empty texts stay."""
+    """The rows, unchanged, whose text scores under the threshold, and not on it. Null and empty texts stay."""
     return docs.where(toxicity(docs.sparkSession, model)["score"] < threshold)
 
 
@@ -123,9 +132,9 @@ def _judge(model: ToxicityModel, texts: Texts) -> pa.Array:
     return struct_of(score=scores.round(6), spans=lists)
 
 
-def _collect_sample(examples: DataFrame, max_examples: int, max_bytes: int) -> list[Row]:
+def _collect_sample(examples: DataFrame, max_examples: int, max_bytes: int, max_example_bytes: int) -> list[Row]:
     """Rows of ``text``, as bytes, and ``label``, in a repeatable order that mixes the labels."""
-    usable = examples.dropna().where(F.octet_length("text") <= max_bytes // 8)
+    usable = examples.dropna().where(F.octet_length("text") <= max_example_bytes)
     saved, size = checkpoint_measured(usable, rows="count(1)", bytes="coalesce(sum(octet_length(text)), 0)")
     fraction = min(max_examples / max(size["rows"], 1), max_bytes / max(size["bytes"], 1))
     drawn = saved.where(draw("text") < fraction).select(F.col("text").cast("binary"), "label").distinct()
