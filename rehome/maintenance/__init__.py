@@ -8,7 +8,7 @@ from rehome.maintenance.batches import apply_change_files, apply_changes_once
 from rehome.maintenance.catch_up import catch_up_site
 from rehome.maintenance.in_place import maintain_target_in_place
 from rehome.maintenance.posts import drop_stranded_rows, expire_posts, purge_attributes, strip_empty_markup, sync_posts
-from rehome.maintenance.ranges import find_changed_ranges
+from rehome.maintenance.ranges import find_changed_ranges, record_source_digests
 from rehome.maintenance.terms import (
     add_missing_terms,
     merge_duplicate_terms,
@@ -30,6 +30,7 @@ __all__ = [
     "maintain_target_in_place",
     "merge_duplicate_terms",
     "purge_attributes",
+    "record_source_digests",
     "remap_link_ids",
     "remap_stored_links",
     "resolve_index_words",

@@ -7,7 +7,6 @@ from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.maintenance.ranges import STALE_NODES
 from rehome.operators.changes import Changes
 from rehome.operators.keys import assign_ids, largest_of
-from rehome.operators.membership import among
 from rehome.operators.reshape import union_batches, within_limits
 from rehome.operators.skew import hot_keys, salted_join
 from rehome.plans.attributes import build_attributes
@@ -19,13 +18,10 @@ from rehome.schema import Table
 from rehome.sources.editing import Editor
 from rehome.sources.locations import Location, open_editor, open_source
 from rehome.sources.site import Site
-from rehome.sources.tables import FIELDS, NODES, POSTMETA, POSTS, RELATIONSHIPS, TAXONOMY, TERMS
+from rehome.sources.tables import NODES, POSTMETA, POSTS, RELATIONSHIPS, REVISIONS, TAXONOMY, TERMS
 
 ROW_ID = "term_taxonomy_id"
 
-# The tables whose rows depend on their own node alone: how each is built, and from which table's nodes.
-PER_NODE = {POSTS: (build_posts, NODES), POSTMETA: (build_attributes, FIELDS)}
-
 
 def catch_up_site(
     spark: SparkSession,
@@ -41,7 +37,8 @@ def catch_up_site(
     the node and the ``action``, which is 'insert', 'update' or 'delete'. All changes are made in one batch.
 
     ``ranges`` is where ``find_changed_ranges`` has compared the source with the copy that the target was last made
-    from, under the same settings. Posts and attributes are then built and compared only for the nodes that it found.
+    from, under the same settings. Posts and attributes are then read, built and compared only for the nodes that it
+    found.
     """
     site, editor = Site(spark, source, config), open_editor(spark, target)
     vocabulary, links = build_taxonomies(site)
@@ -57,14 +54,13 @@ def catch_up_site(
     def compare(table: Table) -> Changes:
         if table in taxonomies:
             return editor.differences(table, taxonomies[table].selectExpr(*table.casts))
-        build, origin = PER_NODE[table]
         if stale is None:
-            return editor.differences(table, build(site))
+            return editor.differences(table, build_posts(site) if table is POSTS else build_attributes(site))
         nodes, key = stale.where(F.col("target_table") == table.name).select("nid"), table.key[0]
-        stored = among(editor.read(table), key, nodes.toDF(key))
-        return editor.differences(table, build(site.with_only(origin, nodes)), stored)
+        wanted = _posts_of(site, nodes) if table is POSTS else build_attributes(site, nodes)
+        return editor.differences(table, wanted, editor.read_among(table, key, nodes.toDF(key)))
 
-    tables = [*PER_NODE, *taxonomies]
+    tables = [POSTS, POSTMETA, *taxonomies]
     changes = dict(zip(tables, concurrently(spark, compare, tables), strict=True))
     editor.apply(*changes.values())
 
@@ -79,6 +75,11 @@ def catch_up_site(
     return union_batches(rows.selectExpr(f"'{table.name}' AS target_table", "*") for table, rows in reports.items())
 
 
+def _posts_of(site: Site, nodes: DataFrame) -> DataFrame:
+    site = site.with_only(NODES, "nid", nodes)
+    return build_posts(site.with_only(REVISIONS, "vid", site[NODES]))
+
+
 def _with_item(terms: DataFrame, editor: Editor, config: MigrationConfig) -> DataFrame:
     """Add the ``item`` by which a term is known in every run: its taxonomy, and its source id or stored name."""
     name = within_limits(F.col("name"), editor.describe(TERMS), "name")

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.operators.digests import Copies, differing_ranges
+from rehome.operators.digests import DIGEST, added_up, differing_ranges, digests_of
 from rehome.operators.membership import among
 from rehome.operators.reshape import union_batches
 from rehome.schema import Table, columns
-from rehome.sources.locations import Location, open_target
+from rehome.sources.locations import Location, open_source, open_target
 from rehome.sources.site import Site
 from rehome.sources.tables import (
     ALIASES,
@@ -34,6 +34,11 @@ NODE_IDS = {
 
 ALIASED_NODE = "if(startswith(src, 'node/'), try_cast(substr(src, 6) AS bigint), NULL)"
 
+# Under this name the revisions are also compared by their own ids, for whether they exist.
+REVISION_IDS = f"{REVISIONS.name}.vid"
+
+SOURCE_DIGESTS = Table("source_digests", {"name": "string", "id": "bigint", **DIGEST}, ("name", "id"), split_by="id")
+
 CHANGED_RANGES = Table(
     "changed_ranges",
     columns(source_table="string", width="bigint", first_id="bigint", earlier_rows="bigint", current_rows="bigint"),
@@ -47,6 +52,18 @@ STALE_NODES = Table(
 )
 
 
+def record_source_digests(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
+    """Store a digest of each node's rows in each source table, and count the nodes and rows of each table.
+
+    Record them from the very copy that is migrated or caught up with. They then stand in for it in
+    ``find_changed_ranges``, so that it need not be kept.
+    """
+    digests = added_up(union_batches(_digests(Site(spark, source))), width=1)
+    stored = open_target(spark, target).save(SOURCE_DIGESTS, digests).withColumnRenamed("name", "source_table")
+    by_table = stored.where(_is_by_node()).groupBy("source_table")
+    return by_table.agg(F.expr("count(1) AS nodes"), F.expr("sum(row_count) AS row_count"))
+
+
 def find_changed_ranges(
     spark: SparkSession,
     source: Location,
@@ -59,23 +76,38 @@ def find_changed_ranges(
     Rows are compared in all columns and with their repeats. For each table with a node id and each width, the result
     has the differing ranges with their numbers of rows on both sides, which can be equal.
 
-    The ranges are written to ``changed_ranges``, along with those of the aliases that lead to nodes. The posts and
-    attributes that they affect are written to ``stale_nodes``, for ``catch_up_site``.
+    ``earlier`` is the copy itself, or where ``record_source_digests`` has stored its digests. The ranges are written to
+    ``changed_ranges``, along with those of the aliases and the revision ids. The posts and attributes that they affect
+    are written to ``stale_nodes``, for ``catch_up_site``.
     """
     if not widths or widths[-1] != 1:
         raise ValueError("the last of the widths must be 1")
-    sites, store = [Site(spark, location) for location in (earlier, source)], open_target(spark, target)
-    ids = NODE_IDS | {ALIASES: ALIASED_NODE}
-    compared = {table.name: Copies(*[site[table] for site in sites], F.expr(ids[table])) for table in ids}
-    ranges = store.save(CHANGED_RANGES, differing_ranges(compared, widths).withColumnRenamed("name", "source_table"))
+    site, before, store = Site(spark, source), open_source(spark, earlier), open_target(spark, target)
+    recorded = [before.read(SOURCE_DIGESTS)] if before.exists(SOURCE_DIGESTS) else _digests(Site(spark, before))
+    found = differing_ranges(recorded, _digests(site), widths)
+    ranges = store.save(CHANGED_RANGES, found.withColumnRenamed("name", "source_table"))
+    store.replace(STALE_NODES, _stale_nodes(site, ranges.where("width = 1")))
+    return ranges.where(_is_by_node())
+
+
+def _is_by_node() -> Column:
+    return F.col("source_table").isin([table.name for table in NODE_IDS])
+
+
+def _digests(site: Site) -> list[DataFrame]:
+    return [
+        *[digests_of(table.name, site[table], F.col(column)) for table, column in NODE_IDS.items()],
+        digests_of(ALIASES.name, site[ALIASES], F.expr(ALIASED_NODE)),
+        digests_of(REVISION_IDS, site[REVISIONS].select("vid"), F.col("vid")),
+    ]
+
 
-    def changed(*tables: Table) -> DataFrame:
-        chosen = ranges.where(F.col("source_table").isin([table.name for table in tables]))
-        return chosen.where("width = 1").selectExpr("first_id AS nid")
+def _stale_nodes(site: Site, narrowest: DataFrame) -> DataFrame:
+    def changed(*names: str) -> DataFrame:
+        return narrowest.where(F.col("source_table").isin(*names)).selectExpr("first_id AS nid")
 
     # A node can point at a revision that is filed under another.
-    revised = among(union_batches(site[REVISIONS].select("nid", "vid") for site in sites), "nid", changed(REVISIONS))
-    pointing = sites[1][NODES].join(revised, "vid", "left_semi").select("nid")
-    stale = {POSTS: changed(NODES, ALIASES).union(pointing).distinct(), POSTMETA: changed(FIELDS)}
-    store.replace(STALE_NODES, union_batches(stale[t].withColumn("target_table", F.lit(t.name)) for t in stale))
-    return ranges.where(F.col("source_table") != ALIASES.name)
+    revised = among(site[REVISIONS].select("vid", "nid"), "nid", changed(REVISIONS.name)).select("vid")
+    pointing = site[NODES].join(revised.union(changed(REVISION_IDS)), "vid", "left_semi").select("nid")
+    stale = {POSTS: changed(NODES.name, ALIASES.name).union(pointing).distinct(), POSTMETA: changed(FIELDS.name)}
+    return union_batches(nodes.withColumn("target_table", F.lit(table.name)) for table, nodes in stale.items())

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.operators.digests import row_digest
+from rehome.operators.digests import row_digest, shortened
 from rehome.operators.membership import prefilter
 from rehome.operators.reshape import union_batches
 from rehome.runtime import checkpoint_measured
@@ -92,26 +92,27 @@ def upserts(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
 def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str], compared: Sequence[str] = ()) -> DataFrame:
     """The changes that give a table the ``wanted`` rows, repeats included. Both sides are read twice.
 
-    Rows are told apart by a digest, so only those that differ are shuffled whole. Where a key loses one row and gains
-    one, that is an update. If only some columns are ``compared``, an updated row keeps what it has in the others.
+    Long texts are compared by their digests, so only the rows that differ are shuffled whole. Where a key loses one row
+    and gains one, that is an update. If only some columns are ``compared``, an updated row keeps what it has in the
+    others.
     """
-    compared = list(compared or stored.columns)
-    key, digest, sides = list(key or compared), row_digest(*compared).alias("digest"), {"old": stored, "new": wanted}
-    listed = (rows.select(F.xxhash64(*key).alias("key"), digest, F.lit(1).alias(side)) for side, rows in sides.items())
-    copies = union_batches(listed).groupBy("key", "digest").agg(*[F.count(side).alias(f"{side}s") for side in sides])
+    compared, types = list(compared or stored.columns), dict(stored.dtypes)
+    key, sides = list(key or compared), {"old": stored, "new": wanted}
+    likeness = F.struct(*[shortened(F.col(name), types[name]).alias(name) for name in compared])
+    identity = [F.xxhash64(*key).alias("key"), likeness.alias("likeness")]
+    listed = (rows.select(*identity, F.lit(1).alias(side)) for side, rows in sides.items())
+    copies = union_batches(listed).groupBy("key", "likeness").agg(*[F.count(side).alias(f"{side}s") for side in sides])
     uneven, size = checkpoint_measured(copies.where("olds != news"), rows="count(1)")
     if not size["rows"]:
         return inserts(stored.limit(0))
     kinds = uneven.groupBy("key").agg(F.expr("sum(olds) = 1 AND sum(news) = 1 AS is_update"))
 
     def changed(side: str) -> DataFrame:
-        rows = sides[side].select(F.xxhash64(*key).alias("key"), F.struct(*stored.columns).alias(side))
-        own_digest = row_digest(*[F.col(side)[name].alias(name) for name in compared])
-        found = prefilter(rows, "key", uneven, size["rows"]).withColumn("digest", own_digest)
+        rows = sides[side].select(*identity, F.struct(*stored.columns).alias(side))
+        marked = prefilter(rows, "key", uneven, size["rows"]).join(uneven.join(kinds, "key"), ["key", "likeness"])
         # A row without a counterpart gets a pairing that matches nothing and that spreads its copies over tasks.
-        alone = row_digest(F.lit(side), "digest", F.spark_partition_id())
+        alone = row_digest(F.lit(side), "likeness", F.spark_partition_id())
         pairing = F.when(F.col("is_update"), row_digest(*[F.col(side)[name].alias(name) for name in key]))
-        marked = found.join(uneven.join(kinds, "key"), ["key", "digest"])
         return marked.select(pairing.otherwise(alone).alias("pairing"), side)
 
     updated = F.col("new")

@@ -1,8 +1,11 @@
-"""Comparing rows, and whole ranges of rows, by digests."""
+"""Comparing rows, and whole ranges of rows, by digests.
 
-from collections.abc import Mapping, Sequence
+The digest of a range of ids is the number of its rows and two sums of their hashes. It ignores the order of the rows,
+every task adds up its own part, and the digests of narrow ranges add up to those of wide ones.
+"""
+
+from collections.abc import Sequence
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +20,10 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# A range's digest is made of two sums, each over so many hexadecimal digits of its rows' digests.
-SUMMED_DIGITS = 15
-
-
-class Copies(NamedTuple):
-    """Two copies of a table with the same columns, and the integer by which their rows fall into ranges."""
+SHA256_BYTES = 32
 
-    earlier: DataFrame
-    current: DataFrame
-    id: Column
+# The sums have room for a trillion rows under one id.
+DIGEST = {"row_count": "bigint", "first_sum": "decimal(31,0)", "second_sum": "decimal(31,0)"}
 
 
 def row_digest(*columns: Column | str) -> Column:
@@ -34,30 +31,46 @@ def row_digest(*columns: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns), EXACT_TIMES), 256))
 
 
-def differing_ranges(tables: Mapping[str, Copies], widths: Sequence[int]) -> DataFrame:
-    """The ranges of ids in which some row occurs more often in one copy than in the other, for each table and width.
+def shortened(value: Column, kind: str) -> Column:
+    """A short stand-in for a value. That of a long text is its SHA-256, and all other values stand for themselves."""
+    if kind not in ("string", "binary"):
+        return value
+    return F.when(F.octet_length(value) < SHA256_BYTES, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+
+
+def digests_of(name: str, rows: DataFrame, id_of_row: Column) -> DataFrame:
+    """For each row that has an integer id: the table's ``name``, that ``id``, and the ``DIGEST`` of the row alone."""
+    # A hash passes over nulls, so it is also told where they are.
+    values = [part for column, kind in rows.dtypes for part in (shortened(rows[column], kind), rows[column].isNull())]
+    parts = zip([F.lit(1), *[F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]], DIGEST.values(), strict=True)
+    digests = rows.select(F.lit(name), id_of_row, *[value.cast(kind) for value, kind in parts])
+    return digests.toDF("name", "id", *DIGEST).where("id IS NOT NULL")
+
+
+def added_up(digests: DataFrame, width: int) -> DataFrame:
+    """One digest for each table and range of ids, under the ``id`` that it begins with: a multiple of the width."""
+    sums = [F.sum(part).cast(kind).alias(part) for part, kind in DIGEST.items()]
+    return digests.groupBy("name", _first_id(F.lit(width)).alias("id")).agg(*sums)
+
+
+def differing_ranges(earlier: Sequence[DataFrame], current: Sequence[DataFrame], widths: Sequence[int]) -> DataFrame:
+    """From the digests of two copies of some tables, the ranges in which a row occurs more often in one of them.
 
-    A range begins at a multiple of its ``width``, and each width must divide the one before. The result has the table's
-    ``name``, ``width``, ``first_id`` and the range's ``earlier_rows`` and ``current_rows``. Rows without an id are
-    ignored.
+    Each width must divide the one before. The result has the table's ``name``, the ``width``, the ``first_id``, and the
+    range's ``earlier_rows`` and ``current_rows``.
 
-    A range's digest is the sum of its rows' digests, so it ignores their order and every task adds up its own part.
-    The widest ranges are compared first, which shuffles next to nothing. Only the rows of those that differ are
-    digested again, for the narrowest ranges, and the widths in between follow from these.
+    The widest ranges are compared first, which shuffles next to nothing. Only the rows of those that differ are hashed
+    again and shuffled, for the narrowest ranges, and the widths in between follow from these.
     """
     if not widths or widths[-1] < 1 or any(wide <= narrow or wide % narrow for wide, narrow in pairwise(widths)):
         raise ValueError("widths must be positive, and each must be a proper divisor of the one before")
-    sides = [
-        rows.select(copies.id, F.struct("*"), F.lit(name), F.lit(sign)).toDF("id", "row", "name", "sign")
-        for name, copies in tables.items()
-        for sign, rows in ((-1, copies.earlier), (1, copies.current))
-    ]
+    signed = [*[digests.withColumns({part: -F.col(part) for part in DIGEST}) for digests in earlier], *current]
     widest = F.xxhash64("name", _first_id(F.lit(widths[0]))).alias("widest")
-    suspects, size = checkpoint_measured(_compare(sides, widths[0]).where("differs").select(widest), rows="count(1)")
+    suspects, size = checkpoint_measured(_balances(signed, widths[0]).where("differs").select(widest), rows="count(1)")
     # A range that passes the filter by chance is found to be equal once more.
-    within = [prefilter(rows.select("*", widest), "widest", suspects, size["rows"]) for rows in sides]
+    within = [prefilter(digests.select("*", widest), "widest", suspects, size["rows"]) for digests in signed]
     return (
-        _compare(within, widths[-1])
+        _balances(within, widths[-1])
         .withColumn("width", F.explode(F.lit(list(widths)).cast("array<bigint>")))
         .groupBy("name", "width", _first_id(F.col("width")).alias("first_id"))
         .agg(*[F.sum(side).alias(side) for side in ("earlier_rows", "current_rows")], F.expr("any(differs) AS differs"))
@@ -71,12 +84,9 @@ def _first_id(width: Column) -> Column:
     return F.coalesce(F.try_subtract("id", F.pmod("id", width)), F.lit(-(2**63)))
 
 
-def _compare(sides: Sequence[DataFrame], width: int) -> DataFrame:
-    digests = union_batches(rows.withColumn("digest", F.hex(row_digest("row"))).drop("row") for rows in sides)
-    parts = [f"bigint(conv(substr(digest, {first}, {SUMMED_DIGITS}), 16, 10))" for first in (1, 1 + SUMMED_DIGITS)]
-    balances = [f"sum(CAST(sign * {part} AS decimal(28, 0))) != 0" for part in parts]
-    return digests.where("id IS NOT NULL").groupBy("name", _first_id(F.lit(width)).alias("id")).agg(
-        F.expr("count_if(sign < 0) AS earlier_rows"),
-        F.expr("count_if(sign > 0) AS current_rows"),
-        F.expr(f"{' OR '.join(balances)} AS differs"),
+def _balances(signed: Sequence[DataFrame], width: int) -> DataFrame:
+    return union_batches(signed).groupBy("name", _first_id(F.lit(width)).alias("id")).agg(
+        F.expr("sum(greatest(-row_count, 0)) AS earlier_rows"),
+        F.expr("sum(greatest(row_count, 0)) AS current_rows"),
+        F.expr(" OR ".join(f"sum({part}) != 0" for part in DIGEST)).alias("differs"),
     )

@@ -9,6 +9,9 @@ MAX_FILTER_WORDS = 1 << 22
 # With four keys to a word, about one stranger in a hundred passes. With thirty-two, half of them do.
 KEYS_PER_WORD, SATURATED = 4, 32
 
+# A condition of so many ranges is still small for a database, and for a file reader that skips blocks by it.
+MAX_SPANS = 64
+
 
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame, count: int, passing: bool = True) -> DataFrame:
     """All rows whose ``key`` is among the about ``count`` keys of ``wanted``, and a few others.
@@ -32,6 +35,15 @@ def among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return prefilter(rows, key, wanted, wanted.count()).join(wanted.select(key), key, "left_semi").select(*rows.columns)
 
 
+def id_spans(ids: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The first and last of at most ``MAX_SPANS`` disjoint stretches that hold all the integers in a column."""
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    stretch = F.expr(f"(CAST({key} AS decimal(20, 0)) - {low}) div {(high - low) // MAX_SPANS + 1}")
+    return sorted(row[1:] for row in ids.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+
+
 def _slot(key: str, words: int) -> tuple[Column, Column]:
     """The word of the filter that a key belongs to, and the three bits that it sets there."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12))

@@ -4,10 +4,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehome.runtime import checkpoint_measured, discard
+from rehome.operators.digests import shortened
+from rehome.runtime import checkpoint, checkpoint_measured, discard
 
 # Spark tells groupings apart by one bit for each column.
 MAX_COLUMNS = 63
@@ -15,7 +16,8 @@ MAX_COLUMNS = 63
 # A plan grows with the sets that it groups by, so a level with more than this takes several passes.
 SETS_PER_PASS = 256
 
-DIGEST_BYTES = 32
+# Sets are first tried on about so many rows of a table that is several times as large.
+TRIAL_ROWS = 50_000
 
 ColumnSet = tuple[int, ...]
 
@@ -46,42 +48,47 @@ class _Grouping(NamedTuple):
 def minimal_keys(df: DataFrame) -> Discovery:
     """Every set of columns in which no two distinct rows agree, and that holds no smaller such set. Nulls are equal.
 
-    Sets are tried level by level, each level in one pass over the distinct rows. Three rules spare most of them the
-    count. A set is not extended if it is unique, nor if one of its columns follows from the others, since no minimal
-    key could hold it. And a set cannot be unique if a group of its other columns outnumbers the values of one column.
+    Sets are tried level by level, each level in one pass over the distinct rows. Four rules spare most of them the
+    count, and none changes the result. A set is not extended if it is unique, nor if one of its columns follows from
+    the others, since no minimal key could hold it. It cannot be unique if a group of its other columns outnumbers the
+    values of one column, nor if two rows of a small trial already agree in it.
     """
     names = df.columns
     if not 0 < len(names) <= MAX_COLUMNS:
         raise ValueError(f"a table must have between 1 and {MAX_COLUMNS} columns")
     plain = df.toDF(*[f"c{place}" for place in range(len(names))])
-    shortened = plain.select(*[_shortened(F.col(name), kind).alias(name) for name, kind in plain.dtypes])
-    rows, size = checkpoint_measured(shortened.groupBy(*plain.columns).count(), distinct="count(1)", all="sum(count)")
+    short = plain.select(*[shortened(F.col(name), kind).alias(name) for name, kind in plain.dtypes])
+    rows, size = checkpoint_measured(short.groupBy(*plain.columns).count(), distinct="count(1)", all="sum(count)")
+    is_large = size["distinct"] > 4 * TRIAL_ROWS
+    trial = checkpoint(rows.sample(TRIAL_ROWS / size["distinct"], seed=0)) if is_large else None
 
-    keys, counted, level = [], [], {(place,): None for place in range(len(names))}
+    level, below = _count(rows, [(place,) for place in range(len(names))]), {(): _Grouping(1, size["distinct"])}
+    keys, counted, values = [], [len(level)], [grouping.groups for grouping in level.values()]
     while level:
-        unknown = [columns for columns, grouping in level.items() if grouping is None]
-        counted.append(len(unknown))
-        for first in range(0, len(unknown), SETS_PER_PASS):
-            level |= _count(rows, unknown[first : first + SETS_PER_PASS])
-        if len(counted) == 1:
-            values, below = [grouping.groups for grouping in level.values()], {(): _Grouping(1, size["distinct"])}
         for columns, grouping in level.items():
             if grouping.largest <= 1:
                 keys.append(Key(tuple(names[place] for place in columns), grouping.null_rows))
         below = {columns: found for columns, found in level.items() if _can_grow(columns, found, below)}
         level = dict(_next_level(below, values))
+        if is_large:
+            tried = _count(trial, _unknown(level))
+            level |= {columns: _Grouping(None, found.largest) for columns, found in tried.items() if found.largest > 1}
+        counted += [len(_unknown(level))] if level else []
+        level |= _count(rows, _unknown(level))
     discard(rows)
     return Discovery(keys, (size["all"] or 0) - size["distinct"], counted)
 
 
-def _shortened(value: Column, kind: str) -> Column:
-    """A long text is stood for by its SHA-256, which is longer than any text that stands for itself."""
-    if kind not in ("string", "binary"):
-        return value
-    return F.when(F.octet_length(value) < DIGEST_BYTES, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+def _unknown(level: Mapping[ColumnSet, _Grouping | None]) -> list[ColumnSet]:
+    return [columns for columns, grouping in level.items() if grouping is None]
 
 
 def _count(rows: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, _Grouping]:
+    passes = (_count_at_once(rows, sets[first : first + SETS_PER_PASS]) for first in range(0, len(sets), SETS_PER_PASS))
+    return {columns: grouping for found in passes for columns, grouping in found.items()}
+
+
+def _count_at_once(rows: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, _Grouping]:
     """Group by all the sets at once. One row for each set is collected."""
     used = sorted(set().union(*sets))
     bits = {place: 1 << shift for shift, place in enumerate(reversed(used))}

@@ -41,12 +41,13 @@ def as_attributes(records: DataFrame, fields: Sequence[Field] = SCHOLARSHIP_FIEL
     return records.select(F.expr("nid AS post_id"), "vid", stacked).where(F.isnotnull("meta_value") | even_if_null)
 
 
-def build_attributes(site: Site) -> DataFrame:
-    """The rows of the attribute table, from one scan of the fields table. A listed field must be in the source."""
+def build_attributes(site: Site, nodes: DataFrame | None = None) -> DataFrame:
+    """The attribute rows of all or some ``nodes``, from one scan of the fields. A listed field must exist."""
     fields, table = site.config.fields, FIELDS
     listed = list(dict.fromkeys(field.column for field in fields))
     if tuple(fields) != SCHOLARSHIP_FIELDS:
         table = site.source.describe(FIELDS)
         if lacking := [name for name in listed if name not in table.columns]:
             raise ValueError(f"{FIELDS.name} has no field {', '.join(lacking)}")
-    return as_attributes(latest_record(site[table], "nid", "vid", listed), fields).drop("vid")
+    versions = site[table] if nodes is None else site.source.read_among(table, "nid", nodes)
+    return as_attributes(latest_record(versions, "nid", "vid", listed), fields).drop("vid")

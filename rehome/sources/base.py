@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rehome.operators.changes import Changes
+from rehome.operators.membership import among, id_spans
 from rehome.operators.reshape import fit_to_stored
 from rehome.runtime import concurrently
 from rehome.schema import Table
@@ -24,6 +25,11 @@ def blank_of(kind: str) -> str:
     return "" if kind in ("string", "binary") else "1970-01-01" if kind.startswith(("date", "timestamp")) else "0"
 
 
+def within_spans(column: str, spans: Sequence[tuple[int, int]]) -> str:
+    """An SQL condition that a column lies in one of some stretches of integers."""
+    return " OR ".join(f"{column} BETWEEN {low} AND {high}" for low, high in spans)
+
+
 class Source(ABC):
     """A namespace of tables that can be read."""
 
@@ -34,6 +40,15 @@ class Source(ABC):
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its declared columns and types."""
 
+    @abstractmethod
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been created."""
+
+    def read_among(self, table: Table, key: str, ids: DataFrame) -> DataFrame:
+        """The rows whose integer ``key`` is among the ids. What lies far from all of those is not even fetched."""
+        spans = id_spans(ids, key)
+        return among(self._read_spans(table, key, spans), key, ids) if spans else no_rows(self.spark, table)
+
     def describe(self, table: Table) -> Table:
         """The table as it is stored, with its own columns, widths and defaults; as declared if it does not exist."""
         return table
@@ -42,14 +57,13 @@ class Source(ABC):
         """The table's size in storage, if that can be told without reading it."""
         return None
 
+    def _read_spans(self, table: Table, key: str, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        return self.read(table).where(within_spans(f"`{key}`", spans))
+
 
 class Sink(Source):
     """A namespace of tables that can also be loaded. Rows are always matched to columns by name."""
 
-    @abstractmethod
-    def exists(self, table: Table) -> bool:
-        """Whether the table has been created."""
-
     @abstractmethod
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, creating the table if need be."""

@@ -3,8 +3,10 @@
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +24,19 @@ TEXT_TYPE, DEFAULT = "__CHAR_VARCHAR_TYPE_STRING", "CURRENT_DEFAULT"
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Partition = Mapping[str, str | None]
+
 
 def _literal(text: str | None) -> str:
     return "NULL" if text is None else "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
+def _clause(partition: Partition) -> str:
+    return "PARTITION ({})".format(", ".join(f"`{name}` = {_literal(value)}" for name, value in partition.items()))
+
+
 def _partition(names: Sequence[str]) -> Column:
     """A row's partition as a JSON list. An empty text lies in the same partition as a null."""
     return F.to_json(F.array(*[F.nullif(F.col(name).cast("string"), F.lit("")) for name in names]))
@@ -52,7 +62,7 @@ class CatalogStore(JournaledStore):
 
     def read(self, table: Table) -> DataFrame:
         if self._incoming is None:
-            steps = (step for steps in self._stopped().values() for step in steps)
+            steps = (step for steps in self._stopped().values() for step in steps) if self._folder else ()
             self._incoming = {step["table"]: step["incoming"] for step in steps if "incoming" in step}
         # Once a switch is in the journal it holds for all tables, also for those that it has not reached yet.
         if table.name in self._incoming and self.exists(incoming := replace(table, name=self._incoming[table.name])):
@@ -84,8 +94,9 @@ class CatalogStore(JournaledStore):
         return table.as_stored(schema, defaults=defaults, max_lengths=widths, ranges=ranges, required=required)
 
     def journal_folder(self) -> str:
-        described = self.spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", {"name": self.database})
-        return f"{dict(described.collect())['Location']}/rehome-journal"
+        if not self._folder:
+            raise ValueError(f"the database {self.database} has no folder to keep a journal in")
+        return f"{self._folder}/rehome-journal"
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Compute the rows, and only then empty the table and load them."""
@@ -109,20 +120,20 @@ class CatalogStore(JournaledStore):
         self._create_at(table, model, self._new_location(model))
 
     def switch(self, swaps: Sequence[Swap]) -> None:
-        """Point each table at the files of its successor.
+        """Point each table and its partitions at the files of its successor.
 
         Whoever opens the target finds all tables switched or none. A plain SQL reader never finds a table empty, but
-        a catalog has no transaction, so for such a reader the tables change one by one.
+        a catalog has no transaction, so for such a reader the tables and partitions change one by one.
         """
-        if partitioned := [swap.live.name for swap in swaps if self._partition_columns(swap.live)]:
-            raise ValueError(f"a partitioned table cannot be switched in one step: {', '.join(partitioned)}")
         steps = [
             {
                 "table": live.name,
                 "incoming": incoming.name,
                 "outgoing": outgoing.name,
                 "location": self._location(incoming),
+                "parts": self._partition_locations(incoming),
                 "former_location": self._location(live),
+                "former_parts": self._partition_locations(live),
             }
             for live, incoming, outgoing in swaps
         ]
@@ -132,11 +143,18 @@ class CatalogStore(JournaledStore):
         super().finish_stopped()
         self._incoming = {}
 
+    @cached_property
+    def _folder(self) -> str | None:
+        described = self.spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", {"name": self.database})
+        return dict(described.collect()).get("Location")
+
     def _stage(self, changes: Changes, folder: str) -> dict:
         table = changes.table
         step = {"table": table.name, "columns": dict(table.columns)}
         if not changes.displaced:
-            changes.arriving.write.parquet(folder)
+            # An empty text in a partition column is read back as a null, and must then still be recognised.
+            texts = set(self._partition_columns(table) if self.exists(table) else ()) & set(table.text_columns)
+            changes.arriving.withColumns({name: F.nullif(name, F.lit("")) for name in texts}).write.parquet(folder)
             return step | {"added": folder, "earlier_files": self._file_names(table) if self.exists(table) else []}
 
         if parts := self._partition_columns(table):
@@ -158,22 +176,46 @@ class CatalogStore(JournaledStore):
         table = Table(step["table"], step.get("columns", {}))
         if "added" in step:
             rows = self.spark.read.schema(table.schema).parquet(step["added"])
-            if again and self.exists(table):
-                self.spark.catalog.refreshTable(self._name(table))
-                new_files = set(self._file_names(table)) - set(step["earlier_files"])
-                arrived = self.spark.table(self._name(table)).where(F.col("_metadata.file_name").isin(new_files))
-                rows = rows.exceptAll(arrived.selectExpr(*table.casts))
-            self.append(table, rows)
+            self.append(table, self._not_yet_added(table, rows, step["earlier_files"]) if again else rows)
         elif "partitions" in step:
             self._overwrite(table, self.spark.read.schema(table.schema).parquet(step["partitions"]), "dynamic")
             for partition in step["emptied"]:
                 self._clear(table, partition)
+        elif "incoming" in step:
+            outgoing = replace(table, name=step["outgoing"])
+            self._create_at(outgoing, table, step["former_location"])
+            self._relocate(outgoing, step["former_location"], step["former_parts"])
+            self._relocate(table, step["location"], step["parts"])
+            self._forget(replace(table, name=step["incoming"]))
         else:
-            if "outgoing" in step:
-                self._create_at(replace(table, name=step["outgoing"]), table, step["former_location"])
-            self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {_literal(step['location'])}")
-            if "incoming" in step:
-                self._forget(replace(table, name=step["incoming"]))
+            self._relocate(table, step["location"], [])
+
+    def _not_yet_added(self, table: Table, rows: DataFrame, earlier_files: Sequence[str]) -> DataFrame:
+        """The rows that a stopped insert has not stored.
+
+        It can have left finished files, or whole partitions, that only the next insert would bring to light. So they
+        are brought to light first.
+        """
+        self.append(table, no_rows(self.spark, table))
+        name, parts = self._name(table), self._partition_columns(table)
+        for values in _partitions_of(rows, parts) if parts else ():
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {_clause(dict(zip(parts, json.loads(values))))}")
+        self.spark.catalog.refreshTable(name)
+        new_files = set(self._file_names(table)) - set(earlier_files)
+        arrived = self.spark.table(name).where(F.col("_metadata.file_name").isin(new_files))
+        return rows.exceptAll(arrived.selectExpr(*table.casts))
+
+    def _relocate(self, table: Table, location: str, parts: Sequence[tuple[Partition, str]]) -> None:
+        """Give a table other folders and just these partitions. No file is moved or deleted."""
+        altered = f"ALTER TABLE {self._name(table)}"
+        for partition, folder in parts:
+            self.spark.sql(f"{altered} ADD IF NOT EXISTS {_clause(partition)} LOCATION {_literal(folder)}")
+            self.spark.sql(f"{altered} {_clause(partition)} SET LOCATION {_literal(folder)}")
+        self.spark.sql(f"{altered} SET LOCATION {_literal(location)}")
+        for clause in set(map(_clause, self._partitions(table))) - {_clause(partition) for partition, _ in parts}:
+            # A managed table takes the files of a dropped partition with it, so it is first given none.
+            self.spark.sql(f"{altered} {clause} SET LOCATION {_literal(f'{location}/_{uuid.uuid4().hex}')}")
+            self.spark.sql(f"{altered} DROP {clause}")
 
     def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*table.casts).to(self.spark.table(self._name(table)).schema)
@@ -196,9 +238,8 @@ class CatalogStore(JournaledStore):
     def _clear(self, table: Table, partition: dict[str, str | None]) -> None:
         # Dropping alone would leave the files of an external table, and a later insert would bring them back.
         name, nulls = self._name(table), ", ".join(["NULL"] * (len(table.columns) - len(partition)))
-        chosen = ", ".join(f"`{column}` = {_literal(value)}" for column, value in partition.items())
-        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({chosen}) SELECT {nulls} LIMIT 0")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({chosen})")
+        self.spark.sql(f"INSERT OVERWRITE {name} {_clause(partition)} SELECT {nulls} LIMIT 0")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_clause(partition)}")
 
     def _create(self, table: Table) -> None:
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
@@ -226,6 +267,20 @@ class CatalogStore(JournaledStore):
         labels = [row[0].lower() for row in self.spark.sql(f"DESCRIBE TABLE {self._name(table)}").collect()]
         return labels[labels.index("# partition information") + 2 :] if "# partition information" in labels else []
 
+    def _partitions(self, table: Table) -> list[Partition]:
+        if not self._partition_columns(table):
+            return []
+        paths = (row[0].split("/") for row in self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect())
+        pairs = ([map(unquote, segment.split("=", 1)) for segment in path] for path in paths)
+        return [{name: None if value == NULL_PARTITION else value for name, value in each} for each in pairs]
+
+    def _partition_locations(self, table: Table) -> list[tuple[Partition, str]]:
+        def location(partition: Partition) -> str:
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(table)} {_clause(partition)}").collect()
+            return next(row[1] for row in described if row[0] == "Location")
+
+        return [(partition, location(partition)) for partition in self._partitions(table)]
+
     def _file_names(self, table: Table) -> list[str]:
         return sorted({path.rpartition("/")[2] for path in self.spark.table(self._name(table)).inputFiles()})
 

@@ -21,7 +21,7 @@ from rehome.functions.values import epoch_to_datetime
 from rehome.operators.changes import Changes, inserts, record
 from rehome.runtime import checkpoint, runs_in_one_process, shared_folder
 from rehome.schema import Table
-from rehome.sources.base import Store, Swap, blank_of, no_rows
+from rehome.sources.base import Store, Swap, blank_of, no_rows, within_spans
 from rehome.sources.connections import ColumnFacts, Connection
 from rehome.sources.dialects import dialect_of
 from rehome.sources.staging import Staging
@@ -105,13 +105,7 @@ class DatabaseStore(Store):
         self._options = {**JDBC_DEFAULTS, **(options or {}), "url": url, "numPartitions": str(connections)}
 
     def read(self, table: Table) -> DataFrame:
-        if conditions := self._text_ranges(table):
-            options = {name: value for name, value in self._options.items() if name != "url"}
-            rows = self.spark.read.jdbc(self.url, table.name, predicates=conditions, properties=options)
-        else:
-            rows = self._reader(dbtable=table.name, **self._ranges(table)).load()
-        times = {name: epoch_to_datetime(F.unix_seconds(name), self._zone) for name in _time_columns(table)}
-        return rows.withColumns(times).selectExpr(*table.casts)
+        return self._read_where(table, self._text_ranges(table))
 
     def exists(self, table: Table) -> bool:
         try:
@@ -205,6 +199,20 @@ class DatabaseStore(Store):
             for statement in self._sql.rename(leaving + coming):
                 connection.execute(statement)
 
+    def _read_spans(self, table: Table, key: str, spans: Sequence[tuple[int, int]]) -> DataFrame:
+        column, tasks = self._sql.quoted(self._column_facts(table)[key].column_name), min(self._connections, len(spans))
+        return self._read_where(table, [within_spans(column, spans[task::tasks]) for task in range(tasks)])
+
+    def _read_where(self, table: Table, conditions: list[str]) -> DataFrame:
+        """Read in one task for each condition, or else all rows in ranges of ids."""
+        if conditions:
+            options = {name: value for name, value in self._options.items() if name != "url"}
+            rows = self.spark.read.jdbc(self.url, table.name, predicates=conditions, properties=options)
+        else:
+            rows = self._reader(dbtable=table.name, **self._ranges(table)).load()
+        times = {name: epoch_to_datetime(F.unix_seconds(name), self._zone) for name in _time_columns(table)}
+        return rows.withColumns(times).selectExpr(*table.casts)
+
     def _send(self, staging: Staging) -> None:
         """Write the parts whose marks are missing, for as long as each try stores some."""
         mark, missing = self._sql.quoted("mark"), set(range(staging.parts))

@@ -39,6 +39,9 @@ class Editor(Sink):
             self._snapshots[table.name] = self._store.read_repeatedly(self.describe(table))
         return self._snapshots[table.name]
 
+    def read_among(self, table: Table, key: str, ids: DataFrame) -> DataFrame:
+        return checkpoint(self._store.read_among(self.describe(table), key, ids))
+
     def fit(self, table: Table, rows: DataFrame) -> DataFrame:
         """New rows, of the declared columns, in the shape that ``read`` gives."""
         return fit_to_stored(rows.selectExpr(*table.casts), self.describe(table))
@@ -58,7 +61,8 @@ class Editor(Sink):
     def apply(self, *batch: Changes, name: str | None = None) -> None:
         """Make all the changes or none. A batch with a ``name`` takes effect once, however often it is delivered."""
         needed = [part for part in batch if part.inserted or part.displaced or not self.exists(part.table)]
-        if needed if name is None else not self.has_applied(name):
+        is_due = bool(needed) if name is None else not self.has_applied(name)
+        if is_due:
             self._store.apply(needed, name)
         for part in needed:
             self._snapshots.pop(part.table.name, None)

@@ -211,6 +211,9 @@ class ParquetSource(Source):
             return self.spark.read.schema(table.schema).parquet(path)
         return self._versions.read(table)
 
+    def exists(self, table: Table) -> bool:
+        return self._plain_path(table) is not None or self._versions.exists(table)
+
     def describe(self, table: Table) -> Table:
         if path := self._plain_path(table):
             return table.as_stored(self.spark.read.parquet(path).schema)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.operators.membership import among
 from rehome.operators.mutations import literal_rows
 from rehome.operators.skew import hot_keys
 from rehome.runtime import checkpoint
@@ -24,20 +23,18 @@ class Site:
         self.config = config
         self.source = open_source(spark, source)
         self._frames: dict[Table, DataFrame] = {}
-        self._nodes: dict[str, DataFrame] = {}
         self._sizes: dict[Table, int | None] = {}
         self._hot: dict[tuple[Table, str], list] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._frames:
-            rows, nodes = self.source.read(table), self._nodes.get(table.name)
-            self._frames[table] = rows if nodes is None else checkpoint(among(rows, "nid", nodes))
+            self._frames[table] = self.source.read(table)
         return self._frames[table]
 
-    def with_only(self, table: Table, nodes: DataFrame) -> "Site":
-        """The same site, but with only those rows in one table whose ``nid`` is among the nodes."""
+    def with_only(self, table: Table, key: str, ids: DataFrame) -> "Site":
+        """The same site, but with only those rows in one table whose ``key`` is among the ids."""
         narrowed = Site(self.spark, self.source, self.config)
-        narrowed._nodes = {**self._nodes, table.name: nodes}
+        narrowed._frames = {**self._frames, table: checkpoint(self.source.read_among(table, key, ids))}
         return narrowed
 
     def is_small(self, *tables: Table) -> bool:

@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from dataclasses import replace
 
 import pytest
 
@@ -38,8 +39,9 @@ SCENARIOS = Scenarios()
 
 
 def old_site(store, folder):
-    put(store, SIGNED, [(1, 9, " é ", None)] * 2)
-    put(store, RELATIONSHIPS, [(5, 5)])
+    for table, rows in ((SIGNED, [(1, 9, " é ", None)] * 2), (RELATIONSHIPS, [(5, 1)])):
+        last_column = tuple(table.columns)[-1:] if isinstance(store, CatalogStore) else ()
+        put(store, replace(table, partition_by=last_column), rows)
     store.reset_tables(table for table in TARGET_TABLES if table.name not in OLD_SITE)
     return write_site(folder / "source", THREE_NODES)
 

@@ -40,6 +40,7 @@ def keys_by_brute_force(names, rows):
 
 def test_keys_of_random_tables(spark, monkeypatch):
     monkeypatch.setattr(uniqueness, "SETS_PER_PASS", 7)
+    monkeypatch.setattr(uniqueness, "TRIAL_ROWS", 5)
     chance, names = random.Random(0), ["count", "size", "c0", "x", "y"]
     values = [None, "", "a", "A", "a ", "x" * 40, "x" * 40 + "y"]
     tables = [[], [("a",) * 5] * 3, [tuple(values[int(at == place)] for place in range(5)) for at in range(6)]]

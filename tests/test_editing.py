@@ -5,6 +5,8 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -135,6 +137,19 @@ def only_the_partitions_that_hold_a_change_are_written(store, folder):
     assert store.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
+@SCENARIOS.on("catalog")
+def files_that_a_stopped_insert_left_behind_are_not_added_twice(store, folder):
+    name, rows = f"{store.database}.{TAGGED.name}", [(1, "a", "unlisted"), (2, "b", "uncommitted"), (3, "c", "unsent")]
+    store.spark.sql(f"CREATE TABLE {name} ({TAGGED.schema}) USING parquet PARTITIONED BY (tag) LOCATION '{folder}'")
+    with stopping(store, "_take_step"):
+        Editor(store).append(TAGGED, rows_of(store.spark, TAGGED, rows * 2))
+    # What a job leaves when it dies while it commits: files in place, and others in a finished task's folder.
+    for (at, text, tag), home in zip(rows, (folder, folder / "_temporary/0/task_1_0_m_0")):
+        (home / f"tag={tag}").mkdir(parents=True)
+        pq.write_table(pa.table({"id": [at], "text": [text]}), home / f"tag={tag}/part-{at}.parquet")
+    assert_rows(open_editor(store.spark, location_of(store)).read(TAGGED), rows * 2)
+
+
 @SCENARIOS.on("catalog")
 def a_table_without_partitions_stays_readable_and_keeps_its_buckets(store, folder):
     name = f"{store.database}.{NOTES.name}"

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from rehome import maintenance, migration
 from rehome.maintenance.ranges import STALE_NODES
-from rehome.operators.digests import Copies, differing_ranges
+from rehome.operators.digests import differing_ranges, digests_of
+from rehome.operators.membership import MAX_SPANS, id_spans
+from rehome.sources.database import embedded_database
 from rehome.sources.editing import Editor
 from rehome.sources.folders import FolderStore
-from rehome.sources.tables import ALIASES, FIELDS, NODES, POSTMETA, POSTS, REVISIONS
+from rehome.sources.locations import open_source
+from rehome.sources.tables import ALIASES, FIELDS, NODES, POSTMETA, POSTS, REVISIONS, TERM_NODES
 from tests.support import assert_rows, frame, write_site
 
 WIDTHS = (1000, 10, 1)
 
 
-def copies(spark, earlier, current):
-    return Copies(*[frame(spark, "at bigint, a string, b string", rows) for rows in (earlier, current)], F.col("at"))
+def digests(spark, name, rows):
+    return digests_of(name, frame(spark, "at bigint, a string, b string", rows), F.col("at"))
 
 
 def ranges_by_brute_force(name, earlier, current):
@@ -46,20 +49,39 @@ def test_ranges_match_brute_force(spark):
     chance.shuffle(current)
     tables = {"edited": (earlier, current), "same": (earlier, earlier[::-1])}
     tables |= {"filled": ([], common[:5]), "empty": ([], [])}
-    found = differing_ranges({name: copies(spark, *sides) for name, sides in tables.items()}, WIDTHS)
+    copies = ([digests(spark, name, sides[side]) for name, sides in tables.items()] for side in (0, 1))
+    found = differing_ranges(*copies, WIDTHS)
     assert_rows(found, [row for name, sides in tables.items() for row in ranges_by_brute_force(name, *sides)])
 
 
 @pytest.mark.parametrize("widths", [(), (1, 10), (10, 3), (10, 0)])
 def test_ranges_must_nest(widths):
     with pytest.raises(ValueError, match="divisor"):
-        differing_ranges({}, widths)
+        differing_ranges([], [], widths)
+
+
+@pytest.mark.parametrize("ids", [[None], [5, None], [-(2**63), 0, 2**63 - 1], [at * at for at in range(999)]])
+def test_a_few_spans_cover_all_ids(spark, ids):
+    spans = id_spans(frame(spark, "id bigint", zip(ids)), "id")
+    assert len(spans) <= MAX_SPANS and {end for span in spans for end in span} <= set(ids)
+    assert all(sum(low <= at <= high for low, high in spans) == 1 for at in ids if at is not None)
+
+
+def test_only_the_stretches_that_hold_the_ids_are_fetched(spark, tmp_path):
+    links, ids = [(nid, 1) for nid in range(1000)], frame(spark, "nid bigint", zip([3, 5, 900]))
+    files = open_source(spark, write_site(tmp_path, {TERM_NODES: links}))
+    assert "GreaterThanOrEqual(nid,3)" in files.read_among(TERM_NODES, "nid", ids)._jdf.queryExecution().toString()
+    with embedded_database(spark) as database:
+        database.load(TERM_NODES, files.read(TERM_NODES))
+        assert database._read_spans(TERM_NODES, "nid", id_spans(ids, "nid")).count() == 4
+        assert_rows(database.read_among(TERM_NODES, "nid", ids), [(3, 1), (5, 1), (900, 1)])
+        assert database.read_among(TERM_NODES, "nid", ids.limit(0)).isEmpty()
 
 
 def test_a_catch_up_by_ranges_makes_the_same_changes_and_looks_at_no_other_post(spark, tmp_path):
     nodes = [(nid, nid, 7, "scholarship", "Title", 1, 0, 0) for nid in range(1, 10)]
-    # Node 3 points at a revision that is filed under node 700.
-    revisions = [(vid, "body", "teaser", 700 if vid == 3 else vid, 7, 0) for vid in range(1, 10)]
+    # Nodes 3 and 5 point at revisions that are filed under node 700.
+    revisions = [(vid, "body", "teaser", 700 if vid in (3, 5) else vid, 7, 0) for vid in range(1, 10)]
     fields = [(nid, nid, "1", None, None, None, None, None) for nid in (6, 7)]
     first = {NODES: nodes[1:], REVISIONS: revisions, FIELDS: fields, ALIASES: [("node/4", "a")]}
     earlier = write_site(tmp_path / "a", first)
@@ -70,12 +92,11 @@ def test_a_catch_up_by_ranges_makes_the_same_changes_and_looks_at_no_other_post(
     whole, by_ranges, ranges = (FolderStore(spark, tmp_path / name) for name in ("whole", "by-ranges", "ranges"))
     for store in (whole, by_ranges):
         migration.migrate_site(spark, earlier, store)
-    found = maintenance.find_changed_ranges(spark, source, earlier, ranges).where("width = 100")
-    assert_rows(
-        found.drop("width"),
-        [(NODES.name, 0, 8, 8), (REVISIONS.name, 0, 8, 7), (REVISIONS.name, 700, 1, 1), (FIELDS.name, 0, 2, 1)],
-    )
-    assert_rows(ranges.read(STALE_NODES), [*[(POSTS.name, nid) for nid in range(1, 6)], (POSTMETA.name, 6)])
+    maintenance.record_source_digests(spark, earlier, tmp_path / "digests")
+    for remembered in (earlier, tmp_path / "digests"):
+        found = maintenance.find_changed_ranges(spark, source, remembered, ranges).where("width = 100").drop("width")
+        assert_rows(found, [(NODES.name, 0, 8, 8), (REVISIONS.name, 700, 2, 1), (FIELDS.name, 0, 2, 1)])
+        assert_rows(ranges.read(STALE_NODES), [*[(POSTS.name, nid) for nid in range(1, 6)], (POSTMETA.name, 6)])
 
     Editor(by_ranges).update(POSTS, {"post_title": F.lit("Edited in the target")}, F.col("id") == 9)
     changes = maintenance.catch_up_site(spark, source, whole).collect()
