@@ -33,7 +33,7 @@ from rehome.runtime import checkpoint, checkpoint_measured, discard
 BLOCK_SIZE = 64
 
 # A bucket is a crowd if more than so many blocks of it lie outside its largest component.
-CROWD_BLOCKS = 2
+CROWD_BLOCKS = 8
 
 # The factor by which the partners that a document tries grow from sweep to sweep.
 WIDENING = 32
