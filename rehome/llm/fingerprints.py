@@ -36,24 +36,28 @@ STEP = f"rint(ln({U2} / _weight) / ln({U1} * {U2}) - 0.5D)"
 LOG_RANK = f"ln(-ln({U3} * {U4}) * {U1}) + ln({U1} * {U2}) * {STEP}"
 
 # The least rank is exponential with the total weight as its rate, so it exceeds this many times its mean once in ten
-# million samples. Most terms can be shown to lie beyond that without a logarithm: c is at least 1 - U3 * U4, and the
+# trillion samples. Most terms can be shown to lie beyond that without a logarithm: c is at least 1 - U3 * U4, and the
 # rest of the rank is at least U1 up to step 0, and at least U1 * U2 / weight on any step.
-HOPELESS = 16.0
+HOPELESS = 30.0
 MAY_WIN = f"(1D - {U3} * {U4}) * {U1} * if(_weight * {U1} < 1D, _weight, {U2}) <= _ceiling"
 
 
-def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES) -> DataFrame:
+def fingerprint_texts(
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES, carried: Sequence[str] = ()
+) -> DataFrame:
     """The ``keys`` and a ``fingerprint`` of each whole ``text``, whose lower-case words weigh as often as they occur.
 
-    Null texts and texts without words share one fingerprint. Rows with equal keys, null ones included, give one
-    row, in which each word has its largest count. Other columns are ignored, and no rows give no rows.
+    Null texts and texts without words share one fingerprint. Rows with equal keys, null ones included, give one row, in
+    which each word has its largest count. The ``carried`` columns, which must be equal where the keys are, are passed
+    on. Other columns are ignored, and no rows give no rows.
     """
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TERM), 0)
-    return fingerprint_weights(docs.select(*keys, F.inline_outer(_term_counts(words))), keys, samples, "total")
+    terms = docs.select(*keys, *carried, F.inline_outer(_term_counts(words)))
+    return fingerprint_weights(terms, keys, samples, "total", carried)
 
 
 def fingerprint_weights(
-    terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES, total: str | None = None
+    terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES, total: str | None = None, carried: Sequence[str] = ()
 ) -> DataFrame:
     """The ``keys`` and a hexadecimal ``fingerprint`` of each set of rows with a ``term`` and its real ``weight``.
 
@@ -63,12 +67,12 @@ def fingerprint_weights(
     winner is sampled again in full, so the result is the same.
     """
     if total is None:
-        return _sample(terms, keys, samples, None).drop("is_sure")
-    prints, size = checkpoint_measured(_sample(terms, keys, samples, total), unsure="count_if(NOT is_sure)")
+        return _sample(terms, keys, samples, None, carried).drop("is_sure")
+    prints, size = checkpoint_measured(_sample(terms, keys, samples, total, carried), unsure="count_if(NOT is_sure)")
     sure, unsure = prints.where("is_sure"), prints.where("NOT is_sure").select(F.struct(*keys).alias("_unsure"))
     if size["unsure"]:
         again = terms.join(unsure, F.struct(*keys) == F.col("_unsure"), "left_semi")
-        sure = sure.union(_sample(again, keys, samples, None))
+        sure = sure.union(_sample(again, keys, samples, None, carried))
     return sure.drop("is_sure")
 
 
@@ -79,19 +83,23 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.array_size(agreeing) / F.array_size(starts)
 
 
-def _sample(terms: DataFrame, keys: Sequence[str], samples: int, total: str | None) -> DataFrame:
+def _sample(
+    terms: DataFrame, keys: Sequence[str], samples: int, total: str | None, carried: Sequence[str]
+) -> DataFrame:
     """A fingerprint ``is_sure`` if each sample has a winner whose rank is lower than any pruned term's can be."""
     weight = F.when(F.col("weight") > 0, F.col("weight").cast("double"))
     ceiling = F.coalesce(F.try_divide(weight * HOPELESS, total or weight), F.lit(1.0))
-    prepared = terms.select(*keys, F.xxhash64("term"), weight, ceiling).toDF(*keys, "_term", "_weight", "_ceiling")
+    prepared = terms.withColumns({"_term": F.xxhash64("term"), "_weight": weight, "_ceiling": ceiling})
     prepared = prepared.withColumn("_seed", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    # The first sample is never pruned, so that no set goes missing.
-    contenders = prepared.where(f"_seed = 0 OR {MAY_WIN}").groupBy(*keys, "_seed")
+    # The first sample is never pruned, so that no set goes missing. It alone is burdened with the carried columns.
+    burden = F.when(F.col("_seed") == 0, F.struct(*carried) if carried else F.lit(True)).alias("_carried")
+    contenders = prepared.where(f"_seed = 0 OR {MAY_WIN}").groupBy(*keys, "_seed", burden)
     minima = contenders.agg(F.expr(f"min({LOG_RANK}) AS _least"), F.expr("ln(min(_ceiling / _weight)) AS _pruned"))
     coordinate = F.lpad(F.hex(F.pmod(F.xxhash64("_least"), 16**HEX_DIGITS)), HEX_DIGITS, "0").alias("digits")
     digits = F.sort_array(F.collect_list(F.struct("_seed", coordinate)))["digits"]
     is_sure = F.expr(f"count_if(_least IS NULL OR _least <= _pruned) = {samples} AS is_sure")
-    return minima.groupBy(*keys).agg(F.lower(F.array_join(digits, "")).alias("fingerprint"), is_sure)
+    passed_on = [F.any_value(F.col("_carried")[name], True).alias(name) for name in carried]
+    return minima.groupBy(*keys).agg(*passed_on, F.lower(F.array_join(digits, "")).alias("fingerprint"), is_sure)
 
 
 def _term_counts(words: Column) -> Column:
