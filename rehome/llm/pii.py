@@ -74,7 +74,7 @@ def personal_spans(classifier: SpanClassifier) -> Column:
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
-    """Add the ``spans`` of ``personal_spans`` to every row, replacing a column of that name. Nothing is shuffled."""
+    """Add the ``spans`` of ``personal_spans`` to every row, if any, replacing a column of that name."""
     return docs.withColumn("spans", personal_spans(classifier))
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rehome.llm.gru import PADDING, ByteNetwork
-from rehome.llm.languages import fit_languages, identify_languages
+from rehome.llm.languages import WINDOW_BYTES, LanguageModel, fit_languages, identify_languages
 from rehome.llm.queries import document_languages, read_table
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 from tests.support import frame, sample_site
@@ -67,3 +67,38 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     folder = sample_site("sf0.01")
     judged = document_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.95
+
+
+def pooled_byte_by_byte(network, text):
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    def scores(direction, window):
+        state = np.zeros(network.recurrent.shape[-1])
+        for byte in window:
+            inputs, products = network.embedding[direction, :, byte], state @ network.recurrent[direction]
+            keep, reset = (softsign(inputs[:2] + products[:2]) + 1) / 2
+            state = keep * state + (1 - keep) * softsign(inputs[2] + reset * products[2])
+            yield network.readout[direction] @ state
+
+    content, total = text.encode(), 0
+    for window in (content[start : start + WINDOW_BYTES] for start in range(0, len(content), WINDOW_BYTES)):
+        for byte, forward, backward in zip(window, scores(0, window), reversed(list(scores(1, window[::-1])))):
+            odds = np.exp(forward + backward + network.bias)
+            total += odds / odds.sum() * (byte > 127 or chr(byte).isalpha())
+    return total / total.sum()
+
+
+def test_predictions_match_a_plain_pass_over_every_byte(spark, model):
+    chance = random.Random(5)
+    texts = [f"{prose(chance, words)}, 12 {prose(chance, 40 - words, 'east')}" for words in range(0, 40, 3)] + ["a"]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        pooled = pooled_byte_by_byte(model.network, row.text)
+        assert (row.lang_pred, row.score) == (model.languages[pooled.argmax()], pytest.approx(pooled.max(), abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = ByteNetwork.untrained(4, 2, np.random.default_rng(0))
+    undecided.readout[:] = 0
+    found = identify_languages(documents(spark, [(1, "text")]), LanguageModel(["first", "second"], undecided))
+    assert found.select("lang_pred", "score").collect() == [("first", 0.5)]

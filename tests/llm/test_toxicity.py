@@ -2,8 +2,10 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rehome.llm.batches import ALPHANUMERIC, Words, whole
 from rehome.llm.crf import Chain, SpanTagger
 from rehome.llm.queries import document_toxicity, read_table
 from rehome.llm.toxicity import drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
@@ -78,3 +80,20 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     judged = document_toxicity(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     caught, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert caught >= 0.85 * toxic and caught >= 0.9 * flagged
+
+
+def test_scores_match_enumeration_and_one_on_the_threshold_is_dropped(spark, model):
+    chance, (entering, staying) = random.Random(5), model.tagger.transitions
+    texts = [" ".join(chance.choice([*INSULTS, *prose(chance, 30).split()]) for _ in range(8)) for _ in range(20)]
+    docs = documents(spark, enumerate(texts))
+    scored = score_toxicity(docs, model).collect()
+    for row in scored:
+        features = Chain.of(Words(whole(pa.array([row.text])), ALPHANUMERIC)).features
+        taggings = np.array(list(product((0, 1), repeat=8)))
+        links = (taggings[:, 1:] * taggings[:, :-1]).sum(1)
+        odds = np.exp(taggings @ (model.tagger.weights[features].sum(0) + entering) + staying * links)
+        evidence = ((odds @ taggings / odds.sum()) ** 2).sum()
+        assert row.score == pytest.approx(1 - 0.5 ** (evidence / model.tolerance), abs=1e-5)
+    highest = max(row.score for row in scored)
+    staying_ids = [(row.doc_id,) for row in scored if row.score < highest]
+    assert_rows(drop_toxic(docs, model, highest).select("doc_id"), staying_ids)
