@@ -1,4 +1,4 @@
-"""Web pages to and from WARC archives compressed with Zstandard. Every task streams archives of its own."""
+"""Web pages to and from WARC archives compressed with Zstandard. Every task works on archives of its own."""
 
 import io
 import uuid
@@ -10,23 +10,31 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rehome.files import FileSystem
 from rehome.llm.warc_format import (
+    EMPTY_FRAME,
+    MAX_RECORD_BYTES,
+    ArchiveEncoder,
     ArchiveError,
     ArchiveReader,
-    ArchiveWriter,
     base32_digest,
     format_record,
     parse_record,
 )
 from rehome.operators.skew import hot_keys, salted_join
-from rehome.runtime import checkpoint, shuffle_partitions
+from rehome.runtime import checkpoint, concurrently, shuffle_partitions
 
 # Bytes of records, before compression, in an archive, in the sample for its dictionary, and in a batch of results.
-ARCHIVE_BYTES, SAMPLE_BYTES, BATCH_BYTES = 256 << 20, 1 << 19, 4 << 20
+ARCHIVE_BYTES, SAMPLE_BYTES, BATCH_BYTES = 128 << 20, 1 << 19, 4 << 20
+
+# An archive is handed to Spark's writer as so many rows, of which a task holds one at a time.
+CHUNKS_PER_ARCHIVE = 32
+
+SUFFIX = ".warc.zst"
 
 PAGE_URN = "urn:x-page:"
 
@@ -56,14 +64,14 @@ def write_archives(
     date: str = "1970-01-01T00:00:00Z",
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write a record for each ``page_id``, ``url`` and ``html``; return each archive's ``path`` and ``records``.
+    """Write a record for each ``page_id``, ``url`` and ``html``; return the archives as ``find_archives`` does.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, those with the smallest id are responses and
     the others revisit it. A null html is an empty payload, and a null address is 'about:blank'. Repeated rows are
     each written, a page without an id is always a response, other columns are ignored, and no rows give no archive.
 
-    ``folder`` must be a path or URI that pyarrow can write on every executor. Each attempt of a task names its own
-    files, and the result lists only those of the attempts that succeeded: read by this list, not by the folder.
+    Spark itself writes the files, into a new subfolder of ``folder``. So any file system of the session will do, and a
+    task that is lost or retried leaves no archive behind.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
@@ -74,42 +82,60 @@ def write_archives(
     planned = salted_join(rows, originals, "content", hot_keys(contents, "content"), "left").select(
         "page_id", "url", "payload", F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("original")
     )
-    write = partial(_write_partition, folder=folder.rstrip("/"), date=date, archive_bytes=archive_bytes)
-    return checkpoint(planned.mapInArrow(write, "path string, records bigint"))
+    chunks = planned.mapInArrow(partial(_encode_partition, date=date, archive_bytes=archive_bytes), "chunk binary")
+    home = f"{folder.rstrip('/')}/pages-{uuid.uuid4().hex}"
+    _store(chunks, home)
+    return find_archives(pages.sparkSession, home)
+
+
+def find_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``length`` and ``content`` of every archive under a folder. Content is read only where it is used."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    return files.select("path", "length", "content")
 
 
-def read_archives(archives: DataFrame, strict: bool = False) -> DataFrame:
+def read_archives(archives: DataFrame, strict: bool = False, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """One row for each record of the archives, with the columns of ``RECORDS``.
 
-    ``archives`` has the ``path`` of each, which is streamed. If it also has their ``content``, as Spark's
-    'binaryFile' source gives it, that is read instead. Null paths are passed over; a repeated one is read again.
+    ``archives`` has the ``path`` and ``content`` of each, as ``find_archives`` gives them. For archives too large for
+    a row, leave the content out: each path is then streamed, and must be one that pyarrow can open. Null paths are
+    passed over; a repeated one is read again.
 
     A revisit has no payload, but the digest and length of the one that it stands for. A record that is not valid
-    gives a row with only ``path``, ``offset`` and ``error``. So does a damaged frame, after which the rest of that
-    archive cannot be found. With ``strict``, either one fails the job.
+    or inflates beyond ``max_record_bytes`` gives a row with only ``path``, ``offset`` and ``error``. So does a damaged
+    frame, after which the rest of that archive cannot be found. With ``strict``, any of these fails the job.
     """
     located = archives.where("path IS NOT NULL")
     if "content" in archives.columns:
         sources = located.select("path", "content")
     else:
         sources = located.select("path").repartition(shuffle_partitions(archives.sparkSession))
-    return sources.mapInArrow(partial(_read_partition, strict=strict), from_arrow_schema(RECORDS))
+    read = partial(_read_partition, strict=strict, max_record_bytes=max_record_bytes)
+    return sources.mapInArrow(read, from_arrow_schema(RECORDS))
+
+
+def _store(chunks: DataFrame, folder: str) -> None:
+    """Write the chunks end to end. The text writer keeps bytes as they are, and its line end is made an empty frame."""
+    lines = chunks.select(F.col("chunk").cast("string"))
+    lines.write.option("maxRecordsPerFile", CHUNKS_PER_ARCHIVE).text(folder, "none", EMPTY_FRAME.decode())
+    files = FileSystem(chunks.sparkSession, folder)
+
+    def name_as_archive(name: str) -> None:
+        if name.endswith(".txt") and files.size(f"{folder}/{name}"):
+            files.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
+
+    concurrently(chunks.sparkSession, name_as_archive, files.children(folder))
 
 
-def _write_partition(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _encode_partition(batches: Iterator[pa.RecordBatch], date: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The chunks of one archive after another. Only the last archive can have fewer than the full number."""
     records = (_page_record(date=date, **page) for batch in batches for page in batch.to_pylist())
+    chunk_bytes = -(-archive_bytes // CHUNKS_PER_ARCHIVE)
     while samples := list(_first_bytes(records, min(SAMPLE_BYTES, archive_bytes))):
-        files, directory = fs.FileSystem.from_uri(folder)
-        files.create_dir(directory)
-        name, count = f"pages-{uuid.uuid4().hex}.warc.zst", 0
-        with files.open_output_stream(f"{directory}/{name}", compression=None, buffer_size=1 << 20) as stream:
-            writer = ArchiveWriter(stream, samples)
-            for record in _first_bytes(chain(samples, records), archive_bytes):
-                writer.write(record)
-                count += 1
-        yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [count]})
+        encoder, waiting = ArchiveEncoder(samples), chain(samples, records)
+        for place in range(CHUNKS_PER_ARCHIVE):
+            if frames := encoder.frames(_first_bytes(waiting, chunk_bytes)):
+                yield pa.record_batch({"chunk": [frames if place else encoder.opening + frames]})
 
 
 def _first_bytes(records: Iterable[bytes], size: int) -> Iterator[bytes]:
@@ -137,11 +163,11 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
     return format_record(headers, http)
 
 
-def _read_partition(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
+def _read_partition(batches: Iterator[pa.RecordBatch], strict: bool, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for source in (source for batch in batches for source in batch.to_pylist()):
         with _open(source) as stream:
-            for offset, row in _read_records(stream):
+            for offset, row in _read_records(ArchiveReader(stream, max_record_bytes)):
                 if strict and "error" in row:
                     raise ArchiveError(f"{source['path']} at byte {offset}: {row['error']}")
                 rows.append({"path": source["path"], "offset": offset, **row})
@@ -159,11 +185,10 @@ def _open(source: dict) -> BinaryIO:
     return files.open_input_stream(path, compression=None, buffer_size=1 << 20)
 
 
-def _read_records(stream: BinaryIO) -> Iterator[tuple[int, dict]]:
-    reader = ArchiveReader(stream)
+def _read_records(reader: ArchiveReader) -> Iterator[tuple[int, dict]]:
     try:
         for content in reader.frames():
-            yield reader.offset, _describe(content)
+            yield reader.offset, {"error": "the record is too large"} if content is None else _describe(content)
     except ArchiveError as error:
         yield reader.offset, {"error": str(error)}
 

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -17,6 +18,14 @@ LINE_END, BLANK_LINE = b"\r\n", b"\r\n\r\n"
 
 READ_BYTES, DICTIONARY_BYTES, LEVEL = 1 << 14, 1 << 15, 3
 
+# A frame is decoded in steps of so many bytes, which cannot inflate to much more than 32 MB.
+STEP_BYTES = 1 << 10
+
+MAX_RECORD_BYTES, MAX_DICTIONARY_BYTES = 512 << 20, 32 << 20
+
+# A skippable frame without content, which every reader passes over. All its bytes are ASCII.
+EMPTY_FRAME = SKIPPABLE_FRAMES[0].to_bytes(4, "little") + bytes(4)
+
 
 class ArchiveError(ValueError):
     """An archive or one of its records breaks the format."""
@@ -67,32 +76,37 @@ def parse_record(content: bytes) -> Record:
     return record
 
 
-class ArchiveWriter:
-    """Writes records to a stream, with a dictionary trained on ``samples``; with too few of them it uses none."""
+class ArchiveEncoder:
+    """Makes the frames of one archive, with a dictionary trained on ``samples``; with too few of them it uses none.
 
-    def __init__(self, stream: BinaryIO, samples: list[bytes]):
+    ``opening`` is what the archive must begin with.
+    """
+
+    def __init__(self, samples: list[bytes]):
         try:
             dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8, level=LEVEL)
         except zstandard.ZstdError:
-            dictionary = None
+            dictionary, self.opening = None, b""
         else:
             content = zstandard.compress(dictionary.as_bytes())
-            stream.write(DICTIONARY_FRAME.to_bytes(4, "little") + len(content).to_bytes(4, "little") + content)
-        self._stream = stream
+            self.opening = DICTIONARY_FRAME.to_bytes(4, "little") + len(content).to_bytes(4, "little") + content
         self._compressor = zstandard.ZstdCompressor(LEVEL, dictionary, write_checksum=True)
 
-    def write(self, record: bytes) -> None:
-        self._stream.write(self._compressor.compress(record))
+    def frames(self, records: Iterable[bytes]) -> bytes:
+        return b"".join(map(self._compressor.compress, records))
 
 
 class ArchiveReader:
     """Decodes a stream frame by frame, holding one record at a time. ``offset`` is where the latest frame began."""
 
-    def __init__(self, stream: BinaryIO):
-        self._stream, self._unread, self._taken, self.offset = stream, b"", 0, 0
+    def __init__(self, stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES):
+        self._stream, self._most, self._unread, self._taken, self.offset = stream, max_record_bytes, b"", 0, 0
+
+    def frames(self) -> Iterator[bytes | None]:
+        """The content of each frame of data, or None if it inflates beyond ``max_record_bytes``.
 
-    def frames(self) -> Iterator[bytes]:
-        """The content of each frame of data. Raises ``ArchiveError`` at a frame that cannot be decoded."""
+        Raises ``ArchiveError`` at a frame that cannot be decoded.
+        """
         decompressor = zstandard.ZstdDecompressor()
         try:
             while self._has_more():
@@ -128,18 +142,23 @@ class ArchiveReader:
             content += self._next_bytes(size - len(content))
         return bytes(content)
 
-    def _decode(self, decompressor: zstandard.ZstdDecompressor, magic: bytes) -> bytes:
+    def _decode(self, decompressor: zstandard.ZstdDecompressor, magic: bytes) -> bytes | None:
         frame = decompressor.decompressobj()
-        parts = [frame.decompress(magic)]
+        parts, size = [frame.decompress(magic)], 0
         while not frame.eof:
-            parts.append(frame.decompress(self._next_bytes()))
+            parts.append(frame.decompress(self._next_bytes(STEP_BYTES)))
+            size += len(parts[-1])
+            if size > self._most:
+                parts.clear()
         self._unread = frame.unused_data + self._unread
-        return b"".join(parts)
+        return b"".join(parts) if size <= self._most else None
 
 
 def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
     if int.from_bytes(content[:4], "little") == DATA_FRAME:
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+        content = next(ArchiveReader(io.BytesIO(content), MAX_DICTIONARY_BYTES).frames())
+    if content is None:
+        raise ArchiveError("the dictionary is too large")
     return zstandard.ZstdCompressionDict(content)
 
 

@@ -9,7 +9,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from rehome.llm.archives import PAGE_URN, read_archives, write_archives
+from rehome.llm.archives import PAGE_URN, find_archives, read_archives, write_archives
 from rehome.llm.warc_format import DICTIONARY_FRAME, ArchiveError, ArchiveReader, format_record, parse_record
 from tests.llm.corpora import odd_rows, prose
 from tests.support import assert_rows, frame
@@ -78,7 +78,7 @@ def test_round_trip(spark, as_if_large, tmp_path, min_revisit_bytes):
 
     columns = ["record_type", "refers_to", "payload", "url", "payload_digest", "payload_bytes"]
     assert_rows(read_archives(archives, strict=True).select(*columns), [expected(*row) for row in rows])
-    openings = [path.read_bytes()[:4] for path in tmp_path.glob("*.warc.zst")]
+    openings = [path.read_bytes()[:4] for path in tmp_path.glob("*/*.warc.zst")]
     assert len(openings) > 2 and DICTIONARY_FRAME.to_bytes(4, "little") in openings
 
 
@@ -86,7 +86,7 @@ def test_damage_is_reported_or_fails_the_job(spark, tmp_path):
     good, bad = zstandard.compress(RECORD), zstandard.compress(RECORD[:-1])
     (tmp_path / "cut.warc.zst").write_bytes(good + bad + good + good[:-3])
     (tmp_path / "other.warc.zst").write_bytes(b"plain text")
-    files = spark.read.format("binaryFile").load(str(tmp_path))
+    files = find_archives(spark, str(tmp_path))
     assert_rows(
         read_archives(files).select("offset", "error"),
         [
@@ -101,6 +101,23 @@ def test_damage_is_reported_or_fails_the_job(spark, tmp_path):
         read_archives(files.select("path"), strict=True).collect()
 
 
+def test_a_record_that_inflates_too_far_is_reported_and_the_next_is_read(spark, tmp_path):
+    good, swollen = zstandard.compress(RECORD), zstandard.compress(bytes(100 << 20))
+    (tmp_path / "swollen.warc.zst").write_bytes(swollen + good)
+    found = read_archives(find_archives(spark, str(tmp_path)), max_record_bytes=len(RECORD))
+    assert_rows(found.select("offset", "error"), [(0, "the record is too large"), (len(swollen), None)])
+
+
+def test_one_task_fills_several_archives_in_a_folder_that_only_spark_can_open(spark, tmp_path):
+    session, chance = spark.newSession(), random.Random(1)
+    session.conf.set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    rows = [(page_id, None, prose(chance, 100), "") for page_id in range(600)]
+    write_archives(frame(session, PAGES, rows).coalesce(1), "viewfs://archives/crawl", archive_bytes=100_000)
+    archives = find_archives(session, "viewfs://archives/crawl")
+    assert archives.count() > 2
+    assert_rows(read_archives(archives, strict=True).select("payload"), [(row[2].encode(),) for row in rows])
+
+
 def test_no_rows(spark, tmp_path):
     assert read_archives(write_archives(frame(spark, PAGES, []), str(tmp_path))).collect() == []
     assert read_archives(frame(spark, "path string", [(None,)])).collect() == []
