@@ -181,12 +181,11 @@ def migrate_term_links(
     config: MigrationConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Write every node's links to its categories, degrees, classes and majors, and return them by name."""
-    store, key = open_target(spark, target), "term_taxonomy_id"
-    vocabulary, links = build_taxonomies(Site(spark, source, config))
-    load_tables(store, {RELATIONSHIPS: links})
-    links = store.read(RELATIONSHIPS)
-    named = salted_join(links, under_target_names(vocabulary, config), key, hot_keys(links, key))
-    return named.selectExpr("object_id", "taxonomy", "source_tid", "name", key)
+    store, shown = open_target(spark, target), ("object_id", "taxonomy", "source_tid", "name", "term_taxonomy_id")
+    _, links = build_taxonomies(Site(spark, source, config))
+    named = checkpoint(under_target_names(links, config).selectExpr(*shown))
+    load_tables(store, {RELATIONSHIPS: named})
+    return named
 
 
 def recount_terms(
