@@ -8,7 +8,7 @@ from rehome.audits.integrity import (
     find_version_drift,
     lookup_single_parent,
 )
-from rehome.audits.keys import discover_source_keys
+from rehome.audits.keys import discover_source_keys, discover_source_references
 from rehome.audits.markup import find_empty_markup
 from rehome.audits.profiles import (
     approx_body_size_quantiles,
@@ -33,6 +33,7 @@ __all__ = [
     "audit_unknown_codes",
     "compare_name_collations",
     "discover_source_keys",
+    "discover_source_references",
     "filter_spam_terms",
     "find_empty_markup",
     "find_key_violations",

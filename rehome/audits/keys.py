@@ -1,9 +1,11 @@
-"""The keys that the source tables really have, which the migration otherwise takes on trust."""
+"""The keys and references that the source tables really have, which the migration otherwise takes on trust."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from rehome.operators.inclusions import inclusions
 from rehome.operators.mutations import literal_rows
 from rehome.operators.uniqueness import minimal_keys
 from rehome.runtime import concurrently
@@ -28,3 +30,24 @@ def discover_source_keys(spark: SparkSession, source: Location, tables: Sequence
         for key in discovery.keys
     ]
     return literal_rows(spark, ["source_table", "key_columns", "null_rows", "repeated_rows"], rows)
+
+
+def discover_source_references(spark: SparkSession, source: Location, min_percent: int = 90) -> DataFrame:
+    """Find the integer columns of the source that point at another column, since the source enforces no reference.
+
+    A ``parent`` must hold ``min_percent`` of its ``child``'s distinct values, and itself have so many distinct values
+    in a hundred non-null rows. ``missing_values`` and ``missing_rows`` are what an inner join of the two would lose of
+    the child, and ``unused_values`` what it would lose of the parent. Dense ids hold one another by accident, so a
+    child's parents have a ``rank``: by the fewest values that only one side has, then by name.
+    """
+    site = Site(spark, source)
+    integers = {
+        table.name: site[table].select(*[name for name, kind in table.columns.items() if kind in ("int", "bigint")])
+        for table in SOURCE_TABLES
+    }
+    holds_child = 100 * F.col("shared_values") >= min_percent * F.expr("shared_values + missing_values")
+    is_key = 100 * F.col("parent_values") >= min_percent * F.col("parent_rows")
+    found = inclusions(integers).where(holds_child & is_key)
+    found = found.withColumn("unused_values", F.expr("parent_values - shared_values"))
+    closest_first = Window.partitionBy("child").orderBy(F.expr("missing_values + unused_values"), "parent")
+    return found.withColumn("rank", F.row_number().over(closest_first)).drop("parent_values", "parent_rows")
