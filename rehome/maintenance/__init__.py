@@ -6,9 +6,11 @@ changed, a stopped job loses nothing, and running a job twice leaves the same ta
 
 from rehome.maintenance.batches import apply_change_files, apply_changes_once
 from rehome.maintenance.catch_up import catch_up_site
+from rehome.maintenance.change_files import write_change_files
 from rehome.maintenance.in_place import maintain_target_in_place
 from rehome.maintenance.posts import drop_stranded_rows, expire_posts, purge_attributes, strip_empty_markup, sync_posts
 from rehome.maintenance.ranges import find_changed_ranges, record_source_digests
+from rehome.maintenance.reverting import revert_batch
 from rehome.maintenance.terms import (
     add_missing_terms,
     merge_duplicate_terms,
@@ -35,7 +37,9 @@ __all__ = [
     "remap_stored_links",
     "resolve_index_words",
     "retag_as_category",
+    "revert_batch",
     "strip_empty_markup",
     "sync_posts",
     "upsert_terms",
+    "write_change_files",
 ]

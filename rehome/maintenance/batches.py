@@ -6,6 +6,7 @@ step, so delivering it again, from any session, changes nothing.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from rehome.maintenance.terms import link_remapping
 from rehome.operators.changes import ACTION_COUNTS, Changes, deletes, inserts, updates, upserts
 from rehome.operators.keys import require_unique
 from rehome.operators.reshape import union_batches
+from rehome.operators.undo import notes_table, undo_notes
 from rehome.plans.attributes import DEADLINE, latest_fields
 from rehome.plans.categories import build_categories
 from rehome.plans.labels import STAGED_KEYS
@@ -45,27 +47,46 @@ class Batch(NamedTuple):
     changes: Callable[[Editor], Mapping[Table, DataFrame]]
 
 
-def apply_batch(editor: Editor, batch: Batch) -> None:
-    """Apply and log a batch, unless the target has already had it. Its changes are then not even computed."""
+def apply_batch(editor: Editor, batch: Batch, reversible: bool = False) -> None:
+    """Apply and log a batch, unless the target has already had it. Its changes are then not even computed.
+
+    A ``reversible`` batch also stores, in the same step, what ``revert_batch`` needs to take it back.
+    """
+
+    def noted(changes: Changes) -> Changes:
+        table, notes = notes_table(changes.table), undo_notes(editor.read_or_empty(changes.table), changes)
+        return editor.record(table, inserts(editor.fit(table, notes.withColumn("undo_batch", F.lit(batch.name)))))
+
     if not editor.has_applied(batch.name):
         planned = batch.changes(editor)
         parts = concurrently(editor.spark, lambda table: editor.record(table, planned[table]), planned)
-        if parts:
-            lines = union_batches(map(_log_lines, parts)).withColumn("batch", F.lit(batch.name))
-            parts.append(editor.record(CHANGE_LOG, inserts(editor.fit(CHANGE_LOG, lines))))
-        editor.apply(*parts, name=batch.name)
+        records = [partial(logged, editor, batch.name, parts)] if parts else []
+        records += [partial(noted, part) for part in parts if reversible and (part.inserted or part.displaced)]
+        editor.apply(*parts, *concurrently(editor.spark, call, records), name=batch.name)
 
 
-def apply_batches(spark: SparkSession, target: Location, batches: Sequence[Batch]) -> DataFrame:
+def logged(editor: Editor, name: str, parts: Sequence[Changes]) -> Changes:
+    """What the change log gains from a batch."""
+    lines = union_batches(map(_log_lines, parts)).withColumn("batch", F.lit(name))
+    return editor.record(CHANGE_LOG, inserts(editor.fit(CHANGE_LOG, lines)))
+
+
+def apply_batches(
+    spark: SparkSession, target: Location, batches: Sequence[Batch], reversible: bool = False
+) -> DataFrame:
     """Apply batches in order, and return their lines of the change log, whichever run wrote them."""
     editor = open_editor(spark, target)
     for batch in batches:
-        apply_batch(editor, batch)
+        apply_batch(editor, batch, reversible)
     return editor.read_or_empty(CHANGE_LOG).where(F.col("batch").isin([batch.name for batch in batches]))
 
 
 def apply_changes_once(
-    spark: SparkSession, source: Location, target: Location, config: MigrationConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    source: Location,
+    target: Location,
+    config: MigrationConfig = DEFAULT_CONFIG,
+    reversible: bool = False,
 ) -> DataFrame:
     """Finish a live target in five batches, writing only what changes, and count the rows changed under each id.
 
@@ -94,7 +115,8 @@ def apply_changes_once(
         return {RELATIONSHIPS: link_remapping(editor.read(RELATIONSHIPS), site[STANDING_TERMS])}
 
     steps = (replace_terms, append_deadlines, cut_deadlines, purge_labels, remap_links)
-    log = apply_batches(spark, editor, list(map(Batch, ("replace", "append", "cut", "purge", "remap"), steps)))
+    batches = list(map(Batch, ("replace", "append", "cut", "purge", "remap"), steps))
+    log = apply_batches(spark, editor, batches, reversible)
     held = union_batches(
         editor.read(table).selectExpr(f"'{table.name}' AS target_table", f"{table.key[0]} AS id")
         for table in (TERMS, POSTMETA, RELATIONSHIPS)
@@ -103,7 +125,7 @@ def apply_changes_once(
     return counted.selectExpr("batch", "id", *ACTION_COUNTS, "coalesce(count, 0) AS final_rows")
 
 
-def apply_change_files(spark: SparkSession, feed: str, target: Location) -> DataFrame:
+def apply_change_files(spark: SparkSession, feed: str, target: Location, reversible: bool = False) -> DataFrame:
     """Apply the batches that have arrived in a folder, in the order of their names, and return their change log.
 
     A batch is ``<feed>/<name>`` and counts once it holds a ``_SUCCESS`` file. For each target table that it changes, it
@@ -117,7 +139,8 @@ def apply_change_files(spark: SparkSession, feed: str, target: Location) -> Data
 
     files = FileSystem(spark, str(feed))
     names = sorted(name for name in files.children(str(feed)) if files.exists(f"{feed}/{name}/_SUCCESS"))
-    return apply_batches(spark, target, [Batch(name, partial(changes, f"{feed}/{name}")) for name in names])
+    batches = [Batch(name, partial(changes, f"{feed}/{name}")) for name in names]
+    return apply_batches(spark, target, batches, reversible)
 
 
 def requested_changes(editor: Editor, table: Table, requests: DataFrame) -> DataFrame:

@@ -26,9 +26,14 @@ SHA256_BYTES = 32
 DIGEST = {"row_count": "bigint", "first_sum": "decimal(31,0)", "second_sum": "decimal(31,0)"}
 
 
+def key_text(*columns: Column | str) -> Column:
+    """Some named values as one text that is never null. Two nulls are alike, and a null differs from every value."""
+    return F.to_json(F.struct(*columns), EXACT_TIMES)
+
+
 def row_digest(*columns: Column | str) -> Column:
-    """The SHA-256 of some named values. Two nulls are alike, and a null differs from every value."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), EXACT_TIMES), 256))
+    """The SHA-256 of some named values, which are told apart as in ``key_text``."""
+    return F.unhex(F.sha2(key_text(*columns), 256))
 
 
 def shortened(value: Column, kind: str) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rehome.operators.skew import checkpoint_with_hot_keys, salted_join
+
 # The filter is a table of at most this many 64-bit words, whatever the number of keys.
 MAX_FILTER_WORDS = 1 << 22
 
@@ -35,6 +37,12 @@ def among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return prefilter(rows, key, wanted, wanted.count()).join(wanted.select(key), key, "left_semi").select(*rows.columns)
 
 
+def join_few(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join to a stored ``lookup`` that few of the rows match. Those are set aside first, and hot keys salted."""
+    suspects, hot = checkpoint_with_hot_keys(prefilter(rows, key, lookup, lookup.count()), key)
+    return salted_join(suspects, lookup, key, hot)
+
+
 def id_spans(ids: DataFrame, key: str) -> list[tuple[int, int]]:
     """The first and last of at most ``MAX_SPANS`` disjoint stretches that hold all the integers in a column."""
     low, high = ids.agg(F.min(key), F.max(key)).first()

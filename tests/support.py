@@ -36,10 +36,12 @@ NEED_MORE_THAN_A_SITE = (
     "purge_attributes",
     "remap_stored_links",
     "restore_target",
+    "revert_batch",
     "roll_back_migration",
     "stage_site",
     "switch_back",
     "switch_site",
+    "write_change_files",
 )
 
 ARROW_TYPES = {
