@@ -89,7 +89,7 @@ def write_archives(
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``length`` and ``content`` of every archive under a folder. Content is read only where it is used."""
+    """The ``path``, ``length`` and ``content`` of every archive under a folder. Content is read only if it is used."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     return files.select("path", "length", "content")
 

@@ -19,6 +19,42 @@ class Kind:
     check: str = "NULL"
 
 
+# The gazetteers: common given names, mail providers, mailboxes of roles, and how card numbers, phone numbers,
+# access keys and addresses that identify no one begin.
+GIVEN_NAMES = """Abdullah Ahmed Aisha Alejandro Alexander Alice Amanda Andrea Andreas Andrew Angela Anthony Antonio
+Ashley Barbara Benjamin Brian Brigitte Camille Carlos Carmen Caroline Catherine Charles Charlotte Christian Christine
+Christopher Claire Claudia Cristina Daniel David Deborah Diego Dmitri Donald Edward Elizabeth Emily Fatima Fernando
+Francesca Francisco François Gabriel George Giovanni Giuseppe Hannah Hans Hassan Hiroshi Ibrahim Isabel Isabelle Jacob
+Jacques James Jane Jason Javier Jeffrey Jennifer Jessica John Jonathan Jorge José Joseph Joshua Juan Julia Jürgen Karen
+Katharina Kenneth Kevin Kimberly Klaus Laura Linda Lucía Lukas Manuel Margaret Maria Marie Mary Matthew Mehmet Melissa
+Michael Michelle Miguel Mohammed Monika Nancy Natalia Nathalie Nicholas Nicolas Nicole Olivia Pablo Patricia Patrick
+Paul Pedro Peter Philippe Pierre Priya Rachel Rafael Rahul Rebecca Richard Robert Sabine Samuel Sandra Sarah Sergei
+Sophie Stefan Stephanie Stephen Steven Susan Sylvie Thomas Timothy Ursula Victoria William Wolfgang Yusuf""".split()
+MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton yahoo yandex".split()
+ROLE_MAILBOXES = "admin contact info no-reply noreply postmaster sales support webmaster".split()
+CARD_ISSUERS = "34 35 37 4 51 52 53 54 55 6011 62 65".split()
+DIALLING_CODES = "1 7 31 33 34 39 41 44 49 52 55 61 81 86 91".split()
+KEY_PREFIXES = "AIza AKIA ASIA gho_ ghp_ sk_ xoxb".split()
+UNROUTED_NETWORKS = r"0\. 10\. 127\. 169\.254\. 192\.168\. 255\.".split()
+
+# Words that announce each kind shortly before it, and words that announce a look-alike.
+CUES = {
+    "email": "contact e-?mail mailto write",
+    "ip": "address client host ip logged",
+    "card": "card mastercard payment visa",
+    "phone": "call fax mobile phone tel",
+    "local_phone": "call fax mobile phone tel",
+    "national_id": "security ssn taxpayer",
+    "secret": "api_?key bearer key passwd password pwd secret token",
+    "name": "dear name patient regards signed sincerely",
+}
+DISTRACTORS = "build checksum commit invoice isbn md5 order serial sha1 sha256 version".split()
+
+
+def _one_of(words: list[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
 DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 
 # Each digit from the right counts as itself or, in every second place, as the digit sum of its double.
@@ -43,6 +79,11 @@ BASE_KINDS = {
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", f"length({DIGITS}) BETWEEN 8 AND 15"),
 }
 
+# Two capitalised words, unless the first only leads up to a name, as in 'Dear Ada Quill' and 'Ask Mary Quill'.
+CAPITALISED = r"\p{Lu}\p{Ll}++"
+LEAD_IN = rf"{_one_of(CUES['name'].title().split())} |(?!{_one_of(GIVEN_NAMES)} )\S++ (?={_one_of(GIVEN_NAMES)} )"
+UNTITLED_NAME = rf"(?={CAPITALISED} \p{{Lu}})(?!(?:{LEAD_IN}){CAPITALISED} {CAPITALISED}){CAPITALISED} {CAPITALISED}"
+
 FURTHER_KINDS = {
     "local_phone": Kind(
         r"(?<![0-9A-Za-z+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])",
@@ -52,7 +93,7 @@ FURTHER_KINDS = {
     "national_id": Kind(
         r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         "[0-9]",
-        "span.value NOT RLIKE '^(000|666|9)|-00-|0000$'",
+        "nullif(span.value NOT RLIKE '^(000|666|9)|-00-|0000$', true)",
     ),
     "secret": Kind(
         r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{12,}+",
@@ -60,7 +101,7 @@ FURTHER_KINDS = {
         "nullif(span.value RLIKE '^(?:[A-Z0-9]{20}|[a-z]{2,4}_[A-Za-z0-9_]{20,})$', false)",
     ),
     "name": Kind(
-        r"(?<!\p{L})(?:(?:Mrs?|Ms|Dr|Prof)\.? \p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?|\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++)",
+        rf"(?<!\p{{L}})(?:(?:Mrs?|Ms|Dr|Prof)\.? {CAPITALISED}(?: {CAPITALISED})?|{UNTITLED_NAME})",
         r"\p{Lu}(?:\p{Ll}++|(?<=[MDP])(?:rs?|s|rof)\.) \p{Lu}",
         r"nullif(span.value RLIKE r'^(?:Mrs?|Ms|Dr|Prof)\.? ', false)",
     ),
@@ -68,35 +109,6 @@ FURTHER_KINDS = {
 
 KINDS = BASE_KINDS | FURTHER_KINDS
 
-# The gazetteers: common given names, mail providers, mailboxes of roles, and how card numbers, phone numbers,
-# access keys and addresses that identify no one begin.
-GIVEN_NAMES = """Ahmed Alice Andrew Barbara Carlos Carmen Charles Christopher Daniel David Elizabeth Emily Fatima
-François Hans James Jane Jennifer Jessica John José Joseph Juan Jürgen Karen Linda Margaret Maria Marie Mary Matthew
-Michael Mohammed Patricia Paul Peter Pierre Richard Robert Sarah Sophie Susan Thomas William Wolfgang""".split()
-MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton yahoo yandex".split()
-ROLE_MAILBOXES = "admin contact info no-reply noreply postmaster sales support webmaster".split()
-CARD_ISSUERS = "34 35 37 4 51 52 53 54 55 6011 62 65".split()
-DIALLING_CODES = "1 7 31 33 34 39 41 44 49 52 55 61 81 86 91".split()
-KEY_PREFIXES = "AIza AKIA ASIA gho_ ghp_ sk_ xoxb".split()
-UNROUTED_NETWORKS = r"0\. 10\. 127\. 169\.254\. 192\.168\. 255\.".split()
-
-# Words that announce each kind shortly before it, and words that announce a look-alike.
-CUES = {
-    "email": "contact e-?mail mailto write",
-    "ip": "address client host ip logged",
-    "card": "card mastercard payment visa",
-    "phone": "call fax mobile phone tel",
-    "local_phone": "call fax mobile phone tel",
-    "national_id": "security ssn taxpayer",
-    "secret": "api_?key bearer key passwd password pwd secret token",
-    "name": "dear name patient regards signed sincerely",
-}
-DISTRACTORS = "build checksum commit invoice isbn md5 order serial sha1 sha256 version".split()
-
-
-def _one_of(words: list[str]) -> str:
-    return f"(?:{'|'.join(words)})"
-
 
 def _announced_by(words: list[str]) -> str:
     return rf"span.before RLIKE r'(?i)(?<!\p{{L}}){_one_of(words)}(?:\W+(?:at|is|me|no|number|on|to|us)){{0,2}}\W*$'"
@@ -125,6 +137,8 @@ _IMPERSONAL = {
 # A labeler votes 1 for personal data and -1 against, or abstains with 0.
 LABELERS = {
     "regex_form": "CASE well_formed WHEN true THEN 1 WHEN false THEN -1 ELSE 0 END",
+    # Most numbers of this layout are possible ids, so the vote must not share the reliability of the strict checks.
+    "regex_layout": "int(span.kind = 'national_id' AND well_formed IS NULL)",
     "gazetteer_listed": f"if({_by_kind(_LISTED)}, 1, 0)",
     "gazetteer_impersonal": f"if({_by_kind(_IMPERSONAL)}, -1, 0)",
     "context_cue": f"if({_by_kind({kind: _announced_by(cues.split()) for kind, cues in CUES.items()})}, 1, 0)",

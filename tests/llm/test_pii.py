@@ -21,6 +21,7 @@ TEXTS = {
     "SSN: 123-45-6789, ISBN 123-45-6789": "SSN: [NATIONAL_ID], ISBN 123-45-6789",
     "password=3f9a0c77be12d4 in commit 3f9a0c77be12d4": "password=[SECRET] in commit 3f9a0c77be12d4",
     "ask Dr. Quill or Mary Tamsin about Plain Words": "ask [NAME] or [NAME] about Plain Words",
+    "Dear Oriel Quill, yes. Ask Mary Tamsin": "Dear [NAME], yes. Ask [NAME]",
     "root@203.0.113.7 in version 2.0 of 1999": "[EMAIL] in version 2.0 of 1999",
 }
 
