@@ -30,7 +30,8 @@ def inclusions(tables: Mapping[str, DataFrame]) -> DataFrame:
         pairs = ", ".join(f"{names.index(f'{table}.{name}')}, bigint(`{name}`)" for name in rows.columns)
         return rows.selectExpr(f"stack({len(rows.columns)}, {pairs}) AS (child, value)").dropna()
 
-    uses = union_batches(cells(*named) for named in tables.items() if named[1].columns).groupBy("value", "child").count()
+    stacked = union_batches(cells(table, rows) for table, rows in tables.items() if rows.columns)
+    uses = stacked.groupBy("value", "child").count()
     holders = uses.groupBy("value").agg(
         F.expr("bit_or(shiftleft(1L, child)) AS holders"), F.expr("collect_list(struct(child, count)) AS uses")
     )
