@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.text import fold
 from rehome.operators.keys import key_violations
-from rehome.operators.lookups import decode_or_null, lookup_scalar
+from rehome.operators.lookups import lookup_scalar
 from rehome.operators.reshape import union_batches
 from rehome.operators.skew import salted_join
 from rehome.operators.versions import latest_of_few
 from rehome.plans.categories import imported_terms
-from rehome.plans.labels import MAJOR_VALUE, coded_majors, degree_words
+from rehome.plans.labels import coded_majors, degree_words, with_major_label
 from rehome.plans.posts import migrated_nodes, post_nodes, with_address
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
@@ -57,7 +57,7 @@ def find_key_violations(spark: SparkSession, source: Location, config: Migration
     site = Site(spark, source, config)
     aliases = key_violations(site[ALIASES].dropna().distinct(), ["src"]).join(with_address(post_nodes(site)), "src")
     parents = key_violations(site[HIERARCHY].distinct(), ["tid"]).join(imported_terms(site), "tid", "left_semi")
-    listed = decode_or_null(site[MAJOR_VALUES], MAJOR_VALUE, site.major_codes()).groupBy("nid", "vid", "label")
+    listed = with_major_label(site, site[MAJOR_VALUES]).groupBy("nid", "vid", "label")
     latest = latest_of_few(listed.agg(F.expr("count(label) AS copies")), "nid", "vid")
     majors = latest.where("copies > 1")
     return union_batches(

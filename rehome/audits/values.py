@@ -1,10 +1,12 @@
 """Field values that cannot be read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
-from rehome.functions.values import parse_amount, parse_date, parse_flag
+from rehome.functions.values import parse_amount, parse_code, parse_date, parse_flag
 from rehome.operators.lookups import decode_or_null
 from rehome.operators.versions import max_per_key
 from rehome.plans.attributes import AMOUNT, DEADLINE, EXPIRY, GPA, NEED, OWN_AWARD, latest_fields
@@ -55,9 +57,9 @@ def validate_attributes(spark: SparkSession, source: Location, target: Location
     return checked.selectExpr("nid", *TYPED_FIELDS, "array_join(sort_array(map_keys(bad)), ',') AS bad_fields")
 
 
-def _unknown_values(rows: DataFrame, codebook: DataFrame, field: str) -> DataFrame:
+def _unknown_values(rows: DataFrame, codebook: DataFrame, field: str, hot: Sequence = ()) -> DataFrame:
     unknown = (
-        decode_or_null(rows, "raw_value", codebook)
+        decode_or_null(rows, "raw_value", codebook, hot)
         .where("raw_value IS NOT NULL AND label IS NULL")
         .groupBy("nid", "raw_value")
         .agg(F.expr("count(1) AS copies"), F.expr("max(vid) AS vid"))
@@ -80,6 +82,7 @@ def audit_unknown_codes(spark: SparkSession, source: Location, config: Migration
     site = Site(spark, source, config)
     classes = site[CLASS_VALUES].withColumnRenamed(CLASS_VALUE, "raw_value")
     majors = site[MAJOR_VALUES].withColumnRenamed(MAJOR_VALUE, "raw_value")
+    hot = [] if site.has_few_majors else site.hot_keys_in(majors, parse_code("raw_value"), MAJOR_VALUES)
     return _unknown_values(classes, site.class_codes(), "class").unionByName(
-        _unknown_values(majors, site.major_codes(), "major")
+        _unknown_values(majors, site.major_codes(), "major", hot)
     )

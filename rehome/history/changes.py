@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.operators.lookups import decode_or_null
 from rehome.operators.sequences import in_sequence
 from rehome.plans.attributes import FIELD_NAMES
-from rehome.plans.labels import MAJOR_VALUE
+from rehome.plans.labels import with_major_label
 from rehome.sources.locations import Location
 from rehome.sources.site import Site
 from rehome.sources.tables import FIELDS, MAJOR_VALUES
@@ -37,7 +36,7 @@ def major_change_log(spark: SparkSession, source: Location) -> DataFrame:
     version order gives the majors of its latest version.
     """
     site = Site(spark, source)
-    decoded = decode_or_null(site[MAJOR_VALUES], MAJOR_VALUE, site.major_codes())
+    decoded = with_major_label(site, site[MAJOR_VALUES])
     # A set holds labels of the codebook only, however many rows its version has.
     sets = decoded.groupBy("nid", "vid").agg(F.expr("collect_set(label) AS majors"))
     versions = in_sequence(sets, "nid", "vid", site.hot_keys(MAJOR_VALUES, "nid"), previous=["majors"])

@@ -10,15 +10,20 @@ from rehome.functions.values import parse_code
 from rehome.operators.skew import salted_join
 
 
-def decode_or_null(df: DataFrame, column: str, codebook: DataFrame) -> DataFrame:
-    """Add the ``code`` that a text column spells and its ``label`` in the codebook, null if it has none."""
-    return df.withColumn("code", parse_code(column)).join(codebook, "code", "left")
+def decode_or_null(df: DataFrame, column: str, codebook: DataFrame, hot: Sequence = ()) -> DataFrame:
+    """Add the ``code`` that a text column spells and its ``label`` in the codebook, null if it has none.
+
+    ``hot`` holds the codes that dominate the rows, with null for the texts that spell none.
+    """
+    return salted_join(df.withColumn("code", parse_code(column)), codebook, "code", hot, "left")
 
 
-def decode_or_keep(df: DataFrame, column: str, codebook: DataFrame, default: str | None = None) -> DataFrame:
+def decode_or_keep(
+    df: DataFrame, column: str, codebook: DataFrame, default: str | None = None, hot: Sequence = ()
+) -> DataFrame:
     """Like ``decode_or_null``, but a value without a label takes ``default``, or else is its own label."""
     fallback = column if default is None else F.when(F.isnotnull(column), default)
-    return decode_or_null(df, column, codebook).withColumn("label", F.coalesce("label", fallback))
+    return decode_or_null(df, column, codebook, hot).withColumn("label", F.coalesce("label", fallback))
 
 
 def keep_referenced(df: DataFrame, usage: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:

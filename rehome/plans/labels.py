@@ -10,6 +10,7 @@ from rehome.functions.text import fold
 from rehome.functions.values import parse_code, translate
 from rehome.operators.lookups import decode_or_keep, decode_or_null
 from rehome.operators.reshape import union_batches
+from rehome.operators.skew import hot_keys
 from rehome.operators.versions import latest_choices, latest_labels, latest_values, latest_version
 from rehome.schema import Table
 from rehome.sources.site import Site
@@ -55,21 +56,30 @@ def latest_copies(site: Site, table: Table, value: str) -> DataFrame:
     return latest_version(counted.where(f"{value} IS NOT NULL"), "nid", "vid", history=site[table])
 
 
+def with_major_label(site: Site, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """Add the ``code`` and ``label`` of each row's major. Under a large codebook, popular codes are spread over tasks.
+
+    A value that is no code has no label. With ``keep_unknown``, it is its own label, or as configured.
+    """
+    hot = [] if site.has_few_majors else hot_keys(rows, parse_code(MAJOR_VALUE))
+    if keep_unknown:
+        return decode_or_keep(rows, MAJOR_VALUE, site.major_codes(), site.config.unknown_major, hot)
+    return decode_or_null(rows, MAJOR_VALUE, site.major_codes(), hot)
+
+
 def coded_majors(site: Site, column: str = "label", others: str | None = None) -> DataFrame:
     """Each ``nid`` with the distinct labels, or codes, that its latest version takes from the codebook.
 
     A value that is no code gives no row, or the label ``others``.
     """
-    decoded = decode_or_null(site[MAJOR_VALUES], MAJOR_VALUE, site.major_codes())
+    decoded = with_major_label(site, site[MAJOR_VALUES])
     choice = F.when(F.isnotnull("label"), F.col(column)).when(F.isnotnull(MAJOR_VALUE), others)
     return latest_choices(decoded.withColumn(column, choice), "nid", "vid", column).dropna().drop("vid")
 
 
 def major_labels(site: Site) -> DataFrame:
     """``(nid, label)`` for all latest major values; one that is no code is its own label, or as configured."""
-    values = latest_major_values(site)
-    decoded = decode_or_keep(values, MAJOR_VALUE, site.major_codes(), site.config.unknown_major)
-    return decoded.selectExpr("nid", "label")
+    return with_major_label(site, latest_major_values(site), keep_unknown=True).selectExpr("nid", "label")
 
 
 def term_key(label: Column | str, config: MigrationConfig) -> Column:

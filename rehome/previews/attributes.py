@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.values import truncate_date_text
-from rehome.operators.lookups import decode_or_keep, decode_or_null
+from rehome.operators.lookups import decode_or_null
 from rehome.operators.mutations import delete_where, update_where
 from rehome.operators.reshape import union_batches, unpivot_attributes
 from rehome.operators.versions import latest_version
 from rehome.plans.attributes import DEADLINE, EXPIRY, FIELD_NAMES, FLAG_FIELDS, build_attributes
-from rehome.plans.labels import CLASS_VALUE, MAJOR_VALUE, STAGED_KEYS, degree_words
+from rehome.plans.labels import CLASS_VALUE, MAJOR_VALUE, STAGED_KEYS, degree_words, with_major_label
 from rehome.sources.locations import Location, open_folder
 from rehome.sources.site import Site
 from rehome.sources.tables import CLASS_VALUES, FIELDS, MAJOR_VALUES, POSTMETA, SEARCH_INDEX
@@ -55,7 +55,7 @@ def decoded_classes(spark: SparkSession, source: Location, config: MigrationConf
 def decoded_majors(spark: SparkSession, source: Location) -> DataFrame:
     """Show every major value with its label, which is the value itself where that is no known code."""
     site = Site(spark, source)
-    return decode_or_keep(site[MAJOR_VALUES], MAJOR_VALUE, site.major_codes()).drop("code")
+    return with_major_label(site, site[MAJOR_VALUES], keep_unknown=True).drop("code")
 
 
 def latest_major_rows(spark: SparkSession, source: Location) -> DataFrame:
@@ -83,8 +83,7 @@ def stated_majors(spark: SparkSession, source: Location) -> DataFrame:
 
 def major_attributes(spark: SparkSession, source: Location, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Show the latest majors as decoded key/value rows, before they become links."""
-    codebook = Site(spark, source).major_codes()
-    decoded = decode_or_keep(stated_majors(spark, source), MAJOR_VALUE, codebook, config.unknown_major)
+    decoded = with_major_label(Site(spark, source, config), stated_majors(spark, source), keep_unknown=True)
     return _staged(decoded, "major", "label")
 
 

@@ -1,5 +1,7 @@
 """The old site as one run of a job sees it."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +53,17 @@ class Site:
         standings = list(self.config.class_standings.items())
         return F.broadcast(literal_rows(self.spark, list(MAJOR_CODES.columns), standings))
 
+    @cached_property
+    def has_few_majors(self) -> bool:
+        """Whether the codebook of majors is small enough to broadcast."""
+        size = self.source.stored_bytes(MAJOR_CODES)
+        if size is None:
+            size = self[MAJOR_CODES].selectExpr("coalesce(sum(8 + octet_length(label)), 0)").collect()[0][0]
+        return size <= SMALL_TABLE_BYTES
+
     def major_codes(self) -> DataFrame:
         """The codebook of majors: broadcast if it is small, otherwise left to a shuffle join."""
-        codebook, size = self[MAJOR_CODES], self.source.stored_bytes(MAJOR_CODES)
-        if size is None:
-            size = codebook.selectExpr("coalesce(sum(8 + octet_length(label)), 0)").collect()[0][0]
-        return F.broadcast(codebook) if size <= SMALL_TABLE_BYTES else codebook
+        return F.broadcast(self[MAJOR_CODES]) if self.has_few_majors else self[MAJOR_CODES]
 
     def hot_keys(self, table: Table, key: Column | str) -> list:
         """The values of a column or expression that hold too many of the table's rows for one task."""

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rehome.config import DEFAULT_CONFIG, MigrationConfig
 from rehome.functions.text import strip_fragments
 from rehome.functions.values import truncate_date_text
-from rehome.operators.lookups import decode_or_null
 from rehome.operators.reshape import conform_schema
 from rehome.operators.versions import latest_choices, latest_of_few, latest_record
 from rehome.plans.attributes import AMOUNT, DEADLINE, FIELD_NAMES, GPA, as_attributes
-from rehome.plans.labels import MAJOR_VALUE
+from rehome.plans.labels import with_major_label
 from rehome.plans.posts import migrated_nodes, post_status
 from rehome.schema import Table, columns
 from rehome.sources.locations import Location
@@ -113,11 +112,9 @@ def stream_major_links(
     Rows of one version add up. A higher version replaces the whole set, even if it names no known major.
     """
     site = Site(spark, source)
-    codebook = site.major_codes()
 
     def decoded(values: DataFrame) -> DataFrame:
-        links = decode_or_null(values, MAJOR_VALUE, codebook).withColumnRenamed("nid", "object_id")
-        return _newest_links(links)
+        return _newest_links(with_major_label(site, values).withColumnRenamed("nid", "object_id"))
 
     follower = Follower(site, feed, target, LIVE_MAJORS)
     return follower.run(follower.stream(MAJOR_VALUES), decoded)

@@ -173,3 +173,12 @@ def test_strict_lookup_fails_only_on_an_ambiguous_key_in_use(spark):
     assert_rows(found, [(1, 1, "a"), (3, 0, None)])
     with pytest.raises(SparkRuntimeException, match="several values"):
         lookups.lookup_scalar(frame(spark, "id bigint", [(2,)]), lookup, "id", "value", strict=True).collect()
+
+
+@pytest.mark.parametrize("popular", ["7", "no code"])
+def test_a_popular_value_is_decoded_by_many_tasks(spark, lopsided, popular):
+    values = lopsided.selectExpr("id", f"if(key = 7, '{popular}', string(key)) AS value")
+    codebook = spark.range(500).selectExpr("id AS code", "'label ' || id AS label")
+    spread = lookups.decode_or_keep(values, "value", codebook, hot=hot_keys(values, F.col("value").try_cast("bigint")))
+    assert_rows(spread, lookups.decode_or_keep(values, "value", codebook))
+    assert spread.groupBy(F.spark_partition_id()).agg(F.count("label").alias("n")).agg(F.max("n")).first()[0] < 10_000
