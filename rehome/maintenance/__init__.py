@@ -10,6 +10,7 @@ from rehome.maintenance.change_files import write_change_files
 from rehome.maintenance.in_place import maintain_target_in_place
 from rehome.maintenance.posts import drop_stranded_rows, expire_posts, purge_attributes, strip_empty_markup, sync_posts
 from rehome.maintenance.ranges import find_changed_ranges, record_source_digests
+from rehome.maintenance.releases import refresh_release
 from rehome.maintenance.reverting import revert_batch
 from rehome.maintenance.terms import (
     add_missing_terms,
@@ -33,6 +34,7 @@ __all__ = [
     "merge_duplicate_terms",
     "purge_attributes",
     "record_source_digests",
+    "refresh_release",
     "remap_link_ids",
     "remap_stored_links",
     "resolve_index_words",

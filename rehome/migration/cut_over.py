@@ -33,7 +33,9 @@ class IncompleteSiteError(RuntimeError):
     """The tables that were to go live are not all there, or no longer as they were staged."""
 
 
-class _Release:
+class Release:
+    """The three sites of a cut-over: the live one in the ``store``, the ``staged`` and the ``retired``."""
+
     def __init__(self, store: Store, name: str):
         self.store, self.staged, self.retired = store, Shadow(store, name), Shadow(store, f"before_{name}")
 
@@ -43,6 +45,11 @@ class _Release:
     def switch(self, incoming: Shadow, outgoing: Shadow) -> None:
         self.store.switch([Swap(table, incoming.stored(table), outgoing.stored(table)) for table in TARGET_TABLES])
 
+    def seal(self) -> None:
+        """Record what the staged tables hold. They may go live only for as long as they still do."""
+        live = measure_tables(self.store).selectExpr("target_table", *[f"{size} AS live_{size}" for size in SIZES])
+        self.staged.replace(MANIFEST, checkpoint(measure_tables(self.staged).join(live, "target_table")).coalesce(1))
+
     def as_staged(self) -> DataFrame:
         sizes = [f"live_{size} AS {size}" for size in SIZES]
         return self.staged.read(MANIFEST).selectExpr("target_table", "'staged' AS phase", *sizes)
@@ -59,7 +66,7 @@ def stage_site(
 
     Staging a release again replaces it, until it has gone live. A live table that does not exist is created empty.
     """
-    sites = _Release(open_store(spark, target), release)
+    sites = Release(open_store(spark, target), release)
     store, staged = sites.store, sites.staged
     if sites.has_gone_live():
         raise ValueError(f"the release {release} has already gone live; give the next one another name")
@@ -73,8 +80,7 @@ def stage_site(
     staged.truncate(MANIFEST)
     concurrently(spark, prepare, TARGET_TABLES)
     migrate_site(spark, source, staged, config)
-    live = measure_tables(store).selectExpr("target_table", *[f"{size} AS live_{size}" for size in SIZES])
-    staged.replace(MANIFEST, checkpoint(measure_tables(staged).join(live, "target_table")).coalesce(1))
+    sites.seal()
     return sites.as_staged()
 
 
@@ -83,7 +89,7 @@ def switch_site(spark: SparkSession, target: Location, release: str = FIRST_RELE
 
     A release that is unfinished, has been changed since or repeats a key is refused. One that has gone live stays so.
     """
-    sites = _Release(open_store(spark, target), release)
+    sites = Release(open_store(spark, target), release)
     if not sites.has_gone_live():
         staged = sites.staged
         if not all(map(staged.exists, TARGET_TABLES)) or staged.read_or_empty(MANIFEST).isEmpty():
@@ -101,7 +107,7 @@ def switch_back(spark: SparkSession, target: Location, release: str = FIRST_RELE
 
     The tables that were live become the staged ones of that release, with whatever has been written to them since.
     """
-    sites = _Release(open_store(spark, target), release)
+    sites = Release(open_store(spark, target), release)
     if sites.has_gone_live():
         if not all(map(sites.retired.exists, TARGET_TABLES)):
             raise IncompleteSiteError(f"some tables of the site before the release {release} are gone")
@@ -123,7 +129,7 @@ def cut_over_site(
     'staged' is what readers find once the new site is stored, 'switched' what they find after the switch, and 'retired'
     the old site as it is kept. A release that has already gone live is only measured again.
     """
-    sites = _Release(open_store(spark, target), release)
+    sites = Release(open_store(spark, target), release)
     if sites.has_gone_live():
         log.warning("the release %s has already gone live, so the source is not migrated again", release)
     else:

@@ -1,22 +1,27 @@
 """A second set of tables beside a store's own."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from rehome.operators.changes import Changes
 from rehome.schema import Table
-from rehome.sources.base import Sink, Store
+from rehome.sources.base import Store, Swap
 
 
-class Shadow(Sink):
-    """The tables ``<name>__<label>`` of a store, under their plain names. They last as long as the store does."""
+class Shadow(Store):
+    """The tables ``<name>__<label>`` of a store, under their plain names. They last as long as the store does.
+
+    Any job can change them as it would the store's own tables. The names of their batches are kept apart too.
+    """
 
     def __init__(self, store: Store, label: str):
         if not re.fullmatch("[a-z0-9_]{1,32}", label):
             raise ValueError(f"{label!r} must be at most 32 lower-case letters, digits and underscores")
         super().__init__(store.spark)
-        self._store, self._label = store, label
+        self._store, self._label, self.keeps_versions = store, label, store.keeps_versions
 
     def stored(self, table: Table) -> Table:
         """The table under the name that it has in the store."""
@@ -31,6 +36,12 @@ class Shadow(Sink):
     def read(self, table: Table) -> DataFrame:
         return self._store.read(self.stored(table))
 
+    def read_repeatedly(self, table: Table) -> DataFrame:
+        return self._store.read_repeatedly(self.stored(table))
+
+    def read_among(self, table: Table, key: str, ids: DataFrame) -> DataFrame:
+        return self._store.read_among(self.stored(table), key, ids)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._store.replace(self.stored(table), rows)
 
@@ -42,3 +53,19 @@ class Shadow(Sink):
 
     def truncate(self, table: Table) -> None:
         self._store.truncate(self.stored(table))
+
+    def apply(self, batch: Sequence[Changes], name: str | None = None) -> None:
+        renamed = [changes._replace(table=self.stored(changes.table)) for changes in batch]
+        self._store.apply(renamed, None if name is None else self._batch_name(name))
+
+    def has_applied(self, name: str) -> bool:
+        return self._store.has_applied(self._batch_name(name))
+
+    def create_like(self, table: Table, model: Table) -> None:
+        self._store.create_like(self.stored(table), self.stored(model))
+
+    def switch(self, swaps: Sequence[Swap]) -> None:
+        self._store.switch([Swap(*map(self.stored, swap)) for swap in swaps])
+
+    def _batch_name(self, name: str) -> str:
+        return f"{name}__{self._label}"

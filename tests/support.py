@@ -34,6 +34,7 @@ NEED_MORE_THAN_A_SITE = (
     "merge_site_into_target",
     "migrate_into_existing_schema",
     "purge_attributes",
+    "refresh_release",
     "remap_stored_links",
     "restore_target",
     "revert_batch",
