@@ -1,8 +1,10 @@
 """Token counts without token ids: pieces are counted once for each distinct pre-token and joined to its uses."""
 
+from collections.abc import Mapping
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from rehome.llm.batches import Texts, lists_of, owners, per_text, share, struct_of
 from rehome.llm.expressions import text_or_empty
 from rehome.llm.sampling import draw
-from rehome.llm.tokenizing import TOKENIZING_BYTES, Vocabulary, pre_tokenize
+from rehome.llm.tokenizing import Vocabulary, pre_tokenize
 from rehome.runtime import checkpoint
 
 # The pre-tokens that are broadcast are at most so many and so long, and are picked from about so many documents.
@@ -18,7 +20,8 @@ COMMON_PRE_TOKENS, COMMON_BYTES, SAMPLED_DOCUMENTS = 250_000, 48, 10_000
 
 TALLY = "known bigint, rest array<struct<pre_token: binary, frequency: int>>"
 
-NO_COUNTS = pa.table({"pre_token": pa.array([], pa.binary()), "pieces": pa.array([], pa.int32())})
+# A slice is tallied in arrays of many times its size, so slices are kept small.
+TALLY_BYTES = 1 << 19
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, common_pre_tokens: int = COMMON_PRE_TOKENS) -> DataFrame:
@@ -33,8 +36,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_pre_tokens: int =
     vocabulary = share(docs.sparkSession, Vocabulary(tokenizer_path))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     common = _with_pieces(_commonest(texts, common_pre_tokens), vocabulary).toArrow()
+    counts = dict(zip(common["pre_token"].to_pylist(), common["pieces"].to_pylist(), strict=True))
 
-    tallies = checkpoint(_tally(texts, common).withColumn("row", F.monotonically_increasing_id()))
+    tallies = checkpoint(_tally(texts, counts).withColumn("row", F.monotonically_increasing_id()))
     rest = tallies.select("row", F.inline("rest"))
     counted = rest.join(_with_pieces(rest.select("pre_token").distinct(), vocabulary), "pre_token")
     sums = counted.groupBy("row").agg(F.expr("sum(bigint(frequency) * pieces) AS joined"))
@@ -43,21 +47,22 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_pre_tokens: int =
 
 def _commonest(texts: DataFrame, most: int) -> DataFrame:
     sampled = texts.where(draw("doc_id") * texts.count() < SAMPLED_DOCUMENTS)
-    seen = _tally(sampled, NO_COUNTS).select(F.explode("rest.pre_token").alias("pre_token"))
+    seen = _tally(sampled, {}).select(F.explode("rest.pre_token").alias("pre_token"))
     repeated = seen.where(F.length("pre_token") <= COMMON_BYTES).groupBy("pre_token").count().where("count > 1")
     return repeated.orderBy(F.desc("count"), "pre_token").limit(most).select("pre_token")
 
 
-def _tally(texts: DataFrame, counts: pa.Table) -> DataFrame:
+def _tally(texts: DataFrame, counts: Mapping[bytes, int]) -> DataFrame:
     """For each text, the tokens ``known`` from the pieces in ``counts``, and the frequencies of the ``rest``."""
-    shared = share(texts.sparkSession, counts.combine_chunks())
+    # A worker unpacks a broadcast once, so no slice builds a table of its own.
+    shared = share(texts.sparkSession, counts)
 
     def tally(part: Texts) -> pa.Array:
         distinct, occurrences, bounds = pre_tokenize(part)
         pairs, frequencies = np.unique(owners(bounds) << 32 | occurrences, return_counts=True)
         rows, codes = pairs >> 32, pairs & 0xFFFFFFFF
-        matches = pc.index_in(distinct, shared.value["pre_token"].cast(distinct.type))
-        pieces = shared.value["pieces"].take(matches).fill_null(-1).to_numpy()[codes]
+        matches = map(shared.value.get, distinct.to_numpy(zero_copy_only=False), repeat(-1))
+        pieces = np.fromiter(matches, np.int32, len(distinct))[codes]
         unknown = pieces < 0
         rest = struct_of(pre_token=distinct.take(codes[unknown]), frequency=frequencies[unknown])
         return struct_of(
@@ -65,7 +70,7 @@ def _tally(texts: DataFrame, counts: pa.Table) -> DataFrame:
             rest=lists_of(rest, np.searchsorted(rows[unknown], np.arange(len(bounds)))),
         )
 
-    found = per_text(tally, TALLY, "text", TOKENIZING_BYTES)
+    found = per_text(tally, TALLY, "text", TALLY_BYTES)
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     return texts.select("doc_id", n_bytes, found["known"].alias("known"), found["rest"].alias("rest"))
 
