@@ -8,7 +8,7 @@ from rehome.operators.keys import assign_ids
 from rehome.operators.lookups import count_children
 from rehome.operators.reshape import union_batches
 from rehome.operators.sequences import top_per_group
-from rehome.operators.skew import checkpoint_with_hot_keys, hot_keys, salted_join
+from rehome.operators.skew import checkpoint_with_hot_keys, hot_keys, salted_join, spread_join
 from rehome.plans.labels import coded_majors
 from rehome.runtime import checkpoint, shuffle_partitions
 from rehome.sources.locations import Location
@@ -19,6 +19,9 @@ from rehome.sources.tables import MAJOR_CODES
 # numbers add up to the same total in any order, which keeps the suggestions repeatable.
 NODE_WEIGHT, CODE_WEIGHT = 1 << 20, 1 << 30
 
+# So many pairs of codes take some twenty megabytes as a hash table.
+BROADCAST_PAIRS = 250_000
+
 
 def suggest_majors(spark: SparkSession, source: Location, places: int = 5, hold_out: bool = True) -> DataFrame:
     """Suggest for each node with majors the likeliest ones that it does not list.
@@ -74,13 +77,32 @@ def _affinities(lists: DataFrame, ranking: DataFrame) -> DataFrame:
     return checkpoint(shares.selectExpr("listed", "code", "rank", f"ceil(weight / total * {CODE_WEIGHT}) AS score"))
 
 
+def _votes(entries: DataFrame, affinities: DataFrame) -> DataFrame:
+    """Each entry with all partners of its ``listed`` code.
+
+    A code has many partners, so the copies that spread a hot one far outnumber the pairs. Spark does not count them
+    when it chooses a broadcast. A small model is therefore broadcast without copies, and a large one never.
+    """
+    if affinities.count() <= BROADCAST_PAIRS:
+        return entries.join(F.broadcast(affinities), "listed")
+    return spread_join(entries, affinities.hint("merge"), "listed", hot_keys(entries, "listed"))
+
+
 def _scores(lists: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
     """For each list, the codes that it lacks among their partners and among enough of the most popular ones."""
+    affinities = _affinities(lists, ranking)
+    # The votes of a list arise in one task, which adds them up before any is shuffled.
+    lists = lists.select("first", "visible").repartition(shuffle_partitions(lists.sparkSession), "first")
     entries = lists.selectExpr("first", "explode(visible) AS listed")
     ranks = lists.selectExpr("first", f"explode(sequence(1L, size(visible) + {int(places)})) AS rank")
+    # Spark takes the ranks for no more rows than the lists, so it must not be left to choose them for a broadcast.
+    if ranking.count() <= BROADCAST_PAIRS:
+        popular = ranks.join(F.broadcast(ranking), "rank")
+    else:
+        popular = salted_join(ranks, ranking.hint("merge"), "rank", hot_keys(ranks, "rank"))
     votes = [
-        salted_join(entries, _affinities(lists, ranking), "listed", hot_keys(entries, "listed")).drop("listed"),
-        salted_join(ranks, ranking, "rank", hot_keys(ranks, "rank")).withColumn("score", F.lit(0)),
+        _votes(entries, affinities).drop("listed"),
+        popular.withColumn("score", F.lit(0)),
         entries.selectExpr("first", "listed AS code", "true AS is_listed"),
     ]
     totals = [F.expr("sum(score) AS score"), F.expr("min(rank) AS rank"), F.expr("count(is_listed) AS listings")]

@@ -4,14 +4,16 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rehome.expected import with_shared_relations
 from rehome.schema import Table
@@ -130,6 +132,28 @@ def assert_matches_sql(result: DataFrame, site: str, sql: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def watching_writes() -> Iterator[list[tuple[str, int]]]:
+    """Note the plan and the number of rows of every Parquet folder, such as a checkpoint, that is written."""
+    writes, write, printing = [], DataFrameWriter.parquet, Lock()
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        with printing:
+            writes.append((plan_of(writer._df), writer._spark.read.parquet(path).count()))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield writes
+
+
 @contextmanager
 def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
     """Start ``check`` for every job that the module's selected tests name, several at a time.

@@ -1,15 +1,18 @@
 """The models, measured on rows that they did not learn from."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
 
 from rehome import learning
+from rehome.learning import majors
+from rehome.operators import skew
 from rehome.sources.tables import FIELDS, HIERARCHY, MAJOR_CODES, MAJOR_VALUES, NODES, REVISIONS, TERM_DATA, TERM_NODES
 from tests.sites import THREE_NODES, awkward_site
-from tests.support import assert_rows, fetch, sample_site, write_site
+from tests.support import assert_rows, fetch, plan_of, sample_site, write_site
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +124,20 @@ def test_every_code_of_a_large_codebook_is_learnt_and_suggested(spark, tmp_path)
     assert_rows(likeliest, couples)
 
 
+def test_the_model_of_majors_is_never_broadcast_with_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    chance = random.Random(0)
+    contents = {
+        MAJOR_CODES: [(code, f"Major {code}") for code in range(1, 10)],
+        MAJOR_VALUES: [(nid, nid, str(code)) for nid in range(80) for code in chance.sample(range(1, 10), 3)],
+    }
+    site = write_site(tmp_path, contents)
+    suggested = learning.suggest_majors(spark, site)
+    assert not re.search(r"Left keys.*listed#.*_salt#", plan_of(suggested))
+    monkeypatch.setattr(majors, "BROADCAST_PAIRS", 0)
+    assert_rows(learning.suggest_majors(spark, site), suggested)
+
+
 def test_spam_is_found_beyond_the_obvious_cases(spark, tmp_path):
     # The spam names and their addresses are made up for this test.
     chance = random.Random(0)
