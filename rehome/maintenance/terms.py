@@ -13,7 +13,7 @@ from rehome.operators.mutations import seed_rows
 from rehome.operators.reshape import conform_schema
 from rehome.operators.skew import hot_keys, salted_join
 from rehome.plans.categories import build_categories
-from rehome.runtime import checkpoint, concurrently
+from rehome.runtime import checkpoint, concurrently, tasks_for
 from rehome.schema import Table, columns
 from rehome.sources.base import Sink
 from rehome.sources.locations import Location, open_editor, open_target
@@ -155,9 +155,9 @@ def resolve_index_words(spark: SparkSession, source: Location, config: Migration
         .agg(F.expr("min_by(struct(term_taxonomy_id, taxonomy, name), term_id) AS term"))
     )
     words = site[SEARCH_INDEX].selectExpr("sid AS object_id", "word").withColumn("word", folded)
-    # Few words name a term, so repeats are cheaper to remove after the join than before it.
-    links = salted_join(words, terms, "word", site.hot_keys(SEARCH_INDEX, folded))
-    return links.selectExpr("object_id", "term.*").distinct()
+    # Repeats go before the join widens and multiplies the rows. Different words never lead to the same link.
+    distinct = words.repartition(tasks_for(spark, words.count()), "object_id", "word").distinct()
+    return salted_join(distinct, terms, "word", site.hot_keys(SEARCH_INDEX, folded)).selectExpr("object_id", "term.*")
 
 
 def merge_duplicate_terms(
