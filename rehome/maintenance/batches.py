@@ -150,18 +150,19 @@ def requested_changes(editor: Editor, table: Table, requests: DataFrame) -> Data
     under its key. A batch has no order, so it may replace or delete a key only once.
     """
     key, stored, action = list(table.key), editor.read_or_empty(table), F.col("action")
-    if not requests.where(~F.coalesce(action.isin(*FILE_ACTIONS), F.lit(False))).isEmpty():
+    asked = dict(requests.groupBy(F.when(action.isin(*FILE_ACTIONS), action)).count().collect())
+    if None in asked:
         raise ValueError(f"the actions on {table.name} must be among {', '.join(FILE_ACTIONS)}")
     require_unique({table.name: requests.where(action != "append").select(*key)})
     appended, replacing, deleted = (requests.where(action == name) for name in FILE_ACTIONS)
-    gone = deleted.selectExpr(f"struct({', '.join(table.narrowed(*key).casts)}) AS _gone")
-    return union_batches(
-        [
-            inserts(editor.fit(table, appended)),
-            upserts(stored, editor.fit(table, replacing), key),
-            deletes(stored.join(gone, F.struct(*key) == F.col("_gone"), "left_semi")),
-        ]
-    )
+    changes = [inserts(editor.fit(table, appended))]
+    if "replace" in asked:
+        changes.append(upserts(stored, editor.fit(table, replacing), key))
+    if "delete" in asked:
+        gone = deleted.selectExpr(*table.narrowed(*key).casts).toDF(*[f"_gone_{name}" for name in key])
+        is_gone = [F.col(name).eqNullSafe(F.col(f"_gone_{name}")) for name in key]
+        changes.append(deletes(stored.join(gone, is_gone, "left_semi")))
+    return union_batches(changes)
 
 
 def _log_lines(changes: Changes) -> DataFrame:

@@ -10,13 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.operators.digests import row_digest, shortened
+from rehome.operators.digests import row_digest, row_identity, shortened
 from rehome.operators.membership import prefilter
 from rehome.operators.reshape import union_batches
 from rehome.runtime import checkpoint_measured
 from rehome.schema import Table
 
-# The digests of so many rows take some twenty megabytes as a hash table.
+# The identities of so many rows take some tens of megabytes as a hash table.
 BROADCAST_DIGESTS = 250_000
 
 ACTION_COUNTS = {
@@ -124,11 +124,12 @@ def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str], compar
 
 def with_changes(stored: DataFrame, changes: Changes) -> DataFrame:
     """The rows that result. Of the stored ones, hardly more than the displaced are shuffled."""
-    gone = changes.rows.where("old IS NOT NULL").select(F.xxhash64("old").alias("hash"), row_digest("old").alias("id"))
+    identity = row_identity(F.col("old"), dict(stored.dtypes))
+    gone = changes.rows.where("old IS NOT NULL").select(F.xxhash64("old").alias("hash"), identity.alias("id"))
     rows = stored.selectExpr("struct(*) AS old").withColumn("hash", F.xxhash64("old"))
 
     def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
-        is_gone = (F.col("hash") == F.col("gone_hash")) & (row_digest("old") == F.col("id"))
+        is_gone = (F.col("hash") == F.col("gone_hash")) & (identity == F.col("id"))
         return rows.join(gone.withColumnRenamed("hash", "gone_hash"), is_gone, "left_anti")
 
     if changes.displaced <= BROADCAST_DIGESTS:

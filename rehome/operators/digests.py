@@ -4,7 +4,7 @@ The digest of a range of ids is the number of its rows and two sums of their has
 every task adds up its own part, and the digests of narrow ranges add up to those of wide ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,9 @@ EXACT_TIMES = {
 
 SHA256_BYTES = 32
 
+# So many shortened values compress to less than the digest of their row, and take far less time to make.
+FEW_VALUES = 4
+
 # The sums have room for a trillion rows under one id.
 DIGEST = {"row_count": "bigint", "first_sum": "decimal(31,0)", "second_sum": "decimal(31,0)"}
 
@@ -43,6 +46,18 @@ def shortened(value: Column, kind: str) -> Column:
     return F.when(F.octet_length(value) < SHA256_BYTES, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
 
 
+def are_few_and_plain(types: Mapping[str, str]) -> bool:
+    """Whether values of these types are better compared one by one, shortened, than by the digest of them all."""
+    return len(types) <= FEW_VALUES and set(types.values()) <= {"bigint", "int", "string", "binary"}
+
+
+def row_identity(row: Column, types: Mapping[str, str]) -> Column:
+    """A short stand-in for a struct with these types of fields, equal only for equal ones. Two nulls are alike."""
+    if not are_few_and_plain(types):
+        return row_digest(row.alias("row"))
+    return F.struct(*[shortened(row[name], kind).alias(name) for name, kind in types.items()])
+
+
 def digests_of(name: str, rows: DataFrame, id_of_row: Column) -> DataFrame:
     """For each row that has an integer id: the table's ``name``, that ``id``, and the ``DIGEST`` of the row alone."""
     # A hash passes over nulls, so it is also told where they are.

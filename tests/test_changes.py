@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rehome.operators import changes
-from rehome.operators.changes import differences, record, updates, upserts, with_changes
+from rehome.operators.changes import deletes, differences, record, updates, upserts, with_changes
 from rehome.schema import Table, columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 NOTES = Table("notes", columns(id="bigint", text="string", tag="string"), key=("id",))
 
@@ -55,3 +55,13 @@ def test_an_upsert_leaves_one_row_for_each_of_its_keys(spark):
 def test_every_assignment_sees_the_old_row_and_an_equal_result_is_no_change(spark):
     swapped = updates(notes(spark, [(1, "a", None), (2, "b", "b")]), {"text": F.col("tag"), "tag": F.col("text")})
     assert_rows(record(NOTES, swapped).rows, [((1, "a", None), (1, None, "a"))])
+
+
+@pytest.mark.parametrize("broadcast_digests", [0, changes.BROADCAST_DIGESTS])
+def test_short_rows_are_removed_without_being_turned_into_text(spark, monkeypatch, broadcast_digests):
+    monkeypatch.setattr(changes, "BROADCAST_DIGESTS", broadcast_digests)
+    gone = [(1, "a", None), (None, None, None), (2, "x" * 40, "")]
+    staying = [(1, None, "a"), (1, "A", None), (None, "", None), (2, "x" * 41, "")]
+    result = with_changes(notes(spark, gone + staying), record(NOTES, deletes(notes(spark, gone))))
+    assert "json" not in plan_of(result).lower()
+    assert_rows(result, staying)
