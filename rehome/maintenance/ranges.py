@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehome.operators.digests import DIGEST, added_up, differing_ranges, digests_of
+from rehome.operators.digests import DIGEST, added_up, as_tallies, differing_ranges, digests_of
 from rehome.operators.membership import among
 from rehome.operators.reshape import union_batches
 from rehome.schema import Table, columns
@@ -83,7 +83,8 @@ def find_changed_ranges(
     if not widths or widths[-1] != 1:
         raise ValueError("the last of the widths must be 1")
     site, before, store = Site(spark, source), open_source(spark, earlier), open_target(spark, target)
-    recorded = [before.read(SOURCE_DIGESTS)] if before.exists(SOURCE_DIGESTS) else _digests(Site(spark, before))
+    is_recorded = before.exists(SOURCE_DIGESTS)
+    recorded = [as_tallies(before.read(SOURCE_DIGESTS))] if is_recorded else _digests(Site(spark, before))
     found = differing_ranges(recorded, _digests(site), widths)
     ranges = store.save(CHANGED_RANGES, found.withColumnRenamed("name", "source_table"))
     store.replace(STALE_NODES, _stale_nodes(site, ranges.where("width = 1")))

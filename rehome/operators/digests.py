@@ -25,9 +25,14 @@ SHA256_BYTES = 32
 # So many shortened values compress to less than the digest of their row, and take far less time to make.
 FEW_VALUES = 4
 
-# The sums have room for a trillion rows under one id.
+# A digest as it is stored.
 DIGEST = {"row_count": "bigint", "first_sum": "decimal(31,0)", "second_sum": "decimal(31,0)"}
 
+# Decimals add up slowly, so until it is stored, a sum is kept as two integers: ``high * 2 ** 32 + low``. Both are as
+# often negative as positive, which leaves room for four billion equal rows in one range, and for far more that differ.
+SUMS, HALF = ("first_sum", "second_sum"), 1 << 32
+TALLY = ("row_count", *[f"{name}_{half}" for name in SUMS for half in ("high", "low")])
+
 
 def key_text(*columns: Column | str) -> Column:
     """Some named values as one text that is never null. Two nulls are alike, and a null differs from every value."""
@@ -59,18 +64,29 @@ def row_identity(row: Column, types: Mapping[str, str]) -> Column:
 
 
 def digests_of(name: str, rows: DataFrame, id_of_row: Column) -> DataFrame:
-    """For each row that has an integer id: the table's ``name``, that ``id``, and the ``DIGEST`` of the row alone."""
+    """For each row that has an integer id: the table's ``name``, that ``id``, and the ``TALLY`` of the row alone."""
+    values = {f"_{place}": shortened(rows[column], kind) for place, (column, kind) in enumerate(rows.dtypes)}
+    short = rows.select(id_of_row.alias("id"), *[value.alias(place) for place, value in values.items()])
     # A hash passes over nulls, so it is also told where they are.
-    values = [part for column, kind in rows.dtypes for part in (shortened(rows[column], kind), rows[column].isNull())]
-    parts = zip([F.lit(1), *[F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]], DIGEST.values(), strict=True)
-    digests = rows.select(F.lit(name), id_of_row, *[value.cast(kind) for value, kind in parts])
-    return digests.toDF("name", "id", *DIGEST).where("id IS NOT NULL")
+    parts = [part for place in values for part in (F.col(place), F.isnull(place))]
+    hashes = short.withColumns({total: F.xxhash64(F.lit(seed), *parts) for seed, total in enumerate(SUMS, 1)})
+    halves = ("shiftright({0}, 32) + (shiftright({0}, 31) & 1)", "shiftright(shiftleft({0}, 32), 32)")
+    tally = ["1L", *[half.format(total) for total in SUMS for half in halves]]
+    return hashes.select(F.lit(name), "id", *map(F.expr, tally)).toDF("name", "id", *TALLY).where("id IS NOT NULL")
 
 
 def added_up(digests: DataFrame, width: int) -> DataFrame:
-    """One digest for each table and range of ids, under the ``id`` that it begins with: a multiple of the width."""
-    sums = [F.sum(part).cast(kind).alias(part) for part, kind in DIGEST.items()]
-    return digests.groupBy("name", _first_id(F.lit(width)).alias("id")).agg(*sums)
+    """One ``DIGEST`` for each table and range of ids, under the ``id`` that it begins with: a multiple of the width."""
+    sums = [f"CAST(sum({name}_high) AS decimal(20, 0)) * {HALF} + sum({name}_low)" for name in SUMS]
+    parts = zip(["sum(row_count)", *sums], DIGEST.items(), strict=True)
+    stored = [F.expr(total).cast(kind).alias(part) for total, (part, kind) in parts]
+    return digests.groupBy("name", _first_id(F.lit(width)).alias("id")).agg(*stored)
+
+
+def as_tallies(stored: DataFrame) -> DataFrame:
+    """The result of ``added_up`` in the form that ``digests_of`` gives."""
+    halves = [f"bigint({name} {operator} {HALF})" for name in SUMS for operator in ("DIV", "%")]
+    return stored.selectExpr("name", "id", "row_count", *halves).toDF("name", "id", *TALLY)
 
 
 def differing_ranges(earlier: Sequence[DataFrame], current: Sequence[DataFrame], widths: Sequence[int]) -> DataFrame:
@@ -84,7 +100,7 @@ def differing_ranges(earlier: Sequence[DataFrame], current: Sequence[DataFrame],
     """
     if not widths or widths[-1] < 1 or any(wide <= narrow or wide % narrow for wide, narrow in pairwise(widths)):
         raise ValueError("widths must be positive, and each must be a proper divisor of the one before")
-    signed = [*[digests.withColumns({part: -F.col(part) for part in DIGEST}) for digests in earlier], *current]
+    signed = [*[digests.withColumns({part: -F.col(part) for part in TALLY}) for digests in earlier], *current]
     widest = F.xxhash64("name", _first_id(F.lit(widths[0]))).alias("widest")
     suspects, size = checkpoint_measured(_balances(signed, widths[0]).where("differs").select(widest), rows="count(1)")
     # A range that passes the filter by chance is found to be equal once more.
@@ -105,8 +121,9 @@ def _first_id(width: Column) -> Column:
 
 
 def _balances(signed: Sequence[DataFrame], width: int) -> DataFrame:
+    unequal = [f"sum({name}_low) % {HALF} != 0 OR sum({name}_high) + sum({name}_low) DIV {HALF} != 0" for name in SUMS]
     return union_batches(signed).groupBy("name", _first_id(F.lit(width)).alias("id")).agg(
         F.expr("sum(greatest(-row_count, 0)) AS earlier_rows"),
         F.expr("sum(greatest(row_count, 0)) AS current_rows"),
-        F.expr(" OR ".join(f"sum({part}) != 0" for part in DIGEST)).alias("differs"),
+        F.expr(" OR ".join(["sum(row_count) != 0", *unequal])).alias("differs"),
     )
