@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.operators.digests import row_digest, row_identity, shortened
+from rehome.operators.digests import row_identity, shortened
 from rehome.operators.membership import prefilter
-from rehome.operators.reshape import union_batches
+from rehome.operators.reshape import repeated, union_batches
+from rehome.operators.skew import pieces_per_hot_key
 from rehome.runtime import checkpoint_measured
 from rehome.schema import Table
 
@@ -98,30 +99,64 @@ def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str], compar
     """
     compared, types = list(compared or stored.columns), dict(stored.dtypes)
     key, sides = list(key or compared), {"old": stored, "new": wanted}
-    likeness = F.struct(*[shortened(F.col(name), types[name]).alias(name) for name in compared])
-    identity = [F.xxhash64(*key).alias("key"), likeness.alias("likeness")]
-    listed = (rows.select(*identity, F.lit(1).alias(side)) for side, rows in sides.items())
-    copies = union_batches(listed).groupBy("key", "likeness").agg(*[F.count(side).alias(f"{side}s") for side in sides])
-    uneven, size = checkpoint_measured(copies.where("olds != news"), rows="count(1)")
+    if are_bare_keys(stored, key):
+        copies = _uneven_copies({side: rows.select(*stored.columns) for side, rows in sides.items()})
+        change = [F.when(F.col("_is_old") == (side == "old"), F.struct(*stored.columns)).alias(side) for side in sides]
+        counted = copies.selectExpr("*", "stack(2, true, olds, false, news) AS (_is_old, _copies)")
+        return repeated(counted, "_copies").select(*change)
+
+    values = {name: types[name] for name in compared if name not in key}
+    short = [shortened(F.col(name), types[name]).alias(name) for name in key]
+    likeness = F.struct(*short, *_short_values(values)).alias("likeness")
+    # A hash does not compress, so it is added only after the shuffle.
+    hashed = F.xxhash64(*[F.col("likeness")[name] for name in key])
+    copies = _uneven_copies({side: rows.select(likeness) for side, rows in sides.items()})
+    uneven, size = checkpoint_measured(copies, rows="count(1)")
+    uneven = uneven.withColumn("key", hashed)
     if not size["rows"]:
         return inserts(stored.limit(0))
     kinds = uneven.groupBy("key").agg(F.expr("sum(olds) = 1 AND sum(news) = 1 AS is_update"))
+    lanes = pieces_per_hot_key(stored.sparkSession)
 
     def changed(side: str) -> DataFrame:
-        rows = sides[side].select(*identity, F.struct(*stored.columns).alias(side))
-        marked = prefilter(rows, "key", uneven, size["rows"]).join(uneven.join(kinds, "key"), ["key", "likeness"])
-        # A row without a counterpart gets a pairing that matches nothing and that spreads its copies over tasks.
-        alone = row_digest(F.lit(side), "likeness", F.spark_partition_id())
-        pairing = F.when(F.col("is_update"), row_digest(*[F.col(side)[name].alias(name) for name in key]))
-        return marked.select(pairing.otherwise(alone).alias("pairing"), side)
+        rows = sides[side].select(likeness, F.struct(*stored.columns).alias(side)).withColumn("key", hashed)
+        marks = uneven.where(f"{side}s > 0").join(kinds, "key")
+        found = prefilter(rows, "key", uneven, size["rows"]).join(marks, ["key", "likeness"])
+        # A row without a counterpart gets a lane that matches nothing and that spreads its copies over tasks.
+        alone = F.expr(f"{1 if side == 'old' else -1} * (1 + pmod(hash({side}, spark_partition_id()), {lanes}))")
+        return found.select(side, F.when(F.col("is_update"), 0).otherwise(alone).alias(f"{side}_lane"))
 
     updated = F.col("new")
     for name in set(stored.columns) - set(compared):
         updated = updated.withField(name, F.col("old")[name])
-    pairs = changed("old").join(changed("new"), "pairing", "full")
+    same_key = [F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in key]
+    pairs = changed("old").join(changed("new"), [*same_key, F.expr("old_lane = new_lane")], "full")
     return pairs.select("old", F.when(F.isnull("old"), F.col("new")).otherwise(updated).alias("new"))
 
 
+def are_bare_keys(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the rows hold nothing but integer keys, as links do. ``differences`` reads such rows only once."""
+    return all(name in key and kind in ("bigint", "int") for name, kind in rows.dtypes)
+
+
+def _short_values(types: Mapping[str, str]) -> list[Column]:
+    """Stand-ins for some columns. Several texts share one digest, so that they take no more room than one does."""
+    short = {name: shortened(F.col(name), kind).alias(name) for name, kind in types.items()}
+    texts = [name for name, kind in types.items() if kind == "string"]
+    if len(texts) < 2:
+        return list(short.values())
+    framed = [F.coalesce(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name), F.lit("-")) for name in texts]
+    together = shortened(F.concat(*framed), "string").alias("_texts")
+    return [together, *[value for name, value in short.items() if name not in texts]]
+
+
+def _uneven_copies(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct rows that are not as often 'old' as 'new', with those numbers as ``olds`` and ``news``."""
+    listed = union_batches(rows.withColumn("_is_old", F.lit(side == "old")) for side, rows in sides.items())
+    counts = [F.expr("count_if(_is_old) AS olds"), F.expr("count_if(NOT _is_old) AS news")]
+    return listed.groupBy(*sides["old"].columns).agg(*counts).where("olds != news")
+
+
 def with_changes(stored: DataFrame, changes: Changes) -> DataFrame:
     """The rows that result. Of the stored ones, hardly more than the displaced are shuffled."""
     identity = row_identity(F.col("old"), dict(stored.dtypes))

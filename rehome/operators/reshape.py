@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 from rehome.functions.limits import clamp, cut_to_bytes, cut_to_utf16_units
 from rehome.schema import Table
 
+COPIES_AT_ONCE = 10_000
+
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches, repeats included, matched by column name. A column a batch lacks is null."""
     return reduce(lambda rows, batch: rows.unionByName(batch, allowMissingColumns=True), batches)
 
 
+def repeated(df: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says. Many copies are made in lots, so that no list grows long."""
+    lots = df.where(f"{copies} > 0").selectExpr("*", f"explode(sequence({copies}, 1L, -{COPIES_AT_ONCE}L)) AS _left")
+    return lots.selectExpr("*", f"explode(sequence(1L, least(_left, {COPIES_AT_ONCE}))) AS _copy").select(*df.columns)
+
+
 def unpivot_attributes(
     df: DataFrame, ids: Sequence[str], fields: Sequence[str], keep_null: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehome.operators.changes import Changes, deletes, differences, inserts, record, updates, upserts
+from rehome.operators.changes import Changes, are_bare_keys, deletes, differences, inserts, record, updates, upserts
 from rehome.operators.mutations import delete_where, update_where, upsert_replace
 from rehome.operators.reshape import fit_to_stored, fit_value
 from rehome.runtime import checkpoint, concurrently
@@ -74,7 +74,8 @@ class Editor(Sink):
         if not self.exists(table):
             return record(described, inserts(wanted))
         stored = self.read(table) if stored is None else stored
-        return record(described, differences(stored, checkpoint(wanted), table.key, compared))
+        wanted = wanted if are_bare_keys(stored, table.key) else checkpoint(wanted)
+        return record(described, differences(stored, wanted, table.key, compared))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._edit(table, rows, lambda: self.differences(table, rows))

@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rehome.operators import changes
+from rehome.operators import changes, reshape
 from rehome.operators.changes import deletes, differences, record, updates, upserts, with_changes
 from rehome.schema import Table, columns
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, plan_of, watching_writes
 
 NOTES = Table("notes", columns(id="bigint", text="string", tag="string"), key=("id",))
 
@@ -65,3 +65,20 @@ def test_short_rows_are_removed_without_being_turned_into_text(spark, monkeypatc
     result = with_changes(notes(spark, gone + staying), record(NOTES, deletes(notes(spark, gone))))
     assert "json" not in plan_of(result).lower()
     assert_rows(result, staying)
+
+
+def test_links_are_compared_in_one_shuffle_with_nothing_set_aside(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "COPIES_AT_ONCE", 2)
+    same, gone, added = [(1, 1), (None, 2)], [(2, None), *[(3, 3)] * 5], [(None, None), *[(3, 3)] * 4]
+    stored, wanted = (frame(spark, "post bigint, term bigint", same + rows) for rows in (gone, added))
+    with watching_writes() as writes:
+        found = differences(stored, wanted, ["post", "term"])
+    assert not writes and plan_of(found).count("hashpartitioning") == 1
+    assert_rows(found, [*[(row, None) for row in gone], *[(None, row) for row in added]])
+
+
+def test_texts_that_share_a_digest_keep_their_borders(spark):
+    long = "x" * 40
+    stored = [(1, "ab", ""), (2, None, long), (3, "-", None), (4, long, long)]
+    wanted = [(1, "a", "b"), (2, long, None), (3, None, "-"), (4, long, long)]
+    assert_rows(differences(notes(spark, stored), notes(spark, wanted), ["id"]), zip(stored[:3], wanted[:3]))
