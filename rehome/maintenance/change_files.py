@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.files import FileSystem
-from rehome.operators.digests import key_text, row_digest
+from rehome.operators.digests import SHA256_BYTES, are_few_and_plain, row_digest, shortened
 from rehome.operators.membership import join_few
 from rehome.operators.reshape import union_batches
 from rehome.runtime import checkpoint, concurrently
@@ -44,17 +44,36 @@ def change_requests(held: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
     """The rows, each with an ``action``, that turn the ``held`` rows into the ``wanted`` ones, repeats included.
 
     A key whose rows are equal asks for nothing, and a new one has its rows appended. Any other is replaced if it is to
-    have one row, and else deleted and given its rows, if any, anew. Rows are compared by their digests, so only those
-    that are written are shuffled whole. Two nulls are equal, in keys too.
+    have one row, and else deleted and given its rows, if any, anew. Two nulls are equal, in keys too.
+
+    Wide rows and long texts are compared by their digests, so only those that are written are shuffled whole. A short
+    row that is alone under its key comes out of the comparison itself, and is not looked up again.
     """
-    sides, digest = {"_held": held, "_wanted": wanted}, row_digest(*wanted.columns).alias("_row")
-    listed = union_batches(rows.select(*key, digest, F.lit(1).alias(side)) for side, rows in sides.items())
-    copies = listed.groupBy(*key, "_row").agg(*[F.count(side).alias(side) for side in sides])
+    sides = {"_held": held, "_wanted": wanted}
+    types = {name: kind for name, kind in wanted.dtypes if name not in key}
+    carried = types if are_few_and_plain(types) else {}
+    short = {name: shortened(F.col(name), kind) for name, kind in carried.items()}
+    marks = short if carried == types else {"_row": row_digest(*types)}
+    listed = union_batches(
+        rows.withColumns(marks).select(*key, *marks, F.lit(1).alias(side)) for side, rows in sides.items()
+    )
+    copies = listed.groupBy(*key, *marks).agg(*[F.count(side).alias(side) for side in sides])
     totals = copies.groupBy(*key).agg(
-        F.expr("any(_held != _wanted) AS _differs"), F.expr("sum(_held) AS _before"), F.expr("sum(_wanted) AS _after")
+        F.expr("any(_held != _wanted) AS _differs"),
+        F.expr("sum(_held) AS _before"),
+        F.expr("sum(_wanted) AS _after"),
+        *[F.max(F.when(F.col("_wanted") > 0, F.col(name))).alias(name) for name in carried],
     )
-    differing = checkpoint(totals.where("_differs").withColumn("_key", key_text(*key)))
-    actions = differing.selectExpr("_key", "if(_before > 0 AND _after = 1, 'replace', 'append') AS action")
-    arriving = join_few(wanted.withColumn("_key", key_text(*key)), actions, "_key").drop("_key")
-    cleared = differing.where("_before > 0 AND _after != 1").select(*key, F.lit("delete").alias("action"))
-    return union_batches([arriving, cleared])
+    differing = checkpoint(totals.where("_differs"))
+
+    texts = [name for name, kind in carried.items() if kind in ("string", "binary")]
+    are_whole = [f"coalesce(octet_length(`{name}`), 0) < {SHA256_BYTES}" for name in texts]
+    is_at_hand = F.expr(" AND ".join([str(carried == types), "_after = 1", *are_whole]))
+    action = F.expr("if(_before > 0 AND _after = 1, 'replace', 'append') AS action")
+    values = [F.col(name).cast(kind) for name, kind in carried.items()]
+    requests = [
+        join_few(wanted, differing.where("_after > 0").where(~is_at_hand).select(*key, action), *key),
+        differing.where(is_at_hand).select(*key, *values, action),
+        differing.where("_before > 0 AND _after != 1").select(*key, F.lit("delete").alias("action")),
+    ]
+    return union_batches(requests)

@@ -160,3 +160,12 @@ def test_a_reversal_is_planned_on_the_keys_themselves_null_included(spark, edite
     assert_rows(plan.outcomes, [(post, post != edited, 1, 1) for post in ids])
     assert_rows(plan.held, [(post, 11) for post in ids if post != edited])
     assert_rows(plan.wanted, [(post, 1) for post in ids if post != edited])
+
+
+def test_short_rows_are_requested_without_a_second_copy_and_long_ones_arrive_whole(spark):
+    texts = [None, "", "é" * 15, "x" * 31, "é" * 16, "x" * 32, "x" * 500]
+    held = [(post, "a", text) for post, text in enumerate(texts)]
+    wanted = [(post, key, text) for post, text in enumerate(reversed(texts)) for key in "ab"]
+    with watching_writes() as writes:
+        check_requests(spark, held, wanted)
+    assert len(writes) == 1 and "json" not in writes[0][0].lower()
