@@ -29,7 +29,7 @@ from rehome.operators.sequences import top_per_group
 from rehome.operators.skew import salted_join
 from rehome.runtime import checkpoint, checkpoint_measured, discard
 
-# A bucket is cut into blocks of about so many documents, and a task holds two blocks at a time.
+# A bucket is cut into blocks of about so many documents, and a task holds a bounded number of blocks at a time.
 BLOCK_SIZE = 64
 
 # A bucket is a crowd if more than so many blocks of it lie outside its largest component.
@@ -170,14 +170,24 @@ def _divided_buckets(members: DataFrame, block_size: int) -> Lookup:
 
 
 def _all_tiles(unsettled: DataFrame, block_size: int) -> DataFrame:
-    """Every two blocks of a bucket, except those that both lie in its largest component, which have nothing to add."""
+    """Tiles in which every two documents of a bucket meet, unless both lie in its largest component.
+
+    A document of that component goes to one tile only. Each such tile also holds all the other documents, as block
+    -1, and about twice as many of the component's, so these copies add up to less than the bucket itself.
+    """
     lot = "xxhash64(doc_id, bucket)"
     # A bucket that fits one tile is not cut at all.
     is_cut = f"size > {2 * block_size}"
-    own = f"if(component = main, other_blocks + pmod({lot}, main_blocks), pmod({lot}, other_blocks))"
-    block = f"if({is_cut}, {own}, 0)"
-    facing = f"sequence(0, if({is_cut}, other_blocks + if(component = main, 0, main_blocks) - 1, 0))"
-    return unsettled.selectExpr("*", f"{block} AS block", f"explode({facing}) AS facing")
+    main_tiles = "ceil(main_blocks / (2 * other_blocks))"
+    inside = unsettled.where("component = main").selectExpr(
+        "*",
+        f"if({is_cut}, -1, 0) AS facing",
+        f"if({is_cut}, other_blocks + pmod({lot}, {main_tiles}), 0) AS block",
+    )
+    facing = f"explode(sequence(0, if({is_cut}, other_blocks + {main_tiles} - 1, 0))) AS facing"
+    block = f"CASE WHEN NOT {is_cut} THEN 0 WHEN facing < other_blocks THEN pmod({lot}, other_blocks) ELSE -1 END"
+    outside = unsettled.where("component != main").selectExpr("*", facing).selectExpr("*", f"{block} AS block")
+    return inside.unionByName(outside)
 
 
 def _propose(tiles: DataFrame, similarity: Similarity, tries: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -112,5 +113,16 @@ def test_pages_of_one_template_take_linear_work(spark, monkeypatch):
     assert pairs[1] < 5 * pairs[0]
 
 
+def test_a_large_group_is_not_copied_for_each_block_of_outsiders(spark):
+    members = spark.range(428).selectExpr("id AS doc_id", "7 AS bucket", "428 AS size", "if(id < 400, 0, id) component")
+    unsettled = near_duplicates._divided_buckets(members, 4).join(members, "bucket")
+    tiles = defaultdict(list)
+    for row in near_duplicates._all_tiles(unsettled, 4).collect():
+        tiles[row.block, row.facing].append(row.doc_id)
+    assert sum(map(len, tiles.values())) < 2 * 428
+    met = {(a, b) for (own, other), ids in tiles.items() for a in ids for b in tiles.get((other, own), ())}
+    assert met >= {(a, b) for a in range(400, 428) for b in range(a)}
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
