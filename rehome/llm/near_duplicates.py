@@ -121,10 +121,19 @@ def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_
     def members(documents: DataFrame) -> DataFrame:
         return documents.select("*", F.inline("buckets")).drop("buckets")
 
-    def sweep(tiles: DataFrame, tries: int, their_texts: DataFrame) -> Lookup:
-        return Lookup(_confirm(_propose(tiles, similarity, tries), their_texts, similarity, leaders))
-
-    tries, roots = 1, smallest_reachable(sweep(_first_tiles(members(alone), block_size), 1, texts))
+    def sweep(tiles: DataFrame, tries: int) -> Lookup:
+        # Stored proposals keep the plan of the tiles from being repeated under the texts of either side.
+        proposals = Lookup(_propose(tiles, similarity, tries))
+        own, others = (
+            prefilter(texts.toDF(key, text), key, proposals.rows, min(proposals.count, size["rows"]))
+            for key, text in (("doc_id", "text"), ("partner", "partner_text"))
+        )
+        with_texts = salted_join(proposals.rows.join(own, "doc_id"), others, "partner", leaders)
+        links = Lookup(_confirm(with_texts, similarity))
+        discard(proposals.rows)
+        return links
+
+    tries, roots = 1, smallest_reachable(sweep(_first_tiles(members(alone), block_size), 1))
     while True:
         placed = members(to_roots(alone, "component", roots))
         divided = _divided_buckets(placed, block_size)
@@ -136,7 +145,7 @@ def _link(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_
             divided = _divided_buckets(placed, block_size)
         tries *= WIDENING
         unsettled = _all_tiles(divided.join(placed, "bucket").where(F.col("other_blocks") <= CROWD_BLOCKS), block_size)
-        links = sweep(unsettled, tries, prefilter(texts, "doc_id", unsettled, size["rows"]))
+        links = sweep(unsettled, tries)
         roots = composed(roots, smallest_reachable(links))
         if links.rows.where("is_last_try").isEmpty():
             discard(contenders, texts)
@@ -220,7 +229,7 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], percent: int, count: int) -
         yield pa.record_batch(list(zip(*some, strict=True)), PROPOSAL)
 
 
-def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity, hot: list) -> DataFrame:
+def _confirm(with_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of components, ``high`` and ``low``, that a proposal links by the exact Jaccard similarity.
 
     A last try that fails stays as a link of a component to itself, to show that another sweep is needed.
@@ -230,7 +239,6 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity, hot
         shingles, pairs = lru_cache(4)(similarity.shingles), zip(own, others, strict=True)
         return pa.array([similarity.links(shingles(a.as_py()), shingles(b.as_py())) for a, b in pairs], pa.bool_())
 
-    with_texts = salted_join(proposals.join(texts, "doc_id"), texts.toDF("partner", "partner_text"), "partner", hot)
     judged = with_texts.withColumn(
         "linked", F.arrow_udf(confirm, "boolean").asNondeterministic()("text", "partner_text")
     )

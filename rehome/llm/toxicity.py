@@ -1,11 +1,11 @@
 """Toxicity: a conditional random field tags offending words, and their marginals add up to a document's score."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehome.llm.batches import ALPHANUMERIC, Texts, Words, gram_hashes, owners, per_text, share, slices, struct_of
@@ -26,6 +26,10 @@ TOLERANCES = (0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)
 
 RESULT = "score double, spans array<struct<start: bigint, end: bigint>>"
 
+# A fitted model travels in so many short rows, each with a bit for every feature and the weights of those in use.
+FITTED_PARTS = 64
+FITTED = "used binary, weights binary, transitions array<double>, tolerance double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -45,17 +49,7 @@ def fit_on_spans(
     which would crowd out the others. Rows with a null are passed over, and repeated rows count once.
     """
     labelled = examples.select("text", F.col("spans").alias("label"))
-    rows = _collect_sample(labelled, max_examples, max_bytes, max_example_bytes)
-    spans, batches = (row.label for row in rows), []
-    for texts, words in _training_batches(rows):
-        text_of = owners(words.bounds)
-        starts, ends = texts.code_points(text_of, words.starts), texts.code_points(text_of, words.ends)
-        tags = np.zeros(len(starts), bool)
-        for own in map(slice, words.bounds, words.bounds[1:]):
-            for span in next(spans):
-                tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
-        batches.append((Chain.of(words), tags))
-    return ToxicityModel(fit_tagger(batches))
+    return _fit_in_task(_sample(labelled, max_examples, max_bytes, max_example_bytes), _learn_from_spans)
 
 
 def fit_on_documents(
@@ -74,18 +68,7 @@ def fit_on_documents(
     """
     chosen = balanced_sample(labels.select("doc_id", (F.col("toxic") == 1).alias("label")), "label", max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    rows = _collect_sample(examples, max_examples, max_bytes, max_example_bytes)
-    toxic_texts = np.array([row.label for row in rows], bool)
-    batches = [(Chain.of(words), np.diff(words.bounds)) for _, words in _training_batches(rows)]
-    if not batches:
-        return ToxicityModel(fit_tagger([]))
-    chains, sizes = zip(*batches, strict=True)
-    text_of = np.repeat(np.arange(len(rows)), np.concatenate(sizes))
-    tags = _tag_by_cues(np.hstack([chain.features for chain in chains]), text_of, toxic_texts[text_of])
-    cuts = np.cumsum([len(chain.continues) for chain in chains])[:-1]
-    tagger = fit_tagger(list(zip(chains, np.split(tags, cuts), strict=True)))
-    evidence = _evidence(np.concatenate([tagger.marginals(chain)[0] for chain in chains]), text_of, len(rows))
-    return ToxicityModel(tagger, min(TOLERANCES, key=lambda tolerance: ((evidence >= tolerance) != toxic_texts).sum()))
+    return _fit_in_task(_sample(examples, max_examples, max_bytes, max_example_bytes), _learn_from_labels)
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
@@ -132,31 +115,97 @@ def _judge(model: ToxicityModel, texts: Texts) -> pa.Array:
     return struct_of(score=scores.round(6), spans=lists)
 
 
-def _collect_sample(examples: DataFrame, max_examples: int, max_bytes: int, max_example_bytes: int) -> list[Row]:
-    """Rows of ``text``, as bytes, and ``label``, in a repeatable order that mixes the labels."""
+def _sample(examples: DataFrame, max_examples: int, max_bytes: int, max_example_bytes: int) -> DataFrame:
+    """One partition of ``text``, as bytes, and ``label``, in a repeatable order that mixes the labels."""
     usable = examples.dropna().where(F.octet_length("text") <= max_example_bytes)
     saved, size = checkpoint_measured(usable, rows="count(1)", bytes="coalesce(sum(octet_length(text)), 0)")
     fraction = min(max_examples / max(size["rows"], 1), max_bytes / max(size["bytes"], 1))
     drawn = saved.where(draw("text") < fraction).select(F.col("text").cast("binary"), "label").distinct()
-    return drawn.orderBy(draw("text"), "label").limit(max_examples).collect()
+    order = draw("text"), "label"
+    return drawn.orderBy(*order).limit(max_examples).coalesce(1).sortWithinPartitions(*order)
+
+
+def _fit_in_task(sample: DataFrame, learn: Callable[[pa.Table], ToxicityModel]) -> ToxicityModel:
+    """Learn from a bounded sample on an executor, as that takes ten times its size. Only the weights are collected."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if len(batch)]:
+            model = learn(pa.Table.from_batches(filled))
+            parts = np.split(model.tagger.weights.astype("<f4"), FITTED_PARTS)
+            yield pa.record_batch(
+                {
+                    "used": [np.packbits(part != 0).tobytes() for part in parts],
+                    "weights": [part[part != 0].tobytes() for part in parts],
+                    "transitions": [model.tagger.transitions.tolist()] * FITTED_PARTS,
+                    "tolerance": [model.tolerance] * FITTED_PARTS,
+                }
+            )
+
+    rows = sample.mapInArrow(fit, FITTED).collect()
+    if not rows:
+        return ToxicityModel(fit_tagger([]))
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    for part, row in zip(np.split(weights, FITTED_PARTS), rows, strict=True):
+        part[np.unpackbits(np.frombuffer(row.used, np.uint8)) == 1] = np.frombuffer(row.weights, "<f4")
+    return ToxicityModel(SpanTagger(weights, np.array(rows[0].transitions)), rows[0].tolerance)
 
 
-def _training_batches(rows: Sequence[Row]) -> Iterator[tuple[Texts, Words]]:
-    for texts in slices(pa.array([row.text for row in rows], pa.large_binary()), BATCH_BYTES):
+def _learn_from_spans(sample: pa.Table) -> ToxicityModel:
+    spans, batches = iter(sample["label"].to_pylist()), []
+    for texts, words in _training_batches(sample):
+        text_of = owners(words.bounds)
+        starts, ends = texts.code_points(text_of, words.starts), texts.code_points(text_of, words.ends)
+        tags = np.zeros(len(starts), bool)
+        for own in map(slice, words.bounds, words.bounds[1:]):
+            for span in next(spans):
+                tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
+        batches.append((Chain.of(words), tags))
+    return ToxicityModel(fit_tagger(batches))
+
+
+def _learn_from_labels(sample: pa.Table) -> ToxicityModel:
+    toxic_texts, count = np.array(sample["label"].to_pylist(), bool), len(sample)
+    batches = [(Chain.of(words), np.diff(words.bounds)) for _, words in _training_batches(sample)]
+    chains, sizes = zip(*batches, strict=True)
+    text_of = np.repeat(np.arange(count, dtype=np.int32), np.concatenate(sizes))
+    tags = _tag_by_cues(chains, text_of, toxic_texts[text_of])
+    cuts = np.cumsum([len(chain.continues) for chain in chains])[:-1]
+    tagger = fit_tagger(list(zip(chains, np.split(tags, cuts), strict=True)))
+    parts = zip(chains, np.split(text_of, cuts), strict=True)
+    evidence = sum(_evidence(tagger.marginals(chain)[0], own, count) for chain, own in parts)
+    return ToxicityModel(tagger, min(TOLERANCES, key=lambda tolerance: ((evidence >= tolerance) != toxic_texts).sum()))
+
+
+def _training_batches(sample: pa.Table) -> Iterator[tuple[Texts, Words]]:
+    for texts in slices(sample["text"], BATCH_BYTES):
         yield texts, Words(texts, ALPHANUMERIC)
 
 
-def _tag_by_cues(features: np.ndarray, text_of: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+def _features(chains: Sequence[Chain], kind: int) -> np.ndarray:
+    return np.concatenate([chain.features[kind] for chain in chains])
+
+
+def _first_in_context(words: np.ndarray, in_toxic: np.ndarray, step: int = 1 << 16) -> np.ndarray:
+    """Where a word first stands between its two neighbours under its label. They are hashed ``step`` at a time."""
+    words, contexts = np.pad(words, 1), in_toxic.astype(np.uint64)
+    for first in range(0, len(contexts), step):
+        contexts[first : first + step] += gram_hashes(words[first : first + step + 2].astype(np.uint64), 3)
+    order, is_first = contexts.argsort(kind="stable"), np.ones(len(contexts), bool)
+    contexts.sort()
+    is_first[1:] = contexts[1:] != contexts[:-1]
+    return order[is_first]
+
+
+def _tag_by_cues(chains: Sequence[Chain], text_of: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
     """Which words stand in a toxic text and have a feature that marks toxic texts."""
     # A word between the same two neighbours is evidence only once, however often its passage was copied.
-    contexts = gram_hashes(np.pad(features[-1], 1).astype(np.uint64), 3) + in_toxic
-    evidence = np.unique(contexts, return_index=True)[1]
+    evidence = _first_in_context(_features(chains, -1), in_toxic)
     toxic, clean = evidence[in_toxic[evidence]], evidence[~in_toxic[evidence]]
     cued = np.zeros(len(in_toxic), bool)
     if not (len(toxic) and len(clean)):
         return cued
     chance = len(toxic) / len(evidence)
-    for kind in features:
+    for kind in (_features(chains, place) for place in range(len(chains[0].features))):
         votes = _votes(kind[toxic], text_of[toxic])
         seen = np.flatnonzero(votes > VOTES_PER_TEXT)
         pro, contra = votes[seen], _votes(kind[clean], text_of[clean])[seen] + 1e-9
@@ -167,5 +216,5 @@ def _tag_by_cues(features: np.ndarray, text_of: np.ndarray, in_toxic: np.ndarray
 
 
 def _votes(features: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-    pairs, counts = np.unique(text_of << FEATURE_BITS | features, return_counts=True)
+    pairs, counts = np.unique(text_of.astype(np.int64) << FEATURE_BITS | features, return_counts=True)
     return np.bincount(pairs & (1 << FEATURE_BITS) - 1, np.minimum(counts, VOTES_PER_TEXT), 1 << FEATURE_BITS)

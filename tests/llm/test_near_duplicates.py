@@ -124,5 +124,21 @@ def test_a_large_group_is_not_copied_for_each_block_of_outsiders(spark):
     assert met >= {(a, b) for a in range(400, 428) for b in range(a)}
 
 
+def test_a_sweep_lays_out_its_tiles_once(spark, monkeypatch):
+    store, plans = lookups.checkpoint_measured, []
+
+    def noting_plan(rows, **measures):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows, **measures)
+
+    monkeypatch.setattr(lookups, "checkpoint_measured", noting_plan)
+    chance = random.Random(4)
+    original = prose(chance, 100)
+    rows = [*enumerate(edited(chance, original, edits) for edits in (0, 1, 1, 2, 4, 6))]
+    assert_rows(group_near_duplicates(documents(spark, rows)), groups_by_brute_force(rows))
+    # The buckets are listed once for their largest components and once for the rest.
+    assert max(plan.count("Generate inline(") for plan in plans) == 2
+
+
 def test_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []

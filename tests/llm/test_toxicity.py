@@ -1,14 +1,15 @@
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rehome.llm.batches import ALPHANUMERIC, Words, whole
+from rehome.llm.batches import ALPHANUMERIC, Words, gram_hashes, whole
 from rehome.llm.crf import Chain, SpanTagger
 from rehome.llm.queries import document_toxicity, read_table
-from rehome.llm.toxicity import drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
+from rehome.llm.toxicity import _first_in_context, drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing
 from tests.support import assert_rows, frame, sample_site
 
@@ -59,6 +60,28 @@ def test_training_on_marked_spans(spark):
     assert score_toxicity(documents(spark, [(1, "thanre blorp")]), model).first().spans == [(7, 12)]
 
 
+def test_fitting_takes_the_caller_little_more_memory_than_the_model(spark, model):
+    chance = random.Random(3)
+    docs = documents(spark, [(doc_id, prose(chance, 1000) + " blorp" * (doc_id % 2)) for doc_id in range(400)])
+    labels = frame(spark, LABELS, [(doc_id, doc_id % 2) for doc_id in range(400)])
+    tracemalloc.start()
+    try:
+        fitted = fit_on_documents(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * model.tagger.weights.nbytes
+    assert_rows(drop_toxic(docs, fitted).select("doc_id"), [(doc_id,) for doc_id in range(0, 400, 2)])
+
+
+@pytest.mark.parametrize("length", [0, 1, 7, 500])
+def test_contexts_reach_across_the_steps_in_which_they_are_hashed(length):
+    random = np.random.default_rng(length)
+    words, in_toxic = random.integers(4, size=length, dtype=np.int32), random.random(length) < 0.5
+    contexts = gram_hashes(np.pad(words, 1).astype(np.uint64), 3) + in_toxic
+    assert _first_in_context(words, in_toxic, step=7).tolist() == np.unique(contexts, return_index=True)[1].tolist()
+
+
 def test_odd_rows_stay_and_toxic_ones_go(spark, model):
     docs = documents(spark, [*odd_rows(), (1, "you blorp, you quizzle")])
     assert_rows(drop_toxic(docs, model), with_clashing(odd_rows()))
